@@ -11,7 +11,7 @@ from txnrisk.functions.figures import row_count
 from txnrisk.schemas import FEATURES, MODEL_INPUTS
 
 # Every type becomes a model input. More than this many means that the column is not a category.
-MAX_TYPES = 10_000
+MAX_TYPES = 1000
 
 
 def learn_type_labels(training: DataFrame) -> tuple[str, ...]:
@@ -31,9 +31,11 @@ def index_of_type(labels: Sequence[str]) -> Column:
 
 def type_indicators(labels: Sequence[str]) -> Column:
     """One number per label: 1 at the row's `type_index` and 0 elsewhere, so all 0 for an unknown type."""
-    size = len(labels)
-    one_hot = f"concat(array_repeat(0D, type_index), array(1D), array_repeat(0D, {size} - type_index))"
-    return F.expr(f"slice({one_hot}, 1, {size}) AS type_indicators")
+    return F.expr(f"CAST(array({', '.join(_indicators(labels))}) AS array<double>) AS type_indicators")
+
+
+def _indicators(labels: Sequence[str]) -> list[str]:
+    return [f"double(type_index = {place})" for place in range(len(labels))]
 
 
 def encode(payments: DataFrame, labels: Sequence[str], *, fail_on_unscorable: bool = False) -> DataFrame:
@@ -45,11 +47,11 @@ def encode(payments: DataFrame, labels: Sequence[str], *, fail_on_unscorable: bo
     if fail_on_unscorable:
         complaint = F.concat(F.lit("unscorable payment: "), F.to_json(F.struct(*MODEL_INPUTS)))
         keep = F.assert_true(keep, complaint).isNull()
-    numeric = F.expr(f"array({', '.join(f'double({feature})' for feature in FEATURES)})")
+    entries = [*(f"double({feature})" for feature in FEATURES), *_indicators(labels)]
     return (
         payments.where(keep)
         .withColumns({**balance_errors(), "type_index": index_of_type(labels)})
-        .withColumn("features", F.concat(numeric, type_indicators(labels)))
+        .withColumn("features", F.expr(f"array({', '.join(entries)})"))
     )
 
 

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -67,12 +68,15 @@ class LabelCounts:
         if not self.has_both_labels:
             raise ValueError(f"training needs both labels, but {self.frauds} of {self.rows} usable rows are frauds")
 
-    def class_weight(self, fraud_share: float | None) -> Column:
-        """Row weights with a mean of 1 under which frauds total `fraud_share`; all 1 without a share."""
+    def class_weights(self, fraud_share: float | None) -> tuple[float, float]:
+        """Weights for the labels 0 and 1, with a mean of 1, under which frauds total `fraud_share` if it is set."""
         if fraud_share is None:
-            return F.lit(1.0)
-        of_fraud = fraud_share * self.rows / self.frauds
-        of_legitimate = (1 - fraud_share) * self.rows / (self.rows - self.frauds)
+            return 1.0, 1.0
+        return (1 - fraud_share) * self.rows / (self.rows - self.frauds), fraud_share * self.rows / self.frauds
+
+    def row_weight(self, fraud_share: float | None) -> Column:
+        """The one of `class_weights` that applies to a row."""
+        of_legitimate, of_fraud = self.class_weights(fraud_share)
         return F.when(is_fraud(), of_fraud).otherwise(of_legitimate)
 
 
@@ -81,28 +85,22 @@ def log_loss() -> Column:
     return F.expr(f"greatest(if({LABEL} = 1, -margin, margin), 0) + log1p(exp(-abs(margin)))")
 
 
-def with_mllib_input(labelled: DataFrame, type_labels: Sequence[str]) -> DataFrame:
-    """Add the `label` and the `features` vector that MLlib's classifiers take."""
-    encoded = encode(labelled, type_labels)
-    return encoded.withColumns({"label": numeric_label(), "features": array_to_vector(F.col("features"))})
-
-
 def fit_logistic(payments: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> LogisticModel:
     """Learn type encoding and weights from the labelled, scorable rows. Fails unless both labels occur."""
     labelled = payments.where(is_labelled())
-    counts = LabelCounts.of(labelled)
+    counts, type_labels = concurrently(
+        payments.sparkSession, [partial(LabelCounts.of, labelled), partial(learn_type_labels, labelled)]
+    )
     counts.require_both_labels()
-    type_labels = learn_type_labels(labelled)
-    return fit_encoded(with_mllib_input(labelled, type_labels), type_labels, counts, recipe)
-
-
-def fit_encoded(encoded: DataFrame, type_labels: Sequence[str], counts: LabelCounts, recipe: Recipe) -> LogisticModel:
-    """Fit on rows from `with_mllib_input`. A type that none of them has gets no weight, as if it were unknown."""
-    regression = LogisticRegression(
-        regParam=recipe.strength, elasticNetParam=recipe.l1_share, maxIter=recipe.max_iterations, weightCol="weight"
+    rows = encode(labelled, type_labels).select(
+        array_to_vector(F.col("features")).alias("features"),
+        numeric_label(),
+        counts.row_weight(recipe.fraud_share).alias("weight"),
     )
-    fitted = regression.fit(encoded.select("features", "label", counts.class_weight(recipe.fraud_share).alias("weight")))
-    return LogisticModel(tuple(type_labels), tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
+    fitted = LogisticRegression(
+        regParam=recipe.strength, elasticNetParam=recipe.l1_share, maxIter=recipe.max_iterations, weightCol="weight"
+    ).fit(rows)
+    return LogisticModel(type_labels, tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
 
 
 def describe_fit(payments: DataFrame, model: LogisticModel, recipe: Recipe = STANDARD_RECIPE) -> DataFrame:

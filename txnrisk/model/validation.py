@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -12,20 +11,16 @@ from txnrisk.functions.constants import constant, constant_rows
 from txnrisk.functions.features import is_fraud, is_labelled
 from txnrisk.functions.figures import row_count
 from txnrisk.functions.periods import STEPS_PER_WEEK, ledger_period
-from txnrisk.model.encoding import learn_type_labels
+from txnrisk.model.joint_fit import Fit, fit_jointly
 from txnrisk.model.logistic import LogisticModel
 from txnrisk.model.scoring import score_with_chosen
-from txnrisk.model.training import STANDARD_RECIPE, LabelCounts, Recipe, fit_encoded, log_loss, with_mllib_input
-from txnrisk.runtime import cached, concurrently
-from txnrisk.schemas import BIGINT, BOOLEAN, DOUBLE, LABEL, schema_of
+from txnrisk.model.training import STANDARD_RECIPE, LabelCounts, Recipe, log_loss
+from txnrisk.schemas import BIGINT, BOOLEAN, DOUBLE, schema_of
 
-# Light penalties converge more slowly than the standard one, so the candidates get more iterations.
-PENALTY_GRID = tuple(
-    Recipe(strength, l1_share, max_iterations=100) for strength, l1_share in product((0.01, 0.03, 0.1), (0.0, 0.8))
-)
+PENALTY_GRID = tuple(Recipe(strength, l1_share) for strength, l1_share in product((0.01, 0.03, 0.1), (0.0, 0.8)))
 
-# One model is fitted per fold or period. More than this many points to a broken `step` column.
-MAX_PARTS = 10_000
+# One model is fitted per fold or week. More than this many points to a broken `step` column.
+MAX_PARTS = 2000
 
 _PENALTY_REPORT = schema_of(strength=DOUBLE, l1_share=DOUBLE, transactions=BIGINT, log_loss=DOUBLE, best=BOOLEAN)
 
@@ -45,63 +40,46 @@ def cross_validate(
 
     Fails unless every fit sees both labels.
     """
-    parts = _Parts(payments.withColumn("part", F.pmod(id_column, F.lit(folds)).cast("int")))
-    other_folds = [[other for other in range(folds) if other != fold] for fold in range(folds)]
-    with cached(parts.encoded):
-        models = parts.fit_each(list(product(recipes, other_folds)))
-
-        each_recipe = parts.rows.withColumn("recipe", F.explode(F.sequence(F.lit(0), F.lit(len(recipes) - 1))))
-        scored = score_with_chosen(each_recipe, models, F.expr(f"recipe * {folds} + part"))
-        losses = dict(scored.groupBy("recipe").agg(F.avg(log_loss())).collect())
-        best = min(sorted(losses), key=losses.get)
-        (best_model,) = parts.fit_each([(recipes[best], range(folds))])
-
-    rows = parts.counts_of(range(folds)).rows
+    rows = payments.where(is_labelled()).withColumn("part", F.pmod(id_column, F.lit(folds)).cast("int"))
+    counts = _count_parts(rows)
+    # Each recipe's last fit leaves out no fold, so that refitting the best one needs no scans of its own.
+    training_parts = [[part for part in range(folds) if part != left_out] for left_out in range(folds + 1)]
+    fits = [Fit(recipe, parts) for recipe, parts in product(recipes, training_parts)]
+    models = fit_jointly(rows, counts, fits)
+
+    each_recipe = rows.withColumn("recipe", F.explode(F.sequence(F.lit(0), F.lit(len(recipes) - 1))))
+    scored = score_with_chosen(each_recipe, models, F.expr(f"recipe * {folds + 1} + part"))
+    losses = dict(scored.groupBy("recipe").agg(F.avg(log_loss())).collect())
+    best = min(sorted(losses), key=losses.get)
+
+    total = fits[-1].size(counts).rows
     report = [
-        dict(zip(_PENALTY_REPORT.names, (recipe.strength, recipe.l1_share, rows, losses[index], index == best)))
+        dict(zip(_PENALTY_REPORT.names, (recipe.strength, recipe.l1_share, total, losses[index], index == best)))
         for index, recipe in enumerate(recipes)
     ]
+    best_model = models[best * (folds + 1) + folds]
     return CrossValidation(constant_rows(payments.sparkSession, report, _PENALTY_REPORT), best_model)
 
 
 def backtest_by_week(payments: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> DataFrame:
     """For each week whose earlier weeks hold both labels: fit on those, and measure the log loss on the week."""
-    parts = _Parts(payments.withColumn("part", ledger_period(STEPS_PER_WEEK)))
-    weeks = sorted(parts.counts)
-    earlier = {week: weeks[:place] for place, week in enumerate(weeks) if parts.counts_of(weeks[:place]).has_both_labels}
-    with cached(parts.encoded):
-        models = parts.fit_each([(recipe, history) for history in earlier.values()])
-
-    tested = constant(list(earlier), "array<int>")
-    train_rows = constant([parts.counts_of(history).rows for history in earlier.values()], "array<bigint>")
-    rows = parts.rows.withColumn("fit", F.array_position(tested, F.col("part")).cast("int") - 1).where("fit >= 0")
+    rows = payments.where(is_labelled()).withColumn("part", ledger_period(STEPS_PER_WEEK))
+    counts = _count_parts(rows)
+    candidates = {week: Fit(recipe, [earlier for earlier in counts if earlier < week]) for week in counts}
+    fits = {week: fit for week, fit in candidates.items() if fit.size(counts).has_both_labels}
+    models = fit_jointly(rows, counts, list(fits.values()))
+
+    fit_of_week = F.array_position(constant(list(fits), "array<int>"), F.col("part")).cast("int") - 1
+    train_rows = F.get(constant([fit.size(counts).rows for fit in fits.values()], "array<bigint>"), "fit")
     return (
-        score_with_chosen(rows, models, F.col("fit"))
-        .groupBy(F.col("part").alias("week"), F.get(train_rows, "fit").alias("train_rows"))
+        score_with_chosen(rows.withColumn("fit", fit_of_week).where("fit >= 0"), models, F.col("fit"))
+        .groupBy(F.col("part").alias("week"), train_rows.alias("train_rows"))
         .agg(row_count("test_rows"), F.count_if(is_fraud()).alias("test_frauds"), F.avg(log_loss()).alias("log_loss"))
     )
 
 
-class _Parts:
-    """Labelled rows divided by their column `part`, encoded once for many fits on choices of parts."""
-
-    def __init__(self, payments: DataFrame) -> None:
-        self.rows = payments.where(is_labelled())
-        sizes = self.rows.groupBy("part").agg(row_count(), F.count_if(is_fraud())).take(MAX_PARTS + 1)
-        if len(sizes) > MAX_PARTS:
-            raise ValueError(f"the rows fall into more than {MAX_PARTS} folds or periods")
-        self.counts = {part: LabelCounts(rows, frauds) for part, rows, frauds in sizes}
-        self.type_labels = learn_type_labels(self.rows)
-        self.encoded = with_mllib_input(self.rows, self.type_labels).select("part", LABEL, "label", "features")
-
-    def counts_of(self, parts: Sequence[int]) -> LabelCounts:
-        return sum((self.counts.get(part, LabelCounts()) for part in parts), LabelCounts())
-
-    def fit_each(self, fits: Sequence[tuple[Recipe, Sequence[int]]]) -> list[LogisticModel]:
-        for _, parts in fits:
-            self.counts_of(parts).require_both_labels()
-        return concurrently(self.rows.sparkSession, [partial(self._fit, recipe, parts) for recipe, parts in fits])
-
-    def _fit(self, recipe: Recipe, parts: Sequence[int]) -> LogisticModel:
-        chosen = self.encoded.where(f"part IN ({', '.join(map(str, parts))})")
-        return fit_encoded(chosen, self.type_labels, self.counts_of(parts), recipe)
+def _count_parts(rows: DataFrame) -> dict[int, LabelCounts]:
+    sizes = rows.groupBy("part").agg(row_count(), F.count_if(is_fraud())).orderBy("part").take(MAX_PARTS + 1)
+    if len(sizes) > MAX_PARTS:
+        raise ValueError(f"the rows fall into more than {MAX_PARTS} folds or weeks")
+    return {part: LabelCounts(size, frauds) for part, size, frauds in sizes}

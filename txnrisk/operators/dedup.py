@@ -9,20 +9,23 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.functions.numbers import is_floating, quoted
+
 
 def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Per key, the row that is least in `order_by`. Null is the least value and NaN the greatest."""
-    return _keep_one(df, keys, order_by, F.min_by)
+    return _keep_one(df, keys, order_by, F.min)
 
 
 def keep_last(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest in `order_by`. Null is the least value and NaN the greatest."""
-    return _keep_one(df, keys, order_by, F.max_by)
+    return _keep_one(df, keys, order_by, F.max)
 
 
-def _keep_one(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], choose: Callable[[Column, Column], Column]
-) -> DataFrame:
+def _keep_one(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], choose: Callable[..., Column]) -> DataFrame:
+    # Grouping turns -0.0 into 0.0, so only the other keys can stand for the row's own values.
+    exact_keys = {field.name for field in df.schema if field.name in keys and not is_floating(field)}
+    carried = [*order_by, *(name for name in df.columns if name not in {*order_by, *exact_keys})]
     # Spark sorts by the grouping columns here. A leading hash settles nearly every comparison at once.
-    groups = df.groupBy(F.xxhash64(*keys), *keys)
-    return groups.agg(choose(F.struct("*"), F.struct(*order_by)).alias("_kept")).select("_kept.*")
+    kept = df.groupBy(F.xxhash64(*keys), *keys).agg(choose(F.struct(*carried)).alias("_kept"))
+    return kept.selectExpr(*[f"_kept.{quoted(name)}" if name in carried else quoted(name) for name in df.columns])

@@ -61,7 +61,7 @@ def _event_field(name: str) -> str:
 # The topic's messages with their `payload` if it is a JSON object, their `arrival` second and all event fields.
 EVENTS = f"""(
     SELECT *, floor(epoch(broker_time))::BIGINT AS arrival, {", ".join(map(_event_field, schemas.PUBLISHED_EVENT.names))}
-    FROM (SELECT *, CASE WHEN try(json_type(decode(value))) = 'OBJECT' THEN decode(value) END AS payload
+    FROM (SELECT *, CASE WHEN try(json_type(decode(value))) = 'OBJECT' THEN try(decode(value)) END AS payload
           FROM topic_messages))"""
 
 IDENTIFIED_EVENTS = f"(SELECT * FROM {EVENTS} WHERE {SCORABLE} AND transaction_id IS NOT NULL)"

@@ -50,10 +50,10 @@ def decode_events(messages: DataFrame, fields: Sequence[str] = tuple(EVENT.names
 
     # Spark's parser falls back on an earlier value when a repeated key is mistyped, and takes "+INF" for a
     # number. The few payloads that could be affected get their numbers from a second, literal reading.
-    doubtful = F.expr("""is_object AND (_mistyped OR contains(string(value), 'INF"')
-                                        OR contains(string(value), '"+Infinity'))""")
+    infinite = [f"abs(_parsed.{name}) = double('inf')" for name in fields if types[name] == DOUBLE]
+    doubtful = F.expr(f"is_object AND ({' OR '.join(['_mistyped', *infinite])})")
     literal = F.from_json(_mark_strings(_payload_text()), ", ".join(f"{_MARK}{name} string" for name in fields))
-    parsed = parsed.withColumn("_literal", F.explode(F.array(F.when(doubtful, literal))))
+    parsed = parsed.withColumn("_literal", F.when(doubtful, literal))
 
     def field(name: str) -> str:
         if types[name] == STRING:

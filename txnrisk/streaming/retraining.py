@@ -100,7 +100,7 @@ class Retrainer:
             return {"held_out_rows": counts.rows}
 
         candidate = replace(fit_logistic(training, self.recipe), model_id=incumbent.model_id + 1)
-        loss = F.avg(counts.class_weight(self.recipe.fraud_share) * log_loss())
+        loss = F.avg(counts.row_weight(self.recipe.fraud_share) * log_loss())
         losses = dict(score_with_each(held_out, [incumbent, candidate]).groupBy("model_id").agg(loss).collect())
         promoted = losses[candidate.model_id] < losses[incumbent.model_id] * (1 - self.min_gain)
         if promoted:
