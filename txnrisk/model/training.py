@@ -16,6 +16,7 @@ from txnrisk.functions.figures import row_count
 from txnrisk.model.encoding import encode, index_of_type, learn_type_labels
 from txnrisk.model.logistic import LogisticModel
 from txnrisk.model.scoring import score
+from txnrisk.runtime import concurrently
 from txnrisk.schemas import DOUBLE, FEATURES, LABEL, STRING, schema_of
 
 _WEIGHTS_REPORT = schema_of(term=STRING, weight=DOUBLE, feature_stddev=DOUBLE, objective=DOUBLE)
