@@ -12,6 +12,7 @@ from txnrisk.ledger.cleaning import clean
 from txnrisk.operators.sampling import DEFAULT_SEED
 from txnrisk.runtime import materialize
 from txnrisk.schemas import LABEL, LEDGER
+from txnrisk.sources import files
 from txnrisk.sources.csv_files import write_csv
 from txnrisk.sources.csv_lines import Landing, land_lines, read_lines
 
@@ -51,6 +52,7 @@ def prepare(
     seed: int = DEFAULT_SEED,
 ) -> Prepared:
     """`prepare_lines` for the CSV files at `input_path`."""
+    files.require_apart(spark, input_path, output_path, landing_path)
     return prepare_lines(read_lines(spark, input_path), output_path, landing_path, ratio, seed)
 
 

@@ -39,7 +39,7 @@ def start_scoring(
     first_model = load_model(spark, model_path)
     scorer = Scorer(
         model_for_batch=partial(load_model, spark, model_path) if follow_model else lambda: first_model,
-        table=open_scored_table(spark, table) if isinstance(table, str) else table,
+        table=open_scored_table(spark, table),
         quarantine=FolderTable(spark, quarantine_path, DEAD_LETTER) if quarantine_path else None,
         on_batch=on_batch,
     )

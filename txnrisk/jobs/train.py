@@ -16,6 +16,7 @@ from txnrisk.operators.ranking import first_rows
 from txnrisk.operators.sampling import DEFAULT_SEED, split_train_test
 from txnrisk.runtime import materialize
 from txnrisk.schemas import PAYMENT_KEY, TRAINING_SET
+from txnrisk.sources import files
 from txnrisk.sources.tables import read_payments
 
 log = logging.getLogger(__name__)
@@ -46,10 +47,12 @@ def train(
 
     Rows are split by a hash of `split_key`. Type encoding and weights are learned from the 'train' rows alone.
     """
-    payments = read_payments(spark, input_path, input_format, TRAINING_SET).where(is_labelled())
+    files.require_apart(spark, input_path, model_path)
+    payments = read_payments(spark, input_path, input_format, TRAINING_SET)
     if input_format == "csv":
+        # Fitting reads the rows several times, and parsing them costs more than all the rest.
         payments = materialize(payments, "training")
-    payments = split_train_test(payments, split_key, seed=seed)
+    payments = split_train_test(payments.where(is_labelled()), split_key, seed=seed)
     save_model(spark, fit_logistic(payments.where("split = 'train'"), recipe), model_path)
 
     model = load_model(spark, model_path)

@@ -1,6 +1,6 @@
 """Keep stored tables complete and tidy. Each job can be run again without changing the outcome."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.periods import epoch_day
@@ -14,6 +14,7 @@ from txnrisk.runtime import cached, write_and_read
 from txnrisk.schemas import BIGINT, EVENT, LEDGER, SCORED, STRING, schema_of, types_of
 from txnrisk.sources.csv_lines import land_lines
 from txnrisk.sources.folder_table import FolderTable
+from txnrisk.sources.tables import Table, read_scored_table
 
 # The cleaned ledger. Each row says whether it came from the 'ledger' or a 'delivery', and under which id.
 MERGED_LEDGER = schema_of(origin=STRING, source_id=BIGINT, **types_of(LEDGER))
@@ -61,11 +62,12 @@ def rescore(messages: DataFrame, model: LogisticModel, table: FolderTable) -> No
         table.replace(written.unionByName(kept.drop("place").withColumn("action", F.lit("kept"))))
 
 
-def compact(scored: DataFrame, output_path: str) -> DataFrame:
+def compact(spark: SparkSession, table: str | Table, output_path: str) -> DataFrame:
     """Write one row per transaction id to a folder partitioned by `epoch_day`, replacing it, and return it.
 
     The newest row of an id stays, with ties going to the greater values. Rows without an id all stay.
     """
+    scored = read_scored_table(spark, table, output_path)
     preference = ["timestamp", "fraud_probability", "step", "type", "amount", "prediction"]
     identified = keep_last(scored.where("transaction_id IS NOT NULL"), ["transaction_id"], preference)
     rows = identified.union(scored.where("transaction_id IS NULL")).select("*", epoch_day(F.col("timestamp")))

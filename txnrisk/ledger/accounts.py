@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from txnrisk.functions.features import is_fraud
 from txnrisk.functions.figures import row_count
 from txnrisk.functions.numbers import all_finite, sum_where
-from txnrisk.functions.periods import STEPS_PER_DAY
+from txnrisk.functions.periods import STEPS_PER_DAY, ledger_period
 from txnrisk.operators.graph import connected_components, propagate
 from txnrisk.operators.skew import salted_join
 from txnrisk.runtime import materialize
+from txnrisk.schemas import LABEL
 
 
 def with_recipient_history(ledger: DataFrame, id_column: str, steps: int = STEPS_PER_DAY) -> DataFrame:
@@ -34,6 +35,31 @@ def with_recipient_history(ledger: DataFrame, id_column: str, steps: int = STEPS
     return salted_join(payments, history, ["nameDest", "step"], id_column)
 
 
+def find_pass_through_accounts(ledger: DataFrame, tolerance: float = 0.1) -> DataFrame:
+    """Accounts that on some ledger day sent on what they received, to within the share `tolerance`, as mules do.
+
+    The result has each such `account` with its `active_days`, its `pass_through_days`, and the amount and the
+    number of labelled frauds that it received on the latter. Only finite, positive amounts between different
+    accounts count.
+    """
+    payments = ledger.where(all_finite("amount") & F.expr("amount > 0 AND step IS NOT NULL AND nameOrig != nameDest"))
+    sides = f"""struct(nameOrig AS account, 0D AS received, amount AS sent, false AS fraud),
+                struct(nameDest AS account, amount AS received, 0D AS sent, {LABEL} = 1 AS fraud)"""
+    days = (
+        payments.select(ledger_period(STEPS_PER_DAY).alias("day"), F.expr(f"inline(array({sides}))"))
+        .groupBy("account", "day")
+        .agg(F.sum("received").alias("received"), F.sum("sent").alias("sent"), F.count_if("fraud").alias("frauds"))
+    )
+    passes_on = F.abs(F.col("sent") - F.col("received")) <= F.col("received") * tolerance
+    accounts = days.groupBy("account").agg(
+        row_count("active_days"),
+        F.count_if(passes_on).alias("pass_through_days"),
+        sum_where(passes_on, F.col("received")).alias("passed_amount"),
+        F.sum(F.when(passes_on, F.col("frauds"))).alias("frauds_received"),
+    )
+    return accounts.where("pass_through_days > 0")
+
+
 def find_fraud_rings(ledger: DataFrame) -> DataFrame:
     """Group the accounts that fraudulent payments connect. A ring is named after its least account name."""
     frauds = ledger.where(is_fraud())

@@ -4,12 +4,12 @@ This is the histogram-based outlier score (Goldstein and Dengel, 2012). Money is
 magnitude, which suits values that are often exactly zero and otherwise spread over many powers of ten.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.features import balance_errors, is_scorable
 from txnrisk.functions.figures import row_count
-from txnrisk.operators.skew import salted_join
+from txnrisk.operators.skew import lookup_join
 from txnrisk.runtime import materialize
 from txnrisk.schemas import FEATURES
 
@@ -18,9 +18,6 @@ MONEY_FEATURES = tuple(feature for feature in FEATURES if feature != "step")
 # A type's histogram is blended with this many payments of the overall one, so rare types have a yardstick.
 PRIOR_PAYMENTS = 20
 
-# The histograms are broadcast while they hold no more than this many bins, about 20 MB.
-MAX_BROADCAST_BINS = 1_000_000
-
 
 def score_anomalies(ledger: DataFrame, id_column: str) -> DataFrame:
     """Add `anomaly_score` and `rarest_feature` to every payment. Both are null if it is not scorable.
@@ -28,45 +25,45 @@ def score_anomalies(ledger: DataFrame, id_column: str) -> DataFrame:
     A feature's surprise is minus the logarithm of the share of the type's payments in the same bin. The
     score is the sum of the surprises, so each 2.3 more means a payment ten times rarer.
     """
-    # Within a struct a null type is a join key like any other.
-    payments = ledger.withColumns(balance_errors()).withColumns(
-        {"_type": F.struct("type"), "_bins": F.when(is_scorable(), F.expr(_bins_sql()))}
-    )
-    surprises = materialize(_surprise_per_bin(payments), "histograms")
-    histograms = surprises.groupBy("_type").agg(
+    payments = ledger.withColumns({**balance_errors(), "_scorable": is_scorable()})
+    payments = payments.withColumns({f"_bin_{feature}": _bin_of(feature) for feature in MONEY_FEATURES})
+    histograms = _surprise_per_bin(payments).groupBy(_type_key()).agg(
         *[
-            F.expr(f"map_from_entries(collect_list(struct(bin, surprise)) FILTER (WHERE feature = {i})) AS _of_{i}")
-            for i in range(len(MONEY_FEATURES))
+            F.expr(f"map_from_entries(collect_list(struct(bin, surprise)) FILTER (WHERE feature = {i})) AS _of_{name}")
+            for i, name in enumerate(MONEY_FEATURES)
         ]
     )
-    if surprises.count() <= MAX_BROADCAST_BINS:
-        judged = payments.join(F.broadcast(histograms), "_type", "left")
-    else:
-        judged = salted_join(payments, histograms, ["_type"], id_column, "left")
+    judged = lookup_join(payments.select("*", _type_key()), materialize(histograms, "histograms"), ["_type"], id_column)
 
-    parts = {feature: f"_surprise_{i}" for i, feature in enumerate(MONEY_FEATURES)}
-    judged = judged.selectExpr("*", *[f"_of_{i}[_bins[{i}]] AS {part}" for i, part in enumerate(parts.values())])
+    parts = {feature: f"_surprise_{feature}" for feature in MONEY_FEATURES}
+    judged = judged.selectExpr("*", *[f"_of_{feature}[_bin_{feature}] AS {part}" for feature, part in parts.items()])
     rarest = " ".join(f"WHEN {part} THEN '{feature}'" for feature, part in parts.items())
-    return judged.selectExpr(
+    return judged.withColumn("_greatest", F.greatest(*parts.values())).selectExpr(
         *ledger.columns,
         f"{' + '.join(parts.values())} AS anomaly_score",
-        f"CASE greatest({', '.join(parts.values())}) {rarest} END AS rarest_feature",
+        f"CASE _greatest {rarest} END AS rarest_feature",
     )
 
 
-def _bins_sql() -> str:
-    """Per feature 0 for less than a dollar, and otherwise one bin per sign and doubling: 2,049 at most."""
-    bins = (f"int(sign({name}) * floor(least(log2(1 + abs({name})), 1024)))" for name in MONEY_FEATURES)
-    return f"array({', '.join(bins)})"
+def _type_key() -> Column:
+    """The type as a join key under which null is a type like any other."""
+    return F.expr("coalesce(concat('=', type), '') AS _type")
+
+
+def _bin_of(feature: str) -> Column:
+    """0 for less than a dollar, and otherwise one bin per sign and doubling: 2,049 at most."""
+    return F.expr(f"if(_scorable, int(sign({feature}) * floor(least(log2(1 + abs({feature})), 1024))), NULL)")
 
 
 def _surprise_per_bin(payments: DataFrame) -> DataFrame:
+    bins = F.array(*[f"_bin_{feature}" for feature in MONEY_FEATURES])
     counts = (
-        payments.selectExpr("_type", "posexplode(_bins) AS (feature, bin)")
-        .groupBy("_type", "feature", "bin")
+        payments.where("_scorable")
+        .select("type", F.posexplode(bins).alias("feature", "bin"))
+        .groupBy("type", "feature", "bin")
         .agg(row_count("payments"))
     )
     overall_share = "sum(payments) OVER (PARTITION BY feature, bin) / sum(payments) OVER (PARTITION BY feature)"
-    of_type = "sum(payments) OVER (PARTITION BY feature, _type)"
+    of_type = "sum(payments) OVER (PARTITION BY feature, type)"
     share = f"(payments + {PRIOR_PAYMENTS} * {overall_share}) / ({of_type} + {PRIOR_PAYMENTS})"
-    return counts.repartition("feature").selectExpr("_type", "feature", "bin", f"-ln({share}) AS surprise")
+    return counts.repartition("feature").selectExpr("type", "feature", "bin", f"-ln({share}) AS surprise")

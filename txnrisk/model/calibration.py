@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.constants import constant
 from txnrisk.functions.features import is_fraud
-from txnrisk.functions.figures import row_count
-from txnrisk.functions.numbers import unit_bin
+from txnrisk.functions.figures import is_alert, row_count
+from txnrisk.functions.numbers import sum_where, unit_bin
+from txnrisk.functions.periods import epoch_day
 from txnrisk.ledger.balancing import LEGITIMATE_PER_FRAUD
 from txnrisk.model.training import LabelCounts
 from txnrisk.runtime import materialize
@@ -63,3 +64,23 @@ def apply_calibration_map(scored: DataFrame, calibration_map: DataFrame) -> Data
         levels.append(entries.get(permille, levels[-1]))
     calibrated = F.get(constant(levels, "array<double>"), unit_bin(F.col("fraud_probability"), MAP_STEPS))
     return scored.withColumn("calibrated_probability", calibrated)
+
+
+def expect_losses(scored: DataFrame, calibration_map: DataFrame) -> DataFrame:
+    """Per day and type of unlabelled scored events: the frauds and losses that their calibrated scores imply.
+
+    Labels take weeks to arrive, and the count of alerts overstates fraud. `unreviewed_loss` is the part of the
+    expected loss that lies in payments without an alert.
+    """
+    loss = F.col("calibrated_probability") * F.col("amount")
+    return (
+        apply_calibration_map(scored, calibration_map)
+        .groupBy(epoch_day(F.col("timestamp")), "type")
+        .agg(
+            row_count(),
+            F.count_if(is_alert()).alias("alerts"),
+            F.sum("calibrated_probability").alias("expected_frauds"),
+            F.sum(loss).alias("expected_loss"),
+            sum_where(~is_alert(), loss).alias("unreviewed_loss"),
+        )
+    )

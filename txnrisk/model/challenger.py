@@ -1,20 +1,21 @@
 """A random forest on the logistic model's inputs, to show what a non-linear model would gain."""
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.features import balance_errors, is_fraud, is_labelled, numeric_label
+from txnrisk.model.encoding import learn_type_labels, type_indexer
 from txnrisk.model.evaluation import ranking_quality
-from txnrisk.model.scoring import score
+from txnrisk.model.scoring import score, score_with_stages
 from txnrisk.model.training import fit_logistic
 from txnrisk.operators.sampling import DEFAULT_SEED
-from txnrisk.runtime import materialize
+from txnrisk.runtime import concurrently, materialize
 from txnrisk.schemas import FEATURES, LABEL
 
 # Unanimous trees give a probability of exactly 0 or 1, and one such mistake an infinite log loss.
@@ -30,33 +31,32 @@ class Contest:
     quality: DataFrame
 
 
-def fit_forest(
-    labelled: DataFrame, type_labels: tuple[str, ...], trees: int = 30, depth: int = 7, seed: int = DEFAULT_SEED
-) -> PipelineModel:
+def fit_forest(labelled: DataFrame, trees: int = 30, depth: int = 7, seed: int = DEFAULT_SEED) -> PipelineModel:
     """Fit the forest together with its type encoding. All trees grow at once, in one scan per level."""
-    indexer = StringIndexerModel.from_labels(list(type_labels), "type", "type_index", handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[*FEATURES, "type_index"], outputCol="features")
-    rows = assembler.transform(indexer.transform(labelled.withColumns({**balance_errors(), "label": numeric_label()})))
-    forest = RandomForestClassifier(
-        numTrees=trees, maxDepth=depth, maxBins=max(64, len(type_labels) + 1), minInstancesPerNode=5, seed=seed
-    )
-    return PipelineModel([indexer, assembler, forest.fit(rows.select("features", "label"))])
+    type_labels = learn_type_labels(labelled)
+    stages = [
+        type_indexer(type_labels),
+        VectorAssembler(inputCols=[*FEATURES, "type_index"], outputCol="features"),
+        RandomForestClassifier(
+            numTrees=trees, maxDepth=depth, maxBins=max(64, len(type_labels) + 1), minInstancesPerNode=5, seed=seed
+        ),
+    ]
+    rows = labelled.withColumns(balance_errors()).select("type", *FEATURES, numeric_label())
+    return Pipeline(stages=stages).fit(rows)
 
 
-def score_with_forest(scorable: DataFrame, forest: PipelineModel) -> DataFrame:
-    """Add `challenger_probability` to scorable rows."""
-    vote = vector_to_array(F.col("probability"))[1]
-    probability = F.greatest(F.least(vote, F.lit(1 - _LEAST_DOUBT)), F.lit(_LEAST_DOUBT))
-    voted = forest.transform(scorable.withColumns(balance_errors()))
-    return voted.select(*scorable.columns, probability.alias("challenger_probability"))
+def score_with_forest(payments: DataFrame, forest: PipelineModel) -> DataFrame:
+    """The scorable rows with `challenger_probability`."""
+    probability = F.greatest(F.least("fraud_probability", F.lit(1 - _LEAST_DOUBT)), F.lit(_LEAST_DOUBT))
+    return score_with_stages(payments, forest).select(*payments.columns, probability.alias("challenger_probability"))
 
 
 def run_contest(payments: DataFrame, id_column: str, held_out: Column) -> Contest:
     """Fit forest and logistic model on the labelled rows that are not `held_out`, and compare them on the rest."""
     labelled = payments.where(is_labelled())
     training = labelled.where(~held_out)
-    logistic = fit_logistic(training)
-    forest = fit_forest(training, logistic.type_labels)
+    fits = [partial(fit_logistic, training), partial(fit_forest, training)]
+    logistic, forest = concurrently(payments.sparkSession, fits)
 
     scored = score(score_with_forest(labelled.where(held_out), forest), logistic)
     scored = materialize(

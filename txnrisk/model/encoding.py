@@ -2,25 +2,34 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import StringIndexerModel
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from txnrisk.functions.constants import constant
 from txnrisk.functions.features import balance_errors, is_scorable
 from txnrisk.functions.figures import row_count
+from txnrisk.runtime import collect_at_most
 from txnrisk.schemas import FEATURES, MODEL_INPUTS
 
 # Every type becomes a model input. More than this many means that the column is not a category.
 MAX_TYPES = 1000
 
 
+def count_types(training: DataFrame, *measures: Column) -> list[Row]:
+    """Each `type`, null included, with its `transactions` and `measures`: most frequent first, ties by code point."""
+    counts = training.groupBy("type").agg(row_count(), *measures)
+    return collect_at_most(counts.orderBy(F.desc("transactions"), "type"), MAX_TYPES, "types in the training set")
+
+
 def learn_type_labels(training: DataFrame) -> tuple[str, ...]:
-    """The non-null types by falling number of rows, ties in code point order."""
-    counts = training.where("type IS NOT NULL").groupBy("type").agg(row_count())
-    found = counts.orderBy(F.desc("transactions"), "type").take(MAX_TYPES + 1)
-    if len(found) > MAX_TYPES:
-        raise ValueError(f"the training set has more than {MAX_TYPES} types")
-    return tuple(row.type for row in found)
+    """The non-null types in the order of `count_types`."""
+    return tuple(row.type for row in count_types(training) if row.type is not None)
+
+
+def type_indexer(labels: Sequence[str]) -> StringIndexerModel:
+    """`index_of_type` as an MLlib stage. MLlib needs a label, so without any it gets one that no row has."""
+    return StringIndexerModel.from_labels(list(labels) or [""], "type", "type_index", handleInvalid="keep")
 
 
 def index_of_type(labels: Sequence[str]) -> Column:
@@ -66,7 +75,4 @@ def compare_type_vocabularies(training: DataFrame, ledger: DataFrame) -> DataFra
     counts = rows.groupBy("type").agg(
         F.expr("count_if(trains) AS training_rows"), F.expr("count_if(NOT trains) AS ledger_rows")
     )
-    known = F.expr("training_rows > 0 AND type IS NOT NULL")
-    ahead = Window.orderBy(known.desc(), F.desc("training_rows"), "type").rowsBetween(Window.unboundedPreceding, -1)
-    index = F.count_if(known).over(ahead).cast("int")
-    return counts.select("type", index.alias("type_index"), "training_rows", "ledger_rows")
+    return counts.select("type", index_of_type(learn_type_labels(training)), "training_rows", "ledger_rows")

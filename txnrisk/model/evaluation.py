@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.constants import constant_rows
@@ -11,9 +11,13 @@ from txnrisk.functions.figures import is_alert, row_count
 from txnrisk.functions.numbers import sum_where
 from txnrisk.model.logistic import LogisticModel
 from txnrisk.model.scoring import score, score_with_each
+from txnrisk.operators.ranking import top_list_per_group
 from txnrisk.operators.running import running_totals, with_range_blocks
 from txnrisk.schemas import BIGINT, BOOLEAN, INT, RULE_FLAG, schema_of
 
+# What one alert is taken to cost in dollars: an analyst's time, and the trouble that a held payment causes.
+REVIEW_COST = 500.0
+
 
 def score_labelled(ledger: DataFrame, model: LogisticModel) -> DataFrame:
     """The labelled, scorable rows with their scores: the input of the other functions."""
@@ -41,7 +45,7 @@ def confusion_matrix(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
 def compare_with_rule(scored: DataFrame) -> DataFrame:
     """Payments and frauds for all four combinations of the fixed rule's and the model's verdict."""
     verdicts = scored.groupBy(F.expr(f"{RULE_FLAG} <=> 1 AS rule_alert"), is_alert().alias("model_alert")).agg(
-        row_count(), F.count_if(is_fraud()).alias("frauds"), sum_where(is_fraud(), F.col("amount")).alias("fraud_amount")
+        row_count(), *_fraud_figures()
     )
     combinations = [{"rule_alert": rule, "model_alert": model} for rule in (False, True) for model in (False, True)]
     all_four = constant_rows(scored.sparkSession, combinations, schema_of(rule_alert=BOOLEAN, model_alert=BOOLEAN))
@@ -53,11 +57,7 @@ def sweep_thresholds(scored: DataFrame) -> DataFrame:
 
     Rows are counted once, under the greatest threshold that they exceed, and the counts are then added up.
     """
-    nearest = "int(rint(nanvl(fraud_probability, 0) * 100))"
-    exceeded = F.expr(f"{nearest} - int(nanvl(fraud_probability, 0) <= {nearest} / 100) AS threshold_percent")
-    counts = scored.groupBy(exceeded).agg(
-        row_count("rows"), F.count_if(is_fraud()).alias("frauds"), sum_where(is_fraud(), F.col("amount")).alias("amount")
-    )
+    counts = scored.groupBy(_threshold_exceeded()).agg(row_count("rows"), *_fraud_figures())
     percents = [{"threshold_percent": percent} for percent in range(1, 100)]
     counts = _with_empty_groups(counts, constant_rows(scored.sparkSession, percents, schema_of(threshold_percent=INT)))
 
@@ -68,12 +68,36 @@ def sweep_thresholds(scored: DataFrame) -> DataFrame:
         "threshold_percent",
         alerts.alias("alerts"),
         caught.alias("true_positives"),
-        F.sum("amount").over(above).alias("caught_amount"),
+        F.sum("fraud_amount").over(above).alias("caught_amount"),
         F.try_divide(caught, alerts).alias("precision"),
         F.try_divide(caught, F.sum("frauds").over(everything)).alias("recall"),
     ).where("threshold_percent >= 1")
 
 
+def cheapest_thresholds(scored: DataFrame, review_cost: float = REVIEW_COST) -> DataFrame:
+    """Per type, the threshold from 0% to 100% at which reviewing the alerts and losing the missed frauds costs least.
+
+    Of equally cheap thresholds the greatest is chosen. `current_cost` is the cost of the model's own decisions.
+    """
+    own_cost = F.when(is_alert(), review_cost).when(is_fraud(), F.col("amount")).otherwise(0.0)
+    counts = scored.groupBy("type", _threshold_exceeded().alias("exceeded")).agg(
+        row_count("rows"), *_fraud_figures(), F.sum(own_cost).alias("own_cost")
+    )
+    outcomes = (
+        counts.repartition("type")
+        .withColumn("threshold_percent", F.expr("explode(sequence(0, 100))"))
+        .groupBy("type", "threshold_percent")
+        .agg(
+            F.expr("sum(if(exceeded >= threshold_percent, rows, 0)) AS alerts"),
+            F.expr("sum(if(exceeded < threshold_percent, fraud_amount, 0)) AS missed_amount"),
+            F.sum("own_cost").alias("current_cost"),
+        )
+        .withColumn("cost", F.col("alerts") * review_cost + F.col("missed_amount"))
+    )
+    cheapest = top_list_per_group(outcomes, ["type"], [F.round("cost", 2), F.desc("threshold_percent")], 1)
+    return cheapest.select("type", "threshold_percent", "alerts", "missed_amount", "cost", "current_cost")
+
+
 def ranking_quality(scored: DataFrame, group: str, score_column: str) -> DataFrame:
     """Per group the exact ROC area and average precision of a score. Both are null unless both labels occur.
 
@@ -107,6 +131,17 @@ def rank_models(ledger: DataFrame, models: Sequence[LogisticModel]) -> DataFrame
     return ids.join(quality, "model_id", "left").fillna(0, ["transactions", "frauds"])
 
 
+def _fraud_figures() -> list[Column]:
+    """Aggregates: the number and the amount of the labelled frauds."""
+    return [F.count_if(is_fraud()).alias("frauds"), sum_where(is_fraud(), F.col("amount")).alias("fraud_amount")]
+
+
+def _threshold_exceeded() -> Column:
+    """The greatest whole percentage that the row's probability exceeds; -1 if there is none."""
+    nearest = "int(rint(nanvl(fraud_probability, 0) * 100))"
+    return F.expr(f"{nearest} - int(nanvl(fraud_probability, 0) <= {nearest} / 100) AS threshold_percent")
+
+
 def _with_empty_groups(sums: DataFrame, groups: DataFrame) -> DataFrame:
     """Add a row of zeros to `sums` for each of `groups` that it lacks."""
     measures = [name for name in sums.columns if name not in groups.columns]

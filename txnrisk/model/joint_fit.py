@@ -90,7 +90,8 @@ class _Objective:
         for type_index, total in by_type.agg(Summarizer.sum(array_to_vector(F.col("sums")))).collect():
             sums[type_index] = total.toArray().reshape(sums.shape[1:])
 
-        gradients, hessians = sums[..., 1 : 1 + _WIDTH], sums[..., 1 + _WIDTH :].reshape(*sums.shape[:2], _WIDTH, _WIDTH)
+        gradients = sums[..., 1 : 1 + _WIDTH]
+        hessians = sums[..., 1 + _WIDTH :].reshape(*sums.shape[:2], _WIDTH, _WIDTH)
         return (
             sums[..., 0].sum(axis=0),
             np.einsum("tia,tmi->ma", self._pick, gradients),

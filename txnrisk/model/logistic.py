@@ -4,6 +4,10 @@ import math
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.feature import OneHotEncoderModel, StringIndexerModel, VectorAssembler
+
 from txnrisk.schemas import FEATURES
 
 
@@ -28,6 +32,21 @@ class LogisticModel:
         if not all(weight is not None and math.isfinite(weight) for weight in (*self.coefficients, self.intercept)):
             raise ValueError(f"model {self.model_id} has weights that are not finite")
 
+    @classmethod
+    def from_mllib(cls, fitted: PipelineModel) -> "LogisticModel":
+        """The weights of the MLlib stages indexer, one-hot encoder, assembler and logistic regression."""
+        expected = [StringIndexerModel, OneHotEncoderModel, VectorAssembler, LogisticRegressionModel]
+        if [type(stage) for stage in fitted.stages] != expected:
+            raise ValueError(f"expected the stages {[kind.__name__ for kind in expected]}")
+        indexer, encoder, assembler, regression = fitted.stages
+        if assembler.getInputCols() != [*FEATURES, encoder.getOutputCol()]:
+            raise ValueError(f"expected the features {FEATURES} followed by the encoded type")
+
+        # An encoder may have dropped the last type's indicator, which is the same as giving it no weight.
+        labels, weights = tuple(indexer.labels), regression.coefficients.toArray().tolist()
+        weights += [0.0] * (len(FEATURES) + len(labels) - len(weights))
+        return cls(labels, tuple(weights), regression.intercept)
+
     @property
     def terms(self) -> tuple[str, ...]:
         """A name for each coefficient."""

@@ -63,9 +63,10 @@ def measure_drift(baseline: DataFrame, live: DataFrame, bins: int = 10) -> DataF
         edges_below = " + ".join(["0", *(f"int({feature} > double('{edge.value}'))" for edge in edges)])
         live_bins.append(f"struct('{feature}' AS feature, {edges_below} AS bin)")
 
-    live_counts = live.selectExpr(f"inline(array({', '.join(live_bins)}))").groupBy("feature", "bin").agg(row_count("live"))
-    both = constant_rows(baseline.sparkSession, baseline_bins, _BASELINE_BIN).join(live_counts, ["feature", "bin"], "left")
-    return _stability_index(both.fillna(0), bins)
+    keys = ["feature", "bin"]
+    expected = constant_rows(baseline.sparkSession, baseline_bins, _BASELINE_BIN)
+    observed = live.selectExpr(f"inline(array({', '.join(live_bins)}))").groupBy(keys).agg(row_count("live"))
+    return _stability_index(expected.join(observed, keys, "left").fillna(0), bins)
 
 
 def _stability_index(counts: DataFrame, bins: int) -> DataFrame:

@@ -1,28 +1,36 @@
-"""Scoring as column arithmetic: no join, no vectors and no Python workers, on tables and streams alike."""
+"""Scoring as column arithmetic: no join and no Python workers, on tables and streams alike."""
 
 import math
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txnrisk.functions.constants import constant
 from txnrisk.functions.features import balance_errors, is_scorable
-from txnrisk.functions.figures import is_alert
 from txnrisk.model.logistic import LogisticModel
-from txnrisk.schemas import EVENT, FEATURES
+from txnrisk.schemas import BIGINT, DOUBLE, EVENT, FEATURES, STRING, schema_of
 from txnrisk.sources.events import decode_events
 
 # A payment is predicted to be fraud if its probability exceeds this. Exactly 0.5 is not fraud.
 DECISION_THRESHOLD = 0.5
 
-_WEIGHTS_TYPE = "struct<model_id bigint, intercept double, of_feature map<string, double>, of_type map<string, double>>"
+_WEIGHTS = schema_of(
+    model_id=BIGINT,
+    intercept=DOUBLE,
+    of_feature=schema_of(**dict.fromkeys(FEATURES, DOUBLE)),
+    of_type=T.MapType(STRING, DOUBLE),
+)
 
 # What each input adds to the log odds, given the model in the column `_weights`.
 _CONTRIBUTIONS = {
-    **{feature: f"{feature} * _weights.of_feature['{feature}']" for feature in FEATURES},
+    **{feature: f"{feature} * _weights.of_feature.{feature}" for feature in FEATURES},
     "type": "coalesce(try_element_at(_weights.of_type, type), 0D)",
 }
+INPUTS = tuple(_CONTRIBUTIONS)
 
 
 def score(payments: DataFrame, model: LogisticModel) -> DataFrame:
@@ -57,25 +65,23 @@ def score_as_of(events: DataFrame, models: Sequence[LogisticModel]) -> DataFrame
     return score_with_chosen(events, timeline, F.expr(f"nullif({search(-1, len(timeline) - 1)}, -1)"))
 
 
+def score_with_stages(payments: DataFrame, fitted: PipelineModel) -> DataFrame:
+    """The scorable rows with `prediction` and `fraud_probability` from any MLlib classifier over the features."""
+    classified = fitted.transform(payments.where(is_scorable()).withColumns(balance_errors()))
+    of_fraud = vector_to_array(F.col("probability"))[1]
+    return classified.select(*payments.columns, "prediction", of_fraud.alias("fraud_probability"))
+
+
 def scorable_events(messages: DataFrame, fields: Sequence[str] = tuple(EVENT.names)) -> DataFrame:
     """The messages that hold a scorable event, with its fields decoded."""
     return decode_events(messages, fields).where(is_scorable())
 
 
-def explain_alerts(payments: DataFrame, model: LogisticModel, reasons: int = 3) -> DataFrame:
-    """For each predicted fraud, the inputs that raise its log odds most: `position`, `feature`, `contribution`.
-
-    Ties go to the earlier feature, with the type last.
-    """
-    candidates = ", ".join(
-        f"struct({value} AS contribution, {-order} AS precedence, '{feature}' AS feature)"
-        for order, (feature, value) in enumerate(_CONTRIBUTIONS.items())
-    )
-    alerts = _apply(payments.withColumn("_weights", _weights_of([model])[0])).where(is_alert())
-    strongest = f"posexplode(slice(sort_array(array({candidates}), false), 1, {reasons})) AS (_index, _reason)"
-    return alerts.selectExpr("*", strongest).selectExpr(
-        *payments.columns, "_index + 1 AS position", "_reason.feature", "_reason.contribution", "fraud_probability"
-    )
+def with_contributions(payments: DataFrame, model: LogisticModel) -> DataFrame:
+    """Like `score`, and with the struct `contributions`: what each of `INPUTS` adds to the log odds."""
+    parts = ", ".join(f"{value} AS {name}" for name, value in _CONTRIBUTIONS.items())
+    scored = _apply(payments.withColumn("_weights", _weights_of([model])[0]))
+    return scored.withColumn("contributions", F.expr(f"struct({parts})")).drop("_weights")
 
 
 def _weights_of(models: Sequence[LogisticModel]) -> Column:
@@ -83,7 +89,7 @@ def _weights_of(models: Sequence[LogisticModel]) -> Column:
         {"model_id": m.model_id, "intercept": m.intercept, "of_feature": m.feature_weights, "of_type": m.type_weights}
         for m in models
     ]
-    return constant(weights, f"array<{_WEIGHTS_TYPE}>")
+    return constant(weights, T.ArrayType(_WEIGHTS))
 
 
 def _apply(payments: DataFrame) -> DataFrame:

@@ -3,14 +3,13 @@
 from datetime import datetime, timedelta, timezone
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.feature import OneHotEncoderModel, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.constants import constant_rows
 from txnrisk.model.logistic import LogisticModel
-from txnrisk.schemas import FEATURES, SAVED_MODEL
+from txnrisk.runtime import collect_at_most
+from txnrisk.schemas import SAVED_MODEL
 from txnrisk.sources import files
 
 # Jobs that compare versions put the weights of them all into one query plan.
@@ -21,9 +20,16 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 def save_model(spark: SparkSession, model: LogisticModel, path: str) -> None:
     """Save type encoding and weights together, in place of whatever was saved at `path` before."""
+    files.require_replaceable(spark, path)
     _as_table(spark, model).write.mode("overwrite").parquet(path)
 
 
+def save_mllib_model(spark: SparkSession, fitted: PipelineModel, path: str) -> None:
+    """Like `save_model`, in MLlib's own format, which any Spark application can load."""
+    files.require_replaceable(spark, path)
+    fitted.write().overwrite().save(path)
+
+
 def add_model_version(spark: SparkSession, model: LogisticModel, path: str) -> None:
     """Save a further version beside the earlier ones. It is a single new file, so running readers are safe."""
     _as_table(spark, model).write.mode("append").parquet(path)
@@ -32,40 +38,26 @@ def add_model_version(spark: SparkSession, model: LogisticModel, path: str) -> N
 def load_model(spark: SparkSession, path: str) -> LogisticModel:
     """The current model of a model table, or the model in a folder that an MLlib `PipelineModel` saved."""
     if files.exists(spark, f"{path}/stages"):
-        return from_mllib(PipelineModel.load(path))
-    return _load_newest(spark, path, 1)[0]
+        return LogisticModel.from_mllib(PipelineModel.load(path))
+    return _as_models(_newest_first(spark, path).take(1), path)[0]
 
 
 def load_model_versions(spark: SparkSession, path: str) -> list[LogisticModel]:
     """All versions by rising `model_id`, so the last is the current model."""
-    versions = _load_newest(spark, path, MAX_VERSIONS + 1)
-    if len(versions) > MAX_VERSIONS:
-        raise ValueError(f"{path} holds more than {MAX_VERSIONS} model versions; archive the oldest")
-    return versions[::-1]
-
-
-def from_mllib(fitted: PipelineModel) -> LogisticModel:
-    """Take over a model fitted as the MLlib stages indexer, one-hot encoder, assembler and logistic regression."""
-    expected = [StringIndexerModel, OneHotEncoderModel, VectorAssembler, LogisticRegressionModel]
-    if [type(stage) for stage in fitted.stages] != expected:
-        raise ValueError(f"expected the stages {[kind.__name__ for kind in expected]}")
-    indexer, encoder, assembler, regression = fitted.stages
-    if assembler.getInputCols() != [*FEATURES, encoder.getOutputCol()]:
-        raise ValueError(f"expected the features {FEATURES} followed by the encoded type")
-
-    # An encoder may have dropped the last type's indicator, which is the same as giving it no weight.
-    labels, weights = tuple(indexer.labels), regression.coefficients.toArray().tolist()
-    weights += [0.0] * (len(FEATURES) + len(labels) - len(weights))
-    return LogisticModel(labels, tuple(weights), regression.intercept)
+    rows = collect_at_most(_newest_first(spark, path), MAX_VERSIONS, f"model versions at {path}")
+    return _as_models(rows[::-1], path)
 
 
 def _as_table(spark: SparkSession, model: LogisticModel) -> DataFrame:
     return constant_rows(spark, [{**vars(model), "saved_at": model.saved_at.isoformat()}], SAVED_MODEL)
 
 
-def _load_newest(spark: SparkSession, path: str, count: int) -> list[LogisticModel]:
-    table = spark.read.schema(SAVED_MODEL).parquet(path).withColumn("saved_at", F.unix_micros("saved_at"))
-    rows = table.orderBy(F.desc("model_id")).take(count)
+def _newest_first(spark: SparkSession, path: str) -> DataFrame:
+    table = spark.read.schema(SAVED_MODEL).parquet(path)
+    return table.withColumn("saved_at", F.unix_micros("saved_at")).orderBy(F.desc("model_id"))
+
+
+def _as_models(rows: list[Row], path: str) -> list[LogisticModel]:
     if not rows:
         raise ValueError(f"there is no model at {path}")
     return [

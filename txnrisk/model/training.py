@@ -3,20 +3,19 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.constants import constant_rows
-from txnrisk.functions.features import is_fraud, is_labelled, numeric_label
+from txnrisk.functions.features import balance_errors, is_fraud, is_labelled, numeric_label
 from txnrisk.functions.figures import row_count
-from txnrisk.model.encoding import encode, index_of_type, learn_type_labels
+from txnrisk.model.encoding import count_types, index_of_type, type_indexer
 from txnrisk.model.logistic import LogisticModel
 from txnrisk.model.scoring import score
-from txnrisk.runtime import concurrently
 from txnrisk.schemas import DOUBLE, FEATURES, LABEL, STRING, schema_of
 
 _WEIGHTS_REPORT = schema_of(term=STRING, weight=DOUBLE, feature_stddev=DOUBLE, objective=DOUBLE)
@@ -86,22 +85,28 @@ def log_loss() -> Column:
     return F.expr(f"greatest(if({LABEL} = 1, -margin, margin), 0) + log1p(exp(-abs(margin)))")
 
 
-def fit_logistic(payments: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> LogisticModel:
+def fit_stages(payments: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> PipelineModel:
     """Learn type encoding and weights from the labelled, scorable rows. Fails unless both labels occur."""
     labelled = payments.where(is_labelled())
-    counts, type_labels = concurrently(
-        payments.sparkSession, [partial(LabelCounts.of, labelled), partial(learn_type_labels, labelled)]
-    )
+    types = count_types(labelled, F.count_if(is_fraud()).alias("frauds"))
+    counts = sum((LabelCounts(row.transactions, row.frauds) for row in types), LabelCounts())
     counts.require_both_labels()
-    rows = encode(labelled, type_labels).select(
-        array_to_vector(F.col("features")).alias("features"),
-        numeric_label(),
-        counts.row_weight(recipe.fraud_share).alias("weight"),
-    )
-    fitted = LogisticRegression(
-        regParam=recipe.strength, elasticNetParam=recipe.l1_share, maxIter=recipe.max_iterations, weightCol="weight"
-    ).fit(rows)
-    return LogisticModel(type_labels, tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
+
+    stages = [
+        type_indexer([row.type for row in types if row.type is not None]),
+        OneHotEncoder(inputCol="type_index", outputCol="type_indicators"),
+        VectorAssembler(inputCols=[*FEATURES, "type_indicators"], outputCol="features"),
+        LogisticRegression(
+            regParam=recipe.strength, elasticNetParam=recipe.l1_share, maxIter=recipe.max_iterations, weightCol="weight"
+        ),
+    ]
+    derived = {**balance_errors(), "label": numeric_label(), "weight": counts.row_weight(recipe.fraud_share)}
+    return Pipeline(stages=stages).fit(labelled.withColumns(derived).select("type", *FEATURES, "label", "weight"))
+
+
+def fit_logistic(payments: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> LogisticModel:
+    """`fit_stages`, reduced to the plain weights that scoring works with."""
+    return LogisticModel.from_mllib(fit_stages(payments, recipe))
 
 
 def describe_fit(payments: DataFrame, model: LogisticModel, recipe: Recipe = STANDARD_RECIPE) -> DataFrame:

@@ -15,6 +15,7 @@ from txnrisk.model.joint_fit import Fit, fit_jointly
 from txnrisk.model.logistic import LogisticModel
 from txnrisk.model.scoring import score_with_chosen
 from txnrisk.model.training import STANDARD_RECIPE, LabelCounts, Recipe, log_loss
+from txnrisk.runtime import collect_at_most
 from txnrisk.schemas import BIGINT, BOOLEAN, DOUBLE, schema_of
 
 PENALTY_GRID = tuple(Recipe(strength, l1_share) for strength, l1_share in product((0.01, 0.03, 0.1), (0.0, 0.8)))
@@ -79,7 +80,5 @@ def backtest_by_week(payments: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> D
 
 
 def _count_parts(rows: DataFrame) -> dict[int, LabelCounts]:
-    sizes = rows.groupBy("part").agg(row_count(), F.count_if(is_fraud())).orderBy("part").take(MAX_PARTS + 1)
-    if len(sizes) > MAX_PARTS:
-        raise ValueError(f"the rows fall into more than {MAX_PARTS} folds or weeks")
-    return {part: LabelCounts(size, frauds) for part, size, frauds in sizes}
+    sizes = rows.groupBy("part").agg(row_count(), F.count_if(is_fraud())).orderBy("part")
+    return {part: LabelCounts(*counts) for part, *counts in collect_at_most(sizes, MAX_PARTS, "folds or weeks")}

@@ -1,4 +1,4 @@
-"""Exact quantiles in two scans, without sorting the table."""
+"""Exact quantiles without sorting the table."""
 
 import math
 from collections.abc import Sequence
@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from txnrisk.functions.constants import constant
 from txnrisk.functions.figures import row_count
 from txnrisk.operators.running import bucket_bounds, running_totals
+from txnrisk.operators.sketches import sample_size_for, sampled_quantiles
 from txnrisk.runtime import shuffle_partitions
 
-# The rank error of the sketch in the first scan, as a share of the rows.
-SKETCH_ERROR = 2e-4
+# The rank errors, as shares of the rows, that sampling and sketching may add to the first estimate.
+_SAMPLING_ERROR = 3e-3
+_SKETCH_ERROR = 3e-4
 
 _Bracket = tuple[float, float]
 
@@ -25,8 +27,8 @@ def exact_quantiles(
 ) -> DataFrame:
     """For each double column and fraction f, the value at ascending rank ceil(f * N). None may be missing.
 
-    A sketch first brackets each answer. The second scan counts single values inside the brackets and only
-    whole ranges outside them, so it shuffles a tiny part of the table.
+    A sample first brackets each answer. A full scan then counts single values inside the brackets and only
+    whole ranges outside them, so it shuffles less than 1% of the values per fraction.
 
     The result has `column_index` and `fraction_index` (both from 0), `rank`, `value`, `rows_total` (N) and
     `rows_through`, the number of rows up to and including the value. `<measure>_through` sums each of
@@ -51,9 +53,16 @@ def exact_quantiles(
 
 
 def _brackets(df: DataFrame, columns: Sequence[str], fractions: Sequence[Fraction]) -> list[list[_Bracket]]:
-    """Per column and fraction, two values between which the sketch guarantees the quantile to lie."""
-    ends = [min(1.0, max(0.0, fraction + side * 3 * SKETCH_ERROR)) for fraction in fractions for side in (-1, 1)]
-    estimates = df.approxQuantile(list(columns), ends, SKETCH_ERROR)
+    """Per column and fraction, two values between which the quantile lies."""
+    margin = _SAMPLING_ERROR + 3 * _SKETCH_ERROR
+    ends = [fraction + side * margin for fraction in fractions for side in (-1, 1)]
+    clipped = [min(1.0, max(0.0, end)) for end in ends]
+    sampled = sampled_quantiles(df, columns, clipped, sample_size_for(_SAMPLING_ERROR), _SKETCH_ERROR)
+    # The sample may lack the table's extremes, so a bracket that reaches an end of the order stays open there.
+    estimates = [
+        [-math.inf if end <= 0 else math.inf if end >= 1 else value for end, value in zip(ends, values)]
+        for values in sampled
+    ]
     return [list(zip(values[::2], values[1::2])) for values in estimates]
 
 

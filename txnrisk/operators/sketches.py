@@ -1,11 +1,17 @@
 """Fixed-size summaries in place of a count per value."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Every task builds its own sketch of a group and one task merges them, so their number needs a bound.
 MAX_SKETCHES = 16_384
 
+# The quantiles of a uniform sample of 16 / e**2 rows are all within the rank error e, but for a chance below
+# 1e-13 (the Dvoretzky-Kiefer-Wolfowitz inequality).
+_SAMPLE_FACTOR = 16
+
 
 def limit_sketch_count(df: DataFrame) -> DataFrame:
     """The same rows, read by no more than `MAX_SKETCHES` tasks however many files they fill."""
@@ -23,3 +29,19 @@ def frequent_values(df: DataFrame, value: Column, error: float) -> DataFrame:
     top = F.call_function("approx_top_k", value, F.lit(listed), F.lit(3 * listed))
     sketched = limit_sketch_count(df).agg(top.alias("top"), F.count("*").alias("total"))
     return sketched.selectExpr("inline(top) AS (value, estimate)", "total")
+
+
+def sample_size_for(rank_error: float) -> int:
+    """The size of a sample whose quantiles are within `rank_error` of the table's."""
+    return int(_SAMPLE_FACTOR / rank_error**2)
+
+
+def sampled_quantiles(
+    df: DataFrame, columns: Sequence[str], fractions: Sequence[float], sample_size: int, sketch_error: float
+) -> list[list[float]]:
+    """Per column the quantiles of about `sample_size` random rows; none for an empty table.
+
+    One task merges the sketches of all others, and sampling keeps its work the same however large the table is.
+    """
+    share = min(1.0, sample_size / max(1, df.count()))
+    return df.select(*columns).sample(share, seed=0).approxQuantile(list(columns), list(fractions), sketch_error)

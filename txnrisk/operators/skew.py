@@ -22,6 +22,9 @@ _MIN_PROBED_ROWS = 20
 # Keys below this share of the rows are left alone, which bounds the number of hot keys.
 _MIN_HOT_SHARE = 0.002
 
+# A lookup table is sent to every executor while it takes up no more than this as JSON text.
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -73,6 +76,16 @@ def salted_join(
     return HotKeys.find(skewed, on).join(skewed, other, spread_by, how)
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Left-join a stored table that is usually small. It is broadcast if it measures small, and else salted."""
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= max_bytes:
+        return rows.join(F.broadcast(lookup), list(on), "left")
+    return salted_join(rows, lookup, on, spread_by, "left")
+
+
 def salted_inner_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], spread_left_by: str, spread_right_by: str
 ) -> DataFrame:

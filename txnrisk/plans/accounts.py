@@ -24,6 +24,26 @@ WHERE p.nameDest IS NOT NULL AND step IS NOT NULL GROUP BY row_id
 """
 
 
+def pass_through_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Possible money mules: accounts that on some day sent on about as much as they received."""
+    return accounts.find_pass_through_accounts(DataFolder(spark, data_dir).ledger)
+
+
+PASS_THROUGH_ACCOUNTS_SQL = """
+WITH payments AS (
+    SELECT *, floor((step::BIGINT - 1) / 24) AS day FROM raw_transactions
+    WHERE isfinite(amount) AND amount > 0 AND step IS NOT NULL AND nameOrig != nameDest),
+days AS (
+    SELECT *, abs(sent - received) <= 0.1 * received AS passes_on
+    FROM (SELECT nameOrig AS account, day, sum(amount) AS sent FROM payments GROUP BY ALL)
+    FULL JOIN (SELECT nameDest AS account, day, sum(amount) AS received, count(*) FILTER (isFraud = 1) AS frauds
+               FROM payments GROUP BY ALL) USING (account, day))
+SELECT account, count(*) AS active_days, count(*) FILTER (passes_on) AS pass_through_days,
+       sum(received) FILTER (passes_on) AS passed_amount, sum(frauds) FILTER (passes_on)::BIGINT AS frauds_received
+FROM days GROUP BY account HAVING pass_through_days > 0
+"""
+
+
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that fraudulent payments connect, grouped into rings."""
     return accounts.find_fraud_rings(DataFolder(spark, data_dir).ledger)

@@ -47,7 +47,8 @@ def top_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_ALERTS_SQL = f"""
-SELECT row_number() OVER (ORDER BY isnan(fraud_probability), fraud_probability DESC, snapshot.position)::INT AS position,
+SELECT row_number() OVER (ORDER BY isnan(fraud_probability), fraud_probability DESC,
+                                   snapshot.position)::INT AS position,
        transaction_id, type, amount, fraud_probability
 FROM ({REPORT_SNAPSHOT_SQL}) snapshot WHERE prediction = 1 ORDER BY 1 LIMIT 20
 """
@@ -63,7 +64,7 @@ RAW_PREVIEW_SQL = f"SELECT * FROM ({REPORT_SNAPSHOT_SQL}) WHERE position <= 100"
 
 def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every dashboard panel from one snapshot. Returns each panel's items and figures."""
-    panels = report(spark, DataFolder(spark, data_dir).path("scored_transactions"), scratch_path(spark, "report"))
+    panels = report(spark, DataFolder(spark, data_dir).scored_path, scratch_path(spark, "report"))
     return panels.select("panel", "position", "item", "figure")
 
 

@@ -118,4 +118,6 @@ FROM training_transactions
 def csv_to_report_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare, train, publish, score and report on the delivery. Returns the scored table, traced to its lines."""
     scored = run_all(DataFolder(spark, data_dir).csv_lines, scratch_path(spark, "end-to-end")).scored
-    return scored.select("line_id", "transaction_id", "step", "type", "amount", "isFraud", "prediction", "fraud_probability")
+    return scored.select(
+        "line_id", "transaction_id", "step", "type", "amount", "isFraud", "prediction", "fraud_probability"
+    )

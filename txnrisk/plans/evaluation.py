@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.model import calibration, evaluation, monitoring
+from txnrisk.model import calibration, evaluation, explanation, monitoring
+from txnrisk.model.scoring import scorable_events, score
 from txnrisk.model.store import load_model, load_model_versions
 from txnrisk.plans import shared_sql as sql
 from txnrisk.runtime import scratch_path, write_and_read
@@ -63,6 +64,39 @@ GROUP BY threshold_percent
 """
 
 
+def cheapest_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each type, the decision threshold with the least cost of reviews and missed fraud."""
+    return evaluation.cheapest_thresholds(_scored_ledger(spark, data_dir))
+
+
+CHEAPEST_THRESHOLDS_SQL = f"""
+SELECT type, threshold_percent::INT AS threshold_percent,
+       count(*) FILTER (fraud_probability > threshold_percent / 100) AS alerts,
+       coalesce(sum(amount * isFraud) FILTER (fraud_probability <= threshold_percent / 100), 0) AS missed_amount,
+       alerts * {evaluation.REVIEW_COST} + missed_amount AS cost,
+       sum(if(prediction = 1, {evaluation.REVIEW_COST}, amount * isFraud)) AS current_cost
+FROM (SELECT *, unnest(range(101)) AS threshold_percent FROM {_SCORED_LEDGER_SQL}) GROUP BY type, threshold_percent
+QUALIFY row_number() OVER (PARTITION BY type ORDER BY round(cost, 2), threshold_percent DESC) = 1
+"""
+
+
+def input_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the current model's decisions on the ledger depend on each of its inputs."""
+    data = DataFolder(spark, data_dir)
+    return explanation.weigh_inputs(data.ledger, load_model(spark, data.model_path))
+
+
+INPUT_IMPORTANCE_SQL = f"""
+SELECT feature, count(*) AS transactions, avg(abs(shift)) AS mean_shift,
+       count(*) FILTER (margin > 0 AND margin + shift <= 0) AS alerts_lost,
+       count(*) FILTER (margin > 0 AND margin + shift <= 0 AND isFraud = 1) AS frauds_lost,
+       count(*) FILTER (margin <= 0 AND margin + shift > 0) AS alerts_gained
+FROM (SELECT *, avg(contribution) OVER (PARTITION BY feature) - contribution AS shift
+      FROM {sql.contributions(_SCORED_LEDGER_SQL)})
+GROUP BY feature
+"""
+
+
 def model_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC area and average precision of every saved model."""
     data = DataFolder(spark, data_dir)
@@ -119,6 +153,27 @@ GROUP BY score_permille, transactions, frauds
 """
 
 
+def expected_fraud_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and type, the frauds and losses to expect on the topic under the saved calibration map."""
+    data = DataFolder(spark, data_dir)
+    scored = score(scorable_events(data.messages), load_model(spark, data.model_path))
+    return calibration.expect_losses(scored, calibrate_scores(spark, data_dir))
+
+
+EXPECTED_FRAUD_LOSSES_SQL = f"""
+WITH calibration AS MATERIALIZED ({CALIBRATE_SCORES_SQL}),
+events AS (
+    SELECT timestamp, type, amount, prediction,
+           coalesce(calibrated_probability, (SELECT min(calibrated_probability) FROM calibration)) AS chance
+    FROM (SELECT *, floor(1000 * fraud_probability)::INT AS permille FROM {sql.SCORED_EVENTS})
+    ASOF LEFT JOIN calibration ON permille >= score_permille)
+SELECT floor(timestamp / 86400)::BIGINT AS epoch_day, type, count(*) AS transactions, {sql.FRAUD_COUNT} AS alerts,
+       sum(chance) AS expected_frauds, sum(chance * amount) AS expected_loss,
+       sum(chance * amount * (1 - prediction)) AS unreviewed_loss
+FROM events GROUP BY epoch_day, type
+"""
+
+
 def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each older model's decisions on the topic differ from the current model's."""
     data = DataFolder(spark, data_dir)

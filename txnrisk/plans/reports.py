@@ -48,7 +48,9 @@ def fraud_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.count_frauds_by_type(DataFolder(spark, data_dir).scored)
 
 
-FRAUD_BY_TYPE_SQL = f"SELECT type, count(*) AS fraud_count FROM ({FRAUD_FILTER_SQL}) WHERE type IS NOT NULL GROUP BY ALL"
+FRAUD_BY_TYPE_SQL = f"""
+SELECT type, count(*) AS fraud_count FROM ({FRAUD_FILTER_SQL}) WHERE type IS NOT NULL GROUP BY type
+"""
 
 
 def daily_fraud_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +130,8 @@ def alert_budget_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 ALERT_BUDGET_CUTOFFS_SQL = """
 WITH ranked AS (
     SELECT fraud_probability AS cutoff, row_number() OVER descending AS budget_rows, count(*) OVER descending AS alerts,
-           coalesce(sum(amount) FILTER (NOT isnan(amount)) OVER descending, 0) AS alert_volume, count(*) OVER () AS total
+           coalesce(sum(amount) FILTER (NOT isnan(amount)) OVER descending, 0) AS alert_volume,
+           count(*) OVER () AS total
     FROM scored_transactions WHERE isfinite(fraud_probability) WINDOW descending AS (ORDER BY fraud_probability DESC))
 SELECT budget_permille, budget_rows, cutoff, alerts, alert_volume
 FROM (SELECT unnest([1, 5, 10, 50, 100]) AS budget_permille)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.jobs.score import score_ledger
-from txnrisk.model import scoring
+from txnrisk.model import explanation, scoring
 from txnrisk.model.store import load_model, load_model_versions
 from txnrisk.plans import shared_sql as sql
 from txnrisk.runtime import scratch_path
-from txnrisk.schemas import FEATURES, SCORED
+from txnrisk.schemas import SCORED
 from txnrisk.sources.data_folder import DataFolder
 
 
@@ -36,15 +36,14 @@ SCORED_PROJECTION_SQL = f"SELECT {sql.SCORED_COLUMNS} FROM {sql.SCORED_EVENTS}"
 def alert_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each predicted fraud in the ledger, the three inputs that push its score up most."""
     data = DataFolder(spark, data_dir)
-    reasons = scoring.explain_alerts(data.ledger, load_model(spark, data.model_path))
+    reasons = explanation.explain_alerts(data.ledger, load_model(spark, data.model_path))
     return reasons.select("row_id", "position", "feature", "contribution", "fraud_probability")
 
 
 ALERT_REASONS_SQL = f"""
 SELECT row_id, row_number() OVER (PARTITION BY row_id ORDER BY contribution DESC, place)::INT AS position,
-       {[*FEATURES, "type"]}[place] AS feature, contribution, fraud_probability
-FROM (SELECT *, coalesce([{sql.FEATURES}][place] * model.coefficients[place], type_weight) AS contribution
-      FROM (SELECT *, unnest(range(1, 10)) AS place FROM {sql.scored("raw_transactions")} WHERE prediction = 1))
+       feature, contribution, fraud_probability
+FROM {sql.contributions(sql.scored("raw_transactions"))} WHERE prediction = 1
 QUALIFY position <= 3
 """
 

@@ -48,6 +48,14 @@ def scored(table: str, model: str = CURRENT_MODEL) -> str:
         FROM (SELECT *, {BALANCE_ERRORS}, {model} AS model FROM {table} WHERE {SCORABLE}))"""
 
 
+def contributions(scored_rows: str) -> str:
+    """One row per row of `scored` and model input, with the input's `place`, `feature` name and `contribution`."""
+    return f"""(
+        SELECT *, {[*schemas.FEATURES, "type"]}[place] AS feature,
+               coalesce([{FEATURES}][place] * model.coefficients[place], type_weight) AS contribution
+        FROM (SELECT *, unnest(range(1, 10)) AS place FROM {scored_rows}))"""
+
+
 def _event_field(name: str) -> str:
     kind, text = schemas.PUBLISHED_EVENT[name].dataType, f"(payload ->> '{name}')"
     if kind == schemas.STRING:
@@ -60,7 +68,8 @@ def _event_field(name: str) -> str:
 
 # The topic's messages with their `payload` if it is a JSON object, their `arrival` second and all event fields.
 EVENTS = f"""(
-    SELECT *, floor(epoch(broker_time))::BIGINT AS arrival, {", ".join(map(_event_field, schemas.PUBLISHED_EVENT.names))}
+    SELECT *, floor(epoch(broker_time))::BIGINT AS arrival,
+           {", ".join(map(_event_field, schemas.PUBLISHED_EVENT.names))}
     FROM (SELECT *, CASE WHEN try(json_type(decode(value))) = 'OBJECT' THEN try(decode(value)) END AS payload
           FROM topic_messages))"""
 

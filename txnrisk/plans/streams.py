@@ -143,7 +143,7 @@ FROM (SELECT *, arrival - timestamp AS delay FROM {sql.EVENTS}) GROUP BY topic_p
 
 def stream_top_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A running list of the 20 most probable predicted frauds, kept as scored rows arrive."""
-    scored = files.stream_parquet_tree(spark, SCORED, DataFolder(spark, data_dir).path("scored_transactions"))
+    scored = files.stream_parquet_tree(spark, SCORED, DataFolder(spark, data_dir).scored_path)
     table = KeyedTable(spark, scratch_path(spark, "top-alerts"), monitors.TOP_ALERT, ["position"])
     monitors.start_top_alerts(scored, table, _new_run(spark)).awaitTermination()
     return table.read().drop("prediction")

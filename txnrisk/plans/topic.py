@@ -31,6 +31,21 @@ FROM (SELECT row_id, md5(json_object('row_id', row_id)::VARCHAR) AS hex FROM raw
 """
 
 
+def stamp_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message's arrival as an event timestamp, which can stand in where a payload has none."""
+    messages = DataFolder(spark, data_dir).messages
+    return events.stamp_timestamp(messages, "broker_time").select("message_id", "timestamp")
+
+
+STAMP_TIMESTAMP_SQL = "SELECT message_id, floor(epoch(broker_time))::BIGINT AS timestamp FROM topic_messages"
+
+
+def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ledger row without its labels, as the text of a JSON payload."""
+    payloads = events.encode_events(events.strip_labels(DataFolder(spark, data_dir).ledger))
+    return payloads.selectExpr("string(value) AS payload")
+
+
 def publish_transaction_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the raw ledger to a message folder. Returns the events, decoded from what was written."""
     ledger_path, destination = DataFolder(spark, data_dir).path("raw_transactions"), scratch_path(spark, "topic")
@@ -90,6 +105,19 @@ GROUP BY hour_start
 """
 
 
+def conflicting_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions that the scored table holds with different scores, so that reports contradict themselves."""
+    return delivery.find_conflicting_scores(DataFolder(spark, data_dir).scored)
+
+
+CONFLICTING_SCORES_SQL = """
+SELECT transaction_id, count(*) AS copies, min(score) AS least_probability, max(score) AS greatest_probability,
+       count(DISTINCT prediction) > 1 AS decision_differs
+FROM (SELECT *, if(isnan(fraud_probability), NULL, fraud_probability) AS score FROM scored_transactions)
+WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING count(DISTINCT score) > 1
+"""
+
+
 def scoring_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of the topic that were never scored, as ranges to replay."""
     data = DataFolder(spark, data_dir)

@@ -2,7 +2,9 @@
 
 import logging
 from dataclasses import replace
+from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +12,12 @@ from txnrisk.functions.features import is_labelled, numeric_label
 from txnrisk.jobs.train import Trained, train
 from txnrisk.ledger.balancing import TRAINING_FRAUD_SHARE
 from txnrisk.model.challenger import run_contest
-from txnrisk.model.scoring import score
-from txnrisk.model.store import save_model
-from txnrisk.model.training import STANDARD_RECIPE, describe_fit, fit_logistic
+from txnrisk.model.scoring import score, score_with_stages
+from txnrisk.model.store import save_mllib_model, save_model
+from txnrisk.model.training import STANDARD_RECIPE, describe_fit, fit_logistic, fit_stages
 from txnrisk.model.validation import backtest_by_week, cross_validate
 from txnrisk.reports.alerts import most_probable_alerts
-from txnrisk.runtime import scratch_path
+from txnrisk.runtime import concurrently, scratch_path
 from txnrisk.sources.data_folder import DataFolder
 
 log = logging.getLogger(__name__)
@@ -42,6 +44,13 @@ def logistic_fit_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_fit(training, fit_logistic(training))
 
 
+def mllib_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the model and save it in MLlib's format. Returns the ledger's scores as another application gets them."""
+    data, path = DataFolder(spark, data_dir), scratch_path(spark, "model")
+    save_mllib_model(spark, fit_stages(data.training), path)
+    return score_with_stages(data.ledger, PipelineModel.load(path)).select("row_id", "prediction", "fraud_probability")
+
+
 def top_fraud_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the training set, score the ledger, and list the 20 payments most likely to be fraud."""
     data = DataFolder(spark, data_dir)
@@ -72,7 +81,8 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_ensemble_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a random forest. Returns its and the logistic model's scores for the held-out fifth of the rows."""
     contest = run_contest(DataFolder(spark, data_dir).training, "row_id", held_out=F.col("row_id") % 5 == 0)
-    contest.challenger.save(scratch_path(spark, "challenger"))
-    for quality in contest.quality.collect():
+    save = partial(save_mllib_model, spark, contest.challenger, scratch_path(spark, "challenger"))
+    _, qualities = concurrently(spark, [save, contest.quality.collect])
+    for quality in qualities:
         log.info("%s model, held out: log loss %s, ROC area %s", quality.model, quality.log_loss, quality.roc_auc)
     return contest.predictions

@@ -51,7 +51,8 @@ def budget_cutoffs(scored: DataFrame, permilles: Sequence[int] = (1, 5, 10, 50,
         "-fraud_probability AS place", "coalesce(nanvl(amount, 0D), 0D) AS amount"
     )
     cutoffs = exact_quantiles(rows, ["place"], [Fraction(permille, 1000) for permille in permilles], ["amount"])
-    return cutoffs.withColumn("budget_permille", F.get(constant(list(permilles), "array<int>"), "fraction_index")).selectExpr(
+    budget = F.get(constant(list(permilles), "array<int>"), "fraction_index")
+    return cutoffs.withColumn("budget_permille", budget).selectExpr(
         "budget_permille",
         "rank AS budget_rows",
         "0 - value AS cutoff",

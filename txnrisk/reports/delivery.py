@@ -62,13 +62,26 @@ def reconcile(messages: DataFrame, scored: DataFrame) -> DataFrame:
     )
 
 
+def find_conflicting_scores(scored: DataFrame) -> DataFrame:
+    """Transactions that are stored with more than one score, and whether the copies even disagree on the decision."""
+    score = F.expr("nanvl(fraud_probability, NULL)")
+    copies = scored.where("transaction_id IS NOT NULL").groupBy("transaction_id").agg(
+        row_count("copies"),
+        F.min(score).alias("least_probability"),
+        F.max(score).alias("greatest_probability"),
+        (F.min("prediction") != F.max("prediction")).alias("decision_differs"),
+    )
+    return copies.where("least_probability < greatest_probability")
+
+
 def find_outages(messages: DataFrame, scored: DataFrame) -> DataFrame:
     """Per partition, each run of consecutive identified events whose ids the scored table lacks.
 
     The events of one run have the same number of stored events before them. That number is a running total
     over blocks of message ids, so a large partition does not end up in one task.
     """
-    events = materialize(identified_events(messages).select("topic_partition", "message_id", "transaction_id"), "events")
+    events = identified_events(messages).select("topic_partition", "message_id", "transaction_id")
+    events = materialize(events, "events")
     stored_ids = scored.select("transaction_id").distinct().withColumn("stored", F.lit(1))
     checked = salted_join(with_range_blocks(events, "message_id"), stored_ids, ["transaction_id"], "message_id", "left")
     flags = checked.selectExpr("topic_partition", "block", "message_id", "coalesce(stored, 0) AS stored")

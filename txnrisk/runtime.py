@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from txnrisk.sources import files
 
@@ -38,6 +38,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def write_and_read(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Store `df` as a Parquet folder, replacing the whole of an earlier one, and return the stored rows."""
+    files.require_replaceable(df.sparkSession, path)
     df.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -57,6 +58,14 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
+    """All rows of a result that ought to be small. Fails, instead of fetching them, if there are more than `limit`."""
+    rows = df.take(limit + 1)
+    if len(rows) > limit:
+        raise ValueError(f"there are more than {limit} {what}")
+    return rows
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]], threads: int = 8) -> list[Result]:
     """Run independent Spark actions side by side, in the caller's job group, and return their results."""
     with ThreadPoolExecutor(threads) as pool:

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from txnrisk.functions.constants import constant
 from txnrisk.functions.numbers import is_floating, quoted
+from txnrisk.sources import files
 
 # Cells may be double-quoted, with inner quotes doubled. White space belongs to the value.
 DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -14,6 +16,16 @@ DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ign
 # The ways in which a delivered file spells a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "null", "NULL", "NaN", "nan")
 
+# How numbers are written. Spark's own casts are laxer: they accept `inf` and `1.5f`.
+WHOLE_NUMBER = r"^ *[+-]?[0-9]+ *\z"
+DECIMAL_NUMBER = r"^ *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
+
+
+def unless_missing(name: str, missing: Sequence[str] = MISSING_TOKENS) -> Column:
+    """The text column, with null in place of the spellings of a missing value."""
+    cell = F.col(quoted(name))
+    return F.when(~F.array_contains(constant(list(missing), "array<string>"), cell), cell).alias(name)
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a header CSV folder, replacing an earlier one. Null, NaN and empty text become empty cells."""
@@ -21,6 +33,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         f"nanvl({quoted(field.name)}, NULL) AS {quoted(field.name)}" if is_floating(field) else quoted(field.name)
         for field in df.schema
     ]
+    files.require_replaceable(df.sparkSession, path)
     df.selectExpr(*cells).write.options(**DIALECT).csv(path, mode="overwrite", header=True, emptyValue="")
 
 
@@ -43,7 +56,8 @@ def read_csv(
         reader = reader.options(multiLine=True, lineSep="\n")
     if schema is not None:
         reader = reader.schema(", ".join(f"{quoted(name)} string" for name in schema.names))
-    cells = reader.csv(path).replace(list(missing), None)
+    text = reader.csv(path)
+    cells = text.select(*[unless_missing(name, missing) for name in text.columns])
     return cells.selectExpr(*map(_strict_cast, schema or _narrowest_schema(cells)))
 
 
@@ -54,11 +68,13 @@ def _strict_cast(field: T.StructField) -> str:
 
 
 def _narrowest_schema(cells: DataFrame) -> T.StructType:
-    widths = {0: T.LongType(), 1: T.DoubleType()}
-    needed = [
-        f"""max(CASE WHEN try_cast({cell} AS bigint) IS NOT NULL THEN 0
-                     WHEN try_cast({cell} AS double) IS NOT NULL THEN 1 WHEN {cell} IS NOT NULL THEN 2 END)"""
+    by_width = {0: T.LongType(), 1: T.DoubleType()}
+    # A failed cast costs an exception, so the patterns go first.
+    widths = [
+        f"""max(CASE WHEN {cell} RLIKE r'{WHOLE_NUMBER}' AND try_cast({cell} AS bigint) IS NOT NULL THEN 0
+                     WHEN {cell} RLIKE r'{DECIMAL_NUMBER}|^[+-]?(?i)inf(inity)?\\z' THEN 1
+                     WHEN {cell} IS NOT NULL THEN 2 END)"""
         for cell in map(quoted, cells.columns)
     ]
-    found = zip(cells.columns, cells.agg(*map(F.expr, needed)).first())
-    return T.StructType([T.StructField(name, widths.get(width, T.StringType())) for name, width in found])
+    found = zip(cells.columns, cells.selectExpr(*widths).first())
+    return T.StructType([T.StructField(name, by_width.get(width, T.StringType())) for name, width in found])

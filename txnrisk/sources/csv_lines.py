@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnrisk.functions.figures import row_count
+from txnrisk.operators.skew import lookup_join
 from txnrisk.runtime import materialize, write_and_read
-from txnrisk.schemas import BIGINT, DOUBLE, INT, LEDGER
-from txnrisk.sources.csv_files import DIALECT, MISSING_TOKENS
+from txnrisk.schemas import LEDGER, STRING
+from txnrisk.sources.csv_files import DECIMAL_NUMBER, DIALECT, WHOLE_NUMBER, unless_missing
 
-# How numbers may be written. Spark's own casts are laxer: they accept `inf` and `1.5f`.
-WHOLE_NUMBER = r"^ *[+-]?[0-9]+ *\z"
-DECIMAL_NUMBER = r"^ *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
-_NOTATION = {INT: WHOLE_NUMBER, BIGINT: WHOLE_NUMBER, DOUBLE: DECIMAL_NUMBER}
+# A number cell is well written if Spark can cast it and it holds none of these characters.
+_FOREIGN_TO_NUMBERS = "[^-+.0-9eE ]"
 
 
 def read_lines(spark: SparkSession, path: str, schema: T.StructType = LEDGER) -> DataFrame:
@@ -37,7 +36,7 @@ def read_lines(spark: SparkSession, path: str, schema: T.StructType = LEDGER) ->
     lines_before = F.sum("lines").over(Window.orderBy(*split)) - F.col("lines")
     splits = materialize(splits.withColumn("lines_before", lines_before), "splits")
 
-    placed = lines.join(splits, split)
+    placed = lookup_join(lines, splits, split, "scan_id")
     _require_header(placed.where("file_block_start = 0 AND scan_id = first_scan_id"), schema)
     return placed.selectExpr("lines_before + scan_id - first_scan_id + 1 AS line_id", "file_name", "line")
 
@@ -57,12 +56,9 @@ def _split_cells(lines: DataFrame, schema: T.StructType) -> DataFrame:
     as_text = ", ".join(f"{name} string" for name in [*schema.names, "_rejected"])
     cells = F.from_csv("line", as_text, {**DIALECT, "columnNameOfCorruptRecord": "_rejected"})
     records = lines.where((F.trim("line") != "") & (F.col("line") != _header(schema)))
-    missing = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-    # As a generator the parser runs once per line. As a projection it would be copied into later filters.
-    return records.select("*", F.inline(F.array(cells))).selectExpr(
-        *lines.columns,
-        "_rejected IS NOT NULL AS _miscounted",
-        *[f"CASE WHEN {name} NOT IN ({missing}) THEN {name} END AS {name}" for name in schema.names],
+    # Behind a generator the parser runs once per line. Otherwise it would be copied into every later filter.
+    return records.select("*", F.inline(F.array(cells))).select(
+        *lines.columns, F.expr("_rejected IS NOT NULL AS _miscounted"), *map(unless_missing, schema.names)
     )
 
 
@@ -71,17 +67,14 @@ def parse_lines(lines: DataFrame, schema: T.StructType = LEDGER) -> DataFrame:
 
     The status is 'bad_cell_count', 'bad_number' or 'ok'. All values are null unless it is 'ok'.
     """
-    numbers = {field.name: field.dataType for field in schema if field.dataType in _NOTATION}
-    read_numbers = [
-        f"CASE WHEN {name} RLIKE r'{_NOTATION[kind]}' THEN try_cast({name} AS {kind.simpleString()}) END AS _{name}"
-        for name, kind in numbers.items()
-    ]
-    unreadable = " OR ".join(f"{name} IS NOT NULL AND _{name} IS NULL" for name in numbers) or "false"
-    status = f"CASE WHEN _miscounted THEN 'bad_cell_count' WHEN {unreadable} THEN 'bad_number' ELSE 'ok' END"
+    numbers = {field.name: field.dataType.simpleString() for field in schema if field.dataType != STRING}
+    faults = [f"concat_ws('', {', '.join(numbers)}) RLIKE '{_FOREIGN_TO_NUMBERS}'" if numbers else "false"]
+    faults += [f"{name} IS NOT NULL AND _{name} IS NULL" for name in numbers]
+    status = f"CASE WHEN _miscounted THEN 'bad_cell_count' WHEN {' OR '.join(faults)} THEN 'bad_number' ELSE 'ok' END"
     values = [f"if(status = 'ok', {f'_{name}' if name in numbers else name}, NULL) AS {name}" for name in schema.names]
     return (
         _split_cells(lines, schema)
-        .selectExpr("*", *read_numbers)
+        .selectExpr("*", *[f"try_cast({name} AS {kind}) AS _{name}" for name, kind in numbers.items()])
         .selectExpr("*", f"{status} AS status")
         .selectExpr(*lines.columns, "status", *values)
     )

@@ -57,6 +57,11 @@ class DataFolder:
         """The append-only scored table."""
         return self.read("scored_transactions")
 
+    @property
+    def scored_path(self) -> str:
+        """The scored table, as a folder table."""
+        return self.path("scored_transactions")
+
     @property
     def topic_path(self) -> str:
         """The event topic, as a message folder."""

@@ -12,6 +12,14 @@ from txnrisk.schemas import SCORED
 
 DEFAULT_TABLE = "transactions"
 
+_SETTINGS_PREFIX = "spark.txnrisk.jdbc."
+
+
+def configured_properties(spark: SparkSession) -> dict[str, str]:
+    """The session's `spark.txnrisk.jdbc.<property>` settings, which keep credentials off the command line."""
+    settings = spark.conf.getAll.items()
+    return {key.removeprefix(_SETTINGS_PREFIX): value for key, value in settings if key.startswith(_SETTINGS_PREFIX)}
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
@@ -22,7 +30,7 @@ class DatabaseTable:
     """
 
     spark: SparkSession
-    url: str
+    url: str = field(repr=False)
     name: str = DEFAULT_TABLE
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     schema: T.StructType = field(default_factory=lambda: SCORED)
@@ -57,4 +65,4 @@ class DatabaseTable:
         return tuple(self.spark.read.format("jdbc").options(**self._options(query=query)).load().first())
 
     def _options(self, **defaults: object) -> dict[str, object]:
-        return {"url": self.url, **defaults, **self.properties}
+        return {**defaults, **self.properties, "url": self.url}

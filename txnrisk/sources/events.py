@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txnrisk.functions.identifiers import keyed_uuid
 from txnrisk.schemas import DOUBLE, EVENT, LABEL, PUBLISHED_EVENT, RULE_FLAG, STRING
@@ -11,6 +12,11 @@ from txnrisk.schemas import DOUBLE, EVENT, LABEL, PUBLISHED_EVENT, RULE_FLAG, ST
 # Put before the content of every JSON string, so that "2.5" and 2.5 differ when both are read as text.
 _MARK = "s"
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_rejected"}
+
+# The content of an `_envelope` from `_parse_marked`, if that is exactly one JSON object.
+_SOLE_OBJECT = "CASE WHEN _envelope._closed AND size(_envelope._values) = 1 THEN _envelope._values[0] END"
+
 
 def strip_labels(ledger: DataFrame, labels: Sequence[str] = (LABEL, RULE_FLAG)) -> DataFrame:
     """Drop the label columns. A label that is absent may be there under another name, so that is an error."""
@@ -44,34 +50,51 @@ def decode_events(messages: DataFrame, fields: Sequence[str] = tuple(EVENT.names
     A field that is absent or holds the wrong kind of number is null, and the others keep their values. Of
     a repeated key the last counts. If the payload is not exactly one JSON object, all fields are null.
     """
-    types = {name: PUBLISHED_EVENT[name].dataType for name in fields}
-    declared = ", ".join(f"{name} {kind.simpleString()}" for name, kind in types.items())
-    parsed = _parse_payload(messages, _payload_text(), f"struct<{declared}>")
+    wanted = [PUBLISHED_EVENT[name] for name in fields]
+    typed = F.from_json(_payload_text(), T.StructType([*wanted, T.StructField("_rejected", STRING)]), _STRICT_JSON)
+    as_written = _parse_marked(f"struct<{', '.join(f'{_MARK}{name} string' for name in fields)}>")
+    parsed = (
+        messages.withColumn("_typed", typed)
+        .withColumn("_envelope", F.when(~_is_beyond_doubt(wanted), as_written))
+        .withColumn("_written", F.expr(_SOLE_OBJECT))
+        .withColumn("is_object", F.expr("if(_envelope IS NULL, _typed IS NOT NULL, _written IS NOT NULL)"))
+    )
+    # Behind a generator the parser runs once per message. Otherwise it would be copied into every later filter.
+    values = f"inline(array(struct({', '.join(map(_field_value, wanted))})))"
+    return parsed.selectExpr(*messages.columns, "is_object", values)
 
-    # Spark's parser falls back on an earlier value when a repeated key is mistyped, and takes "+INF" for a
-    # number. The few payloads that could be affected get their numbers from a second, literal reading.
-    infinite = [f"abs(_parsed.{name}) = double('inf')" for name in fields if types[name] == DOUBLE]
-    doubtful = F.expr(f"is_object AND ({' OR '.join(['_mistyped', *infinite])})")
-    literal = F.from_json(_mark_strings(_payload_text()), ", ".join(f"{_MARK}{name} string" for name in fields))
-    parsed = parsed.withColumn("_literal", F.when(doubtful, literal))
 
-    def field(name: str) -> str:
-        if types[name] == STRING:
-            return f"_parsed.{name}"
-        text = f"_literal.{_MARK}{name}"
-        if types[name] == DOUBLE:
-            text = f"""regexp_replace({text}, '^[{_MARK}"](NaN|-?Infinity)"?$', '$1')"""
-        return f"if(_literal IS NULL, _parsed.{name}, try_cast({text} AS {types[name].simpleString()})) AS {name}"
+def _is_beyond_doubt(fields: Sequence[T.StructField]) -> Column:
+    """Whether `_typed` is the whole truth about a payload. The few others are read a second time, as written.
+
+    Spark's parser ignores whatever follows the first object, falls back on an earlier value when a repeated key
+    is mistyped, and takes "+INF" for a number.
+    """
+    tests = [
+        "startswith(string(value), '{') AND octet_length(substring_index(string(value), '}', 1)) = length(value) - 1",
+        "_typed._rejected IS NULL",
+        *[f"NOT abs(_typed.{field.name}) <=> double('inf')" for field in fields if field.dataType == DOUBLE],
+    ]
+    return F.expr(" AND ".join(tests))
+
 
-    return parsed.selectExpr(*messages.columns, "is_object", f"inline(array(struct({', '.join(map(field, fields))})))")
+def _field_value(field: T.StructField) -> str:
+    name, written = field.name, f"_written.{_MARK}{field.name}"
+    if field.dataType == STRING:
+        return f"if(is_object, _typed.{name}, NULL) AS {name}"
+    if field.dataType == DOUBLE:
+        written = f"""regexp_replace({written}, '^[{_MARK}"](NaN|-?Infinity)"?$', '$1')"""
+    return f"if(_envelope IS NULL, _typed.{name}, try_cast({written} AS {field.dataType.simpleString()})) AS {name}"
 
 
 def explode_fields(messages: DataFrame) -> DataFrame:
     """One row per top-level key of every JSON object: the message's columns, `field` and `json_type`."""
-    objects = _parse_payload(messages, _mark_strings(_payload_text()), "map<string, string>")
-    entries = objects.selectExpr("*", "size(array_distinct(map_keys(_parsed))) < size(_parsed) AS _repeats")
-    entries = entries.selectExpr("*", "posexplode(_parsed) AS (_index, _key, _text)")
-    overridden = "_repeats AND array_contains(slice(map_keys(_parsed), _index + 2, size(_parsed)), _key)"
+    objects = messages.withColumn("_envelope", _parse_marked("map<string, string>"))
+    objects = objects.withColumn("_written", F.expr(_SOLE_OBJECT))
+    entries = objects.selectExpr("*", "size(array_distinct(map_keys(_written))) < size(_written) AS _repeats")
+    # An inner explode would be preceded by a test for emptiness that parses every message once more.
+    entries = entries.selectExpr("*", "posexplode_outer(_written) AS (_index, _key, _text)").where("_key IS NOT NULL")
+    overridden = "_repeats AND array_contains(slice(map_keys(_written), _index + 2, size(_written)), _key)"
     json_type = f"""
         CASE WHEN _text IS NULL THEN 'null'
              WHEN startswith(_text, '{_MARK}') THEN 'string'
@@ -89,26 +112,8 @@ def _payload_text() -> Column:
     return F.expr("try_validate_utf8(string(value))")
 
 
-def _mark_strings(text: Column) -> Column:
-    return F.regexp_replace(text, r'"([^"\\]*+(?:\\.[^"\\]*+)*+")', f'"{_MARK}$1')
-
-
-def _parse_payload(messages: DataFrame, text: Column, data_type: str) -> DataFrame:
-    """Add the JSON object in `text` as `_parsed`, with `is_object` and `_mistyped`.
-
-    `from_json` ignores whatever follows the first value, so the text is parsed within an envelope that only
-    closes properly around a single value. As a generator the parser runs once per message; as a projection
-    it would be copied into every later filter.
-    """
-    envelope = F.from_json(
-        F.concat(F.lit('{"_values":['), text, F.lit('],"_closed":true}')),
-        f"_values array<{data_type}>, _closed boolean, _rejected string",
-        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_rejected"},
-    )
-    sole_value = "CASE WHEN _closed AND size(_values) = 1 THEN _values[0] END"
-    return messages.select("*", F.inline(F.array(envelope))).selectExpr(
-        *messages.columns,
-        f"{sole_value} AS _parsed",
-        f"{sole_value} IS NOT NULL AS is_object",
-        "_rejected IS NOT NULL AS _mistyped",
-    )
+def _parse_marked(data_type: str) -> Column:
+    """The payload with its strings marked, parsed within an envelope that only closes around well-formed JSON."""
+    marked = F.regexp_replace(_payload_text(), r'"([^"\\]*+(?:\\.[^"\\]*+)*+")', f'"{_MARK}$1')
+    envelope = F.concat(F.lit('{"_values":['), marked, F.lit('],"_closed":true}'))
+    return F.from_json(envelope, f"_values array<{data_type}>, _closed boolean", _STRICT_JSON)

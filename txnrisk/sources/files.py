@@ -1,10 +1,19 @@
 """The few file operations that DataFrames lack, on any file system that the session can reach."""
 
+import re
+from itertools import permutations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from txnrisk.functions.constants import constant_rows
 
+# The names that Spark's writers give to data files, partitions, markers and the parts of an MLlib model.
+_WRITTEN_BY_SPARK = re.compile(r"part-.*|.+=.*|_.*|\..*\.crc|\.spark-staging-.*|metadata|stages")
+
+# A stream works off a backlog in micro-batches of this size per core, so a crash repeats little work.
+_BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+
 
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -17,12 +26,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def children(spark: SparkSession, path: str) -> list[str]:
-    """The names within a folder; none if it is absent. A file lists itself."""
+def children(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
+    """The names within a folder that match a glob pattern; none if there is no such folder."""
+    file_system, matches = _resolve(spark, f"{path}/{pattern}")
+    return sorted(status.getPath().getName() for status in file_system.globStatus(matches) or [])
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail unless `path` is free or holds an earlier job's output, so that a mistyped path destroys nothing."""
     file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    if not file_system.exists(location) or exists(spark, f"{path}/_SUCCESS"):
+        return
+    if file_system.isFile(location) or not all(map(_WRITTEN_BY_SPARK.fullmatch, children(spark, path))):
+        raise FileExistsError(f"{path} is not the output of an earlier job, so it will not be replaced")
+
+
+def require_apart(spark: SparkSession, *paths: str) -> None:
+    """Fail if one of a job's paths is, or lies within, another. Replacing the one would destroy the other."""
+    resolved = [_resolve(spark, path) for path in paths]
+    folders = [f"{file_system.makeQualified(location).toString().rstrip('/')}/" for file_system, location in resolved]
+    for outer, inner in permutations(folders, 2):
+        if inner.startswith(outer):
+            raise ValueError(f"the locations {outer} and {inner} overlap")
 
 
 def create_temporary_folder(spark: SparkSession, path: str) -> None:
@@ -47,5 +72,7 @@ def stream_parquet_tree(
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # By default Spark skips files that are a week older than the newest one it has seen.
     return reader.option("maxFileAge", "36500d").parquet(path)

@@ -33,9 +33,12 @@ class FolderTable:
         """Whether there is anything at the table's path."""
         return files.exists(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        """The table's rows as they are now; none if it does not exist yet."""
-        return files.read_parquet_tree(self.spark, self.schema, *self._current_paths())
+    def read(self, without_batch: str | None = None) -> DataFrame:
+        """The table's rows as they are now; none if it does not exist yet.
+
+        A batch that may be a replay passes its own name, to see the table as its first attempt found it.
+        """
+        return files.read_parquet_tree(self.spark, self.schema, *self._current_paths(without_batch))
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that were appended to the current version under this name."""
@@ -59,23 +62,26 @@ class FolderTable:
         return f"{self.path}/{_VERSION_PREFIX}{version}/batch={batch}"
 
     def _versions(self) -> list[int]:
-        names = files.children(self.spark, self.path)
-        return [int(name.removeprefix(_VERSION_PREFIX)) for name in names if name.startswith(_VERSION_PREFIX)]
+        names = files.children(self.spark, self.path, f"{_VERSION_PREFIX}*")
+        return [int(name.removeprefix(_VERSION_PREFIX)) for name in names]
 
     def _current_version(self) -> int:
         newest_first = sorted(self._versions(), reverse=True)
         complete = (v for v in newest_first if files.exists(self.spark, f"{self._folder(v, _FIRST_BATCH)}/_SUCCESS"))
         return next(complete, 0)
 
-    def _current_paths(self) -> list[str]:
+    def _current_paths(self, without_batch: str | None) -> list[str]:
         if not self._versions():
             return [self.path]
         version = self._current_version()
-        names = [f"{_VERSION_PREFIX}{version}"]
+        paths = [f"{self.path}/{_VERSION_PREFIX}{version}"]
+        if without_batch and files.exists(self.spark, left_out := self._folder(version, without_batch)):
+            paths = [f"{paths[0]}/{name}" for name in files.children(self.spark, paths[0], "batch=*")]
+            paths.remove(left_out)
         if version == 0:
-            hidden = (_VERSION_PREFIX, "_", ".")
-            names += [name for name in files.children(self.spark, self.path) if not name.startswith(hidden)]
-        return [f"{self.path}/{name}" for name in names]
+            names = files.children(self.spark, self.path)
+            paths += [f"{self.path}/{name}" for name in names if not name.startswith((_VERSION_PREFIX, "_", "."))]
+        return paths
 
 
 class KeyedTable:
@@ -103,7 +109,5 @@ class KeyedTable:
         self._changes.append(rows.withColumn("batch_id", F.lit(batch_id).cast(BIGINT)), str(batch_id))
 
     def _newest(self, before_batch: int | None) -> DataFrame:
-        changes = self._changes.read()
-        if before_batch is not None:
-            changes = changes.where(F.col("batch_id") < before_batch)
+        changes = self._changes.read(without_batch=None if before_batch is None else str(before_batch))
         return keep_last(changes, self._keys, ["batch_id"])

@@ -1,13 +1,12 @@
 """Open a table by its location."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from txnrisk.schemas import SCORED
+from txnrisk.sources import files
 from txnrisk.sources.csv_files import read_csv
-from txnrisk.sources.database import DEFAULT_TABLE, DatabaseTable
+from txnrisk.sources.database import DEFAULT_TABLE, DatabaseTable, configured_properties
 from txnrisk.sources.folder_table import FolderTable
 
 FILE_FORMATS = ("csv", "parquet")
@@ -15,15 +14,25 @@ FILE_FORMATS = ("csv", "parquet")
 Table = DatabaseTable | FolderTable
 
 
-def open_scored_table(
-    spark: SparkSession, location: str, name: str = DEFAULT_TABLE, properties: Mapping[str, str] | None = None
-) -> Table:
+def open_scored_table(spark: SparkSession, location: str | Table, name: str = DEFAULT_TABLE) -> Table:
     """The scored table `name` in the database at a `jdbc:` address, or in the folder at any other location."""
+    if not isinstance(location, str):
+        return location
     if location.startswith("jdbc:"):
-        return DatabaseTable(spark, location, name, properties or {})
+        return DatabaseTable(spark, location, name, configured_properties(spark))
     return FolderTable(spark, location, SCORED)
 
 
+def read_scored_table(spark: SparkSession, location: str | Table, output_path: str) -> DataFrame:
+    """The rows of a scored table, for a job that replaces `output_path`. Fails if the table is absent or lies there."""
+    table = open_scored_table(spark, location)
+    if isinstance(table, FolderTable):
+        files.require_apart(spark, table.path, output_path)
+        if not table.exists():
+            raise FileNotFoundError(f"there is no scored table at {table.path}")
+    return table.read().select(SCORED.names)
+
+
 def read_payments(spark: SparkSession, path: str, file_format: str, schema: T.StructType) -> DataFrame:
     """Payments from header CSV files with the given schema, or from a Parquet table, which brings its own."""
     if file_format not in FILE_FORMATS:

@@ -21,6 +21,9 @@ _KAFKA_SCHEME = "kafka://"
 # A Kafka message's id holds its partition in this many low bits, and its offset above them.
 _PARTITION_BITS = 16
 
+# Unless told otherwise, a stream works off a backlog in micro-batches of this size per core.
+_BATCH_MESSAGES_PER_CORE = 2_000_000
+
 
 @dataclass(frozen=True)
 class Start:
@@ -73,10 +76,10 @@ class KafkaTopic:
             options["startingOffsetsByTimestampStrategy"] = "latest"
         else:
             options["startingOffsets"] = start.position
-        if self.batch_limit:
-            options["maxOffsetsPerTrigger"] = str(self.batch_limit)
+        cores = self.spark.sparkContext.defaultParallelism
+        options["maxOffsetsPerTrigger"] = str(self.batch_limit or _BATCH_MESSAGES_PER_CORE * cores)
         # Lets several tasks share the offsets of a partition that is much busier than the others.
-        options["minPartitions"] = str(self.spark.sparkContext.defaultParallelism)
+        options["minPartitions"] = str(cores)
         return options
 
     def write_options(self) -> dict[str, str]:

@@ -19,8 +19,7 @@ from txnrisk.model.scoring import score_with_each
 from txnrisk.model.store import add_model_version, load_model
 from txnrisk.model.training import LabelCounts, Recipe, fit_logistic, log_loss
 from txnrisk.operators.sampling import split_train_test
-from txnrisk.runtime import materialize
-from txnrisk.schemas import BIGINT, BOOLEAN, DOUBLE, LEDGER, PAYMENT_KEY, STRING, schema_of, types_of
+from txnrisk.schemas import BIGINT, BOOLEAN, DOUBLE, LEDGER, PAYMENT_KEY, schema_of
 from txnrisk.sources.csv_lines import land_lines
 from txnrisk.sources.folder_table import FolderTable
 from txnrisk.streaming.runner import MicroBatch, Run, start_stream
@@ -79,17 +78,13 @@ class Retrainer:
 
     def _take_in(self, batch: MicroBatch) -> tuple[DataFrame, int]:
         """Store the delivery's unknown payments. Return all labelled payments, and how many the delivery added."""
-        schema = schema_of(**types_of(LEDGER), batch_name=STRING)
-        delivered = FolderTable(self.base_payments.sparkSession, f"{self.workspace}/payments", schema)
-        earlier = delivered.read().where(F.col("batch_name") != batch.name)
-        known = self.base_payments.select(LEDGER.names).union(earlier.select(LEDGER.names))
+        delivered = FolderTable(self.base_payments.sparkSession, f"{self.workspace}/payments", LEDGER)
+        known = self.base_payments.select(LEDGER.names).union(delivered.read(without_batch=batch.name))
 
         records = land_lines(batch.rows, f"{self.workspace}/deliveries/{batch.name}").records
         unknown = new_payments(records.where(is_labelled()), known.select(*PAYMENT_KEY).distinct(), "line_id")
-        unknown = materialize(unknown, "delivery")
-        delivered.append(unknown.withColumn("batch_name", F.lit(batch.name)), batch.name)
-        everything = self.base_payments.select(LEDGER.names).union(delivered.read().select(LEDGER.names))
-        return everything.where(is_labelled()), unknown.count()
+        added = delivered.read_batch(delivered.append(unknown, batch.name))
+        return known.union(added).where(is_labelled()), added.count()
 
     def _challenge(self, incumbent: LogisticModel, payments: DataFrame) -> dict[str, object]:
         """Fit a candidate and promote it if it is better. Return the fields of the decision that this settles."""
