@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -17,6 +18,7 @@ _SPARK_TYPES = {
 }
 
 
+@cache
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with copies of the tables. Over a view, Parquet statistics would hide NaN values."""
     connection = duckdb.connect()

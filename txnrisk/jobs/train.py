@@ -2,16 +2,17 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.functions.features import is_labelled, numeric_label
 from txnrisk.functions.identifiers import seeded_hash
+from txnrisk.model import store
 from txnrisk.model.logistic import LogisticModel
 from txnrisk.model.scoring import score
-from txnrisk.model.store import load_model, save_model
-from txnrisk.model.training import STANDARD_RECIPE, Recipe, fit_logistic
+from txnrisk.model.training import STANDARD_RECIPE, Recipe, fit_stages
 from txnrisk.operators.ranking import first_rows
 from txnrisk.operators.sampling import DEFAULT_SEED, split_train_test
 from txnrisk.runtime import materialize
@@ -23,6 +24,9 @@ log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 10
 
+# The model becomes the only row of a model table, the next version in one, or an MLlib folder.
+WAYS_TO_SAVE = ("table", "version", "mllib")
+
 
 @dataclass(frozen=True)
 class Trained:
@@ -42,20 +46,24 @@ def train(
     split_key: Sequence[str] = PAYMENT_KEY,
     recipe: Recipe = STANDARD_RECIPE,
     seed: int = DEFAULT_SEED,
+    save_as: str = "table",
 ) -> Trained:
-    """Fit on 80% of the training set at `input_path`, and replace the model at `model_path`.
+    """Fit on 80% of the training set at `input_path`, and make the result the current model at `model_path`.
 
     Rows are split by a hash of `split_key`. Type encoding and weights are learned from the 'train' rows alone.
+    An earlier model is replaced, unless the new one is saved as a further 'version'.
     """
+    if save_as not in WAYS_TO_SAVE:
+        raise ValueError(f"a model is saved as one of {WAYS_TO_SAVE}, not {save_as!r}")
     files.require_apart(spark, input_path, model_path)
     payments = read_payments(spark, input_path, input_format, TRAINING_SET)
     if input_format == "csv":
         # Fitting reads the rows several times, and parsing them costs more than all the rest.
         payments = materialize(payments, "training")
     payments = split_train_test(payments.where(is_labelled()), split_key, seed=seed)
-    save_model(spark, fit_logistic(payments.where("split = 'train'"), recipe), model_path)
+    _save(spark, fit_stages(payments.where("split = 'train'"), recipe), model_path, save_as)
 
-    model = load_model(spark, model_path)
+    model = store.load_model(spark, model_path)
     predictions = score(payments.withColumn("label", numeric_label()), model)
     # Training sets are often stored class by class, so the preview is drawn by hash instead of from the top.
     preview = first_rows(predictions.where("split = 'test'"), [seeded_hash(split_key, seed, "preview")], PREVIEW_ROWS)
@@ -63,3 +71,13 @@ def train(
     for row in preview.collect():
         log.info("held out: label %.0f, prediction %.0f, probability %.4f", *row)
     return Trained(model, predictions, preview)
+
+
+def _save(spark: SparkSession, fitted: PipelineModel, path: str, save_as: str) -> None:
+    model = LogisticModel.from_mllib(fitted)
+    if save_as == "mllib":
+        store.save_mllib_model(spark, fitted, path)
+    elif save_as == "version" and files.exists(spark, path):
+        store.add_model_version(spark, replace(model, model_id=store.load_model(spark, path).model_id + 1), path)
+    else:
+        store.save_model(spark, model, path)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.features import balance_errors, is_fraud, is_labelled, numeric_label
-from txnrisk.model.encoding import learn_type_labels, type_indexer
+from txnrisk.model.encoding import learn_type_labels, type_indexing_stages
 from txnrisk.model.evaluation import ranking_quality
 from txnrisk.model.scoring import score, score_with_stages
 from txnrisk.model.training import fit_logistic
@@ -35,7 +35,7 @@ def fit_forest(labelled: DataFrame, trees: int = 30, depth: int = 7, seed: int =
     """Fit the forest together with its type encoding. All trees grow at once, in one scan per level."""
     type_labels = learn_type_labels(labelled)
     stages = [
-        type_indexer(type_labels),
+        *type_indexing_stages(type_labels),
         VectorAssembler(inputCols=[*FEATURES, "type_index"], outputCol="features"),
         RandomForestClassifier(
             numTrees=trees, maxDepth=depth, maxBins=max(64, len(type_labels) + 1), minInstancesPerNode=5, seed=seed

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import StringIndexerModel
+from pyspark.ml import Transformer
+from pyspark.ml.feature import SQLTransformer, StringIndexerModel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from txnrisk.functions.constants import constant
 from txnrisk.functions.features import balance_errors, is_scorable
 from txnrisk.functions.figures import row_count
+from txnrisk.model.logistic import TYPE_NAMING, TYPE_PREFIX
 from txnrisk.runtime import collect_at_most
 from txnrisk.schemas import FEATURES, MODEL_INPUTS
 
@@ -27,9 +29,11 @@ def learn_type_labels(training: DataFrame) -> tuple[str, ...]:
     return tuple(row.type for row in count_types(training) if row.type is not None)
 
 
-def type_indexer(labels: Sequence[str]) -> StringIndexerModel:
-    """`index_of_type` as an MLlib stage. MLlib needs a label, so without any it gets one that no row has."""
-    return StringIndexerModel.from_labels(list(labels) or [""], "type", "type_index", handleInvalid="keep")
+def type_indexing_stages(labels: Sequence[str]) -> list[Transformer]:
+    """`index_of_type` as MLlib stages. MLlib needs a label, so without any it gets one that no row has."""
+    terms = [TYPE_PREFIX + label for label in labels or [""]]
+    indexer = StringIndexerModel.from_labels(terms, "type_term", "type_index", handleInvalid="keep")
+    return [SQLTransformer(statement=TYPE_NAMING), indexer]
 
 
 def index_of_type(labels: Sequence[str]) -> Column:

@@ -6,10 +6,15 @@ from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.feature import OneHotEncoderModel, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoderModel, SQLTransformer, StringIndexerModel, VectorAssembler
 
 from txnrisk.schemas import FEATURES
 
+TYPE_PREFIX = "type="
+
+# MLlib refuses an empty label, but empty text is a type like any other. So types are indexed under their prefix.
+TYPE_NAMING = f"SELECT *, concat('{TYPE_PREFIX}', type) AS type_term FROM __THIS__"
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -34,23 +39,27 @@ class LogisticModel:
 
     @classmethod
     def from_mllib(cls, fitted: PipelineModel) -> "LogisticModel":
-        """The weights of the MLlib stages indexer, one-hot encoder, assembler and logistic regression."""
+        """The weights of an MLlib indexer, one-hot encoder, assembler and regression, after `TYPE_NAMING` or not."""
+        stages, prefix = fitted.stages, ""
+        if isinstance(stages[0], SQLTransformer) and stages[0].getStatement() == TYPE_NAMING:
+            stages, prefix = stages[1:], TYPE_PREFIX
         expected = [StringIndexerModel, OneHotEncoderModel, VectorAssembler, LogisticRegressionModel]
-        if [type(stage) for stage in fitted.stages] != expected:
+        if [type(stage) for stage in stages] != expected:
             raise ValueError(f"expected the stages {[kind.__name__ for kind in expected]}")
-        indexer, encoder, assembler, regression = fitted.stages
+        indexer, encoder, assembler, regression = stages
         if assembler.getInputCols() != [*FEATURES, encoder.getOutputCol()]:
             raise ValueError(f"expected the features {FEATURES} followed by the encoded type")
 
+        labels = tuple(label.removeprefix(prefix) for label in indexer.labels)
+        weights = regression.coefficients.toArray().tolist()
         # An encoder may have dropped the last type's indicator, which is the same as giving it no weight.
-        labels, weights = tuple(indexer.labels), regression.coefficients.toArray().tolist()
         weights += [0.0] * (len(FEATURES) + len(labels) - len(weights))
         return cls(labels, tuple(weights), regression.intercept)
 
     @property
     def terms(self) -> tuple[str, ...]:
         """A name for each coefficient."""
-        return (*FEATURES, *(f"type={label}" for label in self.type_labels))
+        return (*FEATURES, *(TYPE_PREFIX + label for label in self.type_labels))
 
     @property
     def feature_weights(self) -> dict[str, float]:

@@ -32,12 +32,14 @@ def save_mllib_model(spark: SparkSession, fitted: PipelineModel, path: str) -> N
 
 def add_model_version(spark: SparkSession, model: LogisticModel, path: str) -> None:
     """Save a further version beside the earlier ones. It is a single new file, so running readers are safe."""
+    if _is_mllib_folder(spark, path):
+        raise ValueError(f"{path} holds an MLlib model, which has no versions")
     _as_table(spark, model).write.mode("append").parquet(path)
 
 
 def load_model(spark: SparkSession, path: str) -> LogisticModel:
     """The current model of a model table, or the model in a folder that an MLlib `PipelineModel` saved."""
-    if files.exists(spark, f"{path}/stages"):
+    if _is_mllib_folder(spark, path):
         return LogisticModel.from_mllib(PipelineModel.load(path))
     return _as_models(_newest_first(spark, path).take(1), path)[0]
 
@@ -48,6 +50,10 @@ def load_model_versions(spark: SparkSession, path: str) -> list[LogisticModel]:
     return _as_models(rows[::-1], path)
 
 
+def _is_mllib_folder(spark: SparkSession, path: str) -> bool:
+    return files.exists(spark, f"{path}/stages")
+
+
 def _as_table(spark: SparkSession, model: LogisticModel) -> DataFrame:
     return constant_rows(spark, [{**vars(model), "saved_at": model.saved_at.isoformat()}], SAVED_MODEL)
 

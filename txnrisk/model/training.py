@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.constants import constant_rows
 from txnrisk.functions.features import balance_errors, is_fraud, is_labelled, numeric_label
 from txnrisk.functions.figures import row_count
-from txnrisk.model.encoding import count_types, index_of_type, type_indexer
+from txnrisk.model.encoding import count_types, index_of_type, type_indexing_stages
 from txnrisk.model.logistic import LogisticModel
 from txnrisk.model.scoring import score
 from txnrisk.schemas import DOUBLE, FEATURES, LABEL, STRING, schema_of
@@ -93,7 +93,7 @@ def fit_stages(payments: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> Pipelin
     counts.require_both_labels()
 
     stages = [
-        type_indexer([row.type for row in types if row.type is not None]),
+        *type_indexing_stages([row.type for row in types if row.type is not None]),
         OneHotEncoder(inputCol="type_index", outputCol="type_indicators"),
         VectorAssembler(inputCols=[*FEATURES, "type_indicators"], outputCol="features"),
         LogisticRegression(

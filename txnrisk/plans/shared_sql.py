@@ -70,8 +70,8 @@ def _event_field(name: str) -> str:
 EVENTS = f"""(
     SELECT *, floor(epoch(broker_time))::BIGINT AS arrival,
            {", ".join(map(_event_field, schemas.PUBLISHED_EVENT.names))}
-    FROM (SELECT *, CASE WHEN try(json_type(decode(value))) = 'OBJECT' THEN try(decode(value)) END AS payload
-          FROM topic_messages))"""
+    FROM (SELECT *, CASE WHEN try(json_type(text)) = 'OBJECT' THEN text END AS payload
+          FROM (SELECT *, try(decode(value)) AS text FROM topic_messages)))"""
 
 IDENTIFIED_EVENTS = f"(SELECT * FROM {EVENTS} WHERE {SCORABLE} AND transaction_id IS NOT NULL)"
 SCORED_EVENTS = scored(EVENTS)

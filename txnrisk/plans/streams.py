@@ -1,7 +1,5 @@
 """Run the streaming jobs over the stored topic until it is drained, and return what they leave behind."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.jobs.score import start_scoring
@@ -19,7 +17,7 @@ from txnrisk.streaming.cases import AlertCases
 from txnrisk.streaming.cashouts import CASHOUT_PAIR, start_pairing
 from txnrisk.streaming.dead_letters import DEAD_LETTER, start_quarantine
 from txnrisk.streaming.redeliveries import start_deduplicating_scorer
-from txnrisk.streaming.runner import Run, keep_up_to_date
+from txnrisk.streaming.runner import Run
 
 
 def _new_run(spark: SparkSession) -> Run:
@@ -42,11 +40,10 @@ def _score_topic(data: DataFolder, table: FolderTable, start: Start) -> DataFram
     return table.read()
 
 
-def _final_state(aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
-    spark = aggregate.sparkSession
-    table = KeyedTable(spark, scratch_path(spark, "figures"), aggregate.schema, keys)
-    keep_up_to_date(aggregate, table, _new_run(spark)).awaitTermination()
-    return table.read()
+def _final_state(monitor: monitors.Monitor, stream: DataFrame) -> DataFrame:
+    figures = monitor.over(stream, scratch_path(stream.sparkSession, "figures"))
+    figures.start(_new_run(stream.sparkSession)).awaitTermination()
+    return figures.read()
 
 
 def stream_score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +102,7 @@ QUALIFY transaction_id IS NULL OR row_number() OVER (PARTITION BY {sql.EVENT_COL
 
 def stream_live_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's figures per type, kept up to date straight from the event stream."""
-    return _final_state(monitors.figures_by_type(_scored_events(DataFolder(spark, data_dir))), ["type"])
+    return _final_state(monitors.FIGURES_BY_TYPE, _scored_events(DataFolder(spark, data_dir)))
 
 
 STREAM_LIVE_KPIS_SQL = f"""
@@ -116,7 +113,7 @@ FROM {sql.SCORED_EVENTS} GROUP BY type
 
 def stream_windowed_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted fraud rate in one-hour windows that slide every 15 minutes of event time."""
-    return _final_state(monitors.figures_by_window(_scored_events(DataFolder(spark, data_dir))), ["window_start"])
+    return _final_state(monitors.FIGURES_BY_WINDOW, _scored_events(DataFolder(spark, data_dir)))
 
 
 STREAM_WINDOWED_FRAUD_RATE_SQL = f"""
@@ -129,8 +126,7 @@ GROUP BY window_start
 
 def stream_event_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late events reach the broker, per partition and hour."""
-    delays = monitors.delays_by_hour(_messages(DataFolder(spark, data_dir)))
-    return _final_state(delays, ["topic_partition", "hour_start"])
+    return _final_state(monitors.DELAYS_BY_HOUR, _messages(DataFolder(spark, data_dir)))
 
 
 STREAM_EVENT_DELAYS_SQL = f"""

@@ -1,9 +1,12 @@
-"""Live figures. The aggregates work on tables too; `runner.keep_up_to_date` stores them from a stream.
+"""Live figures. The aggregates work on tables too; a `Monitor` stores them from a stream.
 
 None has a watermark: their state grows with types and elapsed hours instead of traffic, so they can afford to
 count every event however late it is.
 """
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +18,7 @@ from txnrisk.reports.alerts import LIST_SIZE, most_probable_alerts
 from txnrisk.schemas import INT, SCORED, schema_of, types_of
 from txnrisk.sources.events import decode_events
 from txnrisk.sources.folder_table import KeyedTable
-from txnrisk.streaming.runner import MicroBatch, Run, start_stream
+from txnrisk.streaming.runner import MicroBatch, Run, keep_up_to_date, start_stream
 
 TOP_ALERT = schema_of(position=INT, **types_of(SCORED, "timestamp", "step"))
 
@@ -53,6 +56,40 @@ def delays_by_hour(messages: DataFrame, tolerated_seconds: int = 60) -> DataFram
     )
 
 
+@dataclass(frozen=True)
+class LiveFigures:
+    """A streaming aggregate, and the table that holds its current rows."""
+
+    aggregate: DataFrame
+    table: KeyedTable
+
+    def start(self, run: Run) -> StreamingQuery:
+        """Update the table with every micro-batch."""
+        return keep_up_to_date(self.aggregate, self.table, run)
+
+    def read(self) -> DataFrame:
+        """The figures as of the last micro-batch."""
+        return self.table.read()
+
+
+@dataclass(frozen=True)
+class Monitor:
+    """An aggregate with the columns that identify its rows."""
+
+    aggregate: Callable[[DataFrame], DataFrame]
+    keys: Sequence[str]
+
+    def over(self, stream: DataFrame, path: str) -> LiveFigures:
+        """The aggregate of `stream`, to be stored at `path`."""
+        figures = self.aggregate(stream)
+        return LiveFigures(figures, KeyedTable(stream.sparkSession, path, figures.schema, self.keys))
+
+
+FIGURES_BY_TYPE = Monitor(figures_by_type, ["type"])
+FIGURES_BY_WINDOW = Monitor(figures_by_window, ["window_start"])
+DELAYS_BY_HOUR = Monitor(delays_by_hour, ["topic_partition", "hour_start"])
+
+
 def start_top_alerts(scored: DataFrame, table: KeyedTable, run: Run, size: int = LIST_SIZE) -> StreamingQuery:
     """Keep the most probable predicted frauds of a stream of scored rows in `table`, keyed by `position`.
 

@@ -1,12 +1,12 @@
 """Start a checkpointed stream that hands its micro-batches to a function."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from txnrisk.runtime import session_settings
 from txnrisk.sources.folder_table import KeyedTable
 
 # Aggregates with few keys shrink to almost nothing before the shuffle, and need few state stores.
@@ -58,7 +58,8 @@ def start_stream(
     writer = rows.writeStream.foreachBatch(handle_named).outputMode(output_mode)
     if not run.continuous:
         writer = writer.trigger(availableNow=True)
-    with _settings(rows.sparkSession, settings or {}):
+    # A stream copies the session's settings as it starts, so they can be put back right afterwards.
+    with session_settings(rows.sparkSession, settings or {}):
         return writer.start(checkpointLocation=run.checkpoint)
 
 
@@ -67,19 +68,3 @@ def keep_up_to_date(
 ) -> StreamingQuery:
     """Store a streaming aggregate in `table`, writing only the rows that each micro-batch changes."""
     return start_stream(aggregate, lambda batch: table.upsert(batch.rows, batch.id), run, "update", settings)
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they can be put back right afterwards."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
