@@ -107,6 +107,36 @@ def test_running_all_jobs_needs_an_empty_workspace(txnrisk, tmp_path, capsys):
         txnrisk("run-all @raw.csv @work")
 
 
+def test_a_ledger_is_scored_with_all_its_columns(spark, txnrisk, tmp_path):
+    save_model(spark, MODEL, str(tmp_path / "model"))
+    records = [payment(amount=4000.0), payment(amount=None)]
+    write_delivery(tmp_path / "raw.csv", records)
+    txnrisk("score-ledger @raw.csv @model @scores")
+    expected = [(*records[0].values(), 0.0, 0.5, 0.0), (*records[1].values(), None, None, None)]
+    assert_rows(spark.read.parquet(str(tmp_path / "scores")), expected)
+
+
+def test_watching_shows_the_view_and_asks_for_a_model_where_it_needs_one(spark, txnrisk, tmp_path, capsys):
+    save_model(spark, MODEL, str(tmp_path / "model"))
+    events = [event(transaction_id="harmless"), event(transaction_id="suspect", amount=9000.0)]
+    deliver(tmp_path / "topic", [message(i, fields) for i, fields in enumerate(events)], MESSAGE)
+    with pytest.raises(ValueError, match="needs a model"):
+        txnrisk("watch @topic @view alerts --checkpoint @progress --drain")
+
+    txnrisk("watch @topic @view alerts --checkpoint @progress --drain --model @model")
+    shown = capsys.readouterr().out
+    assert "suspect" in shown and "harmless" not in shown
+
+
+def test_retraining_reads_delivered_csv_files(spark, txnrisk, tmp_path):
+    save_model(spark, MODEL, str(tmp_path / "model"))
+    deliver(tmp_path / "base", learnable_payments(200, 0.4), TRAINING_SET)
+    (tmp_path / "inbox").mkdir()
+    write_delivery(tmp_path / "inbox" / "monday.csv", learnable_payments(400, 0.1, seed=1), "too,short")
+    txnrisk("retrain @base @inbox @model @work --input-format parquet --checkpoint @progress --drain")
+    assert [model.model_id for model in load_model_versions(spark, str(tmp_path / "model"))] == [1, 2]
+
+
 def test_merging_adds_only_unknown_payments(spark, txnrisk, tmp_path):
     write_delivery(tmp_path / "first.csv", [payment(step=1), payment(step=2)])
     write_delivery(tmp_path / "second.csv", [payment(step=2, isFraud=1), payment(step=3), payment(step=3, isFraud=1)])

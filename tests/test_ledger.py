@@ -7,7 +7,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.comparison import assert_rows
+from tests.exact_fit import roc_area
 from tests.rows import INF, NAN, frame, ledger_of, payment, scored_row
+from txnrisk.functions.features import is_labelled
 from txnrisk.ledger import estimates
 from txnrisk.ledger.anomalies import score_anomalies
 from txnrisk.ledger.balancing import balance
@@ -126,8 +128,14 @@ def test_an_amount_is_anomalous_only_for_the_type_that_never_has_it(spark):
     usual = [payment(amount=100.0)] * 200 + [payment(type="TRANSFER", amount=9e6)] * 200
     rows = [payment(amount=9e6), payment(amount=NAN), *usual]
     odd, unscorable, *others = score_anomalies(ledger_of(spark, rows), "row_id").orderBy("row_id").collect()
-    assert odd.anomaly_score > 10 * max(row.anomaly_score for row in others) and odd.rarest_feature == "amount"
-    assert unscorable.anomaly_score is None and unscorable.rarest_feature is None
+    assert odd.anomaly_score > 10 * max(row.anomaly_score for row in others) and odd.rarest_trait == "size"
+    assert unscorable.anomaly_score is None and unscorable.rarest_trait is None
+
+
+def test_anomaly_scores_find_fraud_without_seeing_a_label(spark, sample_dir):
+    payments = DataFolder(spark, sample_dir).ledger.where(is_labelled())
+    scores = score_anomalies(payments.drop("isFraud", "isFlaggedFraud"), "row_id").select("row_id", "anomaly_score")
+    assert roc_area(*zip(*payments.join(scores, "row_id").select("isFraud", "anomaly_score").collect())) > 0.8
 
 
 def test_a_sample_of_the_whole_table_has_no_margin(spark, odd_dir, empty_dir):

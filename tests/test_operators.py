@@ -17,7 +17,7 @@ from txnrisk.operators.dedup import keep_first, keep_last
 from txnrisk.operators.graph import connected_components, propagate
 from txnrisk.operators.quantiles import exact_quantiles
 from txnrisk.operators.running import running_totals, with_range_blocks
-from txnrisk.operators.skew import HotKeys, lookup_join, salted_inner_join, salted_join
+from txnrisk.operators.skew import HotKeys, lookup_join, narrow_to_keys, salted_inner_join, salted_join
 
 
 @pytest.fixture(scope="module")
@@ -84,6 +84,13 @@ def test_a_lookup_gives_the_same_rows_whatever_its_size(spark, skewed, max_bytes
     assert_rows(lookup_join(skewed, lookup, ["key"], "id", max_bytes), skewed.join(lookup, "key", "left"))
 
 
+def test_narrowing_keeps_every_row_that_could_match(spark):
+    large = frame(spark, [{"key": key} for key in (0.0, -0.0, NAN, 1.0, 1.0, 2.0)], "key double")
+    wanted = frame(spark, [{"key": key} for key in (-0.0, NAN, 1.0, 1.0)], "key double")
+    assert_rows(narrow_to_keys(large, wanted, ["key"]), large.where("key != 2"))
+    assert_rows(narrow_to_keys(large, wanted, ["key"], max_rows=3), large)
+
+
 def test_a_key_that_is_hot_on_both_sides_keeps_all_its_pairs(skewed):
     left = skewed.where("id < 6000")
     right = left.withColumnRenamed("id", "other")

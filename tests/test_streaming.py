@@ -15,19 +15,17 @@ from tests.comparison import assert_matches_sql, assert_rows
 from tests.folders import odd_tables
 from tests.rows import MODEL, NOON, csv_line, deliver, event, learnable_payments, ledger_of, message, sigmoid
 from txnrisk.jobs.score import start_scoring
-from txnrisk.model.scoring import scorable_events, score
+from txnrisk.jobs.watch import TopicViews, top_alerts
+from txnrisk.model.scoring import score
 from txnrisk.model.store import add_model_version, load_model, load_model_versions, save_model
 from txnrisk.plans import streams as queries
 from txnrisk.schemas import CSV_LINE, MESSAGE, SCORED, TRACED_SCORED
 from txnrisk.sources import files
 from txnrisk.sources.data_folder import DataFolder
-from txnrisk.sources.folder_table import FolderTable, KeyedTable
+from txnrisk.sources.folder_table import FolderTable
 from txnrisk.sources.topic import EARLIEST, LATEST, FolderTopic
-from txnrisk.streaming import monitors
 from txnrisk.streaming.cases import AlertCases
-from txnrisk.streaming.cashouts import CASHOUT_PAIR, start_pairing
 from txnrisk.streaming.dead_letters import DEAD_LETTER
-from txnrisk.streaming.redeliveries import start_deduplicating_scorer
 from txnrisk.streaming.retraining import Retrainer
 from txnrisk.streaming.runner import Run
 from txnrisk.streaming.scorer import BATCH_LOG
@@ -150,43 +148,29 @@ def test_a_new_model_takes_over_at_a_restart_or_at_once(spark, site, follow_mode
     assert_rows(site.scored.read().select("message_id", "model_id", "fraud_probability"), expected)
 
 
-def test_redeliveries_are_recognised_across_batches_and_restarts(site, odd_dir, odd_model):
-    table = site.table("once", SCORED)
-    site.feed_with_crash(partial(start_deduplicating_scorer, site.messages(), odd_model, table, site.run))
-    assert_matches_sql(table.read(), queries.STREAM_DEDUP_EVENTS_SQL, odd_dir)
+VIEW_STATEMENTS = {
+    "figures": queries.STREAM_LIVE_KPIS_SQL,
+    "windows": queries.STREAM_WINDOWED_FRAUD_RATE_SQL,
+    "delays": queries.STREAM_EVENT_DELAYS_SQL,
+    "cases": queries.STREAM_ALERT_CASES_SQL,
+    "cashouts": queries.STREAM_TRANSFER_CASHOUT_PAIRS_SQL,
+    "deduplicated": queries.STREAM_DEDUP_EVENTS_SQL,
+}
 
 
-@pytest.mark.parametrize(
-    ("figures", "statement"),
-    [
-        (monitors.FIGURES_BY_TYPE, queries.STREAM_LIVE_KPIS_SQL),
-        (monitors.FIGURES_BY_WINDOW, queries.STREAM_WINDOWED_FRAUD_RATE_SQL),
-    ],
-    ids=["by type", "by window"],
-)
-def test_live_figures_count_every_event_once(site, odd_dir, odd_model, figures, statement):
-    live = figures.over(score(scorable_events(site.messages()), odd_model), str(site.root / "figures"))
-    site.feed_with_crash(partial(live.start, site.run))
-    assert_matches_sql(live.read(), statement, odd_dir)
-
-
-def test_delays_count_every_message_once(site, odd_dir):
-    live = monitors.DELAYS_BY_HOUR.over(site.messages(), str(site.root / "delays"))
-    site.feed_with_crash(partial(live.start, site.run))
-    assert_matches_sql(live.read(), queries.STREAM_EVENT_DELAYS_SQL, odd_dir)
+@pytest.mark.parametrize("name", VIEW_STATEMENTS)
+def test_a_live_view_counts_every_message_once_in_any_order(spark, site, odd_dir, name):
+    views = TopicViews(FolderTopic(spark, str(site.inbox)), DataFolder(spark, odd_dir).model_path)
+    view = getattr(views, name)(str(site.root / "view"))
+    site.feed_with_crash(partial(view.start, site.run))
+    assert_matches_sql(view.read(), VIEW_STATEMENTS[name], odd_dir)
+    assert view.read().count() > 5
 
 
 def test_the_top_list_survives_a_replay(spark, site, odd_dir):
-    table = KeyedTable(spark, str(site.root / "top"), monitors.TOP_ALERT, ["position"])
-    scored = files.stream_parquet_tree(spark, SCORED, str(site.inbox))
-    site.feed_with_crash(partial(monitors.start_top_alerts, scored, table, site.run), "scored_transactions", SCORED)
-    assert_matches_sql(table.read().drop("prediction"), queries.STREAM_TOP_ALERTS_SQL, odd_dir)
-
-
-def test_cases_do_not_depend_on_arrival_order(spark, site, odd_dir, odd_model):
-    cases = AlertCases(spark, str(site.root / "cases"))
-    site.feed_with_crash(partial(cases.start, site.messages(), odd_model, site.run))
-    assert_matches_sql(cases.read(), queries.STREAM_ALERT_CASES_SQL, odd_dir)
+    view = top_alerts(files.stream_parquet_tree(spark, SCORED, str(site.inbox)), str(site.root / "view"))
+    site.feed_with_crash(partial(view.start, site.run), "scored_transactions", SCORED)
+    assert_matches_sql(view.read(), queries.STREAM_TOP_ALERTS_SQL, odd_dir)
 
 
 def test_a_late_alert_joins_two_cases(spark, site):
@@ -199,11 +183,15 @@ def test_a_late_alert_joins_two_cases(spark, site):
     assert spans == [[(0, 0), (3600, 3600), (5401, 5401)], [(0, 3600), (5401, 5401)]]
 
 
-def test_each_pair_is_found_once_whichever_leg_comes_first(site, odd_dir):
-    pairs = site.table("pairs", CASHOUT_PAIR)
-    site.feed_with_crash(partial(start_pairing, site.messages(), pairs, str(site.root / "legs"), site.run))
-    assert_matches_sql(pairs.read(), queries.STREAM_TRANSFER_CASHOUT_PAIRS_SQL, odd_dir)
-    assert {row.seconds_between for row in pairs.read().collect()} >= {0, 3600}
+def test_a_late_transfer_meets_the_cashouts_of_the_next_hour_across_midnight(spark, site):
+    view = TopicViews(FolderTopic(spark, str(site.inbox))).cashouts(str(site.root / "view"))
+    sent = NOON + 12 * 3600 - 1
+    cashouts = [event(type="CASH_OUT", nameOrig="C2", timestamp=sent + gap) for gap in (-1, 0, 3600, 3601)]
+    site.send(*[message(i, fields) for i, fields in enumerate(cashouts)])
+    view.start(site.run).awaitTermination()
+    site.send(message(9, event(type="TRANSFER", timestamp=sent)))
+    view.start(site.run).awaitTermination()
+    assert_rows(view.read(), [(9, 1, "C2", 100.0, 0), (9, 2, "C2", 100.0, 3600)])
 
 
 def test_retraining_promotes_only_a_better_model(spark, site):

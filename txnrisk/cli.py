@@ -7,7 +7,7 @@ import argparse
 import inspect
 import logging
 from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,22 +16,24 @@ from txnrisk.jobs.end_to_end import run_all
 from txnrisk.jobs.prepare import prepare
 from txnrisk.jobs.publish import publish
 from txnrisk.jobs.report import export_alerts, report
-from txnrisk.jobs.score import start_scoring
+from txnrisk.jobs.score import score_ledger, start_scoring
 from txnrisk.jobs.train import WAYS_TO_SAVE, train
+from txnrisk.jobs.watch import TopicViews
 from txnrisk.ledger.balancing import LEGITIMATE_PER_FRAUD
 from txnrisk.model.store import load_model
 from txnrisk.model.training import STANDARD_RECIPE, Recipe
 from txnrisk.operators.sampling import DEFAULT_SEED
 from txnrisk.plans.catalog import named_queries
 from txnrisk.reports.dashboard import SNAPSHOT_SIZE
-from txnrisk.runtime import write_and_read
-from txnrisk.schemas import SCORED
+from txnrisk.runtime import materialize, write_and_read
+from txnrisk.schemas import LEDGER, SCORED, TRAINING_SET
 from txnrisk.sources import files
 from txnrisk.sources.csv_lines import read_lines
 from txnrisk.sources.database import DEFAULT_TABLE
 from txnrisk.sources.folder_table import FolderTable
-from txnrisk.sources.tables import FILE_FORMATS, Table, open_scored_table
+from txnrisk.sources.tables import FILE_FORMATS, Table, open_scored_table, read_payments
 from txnrisk.sources.topic import STARTING_POSITIONS, Start, open_topic
+from txnrisk.streaming.retraining import Retrainer
 from txnrisk.streaming.runner import Run
 
 log = logging.getLogger(__name__)
@@ -72,7 +74,7 @@ def _score(spark: SparkSession, options: Namespace) -> None:
         options.topic,
         options.model,
         _scored_table(spark, options),
-        Run(options.checkpoint, continuous=not options.drain),
+        _stream_run(options),
         quarantine_path=options.quarantine,
         start=Start(options.start),
         follow_model=options.follow_model,
@@ -90,6 +92,27 @@ def _run_all(spark: SparkSession, options: Namespace) -> None:
     _show_panels(run_all(read_lines(spark, options.input), options.workspace).panels)
 
 
+def _score_ledger(spark: SparkSession, options: Namespace) -> None:
+    """Copy a whole ledger to a Parquet folder, with each row's score under the saved model."""
+    files.require_apart(spark, options.input, options.model, options.output)
+    ledger = read_payments(spark, options.input, options.input_format, LEDGER)
+    score_ledger(ledger, options.model, options.output, ledger.columns)
+
+
+def _watch(spark: SparkSession, options: Namespace) -> None:
+    """Keep a live view of a topic up to date in a folder, and show its first rows when the stream ends."""
+    view = getattr(TopicViews(open_topic(spark, options.topic), options.model), options.view)(options.folder)
+    view.start(_stream_run(options)).awaitTermination()
+    view.read().show(_SHOWN_ROWS, truncate=40)
+
+
+def _retrain(spark: SparkSession, options: Namespace) -> None:
+    """Retrain whenever labelled CSV files arrive in a folder, and add each better model as a new version."""
+    base_payments = read_payments(spark, options.training_set, options.input_format, TRAINING_SET)
+    retrainer = Retrainer(materialize(base_payments, "training"), options.model, options.workspace)
+    retrainer.watch(options.deliveries, _stream_run(options)).awaitTermination()
+
+
 def _merge(spark: SparkSession, options: Namespace) -> None:
     """Add the payments of a CSV delivery that a cleaned ledger folder lacks."""
     files.require_apart(spark, options.input, options.ledger, options.landing)
@@ -134,6 +157,10 @@ def _scored_table(spark: SparkSession, options: Namespace) -> Table:
     return open_scored_table(spark, options.table, options.table_name)
 
 
+def _stream_run(options: Namespace) -> Run:
+    return Run(options.checkpoint, continuous=not options.drain)
+
+
 def _show_panels(panels: DataFrame) -> None:
     shown = panels.where("panel NOT IN ('series', 'preview')").select("panel", "position", "item", "figure")
     shown.orderBy("panel", "position").show(_SHOWN_ROWS, truncate=False)
@@ -159,6 +186,9 @@ def _parser() -> argparse.ArgumentParser:
     _add_score_options(command(_score, "topic", "model", "table"))
     _add_report_options(command(_report, "table", "output"))
     command(_run_all, "input", "workspace")
+    _add_format_option(command(_score_ledger, "input", "model", "output"))
+    _add_watch_options(command(_watch, "topic", "folder"))
+    _add_retrain_options(command(_retrain, "training_set", "deliveries", "model", "workspace"))
     _add_landing_option(command(_merge, "input", "ledger"))
     command(_backfill, "topic", "model", "folder")
     command(_rescore, "topic", "model", "folder")
@@ -172,6 +202,22 @@ def _add_landing_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--landing", required=True, help="folder for the typed records and the quarantined lines")
 
 
+def _add_format_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--input-format", choices=FILE_FORMATS, default="csv")
+
+
+def _add_stream_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
+    parser.add_argument("--drain", action="store_true", help="stop once the waiting input is processed")
+
+
+def _add_choice(parser: argparse.ArgumentParser, name: str, functions: Mapping[str, Callable]) -> None:
+    """Add an argument that names one of the functions, and list their summaries in the help."""
+    summaries = (f"{key}: {inspect.getdoc(functions[key]).splitlines()[0]}" for key in sorted(functions))
+    parser.formatter_class, parser.epilog = argparse.RawDescriptionHelpFormatter, "\n".join(summaries)
+    parser.add_argument(name, choices=sorted(functions), metavar=name, help="one of those listed below")
+
+
 def _add_prepare_options(parser: argparse.ArgumentParser) -> None:
     _add_landing_option(parser)
     parser.add_argument("--ratio", type=float, default=LEGITIMATE_PER_FRAUD, help="legitimate payments per fraud")
@@ -179,7 +225,7 @@ def _add_prepare_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_train_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--input-format", choices=FILE_FORMATS, default="csv")
+    _add_format_option(parser)
     parser.add_argument("--save-as", choices=WAYS_TO_SAVE, default="table", help="'version' keeps earlier models")
     parser.add_argument("--strength", type=float, default=STANDARD_RECIPE.strength, help="of the penalty")
     parser.add_argument("--l1-share", type=float, default=STANDARD_RECIPE.l1_share, help="of the penalty")
@@ -188,17 +234,16 @@ def _add_train_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_publish_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--input-format", choices=FILE_FORMATS, default="csv")
+    _add_format_option(parser)
     parser.add_argument("--key", nargs="+", default=(), help="unique columns, so that retries resend the same ids")
 
 
 def _add_score_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
+    _add_stream_options(parser)
     unscorable = parser.add_mutually_exclusive_group(required=True)
     unscorable.add_argument("--quarantine", help="folder for the messages that cannot be scored")
     unscorable.add_argument("--fail-on-unscorable", action="store_true", help="stop at such a message instead")
     parser.add_argument("--start", choices=STARTING_POSITIONS, default="latest", help="where a new stream begins")
-    parser.add_argument("--drain", action="store_true", help="stop once the waiting messages are scored")
     parser.add_argument("--follow-model", action="store_true", help="switch to new model versions while running")
     parser.add_argument("--batch-limit", type=int, help="Kafka messages, or message files, per micro-batch")
 
@@ -208,10 +253,19 @@ def _add_report_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--newest", action="store_true", help="take the newest rows instead of the greatest ids")
 
 
+def _add_watch_options(parser: argparse.ArgumentParser) -> None:
+    methods = inspect.getmembers(TopicViews, inspect.isfunction)
+    _add_choice(parser, "view", {name: method for name, method in methods if not name.startswith("_")})
+    _add_stream_options(parser)
+    parser.add_argument("--model", help="needed by the views that score events")
+
+
+def _add_retrain_options(parser: argparse.ArgumentParser) -> None:
+    _add_format_option(parser)
+    _add_stream_options(parser)
+
+
 def _add_query_options(parser: argparse.ArgumentParser) -> None:
-    queries = dict(sorted(named_queries().items()))
-    parser.formatter_class = argparse.RawDescriptionHelpFormatter
-    parser.epilog = "\n".join(f"{name}: {inspect.getdoc(query).splitlines()[0]}" for name, query in queries.items())
-    parser.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    _add_choice(parser, "name", named_queries())
     parser.add_argument("data", help="the data folder")
     parser.add_argument("--output", help="Parquet folder for the result")

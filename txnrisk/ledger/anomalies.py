@@ -1,69 +1,77 @@
 """How unusual each payment is for its type, judged without labels.
 
-This is the histogram-based outlier score (Goldstein and Dengel, 2012). Money is binned by sign and order of
-magnitude, which suits values that are often exactly zero and otherwise spread over many powers of ten.
+This is the histogram-based outlier score (Goldstein and Dengel, 2012). It adds up the evidence of a payment's
+traits as if they were independent, so it looks at how the balances move and not at their sizes, which would
+only count the amount several times over.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.features import balance_errors, is_scorable
+from txnrisk.functions.features import is_scorable
 from txnrisk.functions.figures import row_count
+from txnrisk.functions.periods import STEPS_PER_DAY
+from txnrisk.ledger.profile import BALANCE_TOLERANCE
 from txnrisk.operators.skew import lookup_join
 from txnrisk.runtime import materialize
-from txnrisk.schemas import FEATURES
 
-MONEY_FEATURES = tuple(feature for feature in FEATURES if feature != "step")
+TRAITS = ("size", "sender_balance", "recipient_balance", "hour_of_day")
 
 # A type's histogram is blended with this many payments of the overall one, so rare types have a yardstick.
 PRIOR_PAYMENTS = 20
 
 
 def score_anomalies(ledger: DataFrame, id_column: str) -> DataFrame:
-    """Add `anomaly_score` and `rarest_feature` to every payment. Both are null if it is not scorable.
+    """Add `anomaly_score` and `rarest_trait` to every payment. Both are null if it is not scorable.
 
-    A feature's surprise is minus the logarithm of the share of the type's payments in the same bin. The
+    A trait's surprise is minus the logarithm of the share of the type's payments that are alike in it. The
     score is the sum of the surprises, so each 2.3 more means a payment ten times rarer.
     """
-    payments = ledger.withColumns({**balance_errors(), "_scorable": is_scorable()})
-    payments = payments.withColumns({f"_bin_{feature}": _bin_of(feature) for feature in MONEY_FEATURES})
-    histograms = _surprise_per_bin(payments).groupBy(_type_key()).agg(
-        *[
-            F.expr(f"map_from_entries(collect_list(struct(bin, surprise)) FILTER (WHERE feature = {i})) AS _of_{name}")
-            for i, name in enumerate(MONEY_FEATURES)
-        ]
-    )
-    judged = lookup_join(payments.select("*", _type_key()), materialize(histograms, "histograms"), ["_type"], id_column)
+    # Behind a prefix, a null type is a join key like any other.
+    type_key = F.expr("coalesce(concat('=', type), '')")
+    payments = ledger.withColumns({"_type": type_key, "_traits": F.when(is_scorable(), _traits())})
+    judged = lookup_join(payments, materialize(_histograms(payments), "histograms"), ["_type"], id_column)
 
-    parts = {feature: f"_surprise_{feature}" for feature in MONEY_FEATURES}
-    judged = judged.selectExpr("*", *[f"_of_{feature}[_bin_{feature}] AS {part}" for feature, part in parts.items()])
-    rarest = " ".join(f"WHEN {part} THEN '{feature}'" for feature, part in parts.items())
-    return judged.withColumn("_greatest", F.greatest(*parts.values())).selectExpr(
+    surprises = {trait: f"_surprise_{trait}" for trait in TRAITS}
+    judged = judged.selectExpr("*", *[f"_of_{trait}[_traits.{trait}] AS {name}" for trait, name in surprises.items()])
+    rarest = " ".join(f"WHEN {name} THEN '{trait}'" for trait, name in surprises.items())
+    return judged.selectExpr(
         *ledger.columns,
-        f"{' + '.join(parts.values())} AS anomaly_score",
-        f"CASE _greatest {rarest} END AS rarest_feature",
+        f"{' + '.join(surprises.values())} AS anomaly_score",
+        f"CASE greatest({', '.join(surprises.values())}) {rarest} END AS rarest_trait",
     )
 
 
-def _type_key() -> Column:
-    """The type as a join key under which null is a type like any other."""
-    return F.expr("coalesce(concat('=', type), '') AS _type")
+def _traits() -> Column:
+    """Each of `TRAITS` as a small whole number. Sizes have one value per sign and doubling of the amount."""
+    values = [
+        "int(sign(amount) * floor(log2(1 + abs(amount))))",
+        _movement("oldbalanceOrg", "newbalanceOrig"),
+        _movement("oldbalanceDest", "newbalanceDest"),
+        f"pmod(step, {STEPS_PER_DAY})",
+    ]
+    return F.struct(*[F.expr(value).alias(trait) for trait, value in zip(TRAITS, values)])
 
 
-def _bin_of(feature: str) -> Column:
-    """0 for less than a dollar, and otherwise one bin per sign and doubling: 2,049 at most."""
-    return F.expr(f"if(_scorable, int(sign({feature}) * floor(least(log2(1 + abs({feature})), 1024))), NULL)")
+def _movement(before: str, after: str) -> str:
+    """Whether a balance stays, falls or rises, by the amount or by something else, and whether it ends at zero."""
+    change = f"({after} - {before})"
+    kind = f"""CASE WHEN abs({change}) <= {BALANCE_TOLERANCE} THEN 0
+                    WHEN abs({change} + amount) <= {BALANCE_TOLERANCE} THEN 1
+                    WHEN abs({change} - amount) <= {BALANCE_TOLERANCE} THEN 2 WHEN {change} < 0 THEN 3 ELSE 4 END"""
+    return f"2 * {kind} + int({after} = 0)"
 
 
-def _surprise_per_bin(payments: DataFrame) -> DataFrame:
-    bins = F.array(*[f"_bin_{feature}" for feature in MONEY_FEATURES])
-    counts = (
-        payments.where("_scorable")
-        .select("type", F.posexplode(bins).alias("feature", "bin"))
-        .groupBy("type", "feature", "bin")
-        .agg(row_count("payments"))
-    )
-    overall_share = "sum(payments) OVER (PARTITION BY feature, bin) / sum(payments) OVER (PARTITION BY feature)"
-    of_type = "sum(payments) OVER (PARTITION BY feature, type)"
+def _histograms(payments: DataFrame) -> DataFrame:
+    """One row per `_type`, with a map `_of_<trait>` from each of the trait's values to its surprise."""
+    alike = payments.where("_traits IS NOT NULL").select("_type", "_traits.*").groupBy("_type", *TRAITS)
+    by_trait = alike.agg(row_count("payments")).unpivot(["_type", "payments"], TRAITS, "trait", "value")
+    counts = by_trait.groupBy("_type", "trait", "value").agg(F.sum("payments").alias("payments"))
+
+    overall_share = "sum(payments) OVER (PARTITION BY trait, value) / sum(payments) OVER (PARTITION BY trait)"
+    of_type = "sum(payments) OVER (PARTITION BY trait, _type)"
     share = f"(payments + {PRIOR_PAYMENTS} * {overall_share}) / ({of_type} + {PRIOR_PAYMENTS})"
-    return counts.repartition("feature").selectExpr("type", "feature", "bin", f"-ln({share}) AS surprise")
+    surprises = counts.repartition("trait").selectExpr("_type", "trait", f"struct(value, -ln({share})) AS entry")
+    return surprises.groupBy("_type").agg(
+        *[F.expr(f"map_from_entries(collect_list(entry) FILTER (WHERE trait = '{t}')) AS _of_{t}") for t in TRAITS]
+    )

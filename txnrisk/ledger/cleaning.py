@@ -8,6 +8,7 @@ from txnrisk.functions.figures import row_count
 from txnrisk.functions.numbers import any_missing
 from txnrisk.ledger.balancing import LEGITIMATE_PER_FRAUD, with_majority_target
 from txnrisk.operators.dedup import keep_first
+from txnrisk.operators.skew import narrow_to_keys
 from txnrisk.schemas import LABEL, PAYMENT_KEY
 
 
@@ -54,5 +55,6 @@ def find_label_conflicts(ledger: DataFrame, id_column: str) -> DataFrame:
 
 
 def new_payments(delivered: DataFrame, known: DataFrame, id_column: str) -> DataFrame:
-    """The cleaned records of `delivered` whose payment the cleaned table `known` does not hold."""
-    return clean(delivered, id_column).join(known, list(PAYMENT_KEY), "left_anti").select(*delivered.columns)
+    """The cleaned records of the stored table `delivered` whose payment `known` does not hold."""
+    held = narrow_to_keys(known.select(*PAYMENT_KEY), delivered, PAYMENT_KEY).distinct()
+    return clean(delivered, id_column).join(held, list(PAYMENT_KEY), "left_anti").select(*delivered.columns)

@@ -16,13 +16,17 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.features import balance_errors
+from txnrisk.functions.features import balance_errors, is_fraud
+from txnrisk.functions.figures import row_count
 from txnrisk.model.encoding import index_of_type, learn_type_labels
 from txnrisk.model.logistic import LogisticModel
 from txnrisk.model.training import LabelCounts, Recipe
-from txnrisk.runtime import cached
+from txnrisk.runtime import cached, collect_at_most
 from txnrisk.schemas import FEATURES, LABEL
 
+# One model is fitted per fold or week. More than this many points to a broken `step` column.
+MAX_PARTS = 2000
+
 # Fitting stops when no standardized weight moves further than this. The error left is about its square.
 _STEP_TOLERANCE = 2e-3
 
@@ -45,6 +49,12 @@ class Fit:
         return sum((counts[part] for part in self.parts if part in counts), LabelCounts())
 
 
+def count_parts(labelled: DataFrame) -> dict[int, LabelCounts]:
+    """The rows and frauds for every value of the column `part`, in rising order."""
+    sizes = labelled.groupBy("part").agg(row_count(), F.count_if(is_fraud())).orderBy("part")
+    return {part: LabelCounts(*counts) for part, *counts in collect_at_most(sizes, MAX_PARTS, "folds or weeks")}
+
+
 def fit_jointly(labelled: DataFrame, counts: Mapping[int, LabelCounts], fits: Sequence[Fit]) -> list[LogisticModel]:
     """One model per fit. `counts` describes every value of the column `part`. Each fit needs both labels.
 

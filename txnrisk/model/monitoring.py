@@ -1,20 +1,21 @@
 """Watch a model on live traffic, where there are no labels."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions.constants import constant_rows
+from txnrisk.functions.constants import constant, constant_rows
 from txnrisk.functions.features import balance_errors, is_scorable
 from txnrisk.functions.figures import is_alert, row_count
 from txnrisk.model.logistic import LogisticModel
 from txnrisk.model.scoring import score, score_with_each
 from txnrisk.operators.quantiles import exact_quantiles
-from txnrisk.schemas import BIGINT, FEATURES, INT, STRING, schema_of
+from txnrisk.schemas import BIGINT, FEATURES, INT, schema_of
 
-_BASELINE_BIN = schema_of(feature=STRING, bin=INT, baseline=BIGINT)
+_BASELINE_BIN = schema_of(index=INT, bin=INT, baseline=BIGINT)
 
 
 def compare_versions(events: DataFrame, older: Sequence[LogisticModel], current: LogisticModel) -> DataFrame:
@@ -49,32 +50,45 @@ def measure_drift(baseline: DataFrame, live: DataFrame, bins: int = 10) -> DataF
     Bins end at the baseline's exact quantiles, and a value on an edge belongs to the bin below. Every bin
     counts one extra row, so that an empty bin has a finite logarithm. Only scorable rows take part.
     """
-    baseline, live = (df.where(is_scorable()).withColumns(balance_errors()) for df in (baseline, live))
-    numbers = baseline.selectExpr(*[f"double({feature}) AS {feature}" for feature in FEATURES])
-    quantiles = sorted(exact_quantiles(numbers, FEATURES, [Fraction(k, bins) for k in range(1, bins)]).collect())
-
-    baseline_bins, live_bins = [], []
-    for index, feature in enumerate(FEATURES):
-        edges = [edge for edge in quantiles if edge.column_index == index]
-        through = [0, *(edge.rows_through for edge in edges), edges[0].rows_total if edges else 0]
-        baseline_bins += [
-            {"feature": feature, "bin": b, "baseline": through[b + 1] - through[b]} for b in range(len(edges) + 1)
-        ]
-        edges_below = " + ".join(["0", *(f"int({feature} > double('{edge.value}'))" for edge in edges)])
-        live_bins.append(f"struct('{feature}' AS feature, {edges_below} AS bin)")
-
-    keys = ["feature", "bin"]
-    expected = constant_rows(baseline.sparkSession, baseline_bins, _BASELINE_BIN)
-    observed = live.selectExpr(f"inline(array({', '.join(live_bins)}))").groupBy(keys).agg(row_count("live"))
-    return _stability_index(expected.join(observed, keys, "left").fillna(0), bins)
+    fractions = [Fraction(k, bins) for k in range(1, bins)]
+    quantiles = sorted(exact_quantiles(_feature_values(baseline), FEATURES, fractions).collect())
+    edges = [[edge for edge in quantiles if edge.column_index == index] for index in range(len(FEATURES))]
+
+    expected = constant_rows(baseline.sparkSession, _baseline_bins(edges), _BASELINE_BIN)
+    counts = expected.join(_count_live_bins(_feature_values(live), edges), ["index", "bin"], "left")
+    return _stability_index(counts.fillna(0), bins)
+
+
+def _feature_values(payments: DataFrame) -> DataFrame:
+    scorable = payments.where(is_scorable()).withColumns(balance_errors())
+    return scorable.selectExpr(*[f"double({feature}) AS {feature}" for feature in FEATURES])
+
+
+def _baseline_bins(edges: Sequence[Sequence[Row]]) -> Iterator[dict[str, int]]:
+    """The baseline's rows per feature and bin. They follow from the ranks of the edges, so they take no scan."""
+    for index, of_feature in enumerate(edges):
+        if of_feature:
+            through = [0, *(edge.rows_through for edge in of_feature), of_feature[0].rows_total]
+            for place, (before, upto) in enumerate(pairwise(through)):
+                yield {"index": index, "bin": place, "baseline": upto - before}
+
+
+def _count_live_bins(values: DataFrame, edges: Sequence[Sequence[Row]]) -> DataFrame:
+    edges_below = [
+        F.expr(" + ".join(["0", *(f"int({feature} > double('{edge.value}'))" for edge in of_feature)]))
+        for feature, of_feature in zip(FEATURES, edges)
+    ]
+    placed = values.select(F.posexplode_outer(F.array(*edges_below)).alias("index", "bin"))
+    return placed.groupBy("index", "bin").agg(row_count("live"))
 
 
 def _stability_index(counts: DataFrame, bins: int) -> DataFrame:
-    of_feature = Window.partitionBy("feature")
+    of_feature = Window.partitionBy("index")
     sized = counts.withColumns({f"{side}_rows": F.sum(side).over(of_feature) for side in ("baseline", "live")})
     expected, observed = (f"(({side} + 1) / ({side}_rows + {bins}))" for side in ("baseline", "live"))
+    feature = F.get(constant(list(FEATURES), "array<string>"), "index").alias("feature")
     return (
         sized.where("baseline_rows > 0 AND live_rows > 0")
-        .groupBy("feature", "baseline_rows", "live_rows")
+        .groupBy(feature, "baseline_rows", "live_rows")
         .agg(F.expr(f"sum(({observed} - {expected}) * ln({observed} / {expected})) AS stability_index"))
     )

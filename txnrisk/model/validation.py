@@ -11,18 +11,14 @@ from txnrisk.functions.constants import constant, constant_rows
 from txnrisk.functions.features import is_fraud, is_labelled
 from txnrisk.functions.figures import row_count
 from txnrisk.functions.periods import STEPS_PER_WEEK, ledger_period
-from txnrisk.model.joint_fit import Fit, fit_jointly
+from txnrisk.model.joint_fit import Fit, count_parts, fit_jointly
 from txnrisk.model.logistic import LogisticModel
 from txnrisk.model.scoring import score_with_chosen
-from txnrisk.model.training import STANDARD_RECIPE, LabelCounts, Recipe, log_loss
-from txnrisk.runtime import collect_at_most
+from txnrisk.model.training import STANDARD_RECIPE, Recipe, log_loss
 from txnrisk.schemas import BIGINT, BOOLEAN, DOUBLE, schema_of
 
 PENALTY_GRID = tuple(Recipe(strength, l1_share) for strength, l1_share in product((0.01, 0.03, 0.1), (0.0, 0.8)))
 
-# One model is fitted per fold or week. More than this many points to a broken `step` column.
-MAX_PARTS = 2000
-
 _PENALTY_REPORT = schema_of(strength=DOUBLE, l1_share=DOUBLE, transactions=BIGINT, log_loss=DOUBLE, best=BOOLEAN)
 
 
@@ -42,7 +38,7 @@ def cross_validate(
     Fails unless every fit sees both labels.
     """
     rows = payments.where(is_labelled()).withColumn("part", F.pmod(id_column, F.lit(folds)).cast("int"))
-    counts = _count_parts(rows)
+    counts = count_parts(rows)
     # Each recipe's last fit leaves out no fold, so that refitting the best one needs no scans of its own.
     training_parts = [[part for part in range(folds) if part != left_out] for left_out in range(folds + 1)]
     fits = [Fit(recipe, parts) for recipe, parts in product(recipes, training_parts)]
@@ -65,7 +61,7 @@ def cross_validate(
 def backtest_by_week(payments: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> DataFrame:
     """For each week whose earlier weeks hold both labels: fit on those, and measure the log loss on the week."""
     rows = payments.where(is_labelled()).withColumn("part", ledger_period(STEPS_PER_WEEK))
-    counts = _count_parts(rows)
+    counts = count_parts(rows)
     candidates = {week: Fit(recipe, [earlier for earlier in counts if earlier < week]) for week in counts}
     fits = {week: fit for week, fit in candidates.items() if fit.size(counts).has_both_labels}
     models = fit_jointly(rows, counts, list(fits.values()))
@@ -77,8 +73,3 @@ def backtest_by_week(payments: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> D
         .groupBy(F.col("part").alias("week"), train_rows.alias("train_rows"))
         .agg(row_count("test_rows"), F.count_if(is_fraud()).alias("test_frauds"), F.avg(log_loss()).alias("log_loss"))
     )
-
-
-def _count_parts(rows: DataFrame) -> dict[int, LabelCounts]:
-    sizes = rows.groupBy("part").agg(row_count(), F.count_if(is_fraud())).orderBy("part")
-    return {part: LabelCounts(*counts) for part, *counts in collect_at_most(sizes, MAX_PARTS, "folds or weeks")}

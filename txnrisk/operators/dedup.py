@@ -26,6 +26,8 @@ def _keep_one(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], choos
     # Grouping turns -0.0 into 0.0, so only the other keys can stand for the row's own values.
     exact_keys = {field.name for field in df.schema if field.name in keys and not is_floating(field)}
     carried = [*order_by, *(name for name in df.columns if name not in {*order_by, *exact_keys})]
-    # Spark sorts by the grouping columns here. A leading hash settles nearly every comparison at once.
-    kept = df.groupBy(F.xxhash64(*keys), *keys).agg(choose(F.struct(*carried)).alias("_kept"))
+    # Spark sorts by the grouping columns here, and a leading hash settles nearly every comparison at once. A single
+    # key goes without, which leaves the result partitioned and sorted for a join on that key.
+    grouping = [F.xxhash64(*keys), *keys] if len(keys) > 1 else keys
+    kept = df.groupBy(*grouping).agg(choose(F.struct(*carried)).alias("_kept"))
     return kept.selectExpr(*[f"_kept.{quoted(name)}" if name in carried else quoted(name) for name in df.columns])

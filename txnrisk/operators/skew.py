@@ -25,6 +25,9 @@ _MIN_HOT_SHARE = 0.002
 # A lookup table is sent to every executor while it takes up no more than this as JSON text.
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
+# The 64-bit hashes of a table's keys are sent to every executor while it has no more rows than this.
+MAX_BROADCAST_HASHES = 2_000_000
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -86,6 +89,20 @@ def lookup_join(
     return salted_join(rows, lookup, on, spread_by, "left")
 
 
+def narrow_to_keys(
+    large: DataFrame, wanted: DataFrame, on: Sequence[str], max_rows: int = MAX_BROADCAST_HASHES
+) -> DataFrame:
+    """`large`, less rows that cannot match the stored or cached table `wanted`. Key types must be equal.
+
+    This spares a later join from shuffling a whole history for the sake of one small delivery. If `wanted`
+    counts too many rows for a broadcast, `large` stays whole.
+    """
+    if wanted.count() > max_rows:
+        return large
+    hashes = wanted.select(F.xxhash64(*on).alias("_wanted"))
+    return large.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_wanted"), "left_semi")
+
+
 def salted_inner_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], spread_left_by: str, spread_right_by: str
 ) -> DataFrame:

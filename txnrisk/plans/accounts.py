@@ -89,24 +89,31 @@ SELECT account, known_fraud, risk FROM risks WHERE iteration = 10
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each payment is for its type, and which of its features is the most unusual."""
+    """How unusual each payment is for its type, and which of its traits is the most unusual."""
     scores = anomalies.score_anomalies(DataFolder(spark, data_dir).ledger, "row_id")
-    return scores.select("row_id", "type", "amount", "anomaly_score", "rarest_feature")
+    return scores.select("row_id", "type", "amount", "anomaly_score", "rarest_trait")
 
 
+_MOVEMENT_SQL = """concat(CASE WHEN abs({1} - {0}) <= 0.005 THEN 'stays'
+    WHEN abs({1} - {0} + amount) <= 0.005 THEN 'debited' WHEN abs({1} - {0} - amount) <= 0.005 THEN 'credited'
+    WHEN {1} < {0} THEN 'falls' ELSE 'rises' END, {1} = 0)"""
+
 TRANSACTION_ANOMALY_SCORES_SQL = f"""
-WITH binned AS (
-    SELECT row_id, type, feature, sign(money) * floor(least(log2(1 + abs(money)), 1024)) AS bin
-    FROM (SELECT *, {sql.BALANCE_ERRORS} FROM raw_transactions WHERE {sql.SCORABLE})
-    UNPIVOT (money FOR feature IN ({", ".join(anomalies.MONEY_FEATURES)}))),
+WITH traits AS (
+    UNPIVOT (SELECT row_id, type, (sign(amount) * floor(log2(1 + abs(amount))))::INT::VARCHAR AS size,
+                    {_MOVEMENT_SQL.format("oldbalanceOrg", "newbalanceOrig")} AS sender_balance,
+                    {_MOVEMENT_SQL.format("oldbalanceDest", "newbalanceDest")} AS recipient_balance,
+                    ((step % 24 + 24) % 24)::VARCHAR AS hour_of_day
+             FROM raw_transactions WHERE {sql.SCORABLE})
+    ON {", ".join(anomalies.TRAITS)} INTO NAME trait VALUE kind),
 surprises AS (
-    SELECT row_id, feature,
-           count(*) OVER (PARTITION BY feature, bin) / count(*) OVER (PARTITION BY feature) AS overall_share,
-           -ln((count(*) OVER (PARTITION BY feature, type, bin) + {anomalies.PRIOR_PAYMENTS} * overall_share)
-               / (count(*) OVER (PARTITION BY feature, type) + {anomalies.PRIOR_PAYMENTS})) AS surprise
-    FROM binned)
+    SELECT row_id, trait,
+           count(*) OVER (PARTITION BY trait, kind) / count(*) OVER (PARTITION BY trait) AS overall_share,
+           -ln((count(*) OVER (PARTITION BY trait, type, kind) + {anomalies.PRIOR_PAYMENTS} * overall_share)
+               / (count(*) OVER (PARTITION BY trait, type) + {anomalies.PRIOR_PAYMENTS})) AS surprise
+    FROM traits)
 SELECT row_id, type, amount, sum(surprise) AS anomaly_score,
-       first(feature ORDER BY surprise DESC, list_position({list(anomalies.MONEY_FEATURES)}, feature)) AS rarest_feature
+       first(trait ORDER BY surprise DESC, list_position({list(anomalies.TRAITS)}, trait)) AS rarest_trait
 FROM raw_transactions LEFT JOIN surprises USING (row_id) GROUP BY row_id, type, amount
 """
 

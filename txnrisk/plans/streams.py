@@ -1,49 +1,40 @@
 """Run the streaming jobs over the stored topic until it is drained, and return what they leave behind."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.jobs.score import start_scoring
-from txnrisk.model.scoring import scorable_events, score
+from txnrisk.jobs.watch import TopicViews, View, top_alerts
 from txnrisk.model.store import load_model
 from txnrisk.plans import shared_sql as sql
 from txnrisk.runtime import scratch_path
 from txnrisk.schemas import MODEL_INPUTS, SCORED, TRACED_SCORED
 from txnrisk.sources import files
 from txnrisk.sources.data_folder import DataFolder
-from txnrisk.sources.folder_table import FolderTable, KeyedTable
+from txnrisk.sources.folder_table import FolderTable
 from txnrisk.sources.topic import EARLIEST, FolderTopic, Start
-from txnrisk.streaming import monitors
-from txnrisk.streaming.cases import AlertCases
-from txnrisk.streaming.cashouts import CASHOUT_PAIR, start_pairing
-from txnrisk.streaming.dead_letters import DEAD_LETTER, start_quarantine
-from txnrisk.streaming.redeliveries import start_deduplicating_scorer
 from txnrisk.streaming.runner import Run
 
 
-def _new_run(spark: SparkSession) -> Run:
-    return Run(scratch_path(spark, "checkpoint"))
-
-
-def _messages(data: DataFolder) -> DataFrame:
-    return FolderTopic(data.spark, data.topic_path).stream()
-
-
-def _scored_events(data: DataFolder) -> DataFrame:
-    return score(scorable_events(_messages(data)), load_model(data.spark, data.model_path))
-
-
 def _score_topic(data: DataFolder, table: FolderTable, start: Start) -> DataFrame:
-    run, quarantine = _new_run(data.spark), scratch_path(data.spark, "dead-letters")
+    run, quarantine = Run(scratch_path(data.spark, "checkpoint")), scratch_path(data.spark, "dead-letters")
     start_scoring(
         data.spark, data.topic_path, data.model_path, table, run, quarantine_path=quarantine, start=start
     ).awaitTermination()
     return table.read()
 
 
-def _final_state(monitor: monitors.Monitor, stream: DataFrame) -> DataFrame:
-    figures = monitor.over(stream, scratch_path(stream.sparkSession, "figures"))
-    figures.start(_new_run(stream.sparkSession)).awaitTermination()
-    return figures.read()
+def _views(spark: SparkSession, data_dir: str) -> TopicViews:
+    data = DataFolder(spark, data_dir)
+    return TopicViews(FolderTopic(spark, data.topic_path), data.model_path)
+
+
+def _drained(spark: SparkSession, view_at: Callable[[str], View]) -> DataFrame:
+    view = view_at(scratch_path(spark, "view"))
+    view.start(Run(scratch_path(spark, "checkpoint"))).awaitTermination()
+    return view.read()
 
 
 def stream_score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +60,7 @@ SELECT message_id, {sql.SCORED_COLUMNS} FROM {sql.SCORED_EVENTS} WHERE broker_ti
 
 def quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divert every message that cannot be scored to a dead-letter table. Returns the reasons."""
-    table = FolderTable(spark, scratch_path(spark, "dead-letters"), DEAD_LETTER)
-    start_quarantine(_messages(DataFolder(spark, data_dir)), table, _new_run(spark)).awaitTermination()
-    return table.read().drop("broker_time", "value")
+    return _drained(spark, _views(spark, data_dir).unscorable).drop("broker_time", "value")
 
 
 QUARANTINE_BAD_EVENTS_SQL = f"""
@@ -87,11 +76,7 @@ FROM {sql.EVENTS} WHERE NOT ({sql.SCORABLE})
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each event only once, although the broker delivers some again. Returns the scored table."""
-    data = DataFolder(spark, data_dir)
-    table = FolderTable(spark, scratch_path(spark, "scored"), SCORED)
-    model = load_model(spark, data.model_path)
-    start_deduplicating_scorer(_messages(data), model, table, _new_run(spark)).awaitTermination()
-    return table.read()
+    return _drained(spark, _views(spark, data_dir).deduplicated)
 
 
 STREAM_DEDUP_EVENTS_SQL = f"""
@@ -102,7 +87,7 @@ QUALIFY transaction_id IS NULL OR row_number() OVER (PARTITION BY {sql.EVENT_COL
 
 def stream_live_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's figures per type, kept up to date straight from the event stream."""
-    return _final_state(monitors.FIGURES_BY_TYPE, _scored_events(DataFolder(spark, data_dir)))
+    return _drained(spark, _views(spark, data_dir).figures)
 
 
 STREAM_LIVE_KPIS_SQL = f"""
@@ -113,7 +98,7 @@ FROM {sql.SCORED_EVENTS} GROUP BY type
 
 def stream_windowed_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted fraud rate in one-hour windows that slide every 15 minutes of event time."""
-    return _final_state(monitors.FIGURES_BY_WINDOW, _scored_events(DataFolder(spark, data_dir)))
+    return _drained(spark, _views(spark, data_dir).windows)
 
 
 STREAM_WINDOWED_FRAUD_RATE_SQL = f"""
@@ -126,7 +111,7 @@ GROUP BY window_start
 
 def stream_event_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late events reach the broker, per partition and hour."""
-    return _final_state(monitors.DELAYS_BY_HOUR, _messages(DataFolder(spark, data_dir)))
+    return _drained(spark, _views(spark, data_dir).delays)
 
 
 STREAM_EVENT_DELAYS_SQL = f"""
@@ -140,9 +125,7 @@ FROM (SELECT *, arrival - timestamp AS delay FROM {sql.EVENTS}) GROUP BY topic_p
 def stream_top_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A running list of the 20 most probable predicted frauds, kept as scored rows arrive."""
     scored = files.stream_parquet_tree(spark, SCORED, DataFolder(spark, data_dir).scored_path)
-    table = KeyedTable(spark, scratch_path(spark, "top-alerts"), monitors.TOP_ALERT, ["position"])
-    monitors.start_top_alerts(scored, table, _new_run(spark)).awaitTermination()
-    return table.read().drop("prediction")
+    return _drained(spark, partial(top_alerts, scored))
 
 
 STREAM_TOP_ALERTS_SQL = """
@@ -155,10 +138,7 @@ FROM scored_transactions WHERE prediction = 1 QUALIFY position <= 20
 
 def stream_alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recipient's alerts, bundled into cases that close after 30 quiet minutes."""
-    data = DataFolder(spark, data_dir)
-    cases = AlertCases(spark, scratch_path(spark, "cases"))
-    cases.start(_messages(data), load_model(spark, data.model_path), _new_run(spark)).awaitTermination()
-    return cases.read()
+    return _drained(spark, _views(spark, data_dir).cases)
 
 
 STREAM_ALERT_CASES_SQL = f"""
@@ -174,10 +154,7 @@ GROUP BY nameDest, earlier_cases
 
 def stream_transfer_cashout_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers whose recipient cashes out the same amount within an hour."""
-    pairs = FolderTable(spark, scratch_path(spark, "pairs"), CASHOUT_PAIR)
-    messages = _messages(DataFolder(spark, data_dir))
-    start_pairing(messages, pairs, scratch_path(spark, "legs"), _new_run(spark)).awaitTermination()
-    return pairs.read()
+    return _drained(spark, _views(spark, data_dir).cashouts)
 
 
 STREAM_TRANSFER_CASHOUT_PAIRS_SQL = f"""

@@ -7,7 +7,7 @@ from txnrisk.functions.figures import row_count
 from txnrisk.functions.periods import hour_start
 from txnrisk.model.scoring import scorable_events
 from txnrisk.operators.running import running_totals, with_range_blocks
-from txnrisk.operators.skew import salted_join
+from txnrisk.operators.skew import narrow_to_keys, salted_join
 from txnrisk.runtime import materialize
 from txnrisk.schemas import EVENT, PAYMENT_KEY
 from txnrisk.sources.events import explode_fields
@@ -82,7 +82,8 @@ def find_outages(messages: DataFrame, scored: DataFrame) -> DataFrame:
     """
     events = identified_events(messages).select("topic_partition", "message_id", "transaction_id")
     events = materialize(events, "events")
-    stored_ids = scored.select("transaction_id").distinct().withColumn("stored", F.lit(1))
+    stored_ids = narrow_to_keys(scored.select("transaction_id"), events, ["transaction_id"])
+    stored_ids = stored_ids.distinct().withColumn("stored", F.lit(1))
     checked = salted_join(with_range_blocks(events, "message_id"), stored_ids, ["transaction_id"], "message_id", "left")
     flags = checked.selectExpr("topic_partition", "block", "message_id", "coalesce(stored, 0) AS stored")
     return (

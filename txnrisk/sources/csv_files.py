@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnrisk.functions.constants import constant
 from txnrisk.functions.numbers import is_floating, quoted
 from txnrisk.sources import files
 
@@ -22,9 +21,9 @@ DECIMAL_NUMBER = r"^ *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?
 
 
 def unless_missing(name: str, missing: Sequence[str] = MISSING_TOKENS) -> Column:
-    """The text column, with null in place of the spellings of a missing value."""
+    """The text column, with null in place of the spellings of a missing value. These may not hold commas."""
     cell = F.col(quoted(name))
-    return F.when(~F.array_contains(constant(list(missing), "array<string>"), cell), cell).alias(name)
+    return F.when(F.find_in_set(cell, F.lit(",".join(missing))) == 0, cell).alias(name)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -17,19 +17,22 @@ _FOREIGN_TO_NUMBERS = "[^-+.0-9eE ]"
 
 
 def read_lines(spark: SparkSession, path: str, schema: T.StructType = LEDGER) -> DataFrame:
-    """The lines of CSV files as `line_id`, `file_name` and `line`. Fails if a file has another header.
+    """The lines of CSV files as `line_id`, `file_name` and `line`. Fails if a file has another header."""
+    return number_lines(with_origin(spark.read.text(path)), schema)
+
+
+def with_origin(text: DataFrame) -> DataFrame:
+    """Each `line` of a text table or stream with the file and split that it comes from."""
+    return text.selectExpr("_metadata.file_path", "_metadata.file_block_start", "_metadata.file_name", "value AS line")
+
+
+def number_lines(scanned: DataFrame, schema: T.StructType = LEDGER) -> DataFrame:
+    """`read_lines` for whole files that come from `with_origin`, such as those of a micro-batch.
 
     Ids count from 1 in the order of file paths and of lines within a file, however files are split.
     """
-    scan = spark.read.text(path).selectExpr(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        "_metadata.file_name",
-        "monotonically_increasing_id() AS scan_id",
-        "value AS line",
-    )
     # Scan ids are consecutive within a file split, but only hold for one scan.
-    lines = materialize(scan, "lines")
+    lines = materialize(scanned.withColumn("scan_id", F.monotonically_increasing_id()), "lines")
 
     split = ["file_path", "file_block_start"]
     splits = lines.groupBy(*split).agg(row_count("lines"), F.min("scan_id").alias("first_scan_id"))

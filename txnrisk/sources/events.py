@@ -14,9 +14,6 @@ _MARK = "s"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_rejected"}
 
-# The content of an `_envelope` from `_parse_marked`, if that is exactly one JSON object.
-_SOLE_OBJECT = "CASE WHEN _envelope._closed AND size(_envelope._values) = 1 THEN _envelope._values[0] END"
-
 
 def strip_labels(ledger: DataFrame, labels: Sequence[str] = (LABEL, RULE_FLAG)) -> DataFrame:
     """Drop the label columns. A label that is absent may be there under another name, so that is an error."""
@@ -52,16 +49,10 @@ def decode_events(messages: DataFrame, fields: Sequence[str] = tuple(EVENT.names
     """
     wanted = [PUBLISHED_EVENT[name] for name in fields]
     typed = F.from_json(_payload_text(), T.StructType([*wanted, T.StructField("_rejected", STRING)]), _STRICT_JSON)
-    as_written = _parse_marked(f"struct<{', '.join(f'{_MARK}{name} string' for name in fields)}>")
-    parsed = (
-        messages.withColumn("_typed", typed)
-        .withColumn("_envelope", F.when(~_is_beyond_doubt(wanted), as_written))
-        .withColumn("_written", F.expr(_SOLE_OBJECT))
-        .withColumn("is_object", F.expr("if(_envelope IS NULL, _typed IS NOT NULL, _written IS NOT NULL)"))
-    )
+    plain = F.expr(f"array(struct(true AS is_object, {', '.join(f'_typed.{name} AS {name}' for name in fields)}))")
+    event = F.when(_is_beyond_doubt(wanted), plain).otherwise(_read_as_written(wanted))
     # Behind a generator the parser runs once per message. Otherwise it would be copied into every later filter.
-    values = f"inline(array(struct({', '.join(map(_field_value, wanted))})))"
-    return parsed.selectExpr(*messages.columns, "is_object", values)
+    return messages.withColumn("_typed", typed).select(*messages.columns, F.inline(event))
 
 
 def _is_beyond_doubt(fields: Sequence[T.StructField]) -> Column:
@@ -72,28 +63,33 @@ def _is_beyond_doubt(fields: Sequence[T.StructField]) -> Column:
     """
     tests = [
         "startswith(string(value), '{') AND octet_length(substring_index(string(value), '}', 1)) = length(value) - 1",
-        "_typed._rejected IS NULL",
+        "_typed IS NOT NULL AND _typed._rejected IS NULL",
         *[f"NOT abs(_typed.{field.name}) <=> double('inf')" for field in fields if field.dataType == DOUBLE],
     ]
     return F.expr(" AND ".join(tests))
 
 
-def _field_value(field: T.StructField) -> str:
-    name, written = field.name, f"_written.{_MARK}{field.name}"
-    if field.dataType == STRING:
-        return f"if(is_object, _typed.{name}, NULL) AS {name}"
-    if field.dataType == DOUBLE:
-        written = f"""regexp_replace({written}, '^[{_MARK}"](NaN|-?Infinity)"?$', '$1')"""
-    return f"if(_envelope IS NULL, _typed.{name}, try_cast({written} AS {field.dataType.simpleString()})) AS {name}"
+def _read_as_written(fields: Sequence[T.StructField]) -> Column:
+    """An array of one struct with `is_object` and the fields, whose numbers are judged by their literal text."""
+
+    def value(written: Column, field: T.StructField) -> Column:
+        if field.dataType == STRING:
+            return F.when(written.isNotNull(), F.col(f"_typed.{field.name}"))
+        text = F.regexp_replace(written[_MARK + field.name], f'^[{_MARK}"](NaN|-?Infinity)"?$', "$1")
+        return text.try_cast(field.dataType)
+
+    def event(written: Column) -> Column:
+        return F.struct(written.isNotNull().alias("is_object"), *[value(written, f).alias(f.name) for f in fields])
+
+    as_text = ", ".join(f"{_MARK}{field.name} string" for field in fields)
+    return F.transform(_parse_marked(f"struct<{as_text}>"), event)
 
 
 def explode_fields(messages: DataFrame) -> DataFrame:
     """One row per top-level key of every JSON object: the message's columns, `field` and `json_type`."""
-    objects = messages.withColumn("_envelope", _parse_marked("map<string, string>"))
-    objects = objects.withColumn("_written", F.expr(_SOLE_OBJECT))
+    objects = messages.withColumn("_written", F.explode_outer(_parse_marked("map<string, string>")))
     entries = objects.selectExpr("*", "size(array_distinct(map_keys(_written))) < size(_written) AS _repeats")
-    # An inner explode would be preceded by a test for emptiness that parses every message once more.
-    entries = entries.selectExpr("*", "posexplode_outer(_written) AS (_index, _key, _text)").where("_key IS NOT NULL")
+    entries = entries.selectExpr("*", "posexplode(_written) AS (_index, _key, _text)")
     overridden = "_repeats AND array_contains(slice(map_keys(_written), _index + 2, size(_written)), _key)"
     json_type = f"""
         CASE WHEN _text IS NULL THEN 'null'
@@ -113,7 +109,11 @@ def _payload_text() -> Column:
 
 
 def _parse_marked(data_type: str) -> Column:
-    """The payload with its strings marked, parsed within an envelope that only closes around well-formed JSON."""
+    """An array of one element: the payload with its strings marked, or null unless it is exactly one JSON object.
+
+    The text is parsed within an envelope that only closes around well-formed JSON.
+    """
     marked = F.regexp_replace(_payload_text(), r'"([^"\\]*+(?:\\.[^"\\]*+)*+")', f'"{_MARK}$1')
     envelope = F.concat(F.lit('{"_values":['), marked, F.lit('],"_closed":true}'))
-    return F.from_json(envelope, f"_values array<{data_type}>, _closed boolean", _STRICT_JSON)
+    parsed = F.from_json(envelope, f"_values array<{data_type}>, _closed boolean", _STRICT_JSON)
+    return F.transform(F.array(parsed), lambda e: F.when(e["_closed"] & (F.size(e["_values"]) == 1), e["_values"][0]))

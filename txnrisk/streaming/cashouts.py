@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.functions.numbers import all_finite, floor_div
 from txnrisk.functions.periods import DAY, HOUR, epoch_day
-from txnrisk.operators.skew import salted_inner_join
+from txnrisk.operators.skew import narrow_to_keys, salted_inner_join
 from txnrisk.runtime import cached
 from txnrisk.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, schema_of
 from txnrisk.sources import files
@@ -65,10 +65,11 @@ def start_pairing(
         with cached(batch.rows.withColumn("shelf", F.pmod(epoch_day(F.col("timestamp")), F.lit(_SHELVES)))) as shelved:
             new, earlier = shelved.drop("shelf"), _nearby_legs(shelved, legs_path, batch.id)
             if earlier is None:
-                found = pair_legs(new, new, max_seconds)
+                pairs.append(pair_legs(new, new, max_seconds), batch.name)
             else:
-                found = pair_legs(new, new.union(earlier), max_seconds).union(pair_legs(earlier, new, max_seconds))
-            pairs.append(found, batch.name)
+                with cached(narrow_to_keys(earlier, new, ["account", "amount"])) as related:
+                    of_new_transfers = pair_legs(new, new.union(related), max_seconds)
+                    pairs.append(of_new_transfers.union(pair_legs(related, new, max_seconds)), batch.name)
 
             writer = shelved.withColumn("batch_id", F.lit(batch.id)).write.partitionBy("shelf", "batch_id")
             writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(legs_path)

@@ -14,13 +14,14 @@ from txnrisk.functions.constants import constant_rows
 from txnrisk.functions.features import is_labelled
 from txnrisk.ledger.balancing import TRAINING_FRAUD_SHARE
 from txnrisk.ledger.cleaning import new_payments
+from txnrisk.model.joint_fit import Fit, count_parts, fit_jointly
 from txnrisk.model.logistic import LogisticModel
 from txnrisk.model.scoring import score_with_each
 from txnrisk.model.store import add_model_version, load_model
-from txnrisk.model.training import LabelCounts, Recipe, fit_logistic, log_loss
+from txnrisk.model.training import LabelCounts, Recipe, log_loss
 from txnrisk.operators.sampling import split_train_test
 from txnrisk.schemas import BIGINT, BOOLEAN, DOUBLE, LEDGER, PAYMENT_KEY, schema_of
-from txnrisk.sources.csv_lines import land_lines
+from txnrisk.sources.csv_lines import land_lines, number_lines, with_origin
 from txnrisk.sources.folder_table import FolderTable
 from txnrisk.streaming.runner import MicroBatch, Run, start_stream
 
@@ -29,6 +30,8 @@ log = logging.getLogger(__name__)
 # Deliveries hold little fraud, so classes are weighted to the usual mix. Ample data needs only a light penalty.
 RETRAINING_RECIPE = Recipe(strength=0.01, max_iterations=30, fraud_share=TRAINING_FRAUD_SHARE)
 
+_TRAINING, _HELD_OUT = range(2)
+
 DECISION = schema_of(
     batch_id=BIGINT,
     new_payments=BIGINT,
@@ -64,6 +67,11 @@ class Retrainer:
         """Start on a stream of CSV lines with the columns `line_id`, `file_name` and `line`."""
         return start_stream(lines, self._handle, run)
 
+    def watch(self, csv_path: str, run: Run) -> StreamingQuery:
+        """Start on a folder into which whole CSV files are moved."""
+        text = with_origin(self.base_payments.sparkSession.readStream.text(csv_path))
+        return start_stream(text, lambda batch: self._handle(replace(batch, rows=number_lines(batch.rows))), run)
+
     def _handle(self, batch: MicroBatch) -> None:
         if not self.decisions.read_batch(batch.name).isEmpty():
             return
@@ -82,19 +90,21 @@ class Retrainer:
         known = self.base_payments.select(LEDGER.names).union(delivered.read(without_batch=batch.name))
 
         records = land_lines(batch.rows, f"{self.workspace}/deliveries/{batch.name}").records
-        unknown = new_payments(records.where(is_labelled()), known.select(*PAYMENT_KEY).distinct(), "line_id")
+        unknown = new_payments(records.where(is_labelled()), known, "line_id")
         added = delivered.read_batch(delivered.append(unknown, batch.name))
         return known.union(added).where(is_labelled()), added.count()
 
     def _challenge(self, incumbent: LogisticModel, payments: DataFrame) -> dict[str, object]:
         """Fit a candidate and promote it if it is better. Return the fields of the decision that this settles."""
         payments = split_train_test(payments, PAYMENT_KEY)
-        training, held_out = payments.where("split = 'train'"), payments.where("split = 'test'")
-        counts = LabelCounts.of(held_out)
-        if not (counts.has_both_labels and LabelCounts.of(training).has_both_labels):
+        payments = payments.withColumn("part", F.when(F.col("split") == "train", _TRAINING).otherwise(_HELD_OUT))
+        parts = {_TRAINING: LabelCounts(), _HELD_OUT: LabelCounts()} | count_parts(payments)
+        held_out, counts = payments.where(F.col("part") == _HELD_OUT), parts[_HELD_OUT]
+        if not all(part.has_both_labels for part in parts.values()):
             return {"held_out_rows": counts.rows}
 
-        candidate = replace(fit_logistic(training, self.recipe), model_id=incumbent.model_id + 1)
+        (fitted,) = fit_jointly(payments, parts, [Fit(self.recipe, [_TRAINING])])
+        candidate = replace(fitted, model_id=incumbent.model_id + 1)
         loss = F.avg(counts.row_weight(self.recipe.fraud_share) * log_loss())
         losses = dict(score_with_each(held_out, [incumbent, candidate]).groupBy("model_id").agg(loss).collect())
         promoted = losses[candidate.model_id] < losses[incumbent.model_id] * (1 - self.min_gain)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +21,9 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Streams that start side by side must not copy or restore each other's settings.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Run:
@@ -59,7 +63,7 @@ def start_stream(
     if not run.continuous:
         writer = writer.trigger(availableNow=True)
     # A stream copies the session's settings as it starts, so they can be put back right afterwards.
-    with session_settings(rows.sparkSession, settings or {}):
+    with _STARTING, session_settings(rows.sparkSession, settings or {}):
         return writer.start(checkpointLocation=run.checkpoint)
 
 
