@@ -21,7 +21,7 @@ from txnrisk.plans import shared_sql as sql
 from txnrisk.schemas import LEDGER, MESSAGE, SCORED, TRAINING_SET
 from txnrisk.sources.csv_files import read_csv
 from txnrisk.sources.folder_table import FolderTable
-from txnrisk.sources.tables import open_scored_table
+from txnrisk.sources.tables import open_scored_table, read_payments
 
 
 @pytest.fixture
@@ -55,6 +55,28 @@ def test_preparing_accounts_for_every_line(spark, tmp_path):
     assert_rows(read_csv(spark, str(tmp_path / "training"), TRAINING_SET), prepared.rows.drop("line_id"))
 
 
+def test_columns_may_come_in_any_order_and_further_ones_are_carried_along(spark, txnrisk, tmp_path):
+    names = ["branch", *reversed(LEDGER.names)]
+    records = [payment(step=step, isFraud=int(step < 2), branch=f"0{step}") for step in range(5)]
+    lines = [names, *([str(record[name]) for name in names] for record in records)]
+    (tmp_path / "raw.csv").write_text("\n".join(map(",".join, lines)), encoding="utf-8-sig")
+    txnrisk("prepare @raw.csv @training --landing @landing")
+
+    written = read_payments(spark, str(tmp_path / "training"), "csv")
+    assert written.columns == [name for name in names if name != "isFraud"] + ["isFraud"]
+    assert_rows(written, [[record[name] for name in written.columns] for record in records])
+
+
+@pytest.mark.parametrize(
+    ("header", "complaint"),
+    [(HEADER.replace("amount", "sum"), "lacks"), (HEADER + ",a.b", "only hold"), (HEADER + ",status", "needed for")],
+)
+def test_an_unusable_header_is_explained(txnrisk, tmp_path, header, complaint):
+    (tmp_path / "raw.csv").write_text(header)
+    with pytest.raises(ValueError, match=complaint):
+        txnrisk("prepare @raw.csv @training --landing @landing")
+
+
 def test_the_training_set_is_a_balanced_part_of_the_cleaned_delivery(spark, data_dir):
     cleaned = sql.cleaned(f"({deliveries.CSV_INGEST_SQL})", "line_id")
     survivors = connect(data_dir).sql(f"SELECT line_id, {sql.TRAINING_COLUMNS} FROM {cleaned}").fetchall()

@@ -26,9 +26,9 @@ from txnrisk.operators.sampling import DEFAULT_SEED
 from txnrisk.plans.catalog import named_queries
 from txnrisk.reports.dashboard import SNAPSHOT_SIZE
 from txnrisk.runtime import materialize, write_and_read
-from txnrisk.schemas import LEDGER, SCORED, TRAINING_SET
+from txnrisk.schemas import SCORED
 from txnrisk.sources import files
-from txnrisk.sources.csv_lines import read_lines
+from txnrisk.sources.csv_lines import land_files
 from txnrisk.sources.database import DEFAULT_TABLE
 from txnrisk.sources.folder_table import FolderTable
 from txnrisk.sources.tables import FILE_FORMATS, Table, open_scored_table, read_payments
@@ -89,13 +89,13 @@ def _report(spark: SparkSession, options: Namespace) -> None:
 
 def _run_all(spark: SparkSession, options: Namespace) -> None:
     """Run the five jobs above in order, from raw CSV files to the report, within an empty workspace folder."""
-    _show_panels(run_all(read_lines(spark, options.input), options.workspace).panels)
+    _show_panels(run_all(spark, options.input, options.workspace).panels)
 
 
 def _score_ledger(spark: SparkSession, options: Namespace) -> None:
     """Copy a whole ledger to a Parquet folder, with each row's score under the saved model."""
     files.require_apart(spark, options.input, options.model, options.output)
-    ledger = read_payments(spark, options.input, options.input_format, LEDGER)
+    ledger = read_payments(spark, options.input, options.input_format)
     score_ledger(ledger, options.model, options.output, ledger.columns)
 
 
@@ -108,7 +108,7 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
 
 def _retrain(spark: SparkSession, options: Namespace) -> None:
     """Retrain whenever labelled CSV files arrive in a folder, and add each better model as a new version."""
-    base_payments = read_payments(spark, options.training_set, options.input_format, TRAINING_SET)
+    base_payments = read_payments(spark, options.training_set, options.input_format)
     retrainer = Retrainer(materialize(base_payments, "training"), options.model, options.workspace)
     retrainer.watch(options.deliveries, _stream_run(options)).awaitTermination()
 
@@ -117,7 +117,7 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
     """Add the payments of a CSV delivery that a cleaned ledger folder lacks."""
     files.require_apart(spark, options.input, options.ledger, options.landing)
     ledger = FolderTable(spark, options.ledger, upkeep.MERGED_LEDGER)
-    added = upkeep.merge_delivery(read_lines(spark, options.input), ledger, options.landing)
+    added = upkeep.merge_delivery(land_files(spark, options.input, options.landing), ledger)
     log.info("added %d payments", added.count())
 
 
@@ -158,7 +158,7 @@ def _scored_table(spark: SparkSession, options: Namespace) -> Table:
 
 
 def _stream_run(options: Namespace) -> Run:
-    return Run(options.checkpoint, continuous=not options.drain)
+    return Run(options.checkpoint, continuous=not options.drain, interval_seconds=options.interval)
 
 
 def _show_panels(panels: DataFrame) -> None:
@@ -209,6 +209,7 @@ def _add_format_option(parser: argparse.ArgumentParser) -> None:
 def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
     parser.add_argument("--drain", action="store_true", help="stop once the waiting input is processed")
+    parser.add_argument("--interval", type=int, default=5, help="least seconds from one micro-batch to the next")
 
 
 def _add_choice(parser: argparse.ArgumentParser, name: str, functions: Mapping[str, Callable]) -> None:

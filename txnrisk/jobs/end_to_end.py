@@ -1,16 +1,18 @@
-"""All five jobs in order, from raw CSV lines to the scored table and its report."""
+"""All five jobs in order, from a raw CSV delivery to the scored table and its report."""
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.jobs.prepare import prepare_lines
+from txnrisk.jobs.prepare import prepare_landed
 from txnrisk.jobs.publish import publish_payments
 from txnrisk.jobs.report import report
 from txnrisk.jobs.score import start_scoring
 from txnrisk.jobs.train import train
 from txnrisk.schemas import LABEL
 from txnrisk.sources import files
+from txnrisk.sources.csv_lines import land_files, land_lines
 from txnrisk.sources.events import stamp_transaction_id
 from txnrisk.sources.tables import open_scored_table
 from txnrisk.sources.topic import EARLIEST, FolderTopic
@@ -25,19 +27,20 @@ class Outcome:
     panels: DataFrame
 
 
-def run_all(lines: DataFrame, workspace: str) -> Outcome:
+def run_all(spark: SparkSession, delivery: str | DataFrame, workspace: str) -> Outcome:
     """Prepare, train, publish, score and report. The jobs hand over through folders in an empty `workspace`.
 
-    Every well-formed record is published and scored, including those that cleaning kept out of training.
+    `delivery` is the path of CSV files, or a table of their numbered lines. Every well-formed record is
+    published and scored, including those that cleaning kept out of training.
     """
-    spark = lines.sparkSession
     if files.children(spark, workspace):
         raise ValueError(f"the workspace {workspace} is not empty")
     training_set, model = f"{workspace}/training_set", f"{workspace}/model"
     topic = FolderTopic(spark, f"{workspace}/topic")
     table = open_scored_table(spark, f"{workspace}/scored")
 
-    records = prepare_lines(lines, training_set, f"{workspace}/landing").landing.records
+    land = partial(land_files, spark) if isinstance(delivery, str) else land_lines
+    records = prepare_landed(land(delivery, f"{workspace}/landing"), training_set).landing.records
     train(spark, training_set, model)
     namespace = publish_payments(records, topic, ["line_id"])
     run = Run(f"{workspace}/checkpoint")

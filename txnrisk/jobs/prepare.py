@@ -11,10 +11,10 @@ from txnrisk.ledger.balancing import LEGITIMATE_PER_FRAUD, ClassSizes, balance
 from txnrisk.ledger.cleaning import clean
 from txnrisk.operators.sampling import DEFAULT_SEED
 from txnrisk.runtime import materialize
-from txnrisk.schemas import LABEL, LEDGER
+from txnrisk.schemas import LABEL
 from txnrisk.sources import files
 from txnrisk.sources.csv_files import write_csv
-from txnrisk.sources.csv_lines import Landing, land_lines, read_lines
+from txnrisk.sources.csv_lines import Landing, land_files
 
 log = logging.getLogger(__name__)
 
@@ -51,20 +51,21 @@ def prepare(
     ratio: float = LEGITIMATE_PER_FRAUD,
     seed: int = DEFAULT_SEED,
 ) -> Prepared:
-    """`prepare_lines` for the CSV files at `input_path`."""
+    """`prepare_landed` for the CSV files at `input_path`. Further columns in them are carried along as text.
+
+    The typed records and the quarantined lines are left at `landing_path`.
+    """
     files.require_apart(spark, input_path, output_path, landing_path)
-    return prepare_lines(read_lines(spark, input_path), output_path, landing_path, ratio, seed)
+    return prepare_landed(land_files(spark, input_path, landing_path), output_path, ratio, seed)
 
 
-def prepare_lines(
-    lines: DataFrame, output_path: str, landing_path: str, ratio: float = LEGITIMATE_PER_FRAUD, seed: int = DEFAULT_SEED
+def prepare_landed(
+    landing: Landing, output_path: str, ratio: float = LEGITIMATE_PER_FRAUD, seed: int = DEFAULT_SEED
 ) -> Prepared:
     """Write the training set to `output_path` as header CSV, label last, replacing an earlier one.
 
-    The typed records and the quarantined lines are left at `landing_path`. If the classes cannot be
-    balanced, the job fails before it touches the earlier training set.
+    If the classes cannot be balanced, the job fails before it touches the earlier training set.
     """
-    landing = land_lines(lines, landing_path)
     rows, sizes = balance(materialize(clean(landing.records, "line_id"), "cleaned"), "line_id", ratio, seed)
     write_csv(rows.drop("line_id"), output_path)
 
@@ -78,17 +79,17 @@ def _account_for(landing: Landing, cleaned: ClassSizes) -> PreparationReport:
     counts = landing.outcomes.agg(
         F.count_if(~well_formed),
         F.count_if(well_formed),
-        F.count_if(~any_missing(*LEDGER)),
+        F.count_if(~any_missing(*landing.schema)),
         F.expr(f"map(0, count_if({LABEL} = 0), 1, count_if({LABEL} = 1))"),
-        *[F.count(name) for name in LEDGER.names],
+        *[F.count(name) for name in landing.schema.names],
     )
     malformed, rows, complete, classes, *filled = counts.first()
     return PreparationReport(
         malformed_lines=malformed,
         rows_read=rows,
-        columns=LEDGER.names,
+        columns=landing.schema.names,
         classes_read=classes,
-        missing_values={name: rows - count for name, count in zip(LEDGER.names, filled)},
+        missing_values={name: rows - count for name, count in zip(landing.schema.names, filled)},
         incomplete_removed=rows - complete,
         duplicates_removed=complete - cleaned.transactions,
         majority_target=cleaned.majority_target,

@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.schemas import LEDGER, PUBLISHED_EVENT
+from txnrisk.schemas import PUBLISHED_EVENT
 from txnrisk.sources.events import encode_events, stamp_timestamp, stamp_transaction_id, strip_labels
 from txnrisk.sources.tables import read_payments
 from txnrisk.sources.topic import Topic, open_topic
@@ -21,7 +21,7 @@ def publish(
     spark: SparkSession, input_path: str, destination: str, *, input_format: str = "csv", key: Sequence[str] = ()
 ) -> None:
     """`publish_payments` for the ledger at `input_path`, to a Kafka address or a message folder."""
-    publish_payments(read_payments(spark, input_path, input_format, LEDGER), open_topic(spark, destination), key)
+    publish_payments(read_payments(spark, input_path, input_format), open_topic(spark, destination), key)
 
 
 def publish_payments(ledger: DataFrame, topic: Topic, key: Sequence[str] = ()) -> str:

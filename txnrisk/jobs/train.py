@@ -16,7 +16,7 @@ from txnrisk.model.training import STANDARD_RECIPE, Recipe, fit_stages
 from txnrisk.operators.ranking import first_rows
 from txnrisk.operators.sampling import DEFAULT_SEED, split_train_test
 from txnrisk.runtime import materialize
-from txnrisk.schemas import PAYMENT_KEY, TRAINING_SET
+from txnrisk.schemas import PAYMENT_KEY
 from txnrisk.sources import files
 from txnrisk.sources.tables import read_payments
 
@@ -56,7 +56,7 @@ def train(
     if save_as not in WAYS_TO_SAVE:
         raise ValueError(f"a model is saved as one of {WAYS_TO_SAVE}, not {save_as!r}")
     files.require_apart(spark, input_path, model_path)
-    payments = read_payments(spark, input_path, input_format, TRAINING_SET)
+    payments = read_payments(spark, input_path, input_format)
     if input_format == "csv":
         # Fitting reads the rows several times, and parsing them costs more than all the rest.
         payments = materialize(payments, "training")

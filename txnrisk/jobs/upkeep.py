@@ -12,7 +12,7 @@ from txnrisk.operators.skew import salted_join
 from txnrisk.reports.delivery import identified_events
 from txnrisk.runtime import cached, write_and_read
 from txnrisk.schemas import BIGINT, EVENT, LEDGER, SCORED, STRING, schema_of, types_of
-from txnrisk.sources.csv_lines import land_lines
+from txnrisk.sources.csv_lines import Landing
 from txnrisk.sources.folder_table import FolderTable
 from txnrisk.sources.tables import Table, read_scored_table
 
@@ -28,12 +28,9 @@ def store_cleaned_ledger(ledger: DataFrame, id_column: str, table: FolderTable)
     table.replace(_with_origin(clean(ledger, id_column), "ledger", id_column))
 
 
-def merge_delivery(lines: DataFrame, table: FolderTable, landing_path: str) -> DataFrame:
-    """Add the delivery's payments that a `MERGED_LEDGER` table lacks, and return them. Stored rows never change.
-
-    The delivery's typed records and quarantined lines are left at `landing_path`.
-    """
-    unknown = new_payments(land_lines(lines, landing_path).records, table.read(), "line_id")
+def merge_delivery(delivery: Landing, table: FolderTable) -> DataFrame:
+    """Add the delivery's payments that a `MERGED_LEDGER` table lacks, and return them. Stored rows never change."""
+    unknown = new_payments(delivery.records, table.read(), "line_id")
     return table.read_batch(table.append(_with_origin(unknown, "delivery", "line_id")))
 
 

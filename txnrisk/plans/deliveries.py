@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.jobs import upkeep
 from txnrisk.jobs.end_to_end import run_all
-from txnrisk.jobs.prepare import prepare_lines
+from txnrisk.jobs.prepare import prepare_landed
 from txnrisk.ledger.profile import profile_columns
 from txnrisk.plans import shared_sql as sql
 from txnrisk.runtime import scratch_path
 from txnrisk.schemas import DOUBLE, INT, LEDGER, TRAINING_SET
 from txnrisk.sources.csv_files import MISSING_TOKENS, read_csv, write_csv
-from txnrisk.sources.csv_lines import infer_column_types, land_lines
+from txnrisk.sources.csv_lines import Landing, infer_column_types, land_lines
 from txnrisk.sources.data_folder import DataFolder
 from txnrisk.sources.folder_table import FolderTable
 
@@ -40,9 +40,13 @@ def _parsed_lines_sql() -> str:
         FROM {_CELLS_SQL}"""
 
 
+def _landed(spark: SparkSession, data_dir: str) -> Landing:
+    return land_lines(DataFolder(spark, data_dir).csv_lines, scratch_path(spark, "landing"))
+
+
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivery into a typed table and quarantine unreadable lines. Returns each line's outcome."""
-    return land_lines(DataFolder(spark, data_dir).csv_lines, scratch_path(spark, "landing")).outcomes
+    return _landed(spark, data_dir).outcomes
 
 
 CSV_INGEST_SQL = _parsed_lines_sql()
@@ -68,8 +72,7 @@ GROUP BY file_name, column_name
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing values in each column of the delivery's well-formed records."""
-    records = land_lines(DataFolder(spark, data_dir).csv_lines, scratch_path(spark, "landing")).records
-    return profile_columns(records.drop("line_id")).select("column_name", "missing_count")
+    return profile_columns(_landed(spark, data_dir).records.drop("line_id")).select("column_name", "missing_count")
 
 
 NULL_COUNTS_SQL = f"""
@@ -83,7 +86,7 @@ def merge_csv_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     table = FolderTable(spark, scratch_path(spark, "ledger"), upkeep.MERGED_LEDGER)
     upkeep.store_cleaned_ledger(data.ledger, "row_id", table)
-    upkeep.merge_delivery(data.csv_lines, table, scratch_path(spark, "landing"))
+    upkeep.merge_delivery(_landed(spark, data_dir), table)
     return table.read()
 
 
@@ -97,8 +100,7 @@ WHERE {sql.COMPLETE} QUALIFY row_number() OVER (PARTITION BY {sql.PAYMENT_KEY} O
 
 def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the delivery as a cleaned, deduplicated 60/40 training file. Returns its rows with their lines."""
-    lines = DataFolder(spark, data_dir).csv_lines
-    return prepare_lines(lines, scratch_path(spark, "training-set"), scratch_path(spark, "landing")).rows
+    return prepare_landed(_landed(spark, data_dir), scratch_path(spark, "training-set")).rows
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +119,7 @@ FROM training_transactions
 
 def csv_to_report_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare, train, publish, score and report on the delivery. Returns the scored table, traced to its lines."""
-    scored = run_all(DataFolder(spark, data_dir).csv_lines, scratch_path(spark, "end-to-end")).scored
+    scored = run_all(spark, DataFolder(spark, data_dir).csv_lines, scratch_path(spark, "end-to-end")).scored
     return scored.select(
         "line_id", "transaction_id", "step", "type", "amount", "isFraud", "prediction", "fraud_probability"
     )

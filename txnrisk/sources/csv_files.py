@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnrisk.functions.numbers import is_floating, quoted
+from txnrisk.schemas import BIGINT, DOUBLE, LEDGER, STRING, schema_of, types_of
 from txnrisk.sources import files
 
 # Cells may be double-quoted, with inner quotes doubled. White space belongs to the value.
@@ -36,6 +37,16 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.selectExpr(*cells).write.options(**DIALECT).csv(path, mode="overwrite", header=True, emptyValue="")
 
 
+def schema_of_header(spark: SparkSession, path: str, required: T.StructType = LEDGER) -> T.StructType:
+    """The columns that the files' header names, in its order. Those of `required` keep their types; others are text."""
+    names = spark.read.options(**DIALECT).csv(path, header=True).columns
+    if absent := [name for name in required.names if name not in names]:
+        raise ValueError(f"the header at {path} lacks the columns {absent}")
+    if awkward := [name for name in names if not (name.isascii() and name.isidentifier())]:
+        raise ValueError(f"column names may only hold letters, digits and underscores, unlike {awkward}")
+    return schema_of(**dict.fromkeys(names, STRING) | types_of(required))
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -67,7 +78,7 @@ def _strict_cast(field: T.StructField) -> str:
 
 
 def _narrowest_schema(cells: DataFrame) -> T.StructType:
-    by_width = {0: T.LongType(), 1: T.DoubleType()}
+    by_width = {0: BIGINT, 1: DOUBLE}
     # A failed cast costs an exception, so the patterns go first.
     widths = [
         f"""max(CASE WHEN {cell} RLIKE r'{WHOLE_NUMBER}' AND try_cast({cell} AS bigint) IS NOT NULL THEN 0
@@ -76,4 +87,4 @@ def _narrowest_schema(cells: DataFrame) -> T.StructType:
         for cell in map(quoted, cells.columns)
     ]
     found = zip(cells.columns, cells.selectExpr(*widths).first())
-    return T.StructType([T.StructField(name, by_width.get(width, T.StringType())) for name, width in found])
+    return schema_of(**{name: by_width.get(width, STRING) for name, width in found})

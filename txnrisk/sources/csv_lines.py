@@ -9,8 +9,8 @@ from pyspark.sql import types as T
 from txnrisk.functions.figures import row_count
 from txnrisk.operators.skew import lookup_join
 from txnrisk.runtime import materialize, write_and_read
-from txnrisk.schemas import LEDGER, STRING
-from txnrisk.sources.csv_files import DECIMAL_NUMBER, DIALECT, WHOLE_NUMBER, unless_missing
+from txnrisk.schemas import CSV_LINE, LEDGER, STRING
+from txnrisk.sources.csv_files import DECIMAL_NUMBER, DIALECT, WHOLE_NUMBER, schema_of_header, unless_missing
 
 # A number cell is well written if Spark can cast it and it holds none of these characters.
 _FOREIGN_TO_NUMBERS = "[^-+.0-9eE ]"
@@ -114,6 +114,14 @@ def land_lines(lines: DataFrame, path: str, schema: T.StructType = LEDGER) -> La
     return Landing(write_and_read(sorted_out, path, partition_by="kind"), schema)
 
 
+def land_files(spark: SparkSession, csv_path: str, path: str) -> Landing:
+    """`land_lines` for CSV files that hold the ledger's columns, in any order and possibly among others."""
+    schema = schema_of_header(spark, csv_path)
+    if taken := sorted({*CSV_LINE.names, "status", "kind"} & set(schema.names)):
+        raise ValueError(f"the column names {taken} are needed for tracing lines")
+    return land_lines(read_lines(spark, csv_path, schema), path, schema)
+
+
 def infer_column_types(lines: DataFrame, schema: T.StructType = LEDGER) -> DataFrame:
     """Per file and column, count the missing, whole, decimal and text cells, and name the type they allow.
 

@@ -1,11 +1,10 @@
 """Open a table by its location."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from txnrisk.schemas import SCORED
 from txnrisk.sources import files
-from txnrisk.sources.csv_files import read_csv
+from txnrisk.sources.csv_files import read_csv, schema_of_header
 from txnrisk.sources.database import DEFAULT_TABLE, DatabaseTable, configured_properties
 from txnrisk.sources.folder_table import FolderTable
 
@@ -33,8 +32,8 @@ def read_scored_table(spark: SparkSession, location: str | Table, output_path: s
     return table.read().select(SCORED.names)
 
 
-def read_payments(spark: SparkSession, path: str, file_format: str, schema: T.StructType) -> DataFrame:
-    """Payments from header CSV files with the given schema, or from a Parquet table, which brings its own."""
+def read_payments(spark: SparkSession, path: str, file_format: str) -> DataFrame:
+    """Payments from header CSV files or a Parquet table. The ledger's columns may come in any order, among others."""
     if file_format not in FILE_FORMATS:
         raise ValueError(f"the format must be one of {FILE_FORMATS}, not {file_format!r}")
-    return read_csv(spark, path, schema) if file_format == "csv" else spark.read.parquet(path)
+    return read_csv(spark, path, schema_of_header(spark, path)) if file_format == "csv" else spark.read.parquet(path)

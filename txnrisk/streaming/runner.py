@@ -29,11 +29,13 @@ _STARTING = Lock()
 class Run:
     """Where a stream keeps its progress, and whether it goes on waiting once it has read all there is.
 
-    `checkpoint` must be on storage that all executors share, and belong to this stream alone.
+    `checkpoint` must be on storage that all executors share, and belong to this stream alone. A `continuous`
+    stream starts a micro-batch at most once in `interval_seconds`; longer intervals make fewer, larger files.
     """
 
     checkpoint: str
     continuous: bool = False
+    interval_seconds: int = 0
 
 
 @dataclass(frozen=True)
@@ -59,9 +61,8 @@ def start_stream(
         stream_id = context.getLocalProperty("sql.streaming.queryId")
         handle(MicroBatch(batch_rows, batch_id, f"{stream_id}-{batch_id}"))
 
-    writer = rows.writeStream.foreachBatch(handle_named).outputMode(output_mode)
-    if not run.continuous:
-        writer = writer.trigger(availableNow=True)
+    trigger = {"processingTime": f"{run.interval_seconds} seconds"} if run.continuous else {"availableNow": True}
+    writer = rows.writeStream.foreachBatch(handle_named).outputMode(output_mode).trigger(**trigger)
     # A stream copies the session's settings as it starts, so they can be put back right afterwards.
     with _STARTING, session_settings(rows.sparkSession, settings or {}):
         return writer.start(checkpointLocation=run.checkpoint)
