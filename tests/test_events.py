@@ -87,6 +87,13 @@ def test_fields_are_listed_with_the_type_of_their_last_value(spark):
     assert_rows(listed.select("field", "json_type"), zip(["a", "b", "c", "d", "e", "f", "", "h"], kinds))
 
 
+def test_awkward_keys_are_listed_exactly(spark):
+    keys = [" ", 'a" b', '"', "back\\", '\\" ', "é"]
+    payload = json.dumps(dict.fromkeys(keys, "\\"))[:-1] + ', "c\\u0022 d": "1"}'
+    listed = explode_fields(frame(spark, [message(0, payload)], MESSAGE))
+    assert_rows(listed.select("field", "json_type"), [(key, "string") for key in [*keys, 'c" d']])
+
+
 def test_published_events_equal_the_ledger_without_its_labels(spark, odd_dir):
     started = int(time.time())
     events = queries.publish_transaction_events(spark, odd_dir)

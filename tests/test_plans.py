@@ -9,8 +9,11 @@ from txnrisk.plans.catalog import named_queries
 
 @pytest.fixture
 def plan_of(spark, odd_dir, capsys):
-    def explain(name: str) -> str:
-        named_queries()[name](spark, odd_dir).explain("formatted")
+    def explain(name: str, after_running: bool = False) -> str:
+        result = named_queries()[name](spark, odd_dir)
+        if after_running:
+            result.collect()
+        result.explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -53,6 +56,13 @@ def test_top_lists_do_not_sort_the_table(plan_of, name):
     assert "TakeOrderedAndProject" in operators and "Exchange" not in operators
 
 
+@pytest.mark.parametrize("name", ["model_ranking_quality", "scoring_outages"])
+def test_both_passes_of_a_running_total_share_one_shuffle(plan_of, name):
+    operators = steps(plan_of(name, after_running=True))
+    assert "ReusedExchange" in operators
+    assert not re.search("(ShuffleQueryStage|AQEShuffleRead) Exchange", " ".join(operators))
+
+
 def test_filters_and_column_choices_reach_the_scan(plan_of):
     plan = plan_of("fraud_by_type")
     assert "EqualTo(prediction,1.0)" in plan and "ReadSchema: struct<type:string,prediction:double>" in plan

@@ -11,6 +11,7 @@ from tests.rows import INF, NAN, deliver, frame, scored_row
 from txnrisk.runtime import collect_at_most, scratch_path, session_settings, write_and_read
 from txnrisk.schemas import BIGINT, SCORED, STRING, schema_of
 from txnrisk.sources import files
+from txnrisk.sources.database import DatabaseTable
 from txnrisk.sources.folder_table import FolderTable, KeyedTable
 from txnrisk.sources.tables import open_scored_table
 
@@ -74,6 +75,18 @@ def test_a_database_table_is_created_nullable_and_only_grows(spark):
     assert_rows(table.read(), [row.values() for row in expected])
 
 
+@pytest.mark.parametrize(("connections", "tasks"), [(1, 1), (4, 4), (100, 16)])
+def test_a_database_table_is_read_in_even_parts_although_all_rows_share_a_time(spark, connections, tasks):
+    table = DatabaseTable(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=connections)
+    identifiers = [f"{number:02x}" for number in range(256)] + [None, "", "A1", "zz", "%"]
+    rows = frame(spark, [scored_row(transaction_id=identifier) for identifier in identifiers], SCORED)
+    table.append(rows)
+
+    assert_rows(table.read(), rows)
+    sizes = [row["count"] for row in table.read().groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == tasks and max(sizes) - min(sizes) <= 5
+
+
 def test_database_credentials_come_from_the_session_and_stay_out_of_messages(spark):
     # The address and the password are made up for the test.
     with session_settings(spark, {"spark.txnrisk.jdbc.user": "analyst", "spark.txnrisk.jdbc.password": "made-up"}):

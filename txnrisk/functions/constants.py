@@ -10,10 +10,19 @@ from pyspark.sql import types as T
 
 
 def constant(value: list | dict, data_type: T.DataType | str) -> Column:
-    """A nested list or dictionary as one typed literal, which the optimizer folds before any row is read."""
+    """A nested list or dictionary as one typed literal, which the optimizer folds before any row is read.
+
+    Avoid map types: their literals never compare equal, so branches of a plan that hold one cannot share a shuffle.
+    """
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def place_in(values: Iterable, element_type: str, value: Column) -> Column:
+    """The place of `value` in a short list, from 0; null if it is null or not listed."""
+    place = F.array_position(constant(list(values), f"array<{element_type}>"), value)
+    return F.nullif(place, F.lit(0)).cast("int") - 1
+
+
 def constant_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: T.StructType) -> DataFrame:
     """A few rows as a DataFrame that needs no Python worker to be read."""
     return spark.range(1, numPartitions=1).select(F.inline(constant(list(rows), T.ArrayType(schema))))

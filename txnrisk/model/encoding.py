@@ -7,7 +7,7 @@ from pyspark.ml.feature import SQLTransformer, StringIndexerModel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from txnrisk.functions.constants import constant
+from txnrisk.functions.constants import place_in
 from txnrisk.functions.features import balance_errors, is_scorable
 from txnrisk.functions.figures import row_count
 from txnrisk.model.logistic import TYPE_NAMING, TYPE_PREFIX
@@ -38,8 +38,7 @@ def type_indexing_stages(labels: Sequence[str]) -> list[Transformer]:
 
 def index_of_type(labels: Sequence[str]) -> Column:
     """The place of the row's type in `labels`, from 0. A null or unknown type gets `len(labels)`."""
-    places = constant({label: place for place, label in enumerate(labels)}, "map<string, int>")
-    return F.coalesce(F.try_element_at(places, F.col("type")), F.lit(len(labels))).alias("type_index")
+    return F.coalesce(place_in(labels, "string", F.col("type")), F.lit(len(labels))).alias("type_index")
 
 
 def type_indicators(labels: Sequence[str]) -> Column:

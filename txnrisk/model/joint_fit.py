@@ -21,6 +21,7 @@ from txnrisk.functions.figures import row_count
 from txnrisk.model.encoding import index_of_type, learn_type_labels
 from txnrisk.model.logistic import LogisticModel
 from txnrisk.model.training import LabelCounts, Recipe
+from txnrisk.operators.sketches import limit_sketch_count
 from txnrisk.runtime import cached, collect_at_most
 from txnrisk.schemas import FEATURES, LABEL
 
@@ -131,7 +132,7 @@ class _Objective:
             if totals:
                 yield pa.record_batch({"type_index": list(totals), "sums": list(totals.values())})
 
-        return self._rows.mapInArrow(add_up, "type_index bigint, sums array<double>")
+        return limit_sketch_count(self._rows).mapInArrow(add_up, "type_index bigint, sums array<double>")
 
 
 def _minimize(objective: _Objective, recipes: Sequence[Recipe]) -> np.ndarray:

@@ -22,13 +22,14 @@ _WEIGHTS = schema_of(
     model_id=BIGINT,
     intercept=DOUBLE,
     of_feature=schema_of(**dict.fromkeys(FEATURES, DOUBLE)),
-    of_type=T.MapType(STRING, DOUBLE),
+    types=T.ArrayType(STRING),
+    of_type=T.ArrayType(DOUBLE),
 )
 
 # What each input adds to the log odds, given the model in the column `_weights`.
 _CONTRIBUTIONS = {
     **{feature: f"{feature} * _weights.of_feature.{feature}" for feature in FEATURES},
-    "type": "coalesce(try_element_at(_weights.of_type, type), 0D)",
+    "type": "coalesce(get(_weights.of_type, int(array_position(_weights.types, type)) - 1), 0D)",
 }
 INPUTS = tuple(_CONTRIBUTIONS)
 
@@ -86,8 +87,14 @@ def with_contributions(payments: DataFrame, model: LogisticModel) -> DataFrame:
 
 def _weights_of(models: Sequence[LogisticModel]) -> Column:
     weights = [
-        {"model_id": m.model_id, "intercept": m.intercept, "of_feature": m.feature_weights, "of_type": m.type_weights}
-        for m in models
+        {
+            "model_id": model.model_id,
+            "intercept": model.intercept,
+            "of_feature": model.feature_weights,
+            "types": model.type_labels,
+            "of_type": list(model.type_weights.values()),
+        }
+        for model in models
     ]
     return constant(weights, T.ArrayType(_WEIGHTS))
 

@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.constants import constant, constant_rows
+from txnrisk.functions.constants import constant, constant_rows, place_in
 from txnrisk.functions.features import is_fraud, is_labelled
 from txnrisk.functions.figures import row_count
 from txnrisk.functions.periods import STEPS_PER_WEEK, ledger_period
@@ -66,10 +66,10 @@ def backtest_by_week(payments: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> D
     fits = {week: fit for week, fit in candidates.items() if fit.size(counts).has_both_labels}
     models = fit_jointly(rows, counts, list(fits.values()))
 
-    fit_of_week = F.array_position(constant(list(fits), "array<int>"), F.col("part")).cast("int") - 1
+    tested = rows.withColumn("fit", place_in(fits, "int", F.col("part"))).where("fit IS NOT NULL")
     train_rows = F.get(constant([fit.size(counts).rows for fit in fits.values()], "array<bigint>"), "fit")
     return (
-        score_with_chosen(rows.withColumn("fit", fit_of_week).where("fit >= 0"), models, F.col("fit"))
+        score_with_chosen(tested, models, F.col("fit"))
         .groupBy(F.col("part").alias("week"), train_rows.alias("train_rows"))
         .agg(row_count("test_rows"), F.count_if(is_fraud()).alias("test_frauds"), F.avg(log_loss()).alias("log_loss"))
     )

@@ -91,13 +91,13 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float, iterations: in
     without outgoing edges pass nothing on. The result has `node` and `score` for the nodes that are reached.
     """
     hubs = HotKeys.find(edges, ["source"])
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    shares = hubs.join(edges, outflow, "target").selectExpr("source", "target", "weight / outflow AS share")
+    outflow = hubs.replicate(edges.groupBy("source").agg(F.sum("weight").alias("outflow")))
     restart = seeds.select("node", (F.col("score") * (1 - damping)).alias("score"))
 
     # The edges are shuffled and sorted once. From then on only scores move.
     keys = ["source", "_salt"]
-    with cached(hubs.scatter(shares, "target").repartition(*keys).sortWithinPartitions(*keys)) as routes:
+    shares = hubs.scatter(edges, "target").repartition(*keys).join(outflow, keys).sortWithinPartitions(*keys)
+    with cached(shares.selectExpr(*keys, "target", "weight / outflow AS share")) as routes:
         scores = seeds
         for done in range(1, iterations + 1):
             senders = hubs.replicate(scores.withColumnRenamed("node", "source"))

@@ -28,14 +28,15 @@ def with_range_blocks(df: DataFrame, column: str) -> DataFrame:
     (cuts,) = sampled_quantiles(df, [column], fractions, _SAMPLED_ROWS_PER_BLOCK * blocks, 0.25 / blocks)
     bucketizer = Bucketizer(splits=bucket_bounds(cuts), inputCol="_point", outputCol="block", handleInvalid="keep")
     # Adding zero turns -0.0 into 0.0, which keeps equal values in one block.
-    return bucketizer.transform(df.withColumn("_point", F.col(column) + 0.0)).drop("_point")
+    placed = bucketizer.transform(df.withColumn("_point", F.col(column) + 0.0))
+    return placed.drop("_point").withColumn("block", F.col("block").cast("int"))
 
 
 def running_totals(df: DataFrame, groups: Sequence[str], order: str, measures: Sequence[str]) -> DataFrame:
     """Per measure, add `<measure>_through`, its sum up to this row, and `<measure>_total` for the group.
 
-    `order` must be unique within a group, groups must not be null, and `df` needs a `block` column that cuts
-    the order into consecutive ranges. Each block is summed on its own and then shifted by the sums of the
+    `order` must be unique within a group, groups must not be null, and `df` needs a whole number `block` that
+    cuts the order into consecutive ranges. Each block is summed on its own and then shifted by the sums of the
     blocks before it, so only one row per block passes through a window over the whole group.
     """
     keys = [*groups, "block"]

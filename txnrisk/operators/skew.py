@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.constants import constant
+from txnrisk.functions.constants import constant, place_in
 from txnrisk.operators.sketches import frequent_values
 from txnrisk.runtime import shuffle_partitions
 
@@ -57,10 +57,8 @@ class HotKeys:
     def _slice_count(self) -> Column:
         if not self.slices:
             return F.lit(1)
-        by_hash = F.map_from_arrays(
-            constant(list(self.slices), "array<bigint>"), constant(list(self.slices.values()), "array<int>")
-        )
-        return F.coalesce(F.try_element_at(by_hash, F.xxhash64(*self.columns)), F.lit(1))
+        place = place_in(self.slices, "bigint", F.xxhash64(*self.columns))
+        return F.coalesce(F.get(constant(list(self.slices.values()), "array<int>"), place), F.lit(1))
 
     def join(self, skewed: DataFrame, other: DataFrame, spread_by: str | Column, how: str = "inner") -> DataFrame:
         """Join on the key columns. `how` is an inner, left, semi or anti join, with `skewed` on the left."""

@@ -13,6 +13,7 @@ from txnrisk.schemas import SCORED
 DEFAULT_TABLE = "transactions"
 
 _SETTINGS_PREFIX = "spark.txnrisk.jdbc."
+_HEX_DIGITS = "0123456789abcdef"
 
 
 def configured_properties(spark: SparkSession) -> dict[str, str]:
@@ -26,7 +27,7 @@ class DatabaseTable:
     """A table without a key. Every executor must be able to reach `url`.
 
     `properties` are passed to Spark's JDBC source; `user` and `password` go there. Up to `connections`
-    tasks read or write at a time, and reading divides the rows among them by `timestamp`.
+    tasks read or write at a time.
     """
 
     spark: SparkSession
@@ -47,22 +48,21 @@ class DatabaseTable:
             F.when(all_finite(f.name) if is_floating(f) else F.isnotnull(f.name), F.col(f.name)).alias(f.name)
             for f in self.schema
         ]
-        writer = rows.select(*storable).write.format("jdbc").mode("append")
-        writer.options(**self._options(dbtable=self.name, numPartitions=self.connections, batchsize=10_000)).save()
+        properties = {"batchsize": "10000", "numPartitions": str(self.connections), **self.properties}
+        rows.select(*storable).write.jdbc(self.url, self.name, "append", properties)
 
     def read(self) -> DataFrame:
         """The table's rows. Filters run in Spark, because a database's collation may match text loosely."""
-        options = {"dbtable": self.name, "fetchsize": 10_000, "pushDownPredicate": False}
-        least, greatest = self._time_span()
-        if least is not None:
-            options.update(
-                partitionColumn="timestamp", lowerBound=least, upperBound=greatest, numPartitions=self.connections
-            )
-        return self.spark.read.format("jdbc").options(**self._options(**options)).load().select(*self.schema.names)
-
-    def _time_span(self) -> tuple[int | None, int | None]:
-        query = f'SELECT MIN("timestamp") AS earliest, MAX("timestamp") AS newest FROM {self.name}'
-        return tuple(self.spark.read.format("jdbc").options(**self._options(query=query)).load().first())
-
-    def _options(self, **defaults: object) -> dict[str, object]:
-        return {**defaults, **self.properties, "url": self.url}
+        properties = {"fetchsize": "10000", "pushDownPredicate": "false", **self.properties}
+        rows = self.spark.read.jdbc(self.url, self.name, predicates=self._id_ranges(), properties=properties)
+        return rows.select(*self.schema.names)
+
+    def _id_ranges(self) -> list[str]:
+        """Conditions that share out the rows by their id's first digit, which is random where timestamps may cluster.
+
+        Every row meets exactly one, as the last takes all that the others leave.
+        """
+        count = min(self.connections, len(_HEX_DIGITS))
+        digits = [_HEX_DIGITS[first::count] for first in range(count - 1)]
+        ranges = [" OR ".join(f"""("transaction_id" LIKE '{digit}%')""" for digit in some) for some in digits]
+        return [*ranges, f"""("transaction_id" IS NULL) OR NOT ({" OR ".join(ranges) or "1 = 0"})"""]

@@ -10,7 +10,10 @@ from txnrisk.functions.identifiers import keyed_uuid
 from txnrisk.schemas import DOUBLE, EVENT, LABEL, PUBLISHED_EVENT, RULE_FLAG, STRING
 
 # Put before the content of every JSON string, so that "2.5" and 2.5 differ when both are read as text.
-_MARK = "s"
+_MARK = " "
+
+# The numbers that JSON lacks, as they are read: marked if they were quoted, and in quotes if they were bare.
+_NON_FINITE = [spelling for name in ("NaN", "Infinity", "-Infinity") for spelling in (_MARK + name, f'"{name}"')]
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_rejected"}
 
@@ -62,7 +65,7 @@ def _is_beyond_doubt(fields: Sequence[T.StructField]) -> Column:
     is mistyped, and takes "+INF" for a number.
     """
     tests = [
-        "startswith(string(value), '{') AND octet_length(substring_index(string(value), '}', 1)) = length(value) - 1",
+        "startswith(string(value), '{') AND NOT contains(string(substring(value, 1, length(value) - 1)), '}')",
         "_typed IS NOT NULL AND _typed._rejected IS NULL",
         *[f"NOT abs(_typed.{field.name}) <=> double('inf')" for field in fields if field.dataType == DOUBLE],
     ]
@@ -75,13 +78,14 @@ def _read_as_written(fields: Sequence[T.StructField]) -> Column:
     def value(written: Column, field: T.StructField) -> Column:
         if field.dataType == STRING:
             return F.when(written.isNotNull(), F.col(f"_typed.{field.name}"))
-        text = F.regexp_replace(written[_MARK + field.name], f'^[{_MARK}"](NaN|-?Infinity)"?$', "$1")
-        return text.try_cast(field.dataType)
+        text = written[_MARK + field.name]
+        number = F.when(text.isin(_NON_FINITE), F.btrim(text, F.lit('"'))).when(~text.startswith(_MARK), text)
+        return number.try_cast(field.dataType)
 
     def event(written: Column) -> Column:
         return F.struct(written.isNotNull().alias("is_object"), *[value(written, f).alias(f.name) for f in fields])
 
-    as_text = ", ".join(f"{_MARK}{field.name} string" for field in fields)
+    as_text = ", ".join(f"`{_MARK}{field.name}` string" for field in fields)
     return F.transform(_parse_marked(f"struct<{as_text}>"), event)
 
 
@@ -113,7 +117,9 @@ def _parse_marked(data_type: str) -> Column:
 
     The text is parsed within an envelope that only closes around well-formed JSON.
     """
-    marked = F.regexp_replace(_payload_text(), r'"([^"\\]*+(?:\\.[^"\\]*+)*+")', f'"{_MARK}$1')
+    # The mark follows every quote that has no backslash before it. After a closing quote it is mere white space.
+    marked = F.replace(_payload_text(), F.lit('"'), F.lit('"' + _MARK))
+    marked = F.replace(marked, F.lit('\\"' + _MARK), F.lit('\\"'))
     envelope = F.concat(F.lit('{"_values":['), marked, F.lit('],"_closed":true}'))
     parsed = F.from_json(envelope, f"_values array<{data_type}>, _closed boolean", _STRICT_JSON)
     return F.transform(F.array(parsed), lambda e: F.when(e["_closed"] & (F.size(e["_values"]) == 1), e["_values"][0]))
