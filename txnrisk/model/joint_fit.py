@@ -6,6 +6,7 @@ a proximal Newton step (Lee, Sun and Saunders, 2014). All of them converge withi
 same minimum as `training.fit_logistic`.
 """
 
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -25,6 +26,8 @@ from txnrisk.operators.sketches import limit_sketch_count
 from txnrisk.runtime import cached, collect_at_most
 from txnrisk.schemas import FEATURES, LABEL
 
+log = logging.getLogger(__name__)
+
 # One model is fitted per fold or week. More than this many points to a broken `step` column.
 MAX_PARTS = 2000
 
@@ -156,6 +159,7 @@ def _minimize(objective: _Objective, recipes: Sequence[Recipe]) -> np.ndarray:
         if np.abs(trial - best).max() < _STEP_TOLERANCE:
             return np.matvec(unscale, trial)
         loss, gradient, hessian = objective.measure(np.matvec(unscale, trial))
+    log.warning("the iterations ran out before every fit had converged")
     return np.matvec(unscale, best)
 
 

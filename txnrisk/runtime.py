@@ -18,12 +18,17 @@ Result = TypeVar("Result")
 _PROCESS_FOLDER = f"txnrisk-{uuid.uuid4().hex}"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run within the session's own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="txnrisk-"))
     return context.getCheckpointDir()
