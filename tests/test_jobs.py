@@ -13,7 +13,7 @@ from tests.rows import HEADER, MODEL, NOON, csv_line, deliver, event, learnable_
 from txnrisk.cli import main
 from txnrisk.functions.features import is_scorable
 from txnrisk.jobs.prepare import PreparationReport, prepare
-from txnrisk.jobs.report import report
+from txnrisk.jobs.report import export_alerts, report
 from txnrisk.jobs.upkeep import MERGED_LEDGER
 from txnrisk.model.store import load_model_versions, save_model
 from txnrisk.plans import deliveries
@@ -207,6 +207,13 @@ def test_an_export_replaces_the_earlier_one(txnrisk, tmp_path):
         assert exported.read_text().splitlines() == [",".join(SCORED.names), *lines]
 
 
+def test_an_export_can_be_read_column_by_column(spark, tmp_path):
+    deliver(tmp_path / "scored", [scored_row(prediction=1.0, transaction_id="#1", type="two\nlines")] * 2, SCORED)
+    exported = export_alerts(spark, str(tmp_path / "scored"), str(tmp_path / "export"))
+    assert exported.count() == 2
+    assert_rows(exported.select("type", "transaction_id"), [("two\nlines", "#1")] * 2)
+
+
 def test_a_report_tells_an_empty_table_from_an_absent_one(spark, tmp_path, caplog):
     with pytest.raises(FileNotFoundError):
         report(spark, str(tmp_path / "scored"), str(tmp_path / "report"))

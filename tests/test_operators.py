@@ -81,7 +81,8 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
 @pytest.mark.parametrize("max_bytes", [0, 10**6])
 def test_a_lookup_gives_the_same_rows_whatever_its_size(spark, skewed, max_bytes):
     lookup = spark.range(500).selectExpr("id AS key", "-id AS tag")
-    assert_rows(lookup_join(skewed, lookup, ["key"], "id", max_bytes), skewed.join(lookup, "key", "left"))
+    joined = lookup_join(skewed, lookup, ["key"], "id", max_bytes=max_bytes)
+    assert_rows(joined, skewed.join(lookup, "key", "left"))
 
 
 def test_narrowing_keeps_every_row_that_could_match(spark):

@@ -8,7 +8,7 @@ from txnrisk.ledger.cleaning import clean, new_payments
 from txnrisk.model.logistic import LogisticModel
 from txnrisk.model.scoring import score
 from txnrisk.operators.dedup import keep_first, keep_last
-from txnrisk.operators.skew import salted_join
+from txnrisk.operators.skew import lookup_join, narrow_to_keys
 from txnrisk.reports.delivery import identified_events
 from txnrisk.runtime import cached, write_and_read
 from txnrisk.schemas import BIGINT, EVENT, LEDGER, SCORED, STRING, schema_of, types_of
@@ -22,6 +22,11 @@ MERGED_LEDGER = schema_of(origin=STRING, source_id=BIGINT, **types_of(LEDGER))
 # A scored table that also records what the last rescoring did with each row.
 RESCORED = schema_of(**types_of(SCORED), action=STRING)
 
+_ID = ["transaction_id"]
+
+# Up to about 300,000 rescored ids are broadcast, so that the stored rows need no shuffle.
+_MAX_BROADCAST_ID_BYTES = 16 * 1024 * 1024
+
 
 def store_cleaned_ledger(ledger: DataFrame, id_column: str, table: FolderTable) -> None:
     """Make the cleaned `ledger` the content of a `MERGED_LEDGER` table."""
@@ -36,9 +41,9 @@ def merge_delivery(delivery: Landing, table: FolderTable) -> DataFrame:
 
 def backfill(messages: DataFrame, model: LogisticModel, table: FolderTable) -> DataFrame:
     """Score and append the first message of every id that the scored table lacks, and return the new rows."""
-    firsts = keep_first(_events_with_message_id(messages), ["transaction_id"], ["message_id"])
-    missed = firsts.join(table.read().select("transaction_id").distinct(), "transaction_id", "left_anti")
-    return table.read_batch(table.append(score(missed, model)))
+    with cached(keep_first(_events_with_message_id(messages), _ID, ["message_id"])) as firsts:
+        missed = firsts.join(narrow_to_keys(table.read().select(_ID), firsts, _ID).distinct(), _ID, "left_anti")
+        return table.read_batch(table.append(score(missed, model)))
 
 
 def rescore(messages: DataFrame, model: LogisticModel, table: FolderTable) -> None:
@@ -47,15 +52,15 @@ def rescore(messages: DataFrame, model: LogisticModel, table: FolderTable) -> No
     The result becomes visible all at once, and a failed run leaves the table as it was. A `RESCORED` table
     marks each row 'updated', 'inserted' or 'kept'. Stop any stream that writes to the table first.
     """
-    newest = keep_last(_events_with_message_id(messages), ["transaction_id"], ["timestamp", "message_id"])
+    newest = keep_last(_events_with_message_id(messages), _ID, ["timestamp", "message_id"])
     stored = table.read().select(SCORED.names)
     with cached(score(newest, model).select(SCORED.names)) as fresh:
-        stored_ids = stored.select("transaction_id").distinct().withColumn("action", F.lit("updated"))
-        written = fresh.join(stored_ids, "transaction_id", "left").fillna({"action": "inserted"})
+        stored_ids = narrow_to_keys(stored.select(_ID), fresh, _ID).distinct().withColumn("action", F.lit("updated"))
+        written = fresh.join(stored_ids, _ID, "left").fillna({"action": "inserted"})
 
         # Stored rows can be identical, so only their place in the scanned files spreads them over salts.
         placed = stored.withColumn("place", F.monotonically_increasing_id())
-        kept = salted_join(placed, fresh.select("transaction_id"), ["transaction_id"], "place", "left_anti")
+        kept = lookup_join(placed, fresh.select(_ID), _ID, "place", "left_anti", _MAX_BROADCAST_ID_BYTES)
         table.replace(written.unionByName(kept.drop("place").withColumn("action", F.lit("kept"))))
 
 
@@ -66,7 +71,7 @@ def compact(spark: SparkSession, table: str | Table, output_path: str) -> DataFr
     """
     scored = read_scored_table(spark, table, output_path)
     preference = ["timestamp", "fraud_probability", "step", "type", "amount", "prediction"]
-    identified = keep_last(scored.where("transaction_id IS NOT NULL"), ["transaction_id"], preference)
+    identified = keep_last(scored.where("transaction_id IS NOT NULL"), _ID, preference)
     rows = identified.union(scored.where("transaction_id IS NULL")).select("*", epoch_day(F.col("timestamp")))
     # Rebalancing gathers small days into few files and splits large days over many tasks.
     return write_and_read(rows.hint("rebalance", "epoch_day"), output_path, partition_by="epoch_day")

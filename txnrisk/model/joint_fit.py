@@ -7,6 +7,7 @@ same minimum as `training.fit_logistic`.
 """
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -37,6 +38,9 @@ _STEP_TOLERANCE = 2e-3
 # The effort spent on each Newton step, which works on small matrices and reads no data.
 _INNER_ITERATIONS = 500
 
+# Tasks work on this many rows at a time, which keeps the intermediate matrices in the processor's cache.
+_CHUNK_ROWS = 512
+
 # Within one type, a model is a linear function of the features and a constant.
 _WIDTH = len(FEATURES) + 1
 
@@ -113,25 +117,29 @@ class _Objective:
         )
 
     def _sum_in_tasks(self, weights_by_type: np.ndarray) -> DataFrame:
+        """One row per task and type, with the sums of loss, gradient and Hessian of every fit side by side."""
         parts, shares = self._parts, self._shares
 
+        def sums_of(x: np.ndarray, y: np.ndarray, share: np.ndarray, weights: np.ndarray) -> np.ndarray:
+            margin = x @ weights
+            softplus = np.maximum(margin, 0) + np.log1p(np.exp(-np.abs(margin)))
+            probability = np.exp(margin - softplus)
+            loss = (share * (softplus - y[:, None] * margin)).sum(axis=0)
+            gradient = (share * (probability - y[:, None])).T @ x
+            products = (x[:, :, None] * x[:, None, :]).reshape(len(x), -1)
+            hessian = (share * probability * (1 - probability)).T @ products
+            return np.column_stack([loss, gradient, hessian]).ravel()
+
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = {}
+            totals = defaultdict(float)
             for batch in batches:
                 types, part, label, *features = (column.to_numpy() for column in batch.columns)
                 inputs = np.column_stack([*features, np.ones(len(label))])
                 for type_index in np.unique(types).tolist():
-                    chosen = types == type_index
-                    x, y = inputs[chosen], label[chosen]
-                    share = shares[np.searchsorted(parts, part[chosen]), y]
-                    margin = x @ weights_by_type[type_index]
-                    softplus = np.maximum(margin, 0) + np.log1p(np.exp(-np.abs(margin)))
-                    probability = np.exp(margin - softplus)
-                    loss = (share * (softplus - y[:, None] * margin)).sum(axis=0)
-                    gradient = (share * (probability - y[:, None])).T @ x
-                    products = (x[:, :, None] * x[:, None, :]).reshape(len(x), -1)
-                    hessian = (share * probability * (1 - probability)).T @ products
-                    totals[type_index] = totals.get(type_index, 0) + np.column_stack([loss, gradient, hessian]).ravel()
+                    of_type = np.flatnonzero(types == type_index)
+                    for rows in np.array_split(of_type, 1 + len(of_type) // _CHUNK_ROWS):
+                        share = shares[np.searchsorted(parts, part[rows]), label[rows]]
+                        totals[type_index] += sums_of(inputs[rows], label[rows], share, weights_by_type[type_index])
             if totals:
                 yield pa.record_batch({"type_index": list(totals), "sums": list(totals.values())})
 

@@ -78,13 +78,18 @@ def salted_join(
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, max_bytes: int = MAX_BROADCAST_BYTES
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    max_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Left-join a stored table that is usually small. It is broadcast if it measures small, and else salted."""
+    """Join a stored or cached table that is usually small. It is broadcast if it measures small, and else salted."""
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= max_bytes:
-        return rows.join(F.broadcast(lookup), list(on), "left")
-    return salted_join(rows, lookup, on, spread_by, "left")
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, spread_by, how)
 
 
 def narrow_to_keys(
