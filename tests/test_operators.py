@@ -16,8 +16,10 @@ from txnrisk.operators import sampling
 from txnrisk.operators.dedup import keep_first, keep_last
 from txnrisk.operators.graph import connected_components, propagate
 from txnrisk.operators.quantiles import exact_quantiles
+from txnrisk.operators.ranking import with_positions
 from txnrisk.operators.running import running_totals, with_range_blocks
 from txnrisk.operators.skew import HotKeys, lookup_join, narrow_to_keys, salted_inner_join, salted_join
+from txnrisk.runtime import session_settings
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +74,25 @@ def test_a_hot_key_is_cut_into_slices_smaller_than_a_task(skewed):
     assert largest < 30_000 / 8
 
 
+def test_a_key_with_a_tiny_share_is_hot_on_a_large_cluster(spark):
+    rows = spark.range(2_000_000).selectExpr("id", "if(id % 2000 < 3, -1, id) AS key")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        hot = HotKeys.find(rows, ["key"])
+    (slices,) = hot.slices.values()
+    assert slices > 0.0015 * 20_000
+
+    other = spark.range(-1, 100).selectExpr("id AS key", "-id AS tag")
+    assert_rows(hot.join(rows, other, "id"), rows.join(other, "key"))
+
+
+def test_positions_count_through_many_partitions(spark):
+    rows = spark.range(5000).selectExpr("id * 7919 % 5000 AS value")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = with_positions(rows, [F.desc("value")])
+    assert_rows(placed, [(value, 5000 - value) for value in range(5000)])
+    assert with_positions(rows.limit(0), [F.desc("value")]).collect() == []
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     other = spark.range(900).selectExpr("id DIV 2 AS key", "id AS tag")
@@ -141,15 +162,14 @@ def test_quantiles_stay_exact_for_a_table_that_is_larger_than_the_sample(spark):
     assert sorted(row.value for row in found.collect()) == [1.0, 4e12, 36e12]
 
 
-@pytest.mark.parametrize("max_remaining_edges", [0, 10**6])
-def test_components_of_a_chain_a_star_and_a_loop(spark, max_remaining_edges):
+def test_components_of_a_chain_a_star_and_a_loop(spark):
     chain = [(f"c{i}", f"c{i + 1}")[:: (-1) ** i] for i in range(100)]
     star = [(f"s{i}", "s0") for i in range(1, 3000)]
     pairs = [*chain, *star, *star[:10], ("loop", "loop"), ("", "empty")]
     edges = frame(spark, [{"source": a, "target": b} for a, b in pairs], "source string, target string")
 
     members = {}
-    for node, component in connected_components(edges, max_remaining_edges).collect():
+    for node, component in connected_components(edges).collect():
         members.setdefault(component, []).append(node)
     expected = [[f"c{i}" for i in range(101)], [f"s{i}" for i in range(3000)], ["loop"], ["", "empty"]]
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, expected))

@@ -1,36 +1,32 @@
 """Graph algorithms over a table of edges with the non-null columns `source` and `target`."""
 
-from collections.abc import Iterator
+from dataclasses import replace
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.operators.skew import HotKeys, salted_join
 from txnrisk.runtime import cached, materialize
-from txnrisk.schemas import schema_of
-
-# Contraction goes on until no more than this many edges are left, which one task then joins up.
-MAX_REMAINING_EDGES = 250_000
 
 # Propagation stores its scores after this many iterations, which bounds the work lost with an executor.
 _ITERATIONS_PER_SAVE = 5
 
 
-def connected_components(edges: DataFrame, max_remaining_edges: int = MAX_REMAINING_EDGES) -> DataFrame:
-    """Each `node` with its `component`, named after an arbitrary member. Edges count in both directions.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each `node` with its `component`, named after an arbitrary member. `edges` should be a stored table.
 
-    Every pass merges each node into the neighbour with the least hash, under a new hash each time. That
-    removes a constant share of the nodes whatever the graph's shape, so long chains need few passes too
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Every pass merges each node into the neighbour with the least hash, under a new hash each time, until no edge
+    is left. Where a node may also choose itself, that removes a constant share of the nodes whatever the graph's
+    shape (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). In every other pass it
+    may not, which folds a star of any size at once.
     """
     merges = []
-    while not merges or edges.count() > max_remaining_edges:
-        merge = materialize(_least_neighbours(edges, seed=len(merges)), "merges")
+    while not merges or not edges.isEmpty():
+        merge = materialize(_least_neighbours(edges, seed=len(merges), may_stay=len(merges) % 2 == 0), "merges")
         edges = materialize(_contract(edges, merge), "edges")
         merges.append(merge)
 
-    components = _union_find(edges)
+    components = merges.pop().selectExpr("node", "parent AS component")
     for merge in reversed(merges):
         later = components.selectExpr("node AS parent", "component")
         components = salted_join(merge, later, ["parent"], "node", "left").selectExpr(
@@ -39,19 +35,21 @@ def connected_components(edges: DataFrame, max_remaining_edges: int = MAX_REMAIN
     return components
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Each `node` with its `parent`: the one with the least hash among itself and its neighbours."""
-    ends = [f"struct(xxhash64({seed}, {end}) AS priority, {end} AS node)" for end in ("source", "target")]
-    offers = edges.selectExpr("explode(array(source, target)) AS node", f"least({', '.join(ends)}) AS offer")
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("parent"))
+def _least_neighbours(edges: DataFrame, seed: int, may_stay: bool) -> DataFrame:
+    """Each `node` with its `parent`: the one with the least hash among its neighbours and, if it may stay, itself."""
+    own, other = (f"struct(xxhash64({seed}, {end}) AS priority, {end} AS node)" for end in ("node", "neighbour"))
+    both_ways = "array(struct(source AS node, target AS neighbour), struct(target AS node, source AS neighbour))"
+    offer = F.expr(f"least({own}, {other})" if may_stay else other)
+    return edges.selectExpr(f"inline({both_ways})").groupBy("node").agg(F.min(offer)["node"].alias("parent"))
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     """The distinct edges that remain between different parents."""
+    hubs = HotKeys.find(edges.selectExpr("explode(array(source, target)) AS node"), ["node"])
     moved = edges
     for end, other_end in (("source", "target"), ("target", "source")):
         parents = merge.selectExpr(f"node AS {end}", f"parent AS {end}_parent")
-        moved = HotKeys.find(edges, [end]).join(moved, parents, other_end)
+        moved = replace(hubs, columns=[end]).join(moved, parents, other_end)
     return (
         moved.where("source_parent != target_parent")
         .selectExpr("least(source_parent, target_parent) AS source", "greatest(source_parent, target_parent) AS target")
@@ -59,31 +57,6 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     )
 
 
-def _union_find(edges: DataFrame) -> DataFrame:
-    """The components of the few edges that contraction leaves."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            node_type = batch["source"].type
-            for source, target in zip(batch["source"].to_pylist(), batch["target"].to_pylist()):
-                parents[root(source)] = root(target)
-        if parents:
-            nodes = list(parents)
-            roots = [root(node) for node in nodes]
-            yield pa.record_batch({"node": pa.array(nodes, node_type), "component": pa.array(roots, node_type)})
-
-    node_type = edges.schema["source"].dataType
-    return edges.coalesce(1).mapInArrow(label, schema_of(node=node_type, component=node_type))
-
-
 def propagate(edges: DataFrame, seeds: DataFrame, damping: float, iterations: int) -> DataFrame:
     """Personalised PageRank: spread the `score` of the seed nodes along edges, in proportion to `weight`.
 

@@ -1,15 +1,21 @@
 """Top-k lists and frequency rankings."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.functions.constants import constant
 from txnrisk.functions.figures import row_count
+from txnrisk.runtime import materialize
 
 # The most candidate rows that the task which merges a top-k list may receive.
 MAX_MERGED_ROWS = 20_000_000
 
+# Spark's increasing ids hold the row's number within its partition in this many bits, below the partition's.
+_ROW_BITS = 33
+
 
 def first_rows(df: DataFrame, order: Sequence[Column], size: int) -> DataFrame:
     """The first `size` rows in the given order, found without sorting the table.
@@ -36,6 +42,16 @@ def top_list_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Col
     return df.withColumn("position", position).where(F.col("position") <= size)
 
 
+def with_positions(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Add `position`, which counts from 1 through all rows. Tasks sort a range each, and only their sizes meet."""
+    placed = materialize(df.orderBy(*order).withColumn("position", F.monotonically_increasing_id()), "positions")
+    part = F.shiftright("position", _ROW_BITS).cast("int")
+    sizes = dict(placed.groupBy(part).count().collect())
+    starts = list(accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes, default=0))), initial=1))
+    start = F.get(constant(starts, "array<bigint>"), part)
+    return placed.withColumn("position", start + F.col("position") % 2**_ROW_BITS)
+
+
 def frequency_ranking(df: DataFrame, category: str) -> DataFrame:
     """Rows per non-null category, with its share and position: most frequent first, ties by the category."""
     counts = df.where(F.col(category).isNotNull()).groupBy(category).agg(row_count())

@@ -4,61 +4,64 @@ Adaptive execution splits a skewed join only when both sides come straight from
 the usual case of a side that was just aggregated by the key. Salting works for any plan.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.constants import constant, place_in
-from txnrisk.operators.sketches import frequent_values
+from txnrisk.functions.constants import constant_rows
 from txnrisk.runtime import shuffle_partitions
+from txnrisk.schemas import BIGINT, INT, schema_of
 
 # Hot keys are spotted in a sample. It only steers how work is spread and never changes a result.
 PROBE_FRACTION = 0.02
 _MIN_PROBED_ROWS = 20
 
-# Keys below this share of the rows are left alone, which bounds the number of hot keys.
-_MIN_HOT_SHARE = 0.002
-
 # A lookup table is sent to every executor while it takes up no more than this as JSON text.
-MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # The 64-bit hashes of a table's keys are sent to every executor while it has no more rows than this.
 MAX_BROADCAST_HASHES = 2_000_000
 
+_SLICES = schema_of(_hot_key=BIGINT, _slices=INT)
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys of a table that are too large for one task, and into how many slices each is cut."""
+    """The hashes of a table's keys that are too large for one task, and into how many slices each is cut."""
 
     columns: Sequence[str]
     slices: Mapping[int, int]
 
     @classmethod
     def find(cls, df: DataFrame, columns: Sequence[str]) -> "HotKeys":
-        """Find the keys of `df` that would fill more than half of an average shuffle partition."""
-        probe = df.select(*columns).sample(PROBE_FRACTION, seed=0)
-        slice_share = 0.5 / shuffle_partitions(df)
-        hot = frequent_values(probe, F.xxhash64(*columns), error=_MIN_HOT_SHARE / 2).where(
-            f"estimate >= {_MIN_PROBED_ROWS} AND estimate > total * {max(slice_share, _MIN_HOT_SHARE)}"
-        )
-        return cls(columns, {key.value: math.ceil(key.estimate / key.total / slice_share) for key in hot.collect()})
+        """Find the keys of `df` that would fill more than half of an average shuffle partition.
+
+        There are fewer of them than twice the number of partitions, which bounds what is collected and broadcast.
+        """
+        probe = df.select(F.xxhash64(*columns).alias("key")).sample(PROBE_FRACTION, seed=0)
+        counts = probe.groupBy("key").agg(F.count("*").alias("rows"))
+        rows_per_slice = counts.agg(F.sum("rows")).scalar() / (2 * shuffle_partitions(df))
+        hot = counts.withColumn("slices", F.ceil(F.col("rows") / rows_per_slice))
+        hot = hot.where(f"rows >= {_MIN_PROBED_ROWS} AND slices > 1")
+        return cls(columns, dict(hot.select("key", "slices").collect()))
 
     def scatter(self, df: DataFrame, spread_by: str | Column, salt: str = "_salt") -> DataFrame:
         """Assign each row to one slice of its key, by a value that varies within keys and survives retries."""
-        return df.withColumn(salt, F.pmod(F.hash(spread_by), self._slice_count()))
+        return self._with_slices(df).withColumn(salt, F.pmod(F.hash(spread_by), F.col("_slices"))).drop("_slices")
 
     def replicate(self, df: DataFrame, salt: str = "_salt") -> DataFrame:
         """Copy each row into every slice of its key. Rows of ordinary keys stay single."""
-        return df.withColumn(salt, F.explode(F.sequence(F.lit(0), self._slice_count() - 1)))
+        return self._with_slices(df).withColumn(salt, F.expr("explode(sequence(0, _slices - 1))")).drop("_slices")
 
-    def _slice_count(self) -> Column:
+    def _with_slices(self, df: DataFrame) -> DataFrame:
         if not self.slices:
-            return F.lit(1)
-        place = place_in(self.slices, "bigint", F.xxhash64(*self.columns))
-        return F.coalesce(F.get(constant(list(self.slices.values()), "array<int>"), place), F.lit(1))
+            return df.withColumn("_slices", F.lit(1))
+        rows = [dict(zip(_SLICES.names, entry)) for entry in self.slices.items()]
+        hot = F.broadcast(constant_rows(df.sparkSession, rows, _SLICES))
+        matched = df.join(hot, F.xxhash64(*self.columns) == F.col("_hot_key"), "left")
+        return matched.withColumn("_slices", F.coalesce("_slices", F.lit(1))).drop("_hot_key")
 
     def join(self, skewed: DataFrame, other: DataFrame, spread_by: str | Column, how: str = "inner") -> DataFrame:
         """Join on the key columns. `how` is an inner, left, semi or anti join, with `skewed` on the left."""
@@ -81,7 +84,7 @@ def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
-    spread_by: str,
+    spread_by: str | Column,
     how: str = "left",
     max_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
