@@ -1,11 +1,14 @@
 """Session helpers: scratch space on shared storage, and reuse of intermediate results."""
 
+import io
 import re
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -41,6 +44,20 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{folder}/{purpose}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the session's Python workers import this library, also where it is not installed on their machines."""
+    package, name = Path(__file__).parent, f"{_PROCESS_FOLDER}.zip"
+    if not package.is_dir() or any(path.endswith(name) for path in spark.sparkContext.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    path = f"{scratch_path(spark, 'library')}/{name}"
+    files.write_bytes(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(path)
+
+
 def write_and_read(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Store `df` as a Parquet folder, replacing the whole of an earlier one, and return the stored rows."""
     files.require_replaceable(df.sparkSession, path)

@@ -32,6 +32,16 @@ def children(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.globStatus(matches) or [])
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. Fails if there is one already."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Fail unless `path` is free or holds an earlier job's output, so that a mistyped path destroys nothing."""
     file_system, location = _resolve(spark, path)
