@@ -2,7 +2,7 @@
 
 What is a normal word length or share of symbols differs between German and English, or code forums and news. So
 each signal is summarised in a quantile sketch per language and source, and a document must lie within fences around
-its own group's quartiles. Unlike cuts at fixed percentiles, fences take nothing from a group that is clean.
+its own group's median. Unlike cuts at fixed percentiles, fences take nothing from a group that is clean.
 
 The sketch counts values in logarithmic bins (Masson, Rim and Lee, "DDSketch", 2019). Sketches merge by adding
 counts, so the result does not depend on partitioning, and a large group shrinks within every task.
@@ -48,8 +48,8 @@ SIGNALS = (
     Signal("repeated_words", "n_repeat_words", "n_words", 0.12),
 )
 
-# Fences lie this many interquartile ranges outside the quartiles.
-FENCE_WIDTH = 3.0
+# Fences lie this many interquartile ranges from the median.
+FENCE_WIDTH = 3.5
 
 # A smaller group takes the fences of its language, or failing that of the corpus.
 MIN_GROUP_DOCS = 50
@@ -93,7 +93,7 @@ def sketch_signals(measured: DataFrame, signals: Sequence[Signal] = SIGNALS) ->
 
 
 def merged_quartiles(sketches: DataFrame, into: str) -> DataFrame:
-    """Merge the sketches that agree in the column `into`, and give `docs`, `q1` and `q3` for each `signal`."""
+    """Merge the sketches that agree in the column `into`, and give each `signal` its `docs` and quartiles."""
     merged = sketches.groupBy(into, "signal", "bin").agg(F.sum("docs").alias("docs"))
     sketch = Window.partitionBy(into, "signal")
     ranked = merged.withColumn("rank", F.sum("docs").over(sketch.orderBy("bin")) / F.sum("docs").over(sketch))
@@ -101,8 +101,8 @@ def merged_quartiles(sketches: DataFrame, into: str) -> DataFrame:
     def quantile(rank: float) -> Column:
         return F.pow(_BIN_RATIO, F.min(F.when(F.col("rank") >= rank, F.col("bin")))) * 2 / (1 + _BIN_RATIO)
 
-    figures = [F.sum("docs").alias("docs"), quantile(0.25).alias("q1"), quantile(0.75).alias("q3")]
-    return ranked.groupBy(into, "signal").agg(*figures)
+    quartiles = [quantile(quarters / 4).alias(f"q{quarters}") for quarters in (1, 2, 3)]
+    return ranked.groupBy(into, "signal").agg(F.sum("docs").alias("docs"), *quartiles)
 
 
 def _group_quartiles(sketches: DataFrame, min_group_docs: int) -> DataFrame:
@@ -117,7 +117,7 @@ def _group_quartiles(sketches: DataFrame, min_group_docs: int) -> DataFrame:
     ]
     scope = F.explode(F.array(*scopes)).alias("scope")
     quartiles = merged_quartiles(sketches.select("*", scope), "scope")
-    by_signal = F.map_from_entries(F.collect_list(F.struct("signal", F.struct("q1", "q3")))).alias("quartiles")
+    by_signal = F.map_from_entries(F.collect_list(F.struct("signal", F.struct("q1", "q2", "q3")))).alias("quartiles")
     usable = quartiles.where(f"docs >= {min_group_docs} OR scope.width = 2").groupBy("scope").agg(by_signal)
 
     choices = sketches.select("group").distinct().select("group", scope)
@@ -126,9 +126,11 @@ def _group_quartiles(sketches: DataFrame, min_group_docs: int) -> DataFrame:
 
 
 def _is_outlier(signal: Signal, quartiles: Column, fence_width: float) -> Column:
-    reach = fence_width * F.greatest(quartiles["q3"] - quartiles["q1"], F.lit(signal.min_spread))
-    too_high = signal.value > quartiles["q3"] + reach
-    return too_high | (signal.value < quartiles["q1"] - reach) if signal.two_sided else too_high
+    """Junk may fill a whole side of a group up to its quartile, so the spread is taken from the narrower side."""
+    median = quartiles["q2"]
+    spread = F.greatest(2 * F.least(quartiles["q3"] - median, median - quartiles["q1"]), F.lit(signal.min_spread))
+    excess = signal.value - median
+    return (F.abs(excess) if signal.two_sided else excess) > fence_width * spread
 
 
 def _judged(docs: DataFrame, rules: Rules) -> DataFrame:
