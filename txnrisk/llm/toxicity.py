@@ -31,6 +31,9 @@ _MAX_TERM_LENGTH = 40
 # Each toxic document is put down to this many of its words.
 _VOTES_PER_DOC = 5
 
+# Each edit after the first leaves this share of a misspelt term's weight.
+_FURTHER_EDIT_KEEPS = 0.75
+
 # Intercept, and weights of plain abuse, misspelt abuse, quotation and length, where labels do not say otherwise.
 DEFAULT_COEFFICIENTS = (-3.0, 5.0, 4.5, 0.0, 0.0)
 
@@ -136,7 +139,7 @@ def _evidence(lexicon: Lexicon, text: bytes) -> tuple[list[float], list[Hit]]:
     words = split_words(lowered)
     hits = lexicon.find(lowered, words)
     plain = sum(hit.abuse for hit in hits if not hit.edits)
-    misspelt = sum(hit.abuse / hit.edits for hit in hits if hit.edits)
+    misspelt = sum(hit.abuse * _FURTHER_EDIT_KEEPS ** (hit.edits - 1) for hit in hits if hit.edits)
     quoted = sum(hit.quotation for hit in hits)
     return [1.0, *map(math.log1p, (plain, misspelt, quoted, len(words) / 100))], hits
 
