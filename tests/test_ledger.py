@@ -151,4 +151,5 @@ def test_identical_rows_are_sampled_independently(spark):
     share = estimate.fraud_rate / 100
     assert share == pytest.approx(0.3, abs=0.05)
     margin = 196 * math.sqrt(share * (1 - share) * 0.9 / 2000)
-    assert_rows(estimate_from_sample(scored, 2000), [(20_000, 2000, 100 * share, 20_000 * share, margin)])
+    for stored in (scored.coalesce(1), scored.repartition(4), frame(spark, rows[::-1], SCORED)):
+        assert_rows(estimate_from_sample(stored, 2000), [(20_000, 2000, 100 * share, 20_000 * share, margin)])

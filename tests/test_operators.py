@@ -16,7 +16,7 @@ from txnrisk.operators import sampling
 from txnrisk.operators.dedup import keep_first, keep_last
 from txnrisk.operators.graph import connected_components, propagate
 from txnrisk.operators.quantiles import exact_quantiles
-from txnrisk.operators.ranking import with_positions
+from txnrisk.operators.ranking import first_rows, with_positions
 from txnrisk.operators.running import running_totals, with_range_blocks
 from txnrisk.operators.skew import HotKeys, lookup_join, narrow_to_keys, salted_inner_join, salted_join
 from txnrisk.runtime import session_settings
@@ -85,6 +85,18 @@ def test_a_key_with_a_tiny_share_is_hot_on_a_large_cluster(spark):
     assert_rows(hot.join(rows, other, "id"), rows.join(other, "key"))
 
 
+def test_copies_are_numbered_without_gaps_however_many_there_are(spark):
+    numbered = sampling.number_copies(spark.range(200_000).selectExpr("nullif(least(id DIV 2, 2), 0) AS value"))
+    ranges = numbered.groupBy("value").agg(F.count_distinct("copy"), F.min("copy"), F.max("copy"))
+    assert_rows(ranges, [(None, 2, 0, 1), (1, 2, 0, 1), (2, 199_996, 0, 199_995)])
+
+
+def test_top_lists_merged_in_levels_equal_sorting(skewed, monkeypatch):
+    monkeypatch.setattr("txnrisk.operators.ranking.MAX_MERGED_ROWS", 100)
+    order = [F.desc_nulls_last("key"), F.asc("id")]
+    assert first_rows(skewed, order, 50).collect() == skewed.orderBy(*order).take(50)
+
+
 def test_positions_count_through_many_partitions(spark):
     rows = spark.range(5000).selectExpr("id * 7919 % 5000 AS value")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

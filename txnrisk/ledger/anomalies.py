@@ -68,10 +68,13 @@ def _histograms(payments: DataFrame) -> DataFrame:
     by_trait = alike.agg(row_count("payments")).unpivot(["_type", "payments"], TRAITS, "trait", "value")
     counts = by_trait.groupBy("_type", "trait", "value").agg(F.sum("payments").alias("payments"))
 
-    overall_share = "sum(payments) OVER (PARTITION BY trait, value) / sum(payments) OVER (PARTITION BY trait)"
-    of_type = "sum(payments) OVER (PARTITION BY trait, _type)"
-    share = f"(payments + {PRIOR_PAYMENTS} * {overall_share}) / ({of_type} + {PRIOR_PAYMENTS})"
-    surprises = counts.repartition("trait").selectExpr("_type", "trait", f"struct(value, -ln({share})) AS entry")
+    # Traits are small whole numbers, so there are a few thousand overall shares at most.
+    overall = counts.groupBy("trait", "value").agg(F.sum("payments").alias("alike"))
+    overall = overall.selectExpr("trait", "value", "alike / sum(alike) OVER (PARTITION BY trait) AS overall_share")
+    of_type = "sum(payments) OVER (PARTITION BY _type, trait)"
+    share = f"(payments + {PRIOR_PAYMENTS} * overall_share) / ({of_type} + {PRIOR_PAYMENTS})"
+    blended = counts.join(F.broadcast(overall), ["trait", "value"]).repartition("_type")
+    surprises = blended.selectExpr("_type", "trait", f"struct(value, -ln({share})) AS entry")
     return surprises.groupBy("_type").agg(
         *[F.expr(f"map_from_entries(collect_list(entry) FILTER (WHERE trait = '{t}')) AS _of_{t}") for t in TRAITS]
     )

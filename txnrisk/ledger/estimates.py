@@ -9,7 +9,7 @@ from txnrisk.functions.constants import constant
 from txnrisk.functions.figures import row_count
 from txnrisk.functions.numbers import all_finite
 from txnrisk.functions.periods import STEPS_PER_DAY, ledger_period
-from txnrisk.operators.sketches import frequent_values, limit_sketch_count
+from txnrisk.operators.sketches import frequent_values, in_merge_lots, limit_sketch_count
 from txnrisk.schemas import LABEL
 
 # A distinct count keeps its 2**14 least hashes: exact below that many, and a standard error of 0.8% above.
@@ -42,14 +42,19 @@ def estimate_active_accounts(ledger: DataFrame) -> DataFrame:
         F.theta_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _DISTINCT_SKETCH_BITS).alias(role)
         for role, name in roles.items()
     ]
-    daily = (
-        limit_sketch_count(ledger.where("step IS NOT NULL"))
-        .groupBy(ledger_period(STEPS_PER_DAY).alias("ledger_day"))
-        .agg(row_count(), *sketches)
-    )
-    return daily.rollup("ledger_day").agg(
+    merged = [
         F.sum("transactions").alias("transactions"),
-        *[F.theta_sketch_estimate(F.theta_union_agg(role, _DISTINCT_SKETCH_BITS)).alias(role) for role in roles],
+        *[F.theta_union_agg(role, _DISTINCT_SKETCH_BITS).alias(role) for role in roles],
+    ]
+    return (
+        in_merge_lots(ledger.where("step IS NOT NULL"))
+        .groupBy(ledger_period(STEPS_PER_DAY).alias("ledger_day"), "lot")
+        .agg(row_count(), *sketches)
+        .groupBy("ledger_day")
+        .agg(*merged)
+        .rollup("ledger_day")
+        .agg(*merged)
+        .withColumns({role: F.theta_sketch_estimate(role) for role in roles})
     )
 
 

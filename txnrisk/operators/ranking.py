@@ -1,5 +1,6 @@
 """Top-k lists and frequency rankings."""
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -8,23 +9,31 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.constants import constant
 from txnrisk.functions.figures import row_count
-from txnrisk.runtime import materialize
+from txnrisk.runtime import materialize, shuffle_partitions
 
-# The most candidate rows that the task which merges a top-k list may receive.
-MAX_MERGED_ROWS = 20_000_000
+# The most candidate rows that a task which merges top-k lists should receive.
+MAX_MERGED_ROWS = 2_000_000
 
 # Spark's increasing ids hold the row's number within its partition in this many bits, below the partition's.
 _ROW_BITS = 33
 
 
 def first_rows(df: DataFrame, order: Sequence[Column], size: int) -> DataFrame:
-    """The first `size` rows in the given order, found without sorting the table.
+    """The first `size` rows in the given order, found without shuffling the table.
 
-    Each task keeps its own best rows and one task merges them. The number of tasks is bounded, so that
-    the merge stays small however many files the table has.
+    Each task keeps its own best rows. If the session is sized for more tasks than one of them can merge the lists
+    of, the lists are merged in levels.
     """
-    tasks = max(1, MAX_MERGED_ROWS // max(1, size))
-    return df.coalesce(tasks).orderBy(*order).limit(size)
+    lists, lists_per_merge = shuffle_partitions(df), max(2, MAX_MERGED_ROWS // max(1, size))
+    while lists > lists_per_merge:
+        df = _first_rows_per_task(_first_rows_per_task(df, order, size).repartition(lists), order, size)
+        lists = math.ceil(lists / lists_per_merge)
+    return df.coalesce(lists_per_merge).orderBy(*order).limit(size)
+
+
+def _first_rows_per_task(df: DataFrame, order: Sequence[Column], size: int) -> DataFrame:
+    numbered = df.sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id() % 2**_ROW_BITS)
+    return numbered.where(F.col("_place") < size).drop("_place")
 
 
 def top_list(df: DataFrame, order: Sequence[Column], size: int) -> DataFrame:
@@ -55,10 +64,6 @@ def with_positions(df: DataFrame, order: Sequence[Column]) -> DataFrame:
 def frequency_ranking(df: DataFrame, category: str) -> DataFrame:
     """Rows per non-null category, with its share and position: most frequent first, ties by the category."""
     counts = df.where(F.col(category).isNotNull()).groupBy(category).agg(row_count())
-    ranking = Window.orderBy(F.desc("transactions"), category)
-    all_categories = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return counts.select(
-        "*",
-        (F.col("transactions") / F.sum("transactions").over(all_categories)).alias("share"),
-        F.row_number().over(ranking).alias("position"),
-    )
+    ranked = with_positions(counts, [F.desc("transactions"), F.asc(category)])
+    share = F.col("transactions") / ranked.agg(F.sum("transactions")).scalar()
+    return ranked.select(category, "transactions", share.alias("share"), F.col("position").cast("int"))

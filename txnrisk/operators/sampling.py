@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.identifiers import seeded_hash
+from txnrisk.runtime import shuffle_partitions
 
 DEFAULT_SEED = 42
 
@@ -15,6 +16,9 @@ _BITS_PER_PASS = 10
 # The search ends by sorting the remaining candidates once there are no more than this.
 MAX_SORTED_CANDIDATES = 200_000
 
+# Copies of one row are numbered in runs of this many.
+_COPIES_PER_RUN = 65_536
+
 
 def in_exact_sample(
     df: DataFrame, key: Sequence[str], size: int, *, population: int, seed: int = DEFAULT_SEED
@@ -48,6 +52,21 @@ def _nth_least_draw(draws: DataFrame, rank: int, candidates: int) -> int:
     return draws.orderBy("draw").limit(rank).agg(F.max("draw")).first()[0]
 
 
+def number_copies(df: DataFrame) -> DataFrame:
+    """Add `copy`, which counts from 0 among equal rows and so gives a table without a key a repeatable one.
+
+    Equal rows are counted before the shuffle, and a much repeated one is written out again by many tasks.
+    """
+    counts = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    first_runs = counts.withColumn("_first", F.lit(0).cast("bigint"))
+    further_runs = counts.where(f"_copies > {_COPIES_PER_RUN}").selectExpr(
+        "*", f"explode(sequence({_COPIES_PER_RUN}L, _copies - 1, {_COPIES_PER_RUN}L)) AS _first"
+    )
+    runs = first_runs.union(further_runs.repartition(shuffle_partitions(df), "_first", *df.columns))
+    last = f"least(_first + {_COPIES_PER_RUN}, _copies) - 1"
+    return runs.select(*df.columns, F.expr(f"explode(sequence(_first, {last})) AS copy"))
+
+
 def split_train_test(
     df: DataFrame, key: Sequence[str], train_share: float = 0.8, seed: int = DEFAULT_SEED
 ) -> DataFrame:

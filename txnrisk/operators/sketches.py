@@ -5,7 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Every task builds its own sketch of a group and one task merges them, so their number needs a bound.
+from txnrisk.runtime import materialize
+
+# Every task builds its own sketch of a group. They are merged in so many lots first, and then the lots are merged.
+MERGE_LOTS = 256
+
+# Spark's percentile sketches cannot be merged in two steps, so their number has a bound instead.
 MAX_SKETCHES = 16_384
 
 # The quantiles of a uniform sample of 16 / e**2 rows are all within the rank error e, but for a chance below
@@ -13,6 +18,11 @@ MAX_SKETCHES = 16_384
 _SAMPLE_FACTOR = 16
 
 
+def in_merge_lots(df: DataFrame) -> DataFrame:
+    """Add `lot`, which all rows of a task share. Grouping by it first keeps any task from merging every sketch."""
+    return df.withColumn("lot", F.spark_partition_id() % MERGE_LOTS)
+
+
 def limit_sketch_count(df: DataFrame) -> DataFrame:
     """The same rows, read by no more than `MAX_SKETCHES` tasks however many files they fill."""
     return df.coalesce(MAX_SKETCHES)
@@ -24,11 +34,13 @@ def frequent_values(df: DataFrame, value: Column, error: float) -> DataFrame:
     Estimates are off by at most `error * total`, and every value more frequent than that is listed. The
     number of candidates depends on `error` alone, not on the size of the table.
     """
-    listed = int(1 / error) + 1
-    # A frequent-items sketch that tracks m values miscounts by less than 3 / m of the rows.
+    listed = int(2 / error) + 1
+    # A frequent-items sketch that tracks m values miscounts by less than 3 / m of the rows. That is half of a lot's
+    # error, and leaving rarer values off its list is the other half.
     top = F.call_function("approx_top_k", value, F.lit(listed), F.lit(3 * listed))
-    sketched = limit_sketch_count(df).agg(top.alias("top"), F.count("*").alias("total"))
-    return sketched.selectExpr("inline(top) AS (value, estimate)", "total")
+    lots = materialize(in_merge_lots(df).groupBy("lot").agg(top.alias("top"), F.count("*").alias("rows")), "lots")
+    sums = lots.selectExpr("inline(top) AS (value, estimate)").groupBy("value").agg(F.sum("estimate").alias("estimate"))
+    return sums.withColumn("total", lots.agg(F.sum("rows")).scalar())
 
 
 def sample_size_for(rank_error: float) -> int:
