@@ -1,6 +1,7 @@
 """Small Python values, such as model weights, as parts of a query plan."""
 
 import json
+import zlib
 from collections.abc import Iterable, Mapping
 from typing import Any
 
@@ -8,6 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# A list of up to this many values is searched from its start. A longer one is hashed into lists of about that size.
+_SEARCHED_VALUES = 16
+
 
 def constant(value: list | dict, data_type: T.DataType | str) -> Column:
     """A nested list or dictionary as one typed literal, which the optimizer folds before any row is read.
@@ -17,10 +21,24 @@ def constant(value: list | dict, data_type: T.DataType | str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def place_in(values: Iterable, element_type: str, value: Column) -> Column:
-    """The place of `value` in a short list, from 0; null if it is null or not listed."""
-    place = F.array_position(constant(list(values), f"array<{element_type}>"), value)
-    return F.nullif(place, F.lit(0)).cast("int") - 1
+def place_in(values: Iterable[str | int], element_type: str, value: Column) -> Column:
+    """The place of `value` among texts or whole numbers, from 0; null if it is null or not listed.
+
+    The work per row does not grow with the list.
+    """
+    values = list(values)
+    if len(values) <= _SEARCHED_VALUES:
+        return _search(constant(values, f"array<{element_type}>"), value)
+    places = [[] for _ in range(len(values) // _SEARCHED_VALUES + 1)]
+    for place, listed in enumerate(values):
+        places[zlib.crc32(str(listed).encode()) % len(places)].append(place)
+    bucket = (F.crc32(value.cast("string")) % len(places)).cast("int")
+    members = constant([[values[place] for place in some] for some in places], f"array<array<{element_type}>>")
+    return F.get(F.get(constant(places, "array<array<int>>"), bucket), _search(F.get(members, bucket), value))
+
+
+def _search(values: Column, value: Column) -> Column:
+    return F.nullif(F.array_position(values, value), F.lit(0)).cast("int") - 1
 
 
 def constant_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: T.StructType) -> DataFrame:

@@ -7,21 +7,21 @@ from pyspark.ml.feature import SQLTransformer, StringIndexerModel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from txnrisk.functions.constants import place_in
+from txnrisk.functions.constants import constant, place_in
 from txnrisk.functions.features import balance_errors, is_scorable
 from txnrisk.functions.figures import row_count
 from txnrisk.model.logistic import TYPE_NAMING, TYPE_PREFIX
-from txnrisk.runtime import collect_at_most
+from txnrisk.operators.ranking import with_positions
 from txnrisk.schemas import FEATURES, MODEL_INPUTS
 
-# Every type becomes a model input. More than this many means that the column is not a category.
-MAX_TYPES = 1000
-
 
 def count_types(training: DataFrame, *measures: Column) -> list[Row]:
-    """Each `type`, null included, with its `transactions` and `measures`: most frequent first, ties by code point."""
-    counts = training.groupBy("type").agg(row_count(), *measures)
-    return collect_at_most(counts.orderBy(F.desc("transactions"), "type"), MAX_TYPES, "types in the training set")
+    """Each `type`, null included, with its `transactions` and `measures`: most frequent first, ties by code point.
+
+    Every type becomes a weight of the model, so this list is as large as the model and no larger.
+    """
+    counts = training.groupBy("type").agg(row_count(), *measures).collect()
+    return sorted(counts, key=lambda row: (-row.transactions, row.type or ""))
 
 
 def learn_type_labels(training: DataFrame) -> tuple[str, ...]:
@@ -43,11 +43,9 @@ def index_of_type(labels: Sequence[str]) -> Column:
 
 def type_indicators(labels: Sequence[str]) -> Column:
     """One number per label: 1 at the row's `type_index` and 0 elsewhere, so all 0 for an unknown type."""
-    return F.expr(f"CAST(array({', '.join(_indicators(labels))}) AS array<double>) AS type_indicators")
-
-
-def _indicators(labels: Sequence[str]) -> list[str]:
-    return [f"double(type_index = {place})" for place in range(len(labels))]
+    zeros = [0.0] * len(labels)
+    ruler = constant([*zeros, 1.0, *zeros], "array<double>")
+    return F.slice(ruler, len(labels) + 1 - F.col("type_index"), len(labels)).alias("type_indicators")
 
 
 def encode(payments: DataFrame, labels: Sequence[str], *, fail_on_unscorable: bool = False) -> DataFrame:
@@ -59,11 +57,11 @@ def encode(payments: DataFrame, labels: Sequence[str], *, fail_on_unscorable: bo
     if fail_on_unscorable:
         complaint = F.concat(F.lit("unscorable payment: "), F.to_json(F.struct(*MODEL_INPUTS)))
         keep = F.assert_true(keep, complaint).isNull()
-    entries = [*(f"double({feature})" for feature in FEATURES), *_indicators(labels)]
+    numbers = F.array(*[F.col(feature).cast("double") for feature in FEATURES])
     return (
         payments.where(keep)
         .withColumns({**balance_errors(), "type_index": index_of_type(labels)})
-        .withColumn("features", F.expr(f"array({', '.join(entries)})"))
+        .withColumn("features", F.concat(numbers, type_indicators(labels)))
     )
 
 
@@ -78,4 +76,7 @@ def compare_type_vocabularies(training: DataFrame, ledger: DataFrame) -> DataFra
     counts = rows.groupBy("type").agg(
         F.expr("count_if(trains) AS training_rows"), F.expr("count_if(NOT trains) AS ledger_rows")
     )
-    return counts.select("type", index_of_type(learn_type_labels(training)), "training_rows", "ledger_rows")
+    is_known = F.expr("type IS NOT NULL AND training_rows > 0")
+    ranked = with_positions(counts, [~is_known, F.desc("training_rows"), F.asc("type")])
+    index = F.least(F.col("position") - 1, F.lit(ranked.where(is_known).count())).cast("int")
+    return ranked.select("type", index.alias("type_index"), "training_rows", "ledger_rows")

@@ -4,12 +4,14 @@ MLlib fits one model at a time, in dozens of passes each, so cross-validation wo
 times. Here one Spark job sums the loss, gradient and Hessian of all models at once, and each model then takes
 a proximal Newton step (Lee, Sun and Saunders, 2014). All of them converge within about eight scans, to the
 same minimum as `training.fit_logistic`.
+
+A row has one type, so the types' block of the Hessian is diagonal. Memory and time are linear in their number.
 """
 
-import logging
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Container, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,48 +25,51 @@ from txnrisk.functions.figures import row_count
 from txnrisk.model.encoding import index_of_type, learn_type_labels
 from txnrisk.model.logistic import LogisticModel
 from txnrisk.model.training import LabelCounts, Recipe
-from txnrisk.operators.sketches import limit_sketch_count
-from txnrisk.runtime import cached, collect_at_most
+from txnrisk.runtime import cached, ship_library
 from txnrisk.schemas import FEATURES, LABEL
 
-log = logging.getLogger(__name__)
-
-# One model is fitted per fold or week. More than this many points to a broken `step` column.
-MAX_PARTS = 2000
+# So many models share a scan. More are fitted in turns.
+FITS_PER_SCAN = 64
 
 # Fitting stops when no standardized weight moves further than this. The error left is about its square.
 _STEP_TOLERANCE = 2e-3
 
-# The effort spent on each Newton step, which works on small matrices and reads no data.
-_INNER_ITERATIONS = 500
+# A fit that still moves after this many scans has no minimum, as when classes separate and there is no penalty.
+_MAX_SCANS = 100
+
+# The effort spent on each Newton step, which reads no data, and on finding its greatest curvature.
+_INNER_ITERATIONS, _POWER_ITERATIONS = 500, 30
 
 # Tasks work on this many rows at a time, which keeps the intermediate matrices in the processor's cache.
 _CHUNK_ROWS = 512
 
-# Within one type, a model is a linear function of the features and a constant.
-_WIDTH = len(FEATURES) + 1
+# A model's weights are those of the features and of a constant, which all rows share, and then those of the types.
+_INTERCEPT = len(FEATURES)
+_SHARED = len(FEATURES) + 1
+_ALL_TYPES = -1
 
 
 @dataclass(frozen=True)
 class Fit:
-    """A model to fit by `recipe` on the rows whose `part` is one of `parts`."""
+    """A model to fit by `recipe` on the rows whose `part` is in `parts`. A good `start` saves scans."""
 
     recipe: Recipe
-    parts: Sequence[int]
+    parts: Container[int]
+    start: LogisticModel | None = None
 
     def size(self, counts: Mapping[int, LabelCounts]) -> LabelCounts:
         """The rows that it is fitted on, given those of every part."""
-        return sum((counts[part] for part in self.parts if part in counts), LabelCounts())
+        return sum((of_part for part, of_part in counts.items() if part in self.parts), LabelCounts())
 
 
 def count_parts(labelled: DataFrame) -> dict[int, LabelCounts]:
     """The rows and frauds for every value of the column `part`, in rising order."""
-    sizes = labelled.groupBy("part").agg(row_count(), F.count_if(is_fraud())).orderBy("part")
-    return {part: LabelCounts(*counts) for part, *counts in collect_at_most(sizes, MAX_PARTS, "folds or weeks")}
+    sizes = labelled.groupBy("part").agg(row_count(), F.count_if(is_fraud()))
+    return {part: LabelCounts(*counts) for part, *counts in sorted(sizes.collect())}
 
 
 def fit_jointly(labelled: DataFrame, counts: Mapping[int, LabelCounts], fits: Sequence[Fit]) -> list[LogisticModel]:
-    """One model per fit. `counts` describes every value of the column `part`. Each fit needs both labels.
+    """One converged model per fit. `counts` describes every value of the column `part`. Each fit needs both labels.
 
     All models list the same types. One that a fit's rows lack gets no weight, as if it were unknown.
     """
@@ -72,125 +77,176 @@ def fit_jointly(labelled: DataFrame, counts: Mapping[int, LabelCounts], fits: Se
         return []
     for fit in fits:
         fit.size(counts).require_both_labels()
-    type_labels = learn_type_labels(labelled)
-    rows = labelled.withColumns(balance_errors()).select(index_of_type(type_labels), "part", LABEL, *FEATURES)
-    with cached(rows):
-        weights = _minimize(_Objective(rows, len(type_labels), counts, fits), [fit.recipe for fit in fits])
-    return [LogisticModel(type_labels, tuple(of_fit[:-1]), of_fit[-1]) for of_fit in weights.tolist()]
+    ship_library(labelled.sparkSession)
+    labels = learn_type_labels(labelled)
+    fitted = []
+    with cached(labelled.withColumns(balance_errors()).select(index_of_type(labels), "part", LABEL, *FEATURES)) as rows:
+        for first in range(0, len(fits), FITS_PER_SCAN):
+            turn = fits[first : first + FITS_PER_SCAN]
+            starts = np.array([_weights_of(fit.start, labels) for fit in turn])
+            fitted += _minimize(_Objective(rows, counts, turn), [fit.recipe for fit in turn], starts).tolist()
+    return [LogisticModel(labels, (*w[:_INTERCEPT], *w[_SHARED:]), w[_INTERCEPT]) for w in fitted]
+
+
+def _weights_of(model: LogisticModel | None, labels: Sequence[str]) -> list[float]:
+    if model is None:
+        return [0.0] * (_SHARED + len(labels))
+    of_type = model.type_weights
+    return [*model.feature_weights.values(), model.intercept, *(of_type.get(label, 0.0) for label in labels)]
+
+
+@dataclass(frozen=True)
+class _Measurement:
+    """Loss and gradient of every fit, and its Hessian as the block of the shared weights and a row for each type."""
+
+    loss: np.ndarray
+    gradient: np.ndarray
+    shared_block: np.ndarray
+    type_rows: np.ndarray
+
+    @property
+    def diagonal(self) -> np.ndarray:
+        """The Hessian's diagonal. An indicator is its own square, so a type's entry equals that for the constant."""
+        return np.hstack([np.diagonal(self.shared_block, axis1=1, axis2=2), self.type_rows[..., _INTERCEPT]])
+
+    def hessian_times(self, vectors: np.ndarray) -> np.ndarray:
+        """The product of each fit's Hessian with its vector."""
+        shared, types = vectors[:, :_SHARED], vectors[:, _SHARED:]
+        of_shared = np.matvec(self.shared_block, shared) + np.vecmat(types, self.type_rows)
+        return np.hstack([of_shared, np.matvec(self.type_rows, shared) + self.type_rows[..., _INTERCEPT] * types])
 
 
 class _Objective:
-    """The mean log loss of every fit. Weights are a matrix with a row per fit: features, types, intercept."""
+    """The mean log loss of every fit. Weights are a matrix with a row per fit."""
 
-    def __init__(self, rows: DataFrame, types: int, counts: Mapping[int, LabelCounts], fits: Sequence[Fit]) -> None:
-        self.shape = (len(fits), len(FEATURES) + types + 1)
-        self.sizes = np.array([fit.size(counts).rows for fit in fits])
-        self._rows = rows
-        self._parts = np.array(sorted(counts))
+    def __init__(self, rows: DataFrame, counts: Mapping[int, LabelCounts], fits: Sequence[Fit]) -> None:
+        sizes = [fit.size(counts) for fit in fits]
+        self.sizes = np.array([size.rows for size in sizes])
+        self._rows, self._parts = rows, sorted(counts)
 
         # By part, label and fit: a row's share of that fit's mean.
-        self._shares = np.zeros((len(self._parts), 2, len(fits)))
-        for index, fit in enumerate(fits):
-            size = fit.size(counts)
-            class_weights = size.class_weights(fit.recipe.fraud_share)
-            self._shares[np.isin(self._parts, fit.parts), :, index] = np.divide(class_weights, size.rows)
-
-        # By type: the matrix that picks a model's feature weights, and adds the type's weight to the intercept.
-        self._pick = np.zeros((types + 1, _WIDTH, self.shape[1]))
-        self._pick[:, :-1, : len(FEATURES)] = np.eye(len(FEATURES))
-        self._pick[:types, -1, len(FEATURES) : -1] = np.eye(types)
-        self._pick[:, -1, -1] = 1
-
-    def measure(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Loss, gradient and Hessian of every fit, from one scan."""
-        sums = np.zeros((len(self._pick), self.shape[0], 1 + _WIDTH + _WIDTH**2))
-        by_type = self._sum_in_tasks(self._pick @ weights.T).groupBy("type_index")
-        for type_index, total in by_type.agg(Summarizer.sum(array_to_vector(F.col("sums")))).collect():
-            sums[type_index] = total.toArray().reshape(sums.shape[1:])
-
-        gradients = sums[..., 1 : 1 + _WIDTH]
-        hessians = sums[..., 1 + _WIDTH :].reshape(*sums.shape[:2], _WIDTH, _WIDTH)
-        return (
-            sums[..., 0].sum(axis=0),
-            np.einsum("tia,tmi->ma", self._pick, gradients),
-            np.einsum("tia,tmij,tjb->mab", self._pick, hessians, self._pick, optimize=["einsum_path", (0, 1), (0, 1)]),
-        )
-
-    def _sum_in_tasks(self, weights_by_type: np.ndarray) -> DataFrame:
-        """One row per task and type, with the sums of loss, gradient and Hessian of every fit side by side."""
-        parts, shares = self._parts, self._shares
-
-        def sums_of(x: np.ndarray, y: np.ndarray, share: np.ndarray, weights: np.ndarray) -> np.ndarray:
-            margin = x @ weights
+        self._shares = np.zeros((len(counts), 2, len(fits)))
+        for index, (fit, size) in enumerate(zip(fits, sizes)):
+            used = [part in fit.parts for part in self._parts]
+            self._shares[used, :, index] = np.divide(size.class_weights(fit.recipe.fraud_share), size.rows)
+
+    def measure(self, weights: np.ndarray) -> _Measurement:
+        """Take one scan."""
+        add_up = partial(_add_up, weights=weights, parts=np.array(self._parts), shares=self._shares)
+        by_type = self._rows.mapInArrow(add_up, "type_index bigint, sums array<double>").groupBy("type_index")
+        totals = by_type.agg(Summarizer.sum(array_to_vector(F.col("sums")))).collect()
+        sums = {type_index: total.toArray().reshape(len(weights), -1) for type_index, total in totals}
+
+        loss, gradient, block = np.split(sums.pop(_ALL_TYPES), [1, 1 + _SHARED], axis=1)
+        of_types = np.zeros((len(weights), weights.shape[1] - _SHARED, 1 + _SHARED))
+        for type_index, of_type in sums.items():
+            of_types[:, type_index] = of_type
+        gradient = np.hstack([gradient, of_types[..., 0]])
+        return _Measurement(loss[:, 0], gradient, block.reshape(-1, _SHARED, _SHARED), of_types[..., 1:].copy())
+
+
+def _add_up(
+    batches: Iterator[pa.RecordBatch], weights: np.ndarray, parts: np.ndarray, shares: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """A task's sums for all fits side by side: one row for the shared weights, and a short one for each type."""
+    totals = defaultdict(float)
+    for batch in batches:
+        types, part, label, *features = (column.to_numpy() for column in batch.columns)
+        inputs, order = np.column_stack([*features, np.ones(len(label))]), np.argsort(types, kind="stable")
+        cuts = np.union1d(np.flatnonzero(np.diff(types[order])) + 1, np.arange(_CHUNK_ROWS, len(order), _CHUNK_ROWS))
+        for rows in np.split(order, cuts):
+            x, y, share = inputs[rows], label[rows, None], shares[np.searchsorted(parts, part[rows]), label[rows]]
+            type_index = int(types[rows[0]])
+            is_known = _SHARED + type_index < weights.shape[1]
+            margin = x @ weights[:, :_SHARED].T + (weights[:, _SHARED + type_index] if is_known else 0)
             softplus = np.maximum(margin, 0) + np.log1p(np.exp(-np.abs(margin)))
             probability = np.exp(margin - softplus)
-            loss = (share * (softplus - y[:, None] * margin)).sum(axis=0)
-            gradient = (share * (probability - y[:, None])).T @ x
-            products = (x[:, :, None] * x[:, None, :]).reshape(len(x), -1)
-            hessian = (share * probability * (1 - probability)).T @ products
-            return np.column_stack([loss, gradient, hessian]).ravel()
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = defaultdict(float)
-            for batch in batches:
-                types, part, label, *features = (column.to_numpy() for column in batch.columns)
-                inputs = np.column_stack([*features, np.ones(len(label))])
-                for type_index in np.unique(types).tolist():
-                    of_type = np.flatnonzero(types == type_index)
-                    for rows in np.array_split(of_type, 1 + len(of_type) // _CHUNK_ROWS):
-                        share = shares[np.searchsorted(parts, part[rows]), label[rows]]
-                        totals[type_index] += sums_of(inputs[rows], label[rows], share, weights_by_type[type_index])
-            if totals:
-                yield pa.record_batch({"type_index": list(totals), "sums": list(totals.values())})
-
-        return limit_sketch_count(self._rows).mapInArrow(add_up, "type_index bigint, sums array<double>")
-
-
-def _minimize(objective: _Objective, recipes: Sequence[Recipe]) -> np.ndarray:
+
+            loss = (share * (softplus - y * margin)).sum(axis=0)
+            gradient = (share * (probability - y)).T @ x
+            hessian = (share * probability * (1 - probability)).T @ (x[:, :, None] * x[:, None, :]).reshape(len(x), -1)
+            totals[_ALL_TYPES] += np.column_stack([loss, gradient, hessian]).ravel()
+            if is_known:
+                totals[type_index] += np.column_stack([gradient[:, _INTERCEPT], hessian[:, -_SHARED:]]).ravel()
+    if totals:
+        yield pa.record_batch({"type_index": list(totals), "sums": list(totals.values())})
+
+
+class _Scaling:
+    """The linear map from weights of centred unit-variance inputs to weights of the original ones."""
+
+    def __init__(self, at_zero: _Measurement, sizes: np.ndarray) -> None:
+        # All probabilities are 1/2 under zero weights, which makes the Hessian a quarter of the second moments.
+        means = 4 * np.hstack([at_zero.shared_block[:, _INTERCEPT], at_zero.type_rows[..., _INTERCEPT]])
+        squares = 4 * at_zero.diagonal
+        variances = (squares - means**2) * (sizes / (sizes - 1))[:, None]
+        varies = variances > 1e-12 * squares
+        self._scales = np.where(varies, 1 / np.sqrt(np.where(varies, variances, 1)), 0)
+        self._means = np.where(varies, means, 0)
+        self._scales[:, _INTERCEPT], self._means[:, _INTERCEPT] = 1, 0
+
+    def original(self, standardized: np.ndarray) -> np.ndarray:
+        """The weights on the original scale."""
+        weights = standardized * self._scales
+        weights[:, _INTERCEPT] -= np.vecdot(weights, self._means)
+        return weights
+
+    def standardized(self, weights: np.ndarray) -> np.ndarray:
+        """Undo `original`. Constant inputs lose their weight."""
+        standardized = weights / np.where(self._scales > 0, self._scales, np.inf)
+        standardized[:, _INTERCEPT] += np.vecdot(weights, self._means)
+        return standardized
+
+    def slope(self, gradient: np.ndarray) -> np.ndarray:
+        """A gradient by the original weights as one by the standardized ones."""
+        return (gradient - self._means * gradient[:, [_INTERCEPT]]) * self._scales
+
+
+def _minimize(objective: _Objective, recipes: Sequence[Recipe], starts: np.ndarray) -> np.ndarray:
     """The best weights on the features' original scale. The search itself uses standardized ones."""
-    penalized = np.append(np.ones(objective.shape[1] - 1), 0)
+    penalized = np.arange(starts.shape[1]) != _INTERCEPT
     lasso = np.outer([recipe.strength * recipe.l1_share for recipe in recipes], penalized)
     ridge = np.outer([recipe.strength * (1 - recipe.l1_share) for recipe in recipes], penalized)
 
-    best = trial = np.zeros(objective.shape)
-    least = np.full(len(recipes), np.inf)
-    loss, gradient, hessian = objective.measure(trial)
-    # All probabilities are 1/2 at the start, which makes the Hessian a quarter of the second moments.
-    unscale = _unscaling(4 * hessian, objective.sizes)
-    for _ in range(max(recipe.max_iterations for recipe in recipes)):
-        value = loss + (lasso * np.abs(trial) + ridge * trial**2 / 2).sum(axis=1)
+    best = np.zeros(starts.shape)
+    measured = objective.measure(best)
+    scaling, least = _Scaling(measured, objective.sizes), measured.loss
+    # A trial that is no better gives way to the fallback: at first a step from zero, later half of the failed step.
+    fallback = _newton_step(best, measured, scaling, lasso, ridge)
+    trial = np.where(starts.any(axis=1, keepdims=True), scaling.standardized(starts), fallback)
+    for _ in range(_MAX_SCANS):
+        measured = objective.measure(scaling.original(trial))
+        value = measured.loss + (lasso * np.abs(trial) + ridge * trial**2 / 2).sum(axis=1)
         improved = (value <= least)[:, None]
         best, least = np.where(improved, trial, best), np.minimum(value, least)
 
-        step = _newton_step(trial, np.vecmat(gradient, unscale), unscale.mT @ hessian @ unscale, lasso, ridge)
-        trial = np.where(improved, step, (trial + best) / 2)
+        trial = np.where(improved, _newton_step(trial, measured, scaling, lasso, ridge), fallback)
+        fallback = (trial + best) / 2
         if np.abs(trial - best).max() < _STEP_TOLERANCE:
-            return np.matvec(unscale, trial)
-        loss, gradient, hessian = objective.measure(np.matvec(unscale, trial))
-    log.warning("the iterations ran out before every fit had converged")
-    return np.matvec(unscale, best)
-
-
-def _unscaling(moments: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Per fit, the matrix that takes weights of centred unit-variance inputs to weights of the original ones."""
-    means, squares = moments[:, -1, :], np.diagonal(moments, axis1=1, axis2=2)
-    variances = (squares - means**2) * (sizes / (sizes - 1))[:, None]
-    varies = variances > 1e-12 * squares
-    scales = np.where(varies, 1 / np.sqrt(np.where(varies, variances, 1)), 0)
-    unscale = scales[:, None, :] * np.eye(scales.shape[1])
-    unscale[:, -1, :] = -means * scales
-    unscale[:, -1, -1] = 1
-    return unscale
+            return scaling.original(trial)
+    raise ArithmeticError(f"the weights still move after {_MAX_SCANS} scans; a stronger penalty would settle them")
 
 
 def _newton_step(
-    start: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, lasso: np.ndarray, ridge: np.ndarray
+    start: np.ndarray, measured: _Measurement, scaling: _Scaling, lasso: np.ndarray, ridge: np.ndarray
 ) -> np.ndarray:
     """Minimise the quadratic model of the loss around `start` plus the penalty, by accelerated soft thresholding."""
-    rate = 1 / np.linalg.eigvalsh(hessian)[:, -1:]
+
+    def curve(vectors: np.ndarray) -> np.ndarray:
+        return scaling.slope(measured.hessian_times(scaling.original(vectors)))
+
+    gradient, rate = scaling.slope(measured.gradient), 0.9 / _greatest_eigenvalues(curve, start.shape)
     point = ahead = start
     for iteration in range(_INNER_ITERATIONS):
-        descended = ahead - rate * (gradient + np.matvec(hessian, ahead - start))
+        descended = ahead - rate * (gradient + curve(ahead - start))
         shrunk = np.sign(descended) * np.maximum(np.abs(descended) - rate * lasso, 0) / (1 + rate * ridge)
         point, ahead = shrunk, shrunk + iteration / (iteration + 3) * (shrunk - point)
     return point
+
+
+def _greatest_eigenvalues(multiply: Callable[[np.ndarray], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+    vectors = np.random.default_rng(0).normal(size=shape)
+    for _ in range(_POWER_ITERATIONS):
+        lengths = np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+        vectors = multiply(vectors / lengths)
+    return lengths

@@ -1,7 +1,7 @@
 """Scoring as column arithmetic: no join and no Python workers, on tables and streams alike."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnrisk.functions.constants import constant
+from txnrisk.functions.constants import constant, place_in
 from txnrisk.functions.features import balance_errors, is_scorable
 from txnrisk.model.logistic import LogisticModel
-from txnrisk.schemas import BIGINT, DOUBLE, EVENT, FEATURES, STRING, schema_of
+from txnrisk.schemas import BIGINT, DOUBLE, EVENT, FEATURES, schema_of
 from txnrisk.sources.events import decode_events
 
 # A payment is predicted to be fraud if its probability exceeds this. Exactly 0.5 is not fraud.
@@ -22,16 +22,16 @@ _WEIGHTS = schema_of(
     model_id=BIGINT,
     intercept=DOUBLE,
     of_feature=schema_of(**dict.fromkeys(FEATURES, DOUBLE)),
-    types=T.ArrayType(STRING),
     of_type=T.ArrayType(DOUBLE),
 )
 
-# What each input adds to the log odds, given the model in the column `_weights`.
+# What each input adds to the log odds, given the model in `_weights` and the place of the type's weight in it.
 _CONTRIBUTIONS = {
     **{feature: f"{feature} * _weights.of_feature.{feature}" for feature in FEATURES},
-    "type": "coalesce(get(_weights.of_type, int(array_position(_weights.types, type)) - 1), 0D)",
+    "type": "coalesce(get(_weights.of_type, _type_place), 0D)",
 }
 INPUTS = tuple(_CONTRIBUTIONS)
+_WORKING_COLUMNS = ("_weights", "_type_place")
 
 
 def score(payments: DataFrame, model: LogisticModel) -> DataFrame:
@@ -39,17 +39,17 @@ def score(payments: DataFrame, model: LogisticModel) -> DataFrame:
 
     The last three are null for a row that is not scorable.
     """
-    return _apply(payments.withColumn("_weights", _weights_of([model])[0])).drop("_weights")
+    return score_with_chosen(payments, [model], F.lit(0))
 
 
 def score_with_each(payments: DataFrame, models: Sequence[LogisticModel]) -> DataFrame:
     """Like `score`, with one row per payment and model, from a single scan."""
-    return _apply(payments.withColumn("_weights", F.explode(_weights_of(models)))).drop("_weights")
+    return _apply(payments, models, F.explode).drop(*_WORKING_COLUMNS)
 
 
 def score_with_chosen(payments: DataFrame, models: Sequence[LogisticModel], choice: Column) -> DataFrame:
     """Like `score`, with the model at each row's index `choice`. A null choice gives null scores."""
-    return _apply(payments.withColumn("_weights", F.get(_weights_of(models), choice))).drop("_weights")
+    return _apply(payments, models, lambda weights: F.get(weights, choice)).drop(*_WORKING_COLUMNS)
 
 
 def score_as_of(events: DataFrame, models: Sequence[LogisticModel]) -> DataFrame:
@@ -81,28 +81,30 @@ def scorable_events(messages: DataFrame, fields: Sequence[str] = tuple(EVENT.nam
 def with_contributions(payments: DataFrame, model: LogisticModel) -> DataFrame:
     """Like `score`, and with the struct `contributions`: what each of `INPUTS` adds to the log odds."""
     parts = ", ".join(f"{value} AS {name}" for name, value in _CONTRIBUTIONS.items())
-    scored = _apply(payments.withColumn("_weights", _weights_of([model])[0]))
-    return scored.withColumn("contributions", F.expr(f"struct({parts})")).drop("_weights")
+    scored = _apply(payments, [model], lambda weights: weights[0])
+    return scored.withColumn("contributions", F.expr(f"struct({parts})")).drop(*_WORKING_COLUMNS)
 
 
-def _weights_of(models: Sequence[LogisticModel]) -> Column:
+def _weights_of(models: Sequence[LogisticModel], labels: Sequence[str]) -> Column:
     weights = [
         {
             "model_id": model.model_id,
             "intercept": model.intercept,
             "of_feature": model.feature_weights,
-            "types": model.type_labels,
-            "of_type": list(model.type_weights.values()),
+            "of_type": list(map(model.type_weights.get, labels)),
         }
         for model in models
     ]
     return constant(weights, T.ArrayType(_WEIGHTS))
 
 
-def _apply(payments: DataFrame) -> DataFrame:
+def _apply(payments: DataFrame, models: Sequence[LogisticModel], choose: Callable[[Column], Column]) -> DataFrame:
+    """Score with the weights that `choose` takes from the array of all models'."""
+    labels = sorted({label for model in models for label in model.type_labels})
     margin = F.when(is_scorable(), F.expr(" + ".join(["_weights.intercept", *_CONTRIBUTIONS.values()])))
     return (
-        payments.withColumns(balance_errors())
+        payments.withColumns({**balance_errors(), "_type_place": place_in(labels, "string", F.col("type"))})
+        .withColumn("_weights", choose(_weights_of(models, labels)))
         .withColumns({"model_id": F.expr("_weights.model_id"), "margin": margin})
         .withColumn("fraud_probability", F.expr("1 / (1 + exp(-margin))"))
         .withColumn("prediction", F.expr(f"double(nanvl(fraud_probability, 0) > {DECISION_THRESHOLD}D)"))

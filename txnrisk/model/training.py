@@ -23,7 +23,7 @@ _WEIGHTS_REPORT = schema_of(term=STRING, weight=DOUBLE, feature_stddev=DOUBLE, o
 
 @dataclass(frozen=True)
 class Recipe:
-    """How to fit: minimise mean log loss plus `penalty` in at most `max_iterations`.
+    """How to fit: minimise mean log loss plus `penalty`. A fit with MLlib takes at most `max_iterations`.
 
     With `fraud_share`, rows are weighted so that frauds make up that share of the total weight.
     """

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import product
+from itertools import accumulate, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from txnrisk.functions.periods import STEPS_PER_WEEK, ledger_period
 from txnrisk.model.joint_fit import Fit, count_parts, fit_jointly
 from txnrisk.model.logistic import LogisticModel
 from txnrisk.model.scoring import score_with_chosen
-from txnrisk.model.training import STANDARD_RECIPE, Recipe, log_loss
+from txnrisk.model.training import STANDARD_RECIPE, LabelCounts, Recipe, log_loss
 from txnrisk.schemas import BIGINT, BOOLEAN, DOUBLE, schema_of
 
 PENALTY_GRID = tuple(Recipe(strength, l1_share) for strength, l1_share in product((0.01, 0.03, 0.1), (0.0, 0.8)))
@@ -62,12 +62,13 @@ def backtest_by_week(payments: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> D
     """For each week whose earlier weeks hold both labels: fit on those, and measure the log loss on the week."""
     rows = payments.where(is_labelled()).withColumn("part", ledger_period(STEPS_PER_WEEK))
     counts = count_parts(rows)
-    candidates = {week: Fit(recipe, [earlier for earlier in counts if earlier < week]) for week in counts}
-    fits = {week: fit for week, fit in candidates.items() if fit.size(counts).has_both_labels}
+    first_week = min(counts, default=0)
+    earlier = dict(zip(counts, accumulate(counts.values(), initial=LabelCounts())))
+    fits = {week: Fit(recipe, range(first_week, week)) for week in counts if earlier[week].has_both_labels}
     models = fit_jointly(rows, counts, list(fits.values()))
 
     tested = rows.withColumn("fit", place_in(fits, "int", F.col("part"))).where("fit IS NOT NULL")
-    train_rows = F.get(constant([fit.size(counts).rows for fit in fits.values()], "array<bigint>"), "fit")
+    train_rows = F.get(constant([earlier[week].rows for week in fits], "array<bigint>"), "fit")
     return (
         score_with_chosen(tested, models, F.col("fit"))
         .groupBy(F.col("part").alias("week"), train_rows.alias("train_rows"))
