@@ -8,9 +8,9 @@ from pyspark.errors import PySparkException
 from tests.comparison import assert_rows
 from tests.rows import HEADER, INF, NAN, csv_line, frame, payment
 from txnrisk.runtime import session_settings
-from txnrisk.schemas import CSV_LINE, DOUBLE, STRING, schema_of
+from txnrisk.schemas import CSV_LINE, DOUBLE, LEDGER, STRING, schema_of
 from txnrisk.sources.csv_files import read_csv, write_csv
-from txnrisk.sources.csv_lines import land_lines, parse_lines, read_lines
+from txnrisk.sources.csv_lines import infer_column_types, land_files, land_lines, parse_lines, read_lines
 
 NOTE = schema_of(text=STRING, number=DOUBLE)
 
@@ -47,6 +47,14 @@ def test_text_cells_stay_as_written(spark):
     assert_rows(parsed.select("line_id", "nameDest"), enumerate(names))
 
 
+def test_no_number_of_commas_stops_the_parser(spark):
+    commas = "," * 21_000
+    lines = lines_of(spark, [commas, csv_line(payment(nameDest=f'"{commas}')), f'"x,"y{commas}y"', commas[:20_479]])
+    parsed = parse_lines(lines).select("line_id", "status", "nameDest")
+    assert_rows(parsed, [(1, "ok", f'"{commas}'), *[(i, "bad_cell_count", None) for i in (0, 2, 3)]])
+    assert infer_column_types(lines).count() == len(LEDGER)
+
+
 def test_landing_separates_records_from_malformed_lines(spark, tmp_path):
     good = csv_line(payment())
     lines = [HEADER, good, "  ", good + ",", good[:-2], "x" + good, good, "x," + good]
@@ -66,21 +74,29 @@ def test_lines_are_numbered_in_file_order_however_files_are_split(spark, tmp_pat
 
     named = [("a.csv", line) for line in content[:20]] + [(n, line) for n in ("b.csv.gz", "c.csv") for line in content]
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        assert_rows(read_lines(spark, str(tmp_path)), [(i, *line) for i, line in enumerate(named, 1)])
+        assert_rows(read_lines(spark, str(tmp_path)), [(i, *line, HEADER) for i, line in enumerate(named, 1)])
+
 
+def test_each_file_may_quote_reorder_and_extend_its_header(spark, tmp_path):
+    inbox, record = tmp_path / "inbox", payment(step=2) | {"Branch no": "07"}
+    inbox.mkdir()
+    (inbox / "a.csv").write_text(f"{HEADER}\n{csv_line(payment())}")
+    cells = [[f'"{name}"' for name in reversed(record)], map(str, reversed(record.values()))]
+    (inbox / "b.csv").write_text("\n".join(map(",".join, cells)))
+    landing = land_files(spark, str(inbox), str(tmp_path / "landing"))
+    assert_rows(landing.outcomes, [(2, "ok", *payment().values(), None), (4, "ok", *record.values())])
 
-def test_a_file_with_another_header_is_refused(spark, tmp_path):
-    (tmp_path / "swapped.csv").write_text(HEADER.replace("step,type", "type,step"))
-    with pytest.raises(ValueError, match="swapped.csv"):
-        read_lines(spark, str(tmp_path))
+    (inbox / "c.csv").write_text(HEADER.replace("step,type", "type"))
+    with pytest.raises(ValueError, match="c.csv lacks"):
+        land_files(spark, str(inbox), str(tmp_path / "landing"))
 
 
 def test_written_values_come_back_exactly(spark, tmp_path):
     exact = [(" a ", 0.1 + 0.2), ('say "hi", twice', 1e-300), ("two\nlines", -INF), ("c\r\nd", 1.0), ("NA", 1e22)]
     rows = [dict(zip(NOTE.names, row)) for row in [*exact, ("", 2.0), ("\\", NAN)]]
     path = str(tmp_path / "notes")
-    write_csv(frame(spark, rows * 2, NOTE), path)
-    write_csv(frame(spark, rows, NOTE), path)
+    write_csv(frame(spark, rows * 2, NOTE), path, "notes")
+    write_csv(frame(spark, rows, NOTE), path, "notes")
 
     read_back = read_csv(spark, path, NOTE, missing=[""], multiline=True).collect()
     assert sorted(map(tuple, read_back), key=repr) == sorted([*exact, (None, 2.0), ("\\", None)], key=repr)
@@ -93,7 +109,8 @@ def test_inference_looks_past_missing_values(spark, tmp_path):
     assert_rows(table, [(1, 2.0**63, 2.0, "3", None), (None, 1.0, -INF, "3x", None), (-3, None, 1e3, None, None)])
 
 
-def test_a_cell_that_does_not_fit_the_schema_is_an_error(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("text,number\na,much\n")
-    with pytest.raises(PySparkException, match="cannot read much as double"):
+@pytest.mark.parametrize("cell", ["much", "1.5f", "inf"])
+def test_a_cell_that_does_not_fit_the_schema_is_an_error(spark, tmp_path, cell):
+    (tmp_path / "a.csv").write_text(f"text,number\na,{cell}\n")
+    with pytest.raises(PySparkException, match=f"cannot read {cell} as double"):
         read_csv(spark, str(tmp_path), NOTE).collect()

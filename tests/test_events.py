@@ -8,11 +8,13 @@ from datetime import timedelta
 
 import pytest
 
-from tests.comparison import assert_rows
+from tests.comparison import assert_matches_sql, assert_rows
 from tests.rows import INF, NAN, START, event, frame, ledger_of, message, payment
 from txnrisk.jobs.publish import DeliveryError, publish_payments
 from txnrisk.plans import topic as queries
-from txnrisk.schemas import DOUBLE, EVENT, INT, MESSAGE, PUBLISHED_EVENT, STRING
+from txnrisk.plans.deliveries import CSV_INGEST_SQL
+from txnrisk.runtime import session_settings
+from txnrisk.schemas import DOUBLE, EVENT, INT, LEDGER, MESSAGE, PUBLISHED_EVENT, STRING
 from txnrisk.sources.data_folder import DataFolder
 from txnrisk.sources.events import decode_events, explode_fields, stamp_transaction_id, strip_labels
 from txnrisk.sources.topic import EARLIEST, LATEST, FolderTopic, Start, from_kafka_records, open_topic
@@ -43,6 +45,17 @@ def test_each_field_is_judged_on_its_own(spark):
     assert_rows(decode(spark, cases, ["step", "amount", "type"]), expected)
 
 
+def test_extreme_values_under_unknown_keys_are_ignored(spark):
+    extras = ["[" * 1100 + "]" * 1100, '{"a":' * 1100 + "1" + "}" * 1100, "7" * 1200, '"+INF or +Infinity"']
+    payloads = [f'{{"more": {extra}, "step": 1, "type": "INFO"}}' for extra in extras]
+    assert_rows(decode(spark, payloads, ["step", "type"]), [(i, True, 1, "INFO") for i in range(len(extras))])
+
+
+def test_other_spellings_of_infinity_are_no_json(spark):
+    payloads = [f'{{"step": 1, "amount": {word}}}' for word in ("+INF", "-INF", "+Infinity")]
+    assert_rows(decode(spark, payloads, ["step", "amount"]), [(i, False, None, None) for i in range(3)])
+
+
 def test_anything_but_one_object_gives_nulls(spark):
     whole = '{"step": 1, "type": "a"}'
     payloads = [None, "", " ", "null", "7", '"a"', "null}", whole[:-1], whole + "x", whole + "}", whole * 2]
@@ -106,6 +119,13 @@ def test_published_events_equal_the_ledger_without_its_labels(spark, odd_dir):
     assert len({identifier for _, identifier in stamps}) == len(stamps)
 
 
+def test_events_from_csv_equal_the_well_formed_records(spark, data_dir):
+    events = queries.publish_csv_events(spark, data_dir)
+    records = f"SELECT * EXCLUDE (status, isFraud, isFlaggedFraud) FROM ({CSV_INGEST_SQL}) WHERE status = 'ok'"
+    assert_matches_sql(events.drop("timestamp", "transaction_id"), records, data_dir)
+    assert len({row.transaction_id for row in events.collect() if UUID.fullmatch(row.transaction_id)}) == events.count()
+
+
 def test_payloads_are_strict_json_that_holds_every_value(spark, odd_dir):
     ledger = strip_labels(DataFolder(spark, odd_dir).ledger)
     doubles = {name for name, kind in ledger.dtypes if kind == "double"}
@@ -139,6 +159,24 @@ def test_publishing_fails_without_a_label_column_or_a_working_topic(spark, tmp_p
         publish_payments(ledger, FolderTopic(spark, str(tmp_path / "file" / "topic")))
 
 
+def test_a_damaged_input_file_is_no_delivery_failure(spark, tmp_path):
+    (tmp_path / "ledger.parquet").write_text("not Parquet")
+    ledger = spark.read.schema(LEDGER).parquet(str(tmp_path / "ledger.parquet"))
+    with pytest.raises(Exception, match="FAILED_READ_FILE") as raised:
+        publish_payments(ledger, FolderTopic(spark, str(tmp_path / "topic")))
+    assert raised.type is not DeliveryError
+
+
+def test_client_settings_reach_kafka_and_stay_out_of_messages(spark):
+    # The password is made up for the test.
+    configured = {"spark.txnrisk.kafka.client.id": "usual", "spark.txnrisk.kafka.ssl.key.password": "made-up"}
+    with session_settings(spark, configured):
+        topic = open_topic(spark, "kafka://a:9092", client_settings={"client.id": "publisher"})
+    passed = {"kafka.client.id": "publisher", "kafka.ssl.key.password": "made-up"}.items()
+    assert passed <= topic.write_options().items() and passed <= topic.read_options(LATEST).items()
+    assert "made-up" not in repr(topic)
+
+
 def test_kafka_addresses_become_connector_options(spark):
     default, named = open_topic(spark, "kafka://a:9092,b:9092"), open_topic(spark, "kafka://a:9092/payments", 50)
     usual = {"kafka.bootstrap.servers": "a:9092,b:9092", "subscribe": "transactions", "startingOffsets": "latest"}

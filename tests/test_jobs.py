@@ -1,6 +1,9 @@
 """Whole jobs, called as functions and from the command line."""
 
+import json
 import logging
+import os
+import time
 import uuid
 from collections import Counter
 
@@ -103,7 +106,7 @@ def test_the_whole_chain_scores_every_scorable_record_with_a_good_model(spark, d
 def test_the_five_commands_hand_over_through_files_and_a_database(spark, txnrisk, tmp_path, capsys):
     database = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     records = learnable_payments(600, 0.2)
-    write_delivery(tmp_path / "raw.csv", [*records, payment(amount=None)])
+    write_delivery(tmp_path / "raw.csv", [*records, payment(amount=None), payment(amount="inf")], "," * 21_000)
 
     txnrisk("prepare @raw.csv @training --landing @landing")
     txnrisk("train @training @model --save-as version --max-iterations 1")
@@ -121,6 +124,16 @@ def test_the_five_commands_hand_over_through_files_and_a_database(spark, txnrisk
     assert "fraud_volume" in capsys.readouterr().out
 
 
+def test_publishing_quarantines_bad_lines_and_carries_further_columns(spark, txnrisk, tmp_path):
+    (tmp_path / "raw.csv").write_text(f'{HEADER},"branch"\n{csv_line(payment())},07\n{csv_line(payment(step="x"))},08')
+    txnrisk("publish @raw.csv @topic --landing @landing")
+
+    (sent,) = [json.loads(row.value) for row in spark.read.parquet(str(tmp_path / "topic")).collect()]
+    assert sent == event(line_id=2, branch="07", timestamp=sent["timestamp"], transaction_id=sent["transaction_id"])
+    quarantine = spark.read.parquet(str(tmp_path / "landing" / "kind=quarantine"))
+    assert_rows(quarantine.select("line_id", "file_name", "status"), [(3, "raw.csv", "bad_number")])
+
+
 def test_running_all_jobs_needs_an_empty_workspace(txnrisk, tmp_path, capsys):
     write_delivery(tmp_path / "raw.csv", learnable_payments(300, 0.2), "too,short")
     txnrisk("run-all @raw.csv @work")
@@ -132,9 +145,9 @@ def test_running_all_jobs_needs_an_empty_workspace(txnrisk, tmp_path, capsys):
 def test_a_ledger_is_scored_with_all_its_columns(spark, txnrisk, tmp_path):
     save_model(spark, MODEL, str(tmp_path / "model"))
     records = [payment(amount=4000.0), payment(amount=None)]
-    write_delivery(tmp_path / "raw.csv", records)
+    write_delivery(tmp_path / "raw.csv", records, "too,short")
     txnrisk("score-ledger @raw.csv @model @scores")
-    expected = [(*records[0].values(), 0.0, 0.5, 0.0), (*records[1].values(), None, None, None)]
+    expected = [(2, *records[0].values(), 0.0, 0.5, 0.0), (3, *records[1].values(), None, None, None)]
     assert_rows(spark.read.parquet(str(tmp_path / "scores")), expected)
 
 
@@ -159,6 +172,22 @@ def test_retraining_reads_delivered_csv_files(spark, txnrisk, tmp_path):
     assert [model.model_id for model in load_model_versions(spark, str(tmp_path / "model"))] == [1, 2]
 
 
+def test_retraining_learns_from_old_and_reordered_files_and_gets_past_a_bad_one(spark, txnrisk, tmp_path):
+    save_model(spark, MODEL, str(tmp_path / "model"))
+    deliver(tmp_path / "base", [payment()], TRAINING_SET)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    write_delivery(inbox / "today.csv", [payment(step=2)])
+    txnrisk(command := "retrain @base @inbox @model @work --input-format parquet --checkpoint @progress --drain")
+
+    late = dict(reversed(payment(step=3).items()))
+    (inbox / "late.csv").write_text(",".join(f'"{name}"' for name in late) + "\n" + ",".join(map(str, late.values())))
+    os.utime(inbox / "late.csv", (time.time() - 30 * 86_400,) * 2)
+    (inbox / "notes.csv").write_text("not a delivery")
+    txnrisk(command)
+    assert_rows(FolderTable(spark, str(tmp_path / "work" / "payments"), LEDGER).read().select("step"), [(2,), (3,)])
+
+
 def test_merging_adds_only_unknown_payments(spark, txnrisk, tmp_path):
     write_delivery(tmp_path / "first.csv", [payment(step=1), payment(step=2)])
     write_delivery(tmp_path / "second.csv", [payment(step=2, isFraud=1), payment(step=3), payment(step=3, isFraud=1)])
@@ -187,6 +216,20 @@ def test_repairs_of_the_scored_table_can_be_repeated(spark, txnrisk, tmp_path, c
         assert_rows(table.read().select("transaction_id", "amount"), expected)
 
 
+def test_rescoring_leaves_the_files_without_its_ids_alone(spark, txnrisk, tmp_path):
+    save_model(spark, MODEL, str(tmp_path / "model"))
+    table = FolderTable(spark, str(tmp_path / "scored"), SCORED)
+    deliver(tmp_path / "scored", [scored_row(transaction_id="far")], SCORED)
+    untouched = table.data_files()
+    deliver(tmp_path / "scored", [scored_row(transaction_id=name) for name in ("a", "near")], SCORED)
+    before = table.data_files()
+
+    deliver(tmp_path / "topic", [message(0, event(amount=1.0))], MESSAGE)
+    txnrisk("rescore @topic @model @scored")
+    assert table.data_files().keys() & before.keys() == untouched.keys()
+    assert_rows(table.read().select("transaction_id", "amount"), [("a", 1.0), ("near", 100.0), ("far", 100.0)])
+
+
 def test_compacting_is_stable_and_never_replaces_its_own_input(spark, txnrisk, tmp_path):
     rows = [scored_row(), scored_row(timestamp=NOON + 86_400), *[scored_row(transaction_id=None, timestamp=-1)] * 2]
     deliver(tmp_path / "scored", rows, SCORED)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.folders import odd_tables
-from tests.rows import MODEL, NOON, csv_line, deliver, event, learnable_payments, ledger_of, message, sigmoid
+from tests.rows import MODEL, NOON, csv_line, deliver, event, learnable_payments, ledger_of, message, payment, sigmoid
 from txnrisk.jobs.score import start_scoring
 from txnrisk.jobs.watch import TopicViews, top_alerts
 from txnrisk.model.scoring import score
@@ -194,6 +194,45 @@ def test_a_late_transfer_meets_the_cashouts_of_the_next_hour_across_midnight(spa
     assert_rows(view.read(), [(9, 1, "C2", 100.0, 0), (9, 2, "C2", 100.0, 3600)])
 
 
+def test_pairing_reads_only_the_stored_legs_of_neighbouring_hours(spark, site):
+    view = TopicViews(FolderTopic(spark, str(site.inbox))).cashouts(str(site.root / "view"))
+    site.send(*[message(hours, event(type="TRANSFER", timestamp=NOON + 3600 * hours)) for hours in (0, 3)])
+    view.start(site.run).awaitTermination()
+    # The file of the later transfer is spoilt, so reading it would stop the stream.
+    max((site.root / "view" / "legs").rglob("*.parquet")).write_text("unreadable")
+    site.send(message(9, event(type="CASH_OUT", nameOrig="C2", timestamp=NOON + 60)))
+    view.start(site.run).awaitTermination()
+    assert_rows(view.read(), [(0, 9, "C2", 100.0, 60)])
+
+
+def test_the_number_of_state_partitions_can_be_chosen(spark, site):
+    site.send(message(0, event()))
+    view = TopicViews(FolderTopic(spark, str(site.inbox))).delays(str(site.root / "view"))
+    stream = view.start(replace(site.run, state_partitions=3))
+    stream.awaitTermination()
+    assert stream.lastProgress.stateOperators[0].numShufflePartitions == 3
+
+
+@pytest.mark.parametrize("saved_before_crash", [False, True])
+def test_a_promotion_that_a_crash_interrupts_is_completed_and_recorded(spark, site, monkeypatch, saved_before_crash):
+    def crash(*arguments):
+        if saved_before_crash:
+            add_model_version(*arguments)
+        raise OSError("crash")
+
+    save_model(spark, MODEL, site.model_path)
+    retrainer = Retrainer(ledger_of(spark, learnable_payments(300, 0.4)), site.model_path, str(site.root / "work"))
+    deliver(site.inbox, [{"line_id": 1, "file_name": "a.csv", "line": csv_line(payment())}], CSV_LINE)
+    lines = files.stream_parquet_tree(spark, CSV_LINE, str(site.inbox))
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="crash"):
+        patched.setattr("txnrisk.streaming.retraining.add_model_version", crash)
+        retrainer.start(lines, site.run).awaitTermination()
+
+    retrainer.start(lines, site.run).awaitTermination()
+    assert_rows(retrainer.decisions.read().select("promoted", "model_id"), [(True, 2)])
+    assert [model.model_id for model in load_model_versions(spark, site.model_path)] == [1, 2]
+
+
 def test_retraining_promotes_only_a_better_model(spark, site):
     save_model(spark, MODEL, site.model_path)
     base, delivery = learnable_payments(600, 0.4), learnable_payments(900, 0.05, seed=1)

@@ -1,5 +1,6 @@
 """Folder tables, database tables and the guards around replacing a folder."""
 
+import random
 import uuid
 
 import pytest
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from tests.rows import INF, NAN, deliver, frame, scored_row
-from txnrisk.runtime import collect_at_most, scratch_path, session_settings, write_and_read
+from txnrisk.reports.dashboard import take_snapshot
+from txnrisk.runtime import scratch_path, session_settings, write_and_read
 from txnrisk.schemas import BIGINT, SCORED, STRING, schema_of
 from txnrisk.sources import files
 from txnrisk.sources.database import DatabaseTable
@@ -56,6 +58,17 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(spark, tmp_path):
     assert ids(table.read()) == [0]
 
 
+@pytest.mark.parametrize("shelved_by", [None, "id % 2"])
+def test_small_batches_are_folded_and_can_still_be_replayed(spark, tmp_path, shelved_by):
+    table = FolderTable(spark, str(tmp_path / "odd name é 100%"), NUMBER, shelved_by, fold_after=3)
+    for batch in [0, 1, 2, 2, 3, 3, 4, 5, 6, 6]:
+        assert ids(table.read(without_batch=str(batch))) == list(range(batch))
+        table.append(spark.range(batch, batch + 1, numPartitions=1), str(batch))
+    assert ids(table.read()) == list(range(7)) and len(table.data_files()) <= 3
+    if shelved_by:
+        assert ids(table.read(shelves={1})) == [1, 3, 5] and ids(table.read(shelves=set())) == []
+
+
 def test_a_keyed_table_keeps_the_newest_row_through_folds_and_replays(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), COUNTER, ["key"], fold_every=2)
     for batch_id, key in [(0, "a"), (1, None), (2, "a"), (2, "a"), (3, None), (4, "b")]:
@@ -95,16 +108,48 @@ def test_database_credentials_come_from_the_session_and_stay_out_of_messages(spa
     assert "made-up" not in repr(table)
 
 
-def test_only_the_output_of_an_earlier_job_is_replaced(spark, tmp_path):
-    write_and_read(spark.range(5), str(tmp_path / "output"))
-    assert ids(write_and_read(spark.range(1), str(tmp_path / "output"))) == [0]
+@pytest.mark.parametrize("collation", ["", ";territory=en_US;collation=TERRITORY_BASED:PRIMARY"])
+def test_a_database_sends_few_rows_for_a_snapshot_whatever_its_collation(spark, collation):
+    draw = random.Random(0)
+    identifiers = [str(uuid.UUID(int=draw.getrandbits(128))) for _ in range(3000)]
+    identifiers += [None] * 60 + ["", "f", "F9", "ff ", "ff\t", "fe'", "á", "\uff10", "\U0001f4b8", "a" * 40_000]
+    times = [None, *range(500)]
+    rows = frame(spark, [scored_row(transaction_id=i, timestamp=draw.choice(times)) for i in identifiers], SCORED)
+    table = DatabaseTable(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true{collation}")
+    table.append(rows)
+
+    for size, newest, most in [(10, False, 15), (100, False, 150), (100, True, 150), (5000, False, 5000)]:
+        fetched = table.read_leading(size, newest)
+        assert_rows(take_snapshot(fetched, size, newest), take_snapshot(rows, size, newest))
+        assert fetched.count() <= most
+
+
+def test_filters_on_numbers_run_in_the_database_and_those_on_text_in_spark(spark, capsys):
+    table = DatabaseTable(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    rows = [scored_row(prediction=1.0), scored_row(prediction=1.0, type="PAYMENT "), scored_row()]
+    table.append(frame(spark, rows, SCORED))
+    alerts = table.read().where("prediction = 1 AND type = 'PAYMENT'")
+    assert_rows(alerts, [rows[0].values()])
 
-    notes = tmp_path / "notes.txt"
+    alerts.explain("formatted")
+    (pushed,) = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
+    assert "EqualTo(prediction,1.0)" in pushed and "EqualTo(type" not in pushed
+
+
+def test_only_an_earlier_output_of_the_same_kind_is_replaced(spark, tmp_path):
+    output = str(tmp_path / "output")
+    write_and_read(spark.range(5), output, "numbers")
+    with pytest.raises(PySparkException):
+        write_and_read(spark.range(1).selectExpr("bigint(raise_error('broken')) AS id"), output, "numbers")
+    assert ids(write_and_read(spark.range(1), output, "numbers")) == [0]
+
+    notes, table = tmp_path / "notes.txt", FolderTable(spark, str(tmp_path / "table"), NUMBER)
     notes.write_text("keep")
-    for precious in (tmp_path, notes):
+    table.append(spark.range(2))
+    for precious in (tmp_path, notes, output, table.path):
         with pytest.raises(FileExistsError):
-            write_and_read(spark.range(1), str(precious))
-    assert notes.read_text() == "keep"
+            write_and_read(spark.range(1), str(precious), "report")
+    assert notes.read_text() == "keep" and ids(table.read()) == [0, 1]
 
 
 def test_overlapping_locations_are_refused(spark, tmp_path):
@@ -117,9 +162,3 @@ def test_overlapping_locations_are_refused(spark, tmp_path):
 def test_scratch_space_lies_in_the_shared_folder(spark):
     first, second = scratch_path(spark, "x"), scratch_path(spark, "x")
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
-
-
-def test_a_result_that_is_too_large_is_not_collected(spark):
-    assert len(collect_at_most(spark.range(3), 3, "rows")) == 3
-    with pytest.raises(ValueError, match="more than 3 rows"):
-        collect_at_most(spark.range(4), 3, "rows")

@@ -1,5 +1,7 @@
 """Fitted models against a plain minimiser of the same objective."""
 
+import logging
+
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
@@ -9,18 +11,21 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 
 from tests.comparison import assert_rows
 from tests.exact_fit import ExactFit, roc_area
-from tests.rows import MODEL, NAN, frame, learnable_payments, ledger_of, payment, sigmoid
+from tests.rows import MODEL, NAN, frame, learnable_payments, ledger_of, payment, scored_row, sigmoid
 from txnrisk.functions.features import balance_errors, is_labelled, is_scorable
 from txnrisk.model import store
 from txnrisk.model.calibration import apply_calibration_map
-from txnrisk.model.encoding import encode, learn_type_labels, unscorable
+from txnrisk.model.challenger import fit_forest, score_with_forest
+from txnrisk.model.encoding import compare_type_vocabularies, encode, learn_type_labels, unscorable
+from txnrisk.model.joint_fit import FITS_PER_SCAN, Fit, count_parts, fit_jointly
 from txnrisk.model.logistic import LogisticModel
-from txnrisk.model.scoring import score, score_with_stages
-from txnrisk.model.training import fit_logistic, fit_stages
-from txnrisk.model.validation import cross_validate
+from txnrisk.model.scoring import score, score_with_stages, with_contributions
+from txnrisk.model.training import Recipe, fit_logistic, fit_stages
+from txnrisk.model.validation import backtest_by_week, cross_validate
 from txnrisk.plans import training as queries
-from txnrisk.schemas import FEATURES
+from txnrisk.schemas import FEATURES, SCORED
 from txnrisk.sources.data_folder import DataFolder
+from txnrisk.sources.folder_table import FolderTable
 
 
 @pytest.fixture
@@ -99,7 +104,8 @@ def test_the_backtest_equals_separate_fits(spark, data):
         assert loss == pytest.approx(ExactFit(earlier).losses(current).mean(), rel=1e-3)
 
 
-def test_the_forest_beats_the_logistic_model_on_held_out_rows(spark, data):
+def test_the_forest_beats_the_logistic_model_on_held_out_rows(spark, data, caplog):
+    caplog.set_level(logging.INFO, queries.__name__)
     rows, scored = in_order(data.training), in_order(queries.tree_ensemble_challenger(spark, data.root))
     held_out, others = [row for row in rows if row.row_id % 5 == 0], [row for row in rows if row.row_id % 5]
     assert [row.row_id for row in scored] == [row.row_id for row in held_out]
@@ -108,6 +114,45 @@ def test_the_forest_beats_the_logistic_model_on_held_out_rows(spark, data):
     _, labels, forest, logistic = map(np.array, zip(*scored))
     losses = [-np.log(np.where(labels, scores, 1 - scores)).mean() for scores in (forest, logistic)]
     assert losses[0] < losses[1] and roc_area(labels, forest) > roc_area(labels, logistic) - 0.02
+    reported = [record.args for record in caplog.records if record.name == queries.__name__]
+    areas = [roc_area(labels, scores) for scores in (forest, logistic)]
+    assert_rows(reported, zip(["challenger", "logistic"], map(float, losses), areas))
+
+
+def test_thousands_of_types_are_encoded_fitted_and_scored(spark):
+    payments = learnable_payments(7000, 0.4)
+    for row in payments[:3000]:
+        row["type"] = f"typo {row['row_id']}"
+    rows = ledger_of(spark, payments)
+    labels = learn_type_labels(rows)
+    indexes = {label: index for index, label in enumerate(labels)}
+    assert_rows(compare_type_vocabularies(rows, rows).select("type", "type_index"), indexes.items())
+    ones = encode(rows, labels).selectExpr("type", "int(array_position(slice(features, 9, 9999), 1D)) - 1")
+    assert_rows(ones.distinct(), indexes.items())
+
+    recipe, parted = Recipe(0.01, 0.2, max_iterations=100), rows.selectExpr("*", "0 AS part")
+    (joint,) = fit_jointly(parted, count_parts(parted), [Fit(recipe, [0], start=MODEL)])
+    separate = fit_logistic(rows, recipe)
+    assert sum(map(bool, joint.type_weights.values())) > len(labels) / 2
+    assert joint.type_weights == pytest.approx(separate.type_weights, abs=0.02)
+    shares = with_contributions(rows, joint).select("type", "contributions.type").distinct()
+    assert_rows(shares, joint.type_weights.items())
+    assert score_with_forest(rows, fit_forest(rows, trees=2, depth=3)).count() == len(payments)
+
+
+def test_more_weeks_than_share_a_scan_are_all_backtested(spark):
+    weeks = FITS_PER_SCAN + 3
+    payments = learnable_payments(200 + weeks, 0.4)
+    rows = ledger_of(spark, [row | {"step": 1 + 1680 * max(0, row["row_id"] - 199)} for row in payments])
+    report, (*earlier, last) = sorted(backtest_by_week(rows).collect()), in_order(rows)
+    assert [row.train_rows for row in report] == list(range(200, 200 + weeks))
+    assert report[-1].log_loss == pytest.approx(ExactFit(earlier).losses([last]).mean(), rel=1e-3)
+
+
+def test_a_fit_that_has_not_converged_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("txnrisk.model.joint_fit._MAX_SCANS", 1)
+    with pytest.raises(ArithmeticError, match="still move"):
+        cross_validate(ledger_of(spark, learnable_payments(300, 0.4)), "row_id")
 
 
 def test_fitting_needs_both_labels_among_the_usable_rows(spark):
@@ -159,6 +204,23 @@ def test_saving_replaces_the_earlier_model_in_either_format(spark, tmp_path):
     assert store.load_model(spark, path) == newer and store.load_model_versions(spark, path) == [MODEL, newer]
 
 
+def test_a_failed_save_leaves_the_earlier_model_and_no_save_hides_another_table(spark, tmp_path, monkeypatch):
+    path, table = str(tmp_path / "model"), FolderTable(spark, str(tmp_path / "scored"), SCORED)
+    table.append(frame(spark, [scored_row()], SCORED))
+    with pytest.raises(FileExistsError):
+        store.save_model(spark, MODEL, table.path)
+    with pytest.raises(ValueError, match="no model"):
+        store.add_model_version(spark, MODEL, table.path)
+    assert_rows(table.read(), [scored_row().values()])
+
+    store.save_model(spark, MODEL, path)
+    as_row = store._as_row
+    monkeypatch.setattr(store, "_as_row", lambda *given: as_row(*given).where("raise_error('disk full') IS NULL"))
+    with pytest.raises(PySparkException, match="disk full"):
+        store.save_model(spark, LogisticModel((), (0.0,) * 8, 1.0), path)
+    assert store.load_model(spark, path) == MODEL
+
+
 @pytest.mark.parametrize("unknown_types", ["keep", "error"])
 def test_a_model_fitted_elsewhere_with_mllib_gives_the_same_scores(spark, tmp_path, unknown_types):
     rows = ledger_of(spark, learnable_payments(200, 0.4))

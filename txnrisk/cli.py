@@ -8,6 +8,7 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +32,7 @@ from txnrisk.sources import files
 from txnrisk.sources.csv_lines import land_files
 from txnrisk.sources.database import DEFAULT_TABLE
 from txnrisk.sources.folder_table import FolderTable
-from txnrisk.sources.tables import FILE_FORMATS, Table, open_scored_table, read_payments
+from txnrisk.sources.tables import FILE_FORMATS, Table, open_scored_table, read_payments, read_raw_payments
 from txnrisk.sources.topic import STARTING_POSITIONS, Start, open_topic
 from txnrisk.streaming.retraining import Retrainer
 from txnrisk.streaming.runner import Run
@@ -64,7 +65,8 @@ def _train(spark: SparkSession, options: Namespace) -> None:
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Publish every row of a ledger as an event without labels."""
-    publish(spark, options.input, options.topic, input_format=options.input_format, key=options.key)
+    choices = {"input_format": options.input_format, "key": options.key, "landing_path": options.landing}
+    publish(spark, options.input, options.topic, **choices)
 
 
 def _score(spark: SparkSession, options: Namespace) -> None:
@@ -95,14 +97,14 @@ def _run_all(spark: SparkSession, options: Namespace) -> None:
 def _score_ledger(spark: SparkSession, options: Namespace) -> None:
     """Copy a whole ledger to a Parquet folder, with each row's score under the saved model."""
     files.require_apart(spark, options.input, options.model, options.output)
-    ledger = read_payments(spark, options.input, options.input_format)
+    ledger = read_raw_payments(spark, options.input, options.input_format, options.landing)
     score_ledger(ledger, options.model, options.output, ledger.columns)
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Keep a live view of a topic up to date in a folder, and show its first rows when the stream ends."""
     view = getattr(TopicViews(open_topic(spark, options.topic), options.model), options.view)(options.folder)
-    view.start(_stream_run(options)).awaitTermination()
+    view.start(replace(_stream_run(options), state_partitions=options.state_partitions)).awaitTermination()
     view.read().show(_SHOWN_ROWS, truncate=40)
 
 
@@ -149,7 +151,7 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         files.require_apart(spark, options.data, options.output)
     result = named_queries()[options.name](spark, options.data)
     if options.output:
-        result = write_and_read(result, options.output)
+        result = write_and_read(result, options.output, options.name)
     result.show(_SHOWN_ROWS, truncate=40)
 
 
@@ -186,7 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_score_options(command(_score, "topic", "model", "table"))
     _add_report_options(command(_report, "table", "output"))
     command(_run_all, "input", "workspace")
-    _add_format_option(command(_score_ledger, "input", "model", "output"))
+    _add_raw_input_options(command(_score_ledger, "input", "model", "output"))
     _add_watch_options(command(_watch, "topic", "folder"))
     _add_retrain_options(command(_retrain, "training_set", "deliveries", "model", "workspace"))
     _add_landing_option(command(_merge, "input", "ledger"))
@@ -206,6 +208,11 @@ def _add_format_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--input-format", choices=FILE_FORMATS, default="csv")
 
 
+def _add_raw_input_options(parser: argparse.ArgumentParser) -> None:
+    _add_format_option(parser)
+    parser.add_argument("--landing", help="folder that keeps the typed records and the quarantined lines of CSV input")
+
+
 def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
     parser.add_argument("--drain", action="store_true", help="stop once the waiting input is processed")
@@ -235,7 +242,7 @@ def _add_train_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_publish_options(parser: argparse.ArgumentParser) -> None:
-    _add_format_option(parser)
+    _add_raw_input_options(parser)
     parser.add_argument("--key", nargs="+", default=(), help="unique columns, so that retries resend the same ids")
 
 
@@ -259,6 +266,7 @@ def _add_watch_options(parser: argparse.ArgumentParser) -> None:
     _add_choice(parser, "view", {name: method for name, method in methods if not name.startswith("_")})
     _add_stream_options(parser)
     parser.add_argument("--model", help="needed by the views that score events")
+    parser.add_argument("--state-partitions", type=int, help="tasks that share the view's state, from its first start")
 
 
 def _add_retrain_options(parser: argparse.ArgumentParser) -> None:

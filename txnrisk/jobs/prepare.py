@@ -67,7 +67,7 @@ def prepare_landed(
     If the classes cannot be balanced, the job fails before it touches the earlier training set.
     """
     rows, sizes = balance(materialize(clean(landing.records, "line_id"), "cleaned"), "line_id", ratio, seed)
-    write_csv(rows.drop("line_id"), output_path)
+    write_csv(rows.drop("line_id"), output_path, "training-set")
 
     report = _account_for(landing, sizes)
     log.info("prepared %s: %s", output_path, report)

@@ -1,15 +1,14 @@
 """Job 3: publish ledger rows as JSON events without their labels."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.schemas import PUBLISHED_EVENT
 from txnrisk.sources.events import encode_events, stamp_timestamp, stamp_transaction_id, strip_labels
-from txnrisk.sources.tables import read_payments
+from txnrisk.sources.tables import read_raw_payments
 from txnrisk.sources.topic import Topic, open_topic
 
 
@@ -18,23 +17,39 @@ class DeliveryError(RuntimeError):
 
 
 def publish(
-    spark: SparkSession, input_path: str, destination: str, *, input_format: str = "csv", key: Sequence[str] = ()
+    spark: SparkSession,
+    input_path: str,
+    destination: str,
+    *,
+    input_format: str = "csv",
+    key: Sequence[str] = (),
+    landing_path: str | None = None,
+    client_settings: Mapping[str, str] | None = None,
 ) -> None:
-    """`publish_payments` for the ledger at `input_path`, to a Kafka address or a message folder."""
-    publish_payments(read_payments(spark, input_path, input_format), open_topic(spark, destination), key)
+    """`publish_payments` for the ledger at `input_path`, to a Kafka address or a message folder.
+
+    CSV files need no cleaning first. Their malformed lines are quarantined at `landing_path`, and each event
+    carries the `line_id` of its record, which is also the default key.
+    """
+    ledger = read_raw_payments(spark, input_path, input_format, landing_path)
+    default_key = ["line_id"] if input_format == "csv" else []
+    publish_payments(ledger, open_topic(spark, destination, client_settings=client_settings), key or default_key)
 
 
 def publish_payments(ledger: DataFrame, topic: Topic, key: Sequence[str] = ()) -> str:
-    """Send every row once, as it is, with the time of sending and a fresh transaction id.
+    """Send every row once, with the time of sending and a fresh transaction id. Only labels and `row_id` are left out.
 
     If `key` names unique columns, ids are derived from them and from the namespace that is returned, so that
     `stamp_transaction_id` can trace events back to their rows. Fails if a label column is absent.
     """
     namespace = uuid.uuid4().hex
     events = stamp_timestamp(stamp_transaction_id(strip_labels(ledger), key, namespace))
-    messages = encode_events(events.select(PUBLISHED_EVENT.names))
+    messages = encode_events(events.drop("row_id"))
     try:
         topic.send(messages)
     except (Py4JJavaError, PySparkException) as error:
+        # Rows are read as they are sent, so a damaged input file surfaces here too.
+        if "FAILED_READ_FILE" in str(error):
+            raise
         raise DeliveryError(f"events could not be delivered to {topic}") from error
     return namespace

@@ -49,4 +49,5 @@ def start_scoring(
 def score_ledger(ledger: DataFrame, model_path: str, output_path: str, columns: Sequence[str]) -> DataFrame:
     """Write `columns` and the saved model's scores of every row to a Parquet table, and return that table."""
     scored = score(ledger, load_model(ledger.sparkSession, model_path))
-    return write_and_read(scored.select(*columns, "margin", "fraud_probability", "prediction"), output_path)
+    scores = scored.select(*columns, "margin", "fraud_probability", "prediction")
+    return write_and_read(scores, output_path, "scored-ledger")

@@ -76,7 +76,7 @@ def train(
 def _save(spark: SparkSession, fitted: PipelineModel, path: str, save_as: str) -> None:
     model = LogisticModel.from_mllib(fitted)
     if save_as == "mllib":
-        store.save_mllib_model(spark, fitted, path)
+        log.info("MLlib can load the model from %s", store.save_mllib_model(spark, fitted, path))
     elif save_as == "version" and files.exists(spark, path):
         store.add_model_version(spark, replace(model, model_id=store.load_model(spark, path).model_id + 1), path)
     else:

@@ -19,7 +19,7 @@ from txnrisk.sources.tables import Table, read_scored_table
 # The cleaned ledger. Each row says whether it came from the 'ledger' or a 'delivery', and under which id.
 MERGED_LEDGER = schema_of(origin=STRING, source_id=BIGINT, **types_of(LEDGER))
 
-# A scored table that also records what the last rescoring did with each row.
+# A scored table that also records whether rescoring 'updated' or 'inserted' a row. Other rows have no action.
 RESCORED = schema_of(**types_of(SCORED), action=STRING)
 
 _ID = ["transaction_id"]
@@ -49,19 +49,25 @@ def backfill(messages: DataFrame, model: LogisticModel, table: FolderTable) -> D
 def rescore(messages: DataFrame, model: LogisticModel, table: FolderTable) -> None:
     """Score the newest event of every id, and let it replace all stored rows of that id or join the table.
 
-    The result becomes visible all at once, and a failed run leaves the table as it was. A `RESCORED` table
-    marks each row 'updated', 'inserted' or 'kept'. Stop any stream that writes to the table first.
+    Only the files that hold one of those ids are written anew. The result becomes visible all at once, and a failed
+    run leaves the table as it was. Stop any stream that writes to the table first.
     """
     newest = keep_last(_events_with_message_id(messages), _ID, ["timestamp", "message_id"])
-    stored = table.read().select(SCORED.names)
+    stored_files = table.data_files()
     with cached(score(newest, model).select(SCORED.names)) as fresh:
-        stored_ids = narrow_to_keys(stored.select(_ID), fresh, _ID).distinct().withColumn("action", F.lit("updated"))
-        written = fresh.join(stored_ids, _ID, "left").fillna({"action": "inserted"})
+        if not stored_files:
+            table.replace(fresh.withColumn("action", F.lit("inserted")))
+            return
+        holders = narrow_to_keys(table.read().select(*_ID, "_metadata.file_path"), fresh, _ID).distinct()
+        with cached(holders.join(fresh, _ID, "left_semi")) as replaced:
+            affected = [row.file_path for row in replaced.select("file_path").distinct().collect()]
+            updated = replaced.select(_ID).distinct().withColumn("action", F.lit("updated"))
+            written = fresh.join(updated, _ID, "left").fillna({"action": "inserted"})
 
-        # Stored rows can be identical, so only their place in the scanned files spreads them over salts.
-        placed = stored.withColumn("place", F.monotonically_increasing_id())
-        kept = lookup_join(placed, fresh.select(_ID), _ID, "place", "left_anti", _MAX_BROADCAST_ID_BYTES)
-        table.replace(written.unionByName(kept.drop("place").withColumn("action", F.lit("kept"))))
+            # Stored rows can be identical, so only their place in their file spreads them over salts.
+            neighbours = table.read_files(affected).withColumn("place", F.monotonically_increasing_id())
+            kept = lookup_join(neighbours, fresh.select(_ID), _ID, "place", "left_anti", _MAX_BROADCAST_ID_BYTES)
+            table.replace(written.unionByName(kept, allowMissingColumns=True), keeping=stored_files.keys() - affected)
 
 
 def compact(spark: SparkSession, table: str | Table, output_path: str) -> DataFrame:
@@ -74,7 +80,7 @@ def compact(spark: SparkSession, table: str | Table, output_path: str) -> DataFr
     identified = keep_last(scored.where("transaction_id IS NOT NULL"), _ID, preference)
     rows = identified.union(scored.where("transaction_id IS NULL")).select("*", epoch_day(F.col("timestamp")))
     # Rebalancing gathers small days into few files and splits large days over many tasks.
-    return write_and_read(rows.hint("rebalance", "epoch_day"), output_path, partition_by="epoch_day")
+    return write_and_read(rows.hint("rebalance", "epoch_day"), output_path, "compacted-table", partition_by="epoch_day")
 
 
 def _with_origin(payments: DataFrame, origin: str, id_column: str) -> DataFrame:

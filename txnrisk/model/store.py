@@ -1,5 +1,9 @@
-"""Saved models: a Parquet table with one row per version. The greatest `model_id` is the current model."""
+"""Saved models: a folder table with one row per version. The greatest `model_id` is the current model.
 
+Saving writes the new model beside the old one and then switches over, so readers always find a whole model.
+"""
+
+import uuid
 from datetime import datetime, timedelta, timezone
 
 from pyspark.ml import PipelineModel
@@ -8,71 +12,69 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.constants import constant_rows
 from txnrisk.model.logistic import LogisticModel
-from txnrisk.runtime import collect_at_most
-from txnrisk.schemas import SAVED_MODEL
+from txnrisk.schemas import SAVED_MODEL, STRING, schema_of, types_of
 from txnrisk.sources import files
+from txnrisk.sources.folder_table import FolderTable
 
-# Jobs that compare versions put the weights of them all into one query plan.
-MAX_VERSIONS = 10_000
+# The row of a model in MLlib's format names its subfolder in place of weights.
+_STORED = schema_of(**types_of(SAVED_MODEL), mllib_folder=STRING)
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
 def save_model(spark: SparkSession, model: LogisticModel, path: str) -> None:
-    """Save type encoding and weights together, in place of whatever was saved at `path` before."""
-    files.require_replaceable(spark, path)
-    _as_table(spark, model).write.mode("overwrite").parquet(path)
+    """Save type encoding and weights together, in place of all models that were saved at `path` before."""
+    files.claim(spark, path, "model")
+    FolderTable(spark, path, _STORED).replace(_as_row(spark, model))
 
 
-def save_mllib_model(spark: SparkSession, fitted: PipelineModel, path: str) -> None:
-    """Like `save_model`, in MLlib's own format, which any Spark application can load."""
-    files.require_replaceable(spark, path)
-    fitted.write().overwrite().save(path)
+def save_mllib_model(spark: SparkSession, fitted: PipelineModel, path: str) -> str:
+    """Like `save_model`, in MLlib's own format. Returns the subfolder that any Spark application can load."""
+    files.claim(spark, path, "model")
+    folder = f"_mllib/{uuid.uuid4().hex}"
+    fitted.save(f"{path}/{folder}")
+    FolderTable(spark, path, _STORED).replace(constant_rows(spark, [{"mllib_folder": folder}], _STORED))
+    return f"{path}/{folder}"
 
 
 def add_model_version(spark: SparkSession, model: LogisticModel, path: str) -> None:
     """Save a further version beside the earlier ones. It is a single new file, so running readers are safe."""
-    if _is_mllib_folder(spark, path):
+    if _is_mllib_folder(spark, path) or _newest_rows(spark, path, 1)[0].mllib_folder:
         raise ValueError(f"{path} holds an MLlib model, which has no versions")
-    _as_table(spark, model).write.mode("append").parquet(path)
+    FolderTable(spark, path, _STORED).append(_as_row(spark, model))
 
 
 def load_model(spark: SparkSession, path: str) -> LogisticModel:
-    """The current model of a model table, or the model in a folder that an MLlib `PipelineModel` saved."""
-    if _is_mllib_folder(spark, path):
-        return LogisticModel.from_mllib(PipelineModel.load(path))
-    return _as_models(_newest_first(spark, path).take(1), path)[0]
+    """The current model that was saved at `path`, by this library or by an MLlib `PipelineModel` itself."""
+    return load_model_versions(spark, path, newest=1)[0]
 
 
-def load_model_versions(spark: SparkSession, path: str) -> list[LogisticModel]:
-    """All versions by rising `model_id`, so the last is the current model."""
-    rows = collect_at_most(_newest_first(spark, path), MAX_VERSIONS, f"model versions at {path}")
-    return _as_models(rows[::-1], path)
+def load_model_versions(spark: SparkSession, path: str, newest: int | None = None) -> list[LogisticModel]:
+    """All versions, or the `newest` so many, by rising `model_id`. The last is the current model."""
+    if _is_mllib_folder(spark, path):
+        return [LogisticModel.from_mllib(PipelineModel.load(path))]
+    return [_as_model(row, path) for row in reversed(_newest_rows(spark, path, newest))]
 
 
 def _is_mllib_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, f"{path}/stages")
 
 
-def _as_table(spark: SparkSession, model: LogisticModel) -> DataFrame:
-    return constant_rows(spark, [{**vars(model), "saved_at": model.saved_at.isoformat()}], SAVED_MODEL)
+def _as_row(spark: SparkSession, model: LogisticModel) -> DataFrame:
+    return constant_rows(spark, [{**vars(model), "saved_at": model.saved_at.isoformat()}], _STORED)
 
 
-def _newest_first(spark: SparkSession, path: str) -> DataFrame:
-    table = spark.read.schema(SAVED_MODEL).parquet(path)
-    return table.withColumn("saved_at", F.unix_micros("saved_at")).orderBy(F.desc("model_id"))
-
-
-def _as_models(rows: list[Row], path: str) -> list[LogisticModel]:
+def _newest_rows(spark: SparkSession, path: str, count: int | None) -> list[Row]:
+    models = FolderTable(spark, path, _STORED).read().where("intercept IS NOT NULL OR mllib_folder IS NOT NULL")
+    ordered = models.withColumn("saved_at", F.unix_micros("saved_at")).orderBy(F.desc("model_id"))
+    rows = ordered.collect() if count is None else ordered.take(count)
     if not rows:
         raise ValueError(f"there is no model at {path}")
-    return [
-        LogisticModel(
-            tuple(row.type_labels),
-            tuple(row.coefficients),
-            row.intercept,
-            row.model_id,
-            _EPOCH + timedelta(microseconds=row.saved_at),
-        )
-        for row in rows
-    ]
+    return rows
+
+
+def _as_model(row: Row, path: str) -> LogisticModel:
+    if row.mllib_folder:
+        return LogisticModel.from_mllib(PipelineModel.load(f"{path}/{row.mllib_folder}"))
+    saved_at = _EPOCH + timedelta(microseconds=row.saved_at)
+    return LogisticModel(tuple(row.type_labels), tuple(row.coefficients), row.intercept, row.model_id, saved_at)

@@ -106,7 +106,7 @@ def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the training set as header CSV, and return it as the training job reads it back."""
     path = scratch_path(spark, "training-set")
-    write_csv(DataFolder(spark, data_dir).training.drop("row_id"), path)
+    write_csv(DataFolder(spark, data_dir).training.drop("row_id"), path, "training-set")
     return read_csv(spark, path, TRAINING_SET, missing=[""], multiline=True)
 
 

@@ -133,7 +133,7 @@ GROUP BY bin
 def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save a monotone map from the current model's scores to real fraud rates."""
     calibration_map = calibration.fit_calibration_map(_scored_ledger(spark, data_dir))
-    return write_and_read(calibration_map, scratch_path(spark, "calibration-map"))
+    return write_and_read(calibration_map, scratch_path(spark, "calibration-map"), "calibration-map")
 
 
 # The isotonic fit at a point is the greatest, over all starts before it, of the least mean up to an end after it.

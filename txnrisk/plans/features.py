@@ -6,6 +6,7 @@ from txnrisk.functions.features import balance_errors, numeric_label
 from txnrisk.ledger.profile import describe_features, summarize_balance_errors
 from txnrisk.model import encoding
 from txnrisk.plans import shared_sql as sql
+from txnrisk.runtime import scratch_path, write_and_read
 from txnrisk.schemas import FEATURES
 from txnrisk.sources.data_folder import DataFolder
 
@@ -82,8 +83,9 @@ ONE_HOT_SQL = f"SELECT row_id, type, type_index, type_indicators FROM {_INDEXED_
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scorable ledger rows as model input, in the type encoding learned from the training set."""
+    """The scorable ledger rows as model input, in the training set's type encoding. The others are set aside."""
     data = DataFolder(spark, data_dir)
+    write_and_read(encoding.unscorable(data.ledger), scratch_path(spark, "unscorable"), "unscorable-rows")
     encoded = encoding.encode(data.ledger, encoding.learn_type_labels(data.training))
     return encoded.select("row_id", "type_index", "features")
 

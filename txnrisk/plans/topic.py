@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.jobs.publish import publish
+from txnrisk.jobs.publish import publish, publish_payments
 from txnrisk.plans import shared_sql as sql
 from txnrisk.reports import delivery
 from txnrisk.runtime import scratch_path, write_and_read
-from txnrisk.schemas import EVENT, PUBLISHED_EVENT
+from txnrisk.schemas import BIGINT, EVENT, PUBLISHED_EVENT, schema_of, types_of
 from txnrisk.sources import events
+from txnrisk.sources.csv_lines import land_lines
 from txnrisk.sources.data_folder import DataFolder
 from txnrisk.sources.topic import FolderTopic
 
@@ -54,10 +55,19 @@ def publish_transaction_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.decode_events(messages, PUBLISHED_EVENT.names).select(PUBLISHED_EVENT.names)
 
 
+def publish_csv_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the uncleaned CSV delivery and quarantine its bad lines. Returns the events with their `line_id`."""
+    landing = land_lines(DataFolder(spark, data_dir).csv_lines, scratch_path(spark, "landing"))
+    topic = FolderTopic(spark, scratch_path(spark, "topic"))
+    publish_payments(landing.records, topic, ["line_id"])
+    traced = schema_of(line_id=BIGINT, **types_of(PUBLISHED_EVENT))
+    return events.decode_events(topic.read(), traced.names, traced).select(traced.names)
+
+
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic as a typed table, whatever state its payloads are in."""
     decoded = events.decode_events(DataFolder(spark, data_dir).messages)
-    return write_and_read(decoded.select("message_id", *EVENT.names), scratch_path(spark, "events"))
+    return write_and_read(decoded.select("message_id", *EVENT.names), scratch_path(spark, "events"), "event-table")
 
 
 DECODE_EVENTS_SQL = f"SELECT message_id, {sql.EVENT_COLUMNS} FROM {sql.EVENTS}"

@@ -46,8 +46,8 @@ def logistic_fit_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mllib_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the model and save it in MLlib's format. Returns the ledger's scores as another application gets them."""
-    data, path = DataFolder(spark, data_dir), scratch_path(spark, "model")
-    save_mllib_model(spark, fit_stages(data.training), path)
+    data = DataFolder(spark, data_dir)
+    path = save_mllib_model(spark, fit_stages(data.training), scratch_path(spark, "model"))
     return score_with_stages(data.ledger, PipelineModel.load(path)).select("row_id", "prediction", "fraud_probability")
 
 

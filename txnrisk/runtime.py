@@ -12,7 +12,7 @@ from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.sources import files
 
@@ -58,16 +58,18 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path)
 
 
-def write_and_read(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Store `df` as a Parquet folder, replacing the whole of an earlier one, and return the stored rows."""
-    files.require_replaceable(df.sparkSession, path)
-    df.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
+def write_and_read(df: DataFrame, path: str, kind: str, partition_by: str | None = None) -> DataFrame:
+    """Store `df` as a Parquet folder, replacing the whole of an earlier one of this kind, and return its rows."""
+    with files.replacing(df.sparkSession, path, kind):
+        df.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute `df` once into a scratch table. This cuts its lineage, and survives the loss of executors."""
-    return write_and_read(df, scratch_path(df.sparkSession, purpose))
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
@@ -96,12 +98,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
-    """All rows of a result that ought to be small. Fails, instead of fetching them, if there are more than `limit`."""
-    rows = df.take(limit + 1)
-    if len(rows) > limit:
-        raise ValueError(f"there are more than {limit} {what}")
-    return rows
+def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's settings whose names start with `prefix`, without it."""
+    return {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]], threads: int = 8) -> list[Result]:

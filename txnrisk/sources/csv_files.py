@@ -1,5 +1,6 @@
 """Well-formed header CSV folders. Deliveries that may hold bad lines are read with `csv_lines` instead."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnrisk.functions.numbers import is_floating, quoted
-from txnrisk.schemas import BIGINT, DOUBLE, LEDGER, STRING, schema_of, types_of
+from txnrisk.schemas import BIGINT, DOUBLE, INT, LEDGER, STRING, schema_of, types_of
 from txnrisk.sources import files
 
 # Cells may be double-quoted, with inner quotes doubled. White space belongs to the value.
@@ -20,6 +21,9 @@ MISSING_TOKENS = ("", "NA", "N/A", "null", "NULL", "NaN", "nan")
 WHOLE_NUMBER = r"^ *[+-]?[0-9]+ *\z"
 DECIMAL_NUMBER = r"^ *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 
+# What a cell of a declared type may hold. Infinities are accepted only as `write_csv` spells them.
+_NOTATIONS = {INT: WHOLE_NUMBER, BIGINT: WHOLE_NUMBER, DOUBLE: rf"{DECIMAL_NUMBER}|^-?Infinity\z"}
+
 
 def unless_missing(name: str, missing: Sequence[str] = MISSING_TOKENS) -> Column:
     """The text column, with null in place of the spellings of a missing value. These may not hold commas."""
@@ -27,24 +31,30 @@ def unless_missing(name: str, missing: Sequence[str] = MISSING_TOKENS) -> Column
     return F.when(F.find_in_set(cell, F.lit(",".join(missing))) == 0, cell).alias(name)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a header CSV folder, replacing an earlier one. Null, NaN and empty text become empty cells."""
+def write_csv(df: DataFrame, path: str, kind: str) -> None:
+    """Write a header CSV folder, replacing an earlier one of this kind. Null, NaN and empty text become empty cells."""
     cells = [
         f"nanvl({quoted(field.name)}, NULL) AS {quoted(field.name)}" if is_floating(field) else quoted(field.name)
         for field in df.schema
     ]
-    files.require_replaceable(df.sparkSession, path)
-    df.selectExpr(*cells).write.options(**DIALECT).csv(path, mode="overwrite", header=True, emptyValue="")
+    with files.replacing(df.sparkSession, path, kind):
+        df.selectExpr(*cells).write.options(**DIALECT).csv(path, mode="overwrite", header=True, emptyValue="")
+
+
+def schema_of_header(spark: SparkSession, path: str) -> T.StructType:
+    """`ledger_schema` for the header of the files at `path`."""
+    return ledger_schema(spark.read.options(**DIALECT).csv(path, header=True).columns, path)
 
 
-def schema_of_header(spark: SparkSession, path: str, required: T.StructType = LEDGER) -> T.StructType:
-    """The columns that the files' header names, in its order. Those of `required` keep their types; others are text."""
-    names = spark.read.options(**DIALECT).csv(path, header=True).columns
-    if absent := [name for name in required.names if name not in names]:
-        raise ValueError(f"the header at {path} lacks the columns {absent}")
-    if awkward := [name for name in names if not (name.isascii() and name.isidentifier())]:
-        raise ValueError(f"column names may only hold letters, digits and underscores, unlike {awkward}")
-    return schema_of(**dict.fromkeys(names, STRING) | types_of(required))
+def ledger_schema(names: Sequence[str], origin: str) -> T.StructType:
+    """The columns that a header names, in its order. The ledger's keep their types, and further ones are text."""
+    if absent := [name for name in LEDGER.names if name not in names]:
+        raise ValueError(f"the header of {origin} lacks the columns {absent}")
+    if awkward := [name for name in names if not re.fullmatch(r"[^\W_][\w -]*", name)]:
+        raise ValueError(f"column names may only hold letters and digits, then also ' ', '_' and '-', unlike {awkward}")
+    if len({name.lower() for name in names}) < len(names):
+        raise ValueError(f"the header of {origin} names a column twice")
+    return schema_of(**dict.fromkeys(names, STRING) | types_of(LEDGER))
 
 
 def read_csv(
@@ -68,13 +78,17 @@ def read_csv(
         reader = reader.schema(", ".join(f"{quoted(name)} string" for name in schema.names))
     text = reader.csv(path)
     cells = text.select(*[unless_missing(name, missing) for name in text.columns])
-    return cells.selectExpr(*map(_strict_cast, schema or _narrowest_schema(cells)))
+    if schema is None:
+        return cells.select(*[F.col(quoted(field.name)).cast(field.dataType) for field in _narrowest_schema(cells)])
+    return cells.selectExpr(*map(_strict_cast, schema))
 
 
 def _strict_cast(field: T.StructField) -> str:
     cell, kind = quoted(field.name), field.dataType.simpleString()
     failure = f"raise_error(concat('cannot read ', {cell}, ' as {kind}'))"
-    return f"CASE WHEN {cell} IS NOT NULL THEN coalesce(try_cast({cell} AS {kind}), {failure}) END AS {cell}"
+    notation = _NOTATIONS.get(field.dataType)
+    checked = f"if({cell} RLIKE r'{notation}', {cell}, NULL)" if notation else cell
+    return f"CASE WHEN {cell} IS NOT NULL THEN coalesce(try_cast({checked} AS {kind}), {failure}) END AS {cell}"
 
 
 def _narrowest_schema(cells: DataFrame) -> T.StructType:

@@ -1,24 +1,37 @@
 """CSV deliveries as numbered lines, so that every record can be traced and every bad line explained."""
 
+import csv
+import logging
 from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnrisk.functions.figures import row_count
+from txnrisk.functions.numbers import quoted
 from txnrisk.operators.skew import lookup_join
 from txnrisk.runtime import materialize, write_and_read
-from txnrisk.schemas import CSV_LINE, LEDGER, STRING
-from txnrisk.sources.csv_files import DECIMAL_NUMBER, DIALECT, WHOLE_NUMBER, schema_of_header, unless_missing
+from txnrisk.schemas import CSV_LINE, LEDGER, STRING, schema_of, types_of
+from txnrisk.sources.csv_files import DECIMAL_NUMBER, DIALECT, WHOLE_NUMBER, ledger_schema, unless_missing
+
+log = logging.getLogger(__name__)
 
 # A number cell is well written if Spark can cast it and it holds none of these characters.
 _FOREIGN_TO_NUMBERS = "[^-+.0-9eE ]"
 
+# Spark's parser fails the whole job on a line with more cells than this.
+_PARSER_CELLS = 20_480
+_CELL = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+
+# A longer first line is no header, but a file that lost its line ends.
+_MAX_HEADER_LENGTH = 65_536
 
-def read_lines(spark: SparkSession, path: str, schema: T.StructType = LEDGER) -> DataFrame:
-    """The lines of CSV files as `line_id`, `file_name` and `line`. Fails if a file has another header."""
-    return number_lines(with_origin(spark.read.text(path)), schema)
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of CSV files as `line_id`, `file_name` and `line`, each with the `header` of its file."""
+    return number_lines(with_origin(spark.read.text(path)))
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -26,7 +39,7 @@ def with_origin(text: DataFrame) -> DataFrame:
     return text.selectExpr("_metadata.file_path", "_metadata.file_block_start", "_metadata.file_name", "value AS line")
 
 
-def number_lines(scanned: DataFrame, schema: T.StructType = LEDGER) -> DataFrame:
+def number_lines(scanned: DataFrame) -> DataFrame:
     """`read_lines` for whole files that come from `with_origin`, such as those of a micro-batch.
 
     Ids count from 1 in the order of file paths and of lines within a file, however files are split.
@@ -36,29 +49,29 @@ def number_lines(scanned: DataFrame, schema: T.StructType = LEDGER) -> DataFrame
 
     split = ["file_path", "file_block_start"]
     splits = lines.groupBy(*split).agg(row_count("lines"), F.min("scan_id").alias("first_scan_id"))
+    first_line = F.min_by(F.left("line", F.lit(_MAX_HEADER_LENGTH)), "scan_id").alias("header")
+    headers = lines.where("file_block_start = 0").groupBy("file_path").agg(first_line)
     lines_before = F.sum("lines").over(Window.orderBy(*split)) - F.col("lines")
-    splits = materialize(splits.withColumn("lines_before", lines_before), "splits")
+    splits = materialize(splits.withColumn("lines_before", lines_before).join(headers, "file_path"), "splits")
 
     placed = lookup_join(lines, splits, split, "scan_id")
-    _require_header(placed.where("file_block_start = 0 AND scan_id = first_scan_id"), schema)
-    return placed.selectExpr("lines_before + scan_id - first_scan_id + 1 AS line_id", "file_name", "line")
-
+    return placed.selectExpr("lines_before + scan_id - first_scan_id + 1 AS line_id", "file_name", "line", "header")
 
-def _header(schema: T.StructType) -> str:
-    return ",".join(schema.names)
 
-
-def _require_header(first_lines: DataFrame, schema: T.StructType) -> None:
-    wrong = first_lines.where(F.col("line") != _header(schema)).first()
-    if wrong:
-        raise ValueError(f"{wrong.file_path} does not start with the header {_header(schema)}")
+def _parsable(line: Column, cells: int) -> Column:
+    """The line, or a short stand-in with too many cells if the parser might find more of them than it can hold."""
+    few_commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) < _PARSER_CELLS
+    well_formed = line.rlike(rf"^{_CELL}(?:,{_CELL}){{{cells - 1}}}\z")
+    return F.when((F.octet_length(line) < _PARSER_CELLS) | few_commas | well_formed, line).otherwise("," * cells)
 
 
 def _split_cells(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Drop blank and header lines. Add the cells as text, null where missing, and `_miscounted`."""
-    as_text = ", ".join(f"{name} string" for name in [*schema.names, "_rejected"])
-    cells = F.from_csv("line", as_text, {**DIALECT, "columnNameOfCorruptRecord": "_rejected"})
-    records = lines.where((F.trim("line") != "") & (F.col("line") != _header(schema)))
+    as_text = ", ".join(f"{quoted(name)} string" for name in [*schema.names, "_rejected"])
+    options = {**DIALECT, "columnNameOfCorruptRecord": "_rejected", "maxColumns": str(_PARSER_CELLS)}
+    cells = F.from_csv(_parsable(F.col("line"), len(schema)), as_text, options)
+    header = ",".join(f'(?:{name}|"{name}")' for name in schema.names)
+    records = lines.where((F.trim("line") != "") & ~F.col("line").rlike(rf"^{header}\z"))
     # Behind a generator the parser runs once per line. Otherwise it would be copied into every later filter.
     return records.select("*", F.inline(F.array(cells))).select(
         *lines.columns, F.expr("_rejected IS NOT NULL AS _miscounted"), *map(unless_missing, schema.names)
@@ -74,7 +87,8 @@ def parse_lines(lines: DataFrame, schema: T.StructType = LEDGER) -> DataFrame:
     faults = [f"concat_ws('', {', '.join(numbers)}) RLIKE '{_FOREIGN_TO_NUMBERS}'" if numbers else "false"]
     faults += [f"{name} IS NOT NULL AND _{name} IS NULL" for name in numbers]
     status = f"CASE WHEN _miscounted THEN 'bad_cell_count' WHEN {' OR '.join(faults)} THEN 'bad_number' ELSE 'ok' END"
-    values = [f"if(status = 'ok', {f'_{name}' if name in numbers else name}, NULL) AS {name}" for name in schema.names]
+    typed = {quoted(name): f"_{name}" if name in numbers else quoted(name) for name in schema.names}
+    values = [f"if(status = 'ok', {value}, NULL) AS {name}" for name, value in typed.items()]
     return (
         _split_cells(lines, schema)
         .selectExpr("*", *[f"try_cast({name} AS {kind}) AS _{name}" for name, kind in numbers.items()])
@@ -93,7 +107,7 @@ class Landing:
     @property
     def records(self) -> DataFrame:
         """The well-formed lines: `line_id` and the typed columns."""
-        return self.stored.where("kind = 'records'").selectExpr("line_id", *self.schema.names)
+        return self.stored.where("kind = 'records'").select("line_id", *self.schema.names)
 
     @property
     def quarantine(self) -> DataFrame:
@@ -103,23 +117,52 @@ class Landing:
     @property
     def outcomes(self) -> DataFrame:
         """Both kinds of line: `line_id`, `status` and the typed columns."""
-        return self.stored.selectExpr("line_id", "status", *self.schema.names)
+        return self.stored.select("line_id", "status", *self.schema.names)
 
 
 def land_lines(lines: DataFrame, path: str, schema: T.StructType = LEDGER) -> Landing:
     """Parse the lines once into the Parquet tables `kind=records` and `kind=quarantine`, replacing `path`."""
-    sorted_out = parse_lines(lines, schema).withColumns(
-        {"kind": F.expr("if(status = 'ok', 'records', 'quarantine')"), "line": F.expr("if(status = 'ok', NULL, line)")}
-    )
-    return Landing(write_and_read(sorted_out, path, partition_by="kind"), schema)
+    return _land(parse_lines(lines, schema), path)
 
 
 def land_files(spark: SparkSession, csv_path: str, path: str) -> Landing:
-    """`land_lines` for CSV files that hold the ledger's columns, in any order and possibly among others."""
-    schema = schema_of_header(spark, csv_path)
-    if taken := sorted({*CSV_LINE.names, "status", "kind"} & set(schema.names)):
-        raise ValueError(f"the column names {taken} are needed for tracing lines")
-    return land_lines(read_lines(spark, csv_path, schema), path, schema)
+    """`land_headed_lines` for the CSV files at `csv_path`. Fails if the header of one is unusable."""
+    return land_headed_lines(read_lines(spark, csv_path), path)
+
+
+def land_headed_lines(lines: DataFrame, path: str, quarantine_bad_files: bool = False) -> Landing:
+    """`land_lines` for lines from `number_lines`. Each file names the ledger's columns in its own order, among others.
+
+    A further column is null for the files that lack it. A file with an unusable header is an error, unless
+    `quarantine_bad_files` is set: then its lines get the status 'bad_header'.
+    """
+    parsed = []
+    for header, file_name in lines.groupBy("header").agg(F.min("file_name").alias("first")).orderBy("first").collect():
+        of_layout = lines.where(F.col("header") == header).drop("header")
+        try:
+            parsed.append(parse_lines(of_layout, _schema_of(header, file_name)))
+        except ValueError as fault:
+            if not quarantine_bad_files:
+                raise
+            log.warning("%s, so its lines are quarantined", fault)
+            parsed.append(of_layout.withColumn("status", F.lit("bad_header")))
+    parsed.append(parse_lines(lines.drop("header").limit(0)))
+    return _land(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parsed), path)
+
+
+def _schema_of(header: str, file_name: str) -> T.StructType:
+    schema = ledger_schema(next(csv.reader([header])), file_name)
+    if taken := sorted({*CSV_LINE.names, "status", "kind"} & {name.lower() for name in schema.names}):
+        raise ValueError(f"the column names {taken} of {file_name} are needed for tracing lines")
+    return schema
+
+
+def _land(parsed: DataFrame, path: str) -> Landing:
+    sorted_out = parsed.withColumns(
+        {"kind": F.expr("if(status = 'ok', 'records', 'quarantine')"), "line": F.expr("if(status = 'ok', NULL, line)")}
+    )
+    schema = schema_of(**types_of(parsed.schema, *CSV_LINE.names, "status"))
+    return Landing(write_and_read(sorted_out, path, "landing", partition_by="kind"), schema)
 
 
 def infer_column_types(lines: DataFrame, schema: T.StructType = LEDGER) -> DataFrame:

@@ -1,6 +1,8 @@
 """The scored table in a relational database, reached over JDBC."""
 
-from collections.abc import Mapping
+import re
+import string
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,18 +10,49 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnrisk.functions.numbers import all_finite, is_floating
-from txnrisk.schemas import SCORED
+from txnrisk.runtime import settings_under
+from txnrisk.schemas import SCORED, STRING
 
 DEFAULT_TABLE = "transactions"
 
 _SETTINGS_PREFIX = "spark.txnrisk.jdbc."
 _HEX_DIGITS = "0123456789abcdef"
+_ID, _TIME = '"transaction_id"', '"timestamp"'
+
+# Derby stores Spark's text as large objects, which it cannot sort.
+_DERBY_KEY = f"CAST({_ID} AS CHAR(16))"
+
+# Only these characters of an id are ever written into a statement. They are in code point order.
+_PLAIN_CHARACTERS = f"-{string.digits}{string.ascii_uppercase}_{string.ascii_lowercase}"
 
 
 def configured_properties(spark: SparkSession) -> dict[str, str]:
     """The session's `spark.txnrisk.jdbc.<property>` settings, which keep credentials off the command line."""
-    settings = spark.conf.getAll.items()
-    return {key.removeprefix(_SETTINGS_PREFIX): value for key, value in settings if key.startswith(_SETTINGS_PREFIX)}
+    return settings_under(spark, _SETTINGS_PREFIX)
+
+
+@dataclass(frozen=True)
+class _IdOrder:
+    """How a database sorts ids, at least roughly, and tests exactly that one is not below a prefix by code point."""
+
+    key: str
+    at_least: Callable[[str], str]
+
+
+def _derby_at_least(prefix: str) -> str:
+    """Derby cannot choose a collation for one comparison, but its LOCATE ignores the database's."""
+    condition = "1 = 1"
+    for place, character in reversed(list(enumerate(prefix, start=1))):
+        found = f"CAST(SUBSTR({_DERBY_KEY}, {place}, 1) AS CHAR(1))"
+        lower = _PLAIN_CHARACTERS[: _PLAIN_CHARACTERS.index(character)]
+        condition = f"LOCATE({found}, ' {lower}') = 0 AND (LOCATE({found}, '{character}') = 0 OR {condition})"
+    return condition
+
+
+_ID_ORDERS = {
+    "derby": _IdOrder(_DERBY_KEY, _derby_at_least),
+    "postgresql": _IdOrder(f'{_ID} COLLATE "C"', lambda prefix: f"""{_ID} COLLATE "C" >= '{prefix}'"""),
+}
 
 
 @dataclass(frozen=True)
@@ -52,17 +85,48 @@ class DatabaseTable:
         rows.select(*storable).write.jdbc(self.url, self.name, "append", properties)
 
     def read(self) -> DataFrame:
-        """The table's rows. Filters run in Spark, because a database's collation may match text loosely."""
-        properties = {"fetchsize": "10000", "pushDownPredicate": "false", **self.properties}
-        rows = self.spark.read.jdbc(self.url, self.name, predicates=self._id_ranges(), properties=properties)
-        return rows.select(*self.schema.names)
+        """The table's rows. Filters on numbers run in the database.
+
+        It may match text loosely, so text columns are wrapped in an expression that keeps their filters in Spark.
+        """
+        rows = self._fetch(self.name, self._id_ranges())
+        return rows.select(*[F.concat(f.name).alias(f.name) if f.dataType == STRING else f.name for f in self.schema])
+
+    def read_leading(self, size: int, newest: bool = False) -> DataFrame:
+        """Few rows, among which are the `size` with the greatest ids and then times, nulls first; or the `newest`.
+
+        The database names `size` rows that it takes to be the first. Whatever its collation, the true first rows
+        cannot come after the last of those, so only the rows up to there are fetched. A database other than
+        PostgreSQL or Derby is read whole.
+        """
+        order = _ID_ORDERS.get(self.url.split(":")[1])
+        if order is None:
+            return self.read()
+        ranking = '"time" DESC NULLS LAST' if newest else '"id" DESC NULLS FIRST, "time" DESC NULLS FIRST'
+        first = f'SELECT {order.key} AS "id", {_TIME} AS "time" FROM {self.name} ORDER BY {ranking}'
+        probed = self._fetch(f"({first} FETCH FIRST {max(1, size)} ROWS ONLY) probed")
+        rows, timed, least_id, least_time = probed.selectExpr("count(*)", "count(time)", "min(id)", "min(time)").first()
+
+        if (timed if newest else rows) < max(1, size):
+            return self.read()
+        if newest:
+            condition = f"{_TIME} >= {least_time}"
+        elif least_id is None:
+            condition = f"{_ID} IS NULL AND ({_TIME} IS NULL{f' OR {_TIME} >= {least_time}' if timed else ''})"
+        else:
+            condition = f"{_ID} IS NULL OR {order.at_least(re.match(f'[{_PLAIN_CHARACTERS}]*', least_id)[0])}"
+        return self._fetch(self.name, [condition]).select(*self.schema.names)
+
+    def _fetch(self, source: str, conditions: list[str] | None = None) -> DataFrame:
+        properties = {"fetchsize": "10000", **self.properties}
+        return self.spark.read.jdbc(self.url, source, predicates=conditions, properties=properties)
 
     def _id_ranges(self) -> list[str]:
         """Conditions that share out the rows by their id's first digit, which is random where timestamps may cluster.
 
-        Every row meets exactly one, as the last takes all that the others leave.
+        Rows whose id starts otherwise are shared out by their time. Every row meets exactly one condition.
         """
         count = min(self.connections, len(_HEX_DIGITS))
-        digits = [_HEX_DIGITS[first::count] for first in range(count - 1)]
-        ranges = [" OR ".join(f"""("transaction_id" LIKE '{digit}%')""" for digit in some) for some in digits]
-        return [*ranges, f"""("transaction_id" IS NULL) OR NOT ({" OR ".join(ranges) or "1 = 0"})"""]
+        by_digit = " ".join(f"WHEN {_ID} LIKE '{digit}%' THEN {int(digit, 16) % count}" for digit in _HEX_DIGITS)
+        share = f"CASE {by_digit} ELSE ABS(MOD(COALESCE({_TIME}, 0), {count})) END"
+        return [f"{share} = {reader}" for reader in range(count)]

@@ -15,7 +15,15 @@ _MARK = " "
 # The numbers that JSON lacks, as they are read: marked if they were quoted, and in quotes if they were bare.
 _NON_FINITE = [spelling for name in ("NaN", "Infinity", "-Infinity") for spelling in (_MARK + name, f'"{name}"')]
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_rejected"}
+# Without lifted limits, one deep or long value under an unknown key would spoil its whole event.
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "columnNameOfCorruptRecord": "_rejected",
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
+}
+
+# Spark takes these bare words for numbers. Their escaped forms mean the same in a string and are an error outside.
+_NOT_JSON = {"INF": r"I\u004eF", "+Inf": r"+I\u006ef"}
 
 
 def strip_labels(ledger: DataFrame, labels: Sequence[str] = (LABEL, RULE_FLAG)) -> DataFrame:
@@ -44,13 +52,15 @@ def encode_events(events: DataFrame) -> DataFrame:
     return events.select(F.to_json(F.struct("*")).cast("binary").alias("value"))
 
 
-def decode_events(messages: DataFrame, fields: Sequence[str] = tuple(EVENT.names)) -> DataFrame:
-    """Add the named event fields with their declared types, and `is_object`. No payload causes an error.
+def decode_events(
+    messages: DataFrame, fields: Sequence[str] = tuple(EVENT.names), schema: T.StructType = PUBLISHED_EVENT
+) -> DataFrame:
+    """Add the named event fields with their types in `schema`, and `is_object`. No payload causes an error.
 
     A field that is absent or holds the wrong kind of number is null, and the others keep their values. Of
     a repeated key the last counts. If the payload is not exactly one JSON object, all fields are null.
     """
-    wanted = [PUBLISHED_EVENT[name] for name in fields]
+    wanted = [schema[name] for name in fields]
     typed = F.from_json(_payload_text(), T.StructType([*wanted, T.StructField("_rejected", STRING)]), _STRICT_JSON)
     plain = F.expr(f"array(struct(true AS is_object, {', '.join(f'_typed.{name} AS {name}' for name in fields)}))")
     event = F.when(_is_beyond_doubt(wanted), plain).otherwise(_read_as_written(wanted))
@@ -120,6 +130,8 @@ def _parse_marked(data_type: str) -> Column:
     # The mark follows every quote that has no backslash before it. After a closing quote it is mere white space.
     marked = F.replace(_payload_text(), F.lit('"'), F.lit('"' + _MARK))
     marked = F.replace(marked, F.lit('\\"' + _MARK), F.lit('\\"'))
+    for word, escaped in _NOT_JSON.items():
+        marked = F.replace(marked, F.lit(word), F.lit(escaped))
     envelope = F.concat(F.lit('{"_values":['), marked, F.lit('],"_closed":true}'))
     parsed = F.from_json(envelope, f"_values array<{data_type}>, _closed boolean", _STRICT_JSON)
     return F.transform(F.array(parsed), lambda e: F.when(e["_closed"] & (F.size(e["_values"]) == 1), e["_values"][0]))

@@ -1,15 +1,17 @@
 """The few file operations that DataFrames lack, on any file system that the session can reach."""
 
-import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from txnrisk.functions.constants import constant_rows
 
-# The names that Spark's writers give to data files, partitions, markers and the parts of an MLlib model.
-_WRITTEN_BY_SPARK = re.compile(r"part-.*|.+=.*|_.*|\..*\.crc|\.spark-staging-.*|metadata|stages")
+# An output folder holds an empty file with this name, followed by the kind of output.
+_KIND_MARKER = "_holds-"
 
 # A stream works off a backlog in micro-batches of this size per core, so a crash repeats little work.
 _BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
@@ -42,13 +44,51 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Fail unless `path` is free or holds an earlier job's output, so that a mistyped path destroys nothing."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file; nothing if there is no such file."""
     file_system, location = _resolve(spark, path)
-    if not file_system.exists(location) or exists(spark, f"{path}/_SUCCESS"):
+    if not file_system.exists(location):
+        return b""
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def plain_path(spark: SparkSession, path: str) -> str:
+    """`path` from the root of its file system, without scheme or host."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().getPath()
+
+
+def file_sizes(spark: SparkSession, *paths: str) -> dict[str, int]:
+    """The size of every data file below the paths, by the address that scans give as `_metadata.file_path`."""
+    present = [path for path in paths if exists(spark, path)]
+    if not present:
+        return {}
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present)
+    return dict(listed.select("_metadata.file_path", "length").collect())
+
+
+def claim(spark: SparkSession, path: str, kind: str) -> None:
+    """Mark `path` as holding this kind of output. Fails if it holds anything else, so a mistyped path harms nothing."""
+    marker, names = _KIND_MARKER + kind, children(spark, path)
+    if marker in names:
         return
-    if file_system.isFile(location) or not all(map(_WRITTEN_BY_SPARK.fullmatch, children(spark, path))):
-        raise FileExistsError(f"{path} is not the output of an earlier job, so it will not be replaced")
+    file_system, location = _resolve(spark, path)
+    # A failed write leaves only Spark's staging folder behind.
+    if file_system.isFile(location) or set(names) - {"_temporary"}:
+        raise FileExistsError(f"{path} holds something other than an earlier {kind}, so it will not be replaced")
+    write_bytes(spark, f"{path}/{marker}", b"")
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str, kind: str) -> Iterator[None]:
+    """`claim` a path around a write in overwrite mode, which takes the mark away with the earlier output."""
+    claim(spark, path, kind)
+    yield
+    write_bytes(spark, f"{path}/{_KIND_MARKER}{kind}", b"")
 
 
 def require_apart(spark: SparkSession, *paths: str) -> None:
@@ -75,14 +115,17 @@ def read_parquet_tree(spark: SparkSession, schema: T.StructType, *paths: str) ->
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*present)
 
 
+def tree_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader for the files that are or will be below a folder, whatever their dates, in bounded micro-batches."""
+    # By default Spark skips files that are a week older than the newest one it has seen.
+    reader = spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", "36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
 def stream_parquet_tree(
     spark: SparkSession, schema: T.StructType, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that are or will be below `path`, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-    # By default Spark skips files that are a week older than the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    return tree_stream_reader(spark, files_per_batch).schema(schema).parquet(path)

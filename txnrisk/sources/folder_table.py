@@ -1,8 +1,11 @@
-"""Parquet folders that can be appended to and replaced without harm from a failed or repeated run."""
+"""Parquet folders that can be appended to and changed without harm from a failed or repeated run."""
 
+import re
 import uuid
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,76 +15,128 @@ from txnrisk.operators.dedup import keep_last
 from txnrisk.schemas import BIGINT, schema_of, types_of
 from txnrisk.sources import files
 
+# A stream's small files are folded together whenever it has appended this many batches.
+FOLD_AFTER = 256
+SMALL_FILE_BYTES = 16 * 1024 * 1024
+
 _VERSION_PREFIX = "version="
 _FIRST_BATCH = "base"
+_MANIFEST = "_carried"
 
 
 @dataclass(frozen=True)
 class FolderTable:
     """Rows under `path/version=<n>/batch=<name>`, for one writer at a time.
 
-    Appends go into the current version. A replacement is written as the next version, and becomes current
-    only once it is complete. Earlier versions stay for running readers until their owner expires them.
-    Plain Parquet files at `path` are read as the version before the first.
+    Appends go into the current version. Any other change is written as the next version, which lists the earlier
+    files that it carries over, and becomes current only once it is complete. No file is removed, so running readers
+    are safe. Plain Parquet files at `path` are read as the version before the first.
+
+    `shelved_by` is an SQL expression that files each row under a whole number, for readers that need only some.
     """
 
     spark: SparkSession
     path: str
     schema: T.StructType
+    shelved_by: str | None = None
+    fold_after: int = FOLD_AFTER
 
     def exists(self) -> bool:
         """Whether there is anything at the table's path."""
         return files.exists(self.spark, self.path)
 
-    def read(self, without_batch: str | None = None) -> DataFrame:
-        """The table's rows as they are now; none if it does not exist yet.
+    def read(self, without_batch: str | None = None, shelves: Collection[int] | None = None) -> DataFrame:
+        """The table's rows as they are now, or those on some `shelves`; none if it does not exist yet.
 
         A batch that may be a replay passes its own name, to see the table as its first attempt found it.
         """
-        return files.read_parquet_tree(self.spark, self.schema, *self._current_paths(without_batch))
+        return files.read_parquet_tree(self.spark, self.schema, *self._current_paths(without_batch, shelves))
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that were appended to the current version under this name."""
         return files.read_parquet_tree(self.spark, self.schema, self._folder(self._current_version(), batch))
 
+    def read_files(self, addresses: Iterable[str]) -> DataFrame:
+        """The rows in some of the table's `data_files`."""
+        return files.read_parquet_tree(self.spark, self.schema, *map(unquote, addresses))
+
+    def data_files(self, without_batch: str | None = None) -> dict[str, int]:
+        """The address and size of every file in use. The owner may expire all others once no reader needs them."""
+        return files.file_sizes(self.spark, *self._current_paths(without_batch))
+
     def append(self, rows: DataFrame, batch: str | None = None) -> str:
-        """Add rows and return the batch's name. Appending under a name again replaces that batch."""
+        """Add rows and return the batch's name. Appending under the latest name again replaces that batch."""
+        if batch and len(self._batches(self._current_version())) >= self.fold_after:
+            self._fold(without_batch=batch)
         batch = batch or uuid.uuid4().hex
         self._write(rows, self._folder(self._current_version(), batch))
         return batch
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows`, which may be derived from the table itself, its whole content."""
-        self._write(rows, self._folder(max(self._versions(), default=0) + 1, _FIRST_BATCH))
+    def replace(self, rows: DataFrame, keeping: Iterable[str] = ()) -> None:
+        """Replace all but the `data_files` in `keeping` with `rows`, which may be derived from the table itself."""
+        version = max(self._versions(), default=0) + 1
+        root = files.plain_path(self.spark, self.path)
+        carried = "".join(f"{unquote(urlsplit(file).path).removeprefix(root)}\n" for file in sorted(keeping))
+        files.write_bytes(self.spark, f"{self._version_folder(version)}/{_MANIFEST}", carried.encode())
+        self._write(rows, self._folder(version, _FIRST_BATCH))
+
+    def _fold(self, without_batch: str) -> None:
+        """Start a version in which the small files of each shelf are merged."""
+        sizes = self.data_files(without_batch)
+        small = [file for file, size in sizes.items() if size < SMALL_FILE_BYTES]
+        per_shelf = Counter(map(_shelf_of, small))
+        merged = [file for file in small if per_shelf[_shelf_of(file)] > 1]
+        self.replace(self.read_files(merged).hint("rebalance"), keeping=sizes.keys() - merged)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        writer = rows.selectExpr(*self.schema.names).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        rows = rows.selectExpr(*self.schema.names)
+        if self.shelved_by:
+            rows = rows.withColumn("shelf", F.expr(self.shelved_by)).hint("rebalance", "shelf")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = writer.option("partitionOverwriteMode", "static")
+        writer.parquet(folder, mode="overwrite", partitionBy="shelf" if self.shelved_by else None)
+
+    def _version_folder(self, version: int) -> str:
+        return f"{self.path}/{_VERSION_PREFIX}{version}"
 
     def _folder(self, version: int, batch: str) -> str:
-        return f"{self.path}/{_VERSION_PREFIX}{version}/batch={batch}"
+        return f"{self._version_folder(version)}/batch={batch}"
 
     def _versions(self) -> list[int]:
         names = files.children(self.spark, self.path, f"{_VERSION_PREFIX}*")
         return [int(name.removeprefix(_VERSION_PREFIX)) for name in names]
 
+    def _batches(self, version: int) -> list[str]:
+        names = files.children(self.spark, self._version_folder(version), "batch=*")
+        return [name.removeprefix("batch=") for name in names]
+
     def _current_version(self) -> int:
         newest_first = sorted(self._versions(), reverse=True)
         complete = (v for v in newest_first if files.exists(self.spark, f"{self._folder(v, _FIRST_BATCH)}/_SUCCESS"))
         return next(complete, 0)
 
-    def _current_paths(self, without_batch: str | None) -> list[str]:
+    def _current_paths(self, without_batch: str | None, shelves: Collection[int] | None = None) -> list[str]:
         if not self._versions():
             return [self.path]
         version = self._current_version()
-        paths = [f"{self.path}/{_VERSION_PREFIX}{version}"]
-        if without_batch and files.exists(self.spark, left_out := self._folder(version, without_batch)):
-            paths = [f"{paths[0]}/{name}" for name in files.children(self.spark, paths[0], "batch=*")]
-            paths.remove(left_out)
+        own = [self._folder(version, batch) for batch in self._batches(version) if batch != without_batch]
+        if shelves is None:
+            return own + self._carried(version)
+        wanted = f"shelf={{{','.join(map(str, shelves))}}}"
+        own = [f"{folder}/{name}" for folder in own for name in files.children(self.spark, folder, wanted)]
+        return own + [file for file in self._carried(version) if _shelf_of(file) in shelves]
+
+    def _carried(self, version: int) -> list[str]:
         if version == 0:
             names = files.children(self.spark, self.path)
-            paths += [f"{self.path}/{name}" for name in names if not name.startswith((_VERSION_PREFIX, "_", "."))]
-        return paths
+            return [f"{self.path}/{name}" for name in names if not name.startswith((_VERSION_PREFIX, "_", "."))]
+        manifest = files.read_bytes(self.spark, f"{self._version_folder(version)}/{_MANIFEST}")
+        return [self.path + file for file in manifest.decode().splitlines()]
+
+
+def _shelf_of(file: str) -> int | None:
+    shelf = re.search(r"/shelf=(-?\d+)/[^/]+$", file)
+    return int(shelf[1]) if shelf else None
 
 
 class KeyedTable:

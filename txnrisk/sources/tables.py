@@ -1,13 +1,19 @@
 """Open a table by its location."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from txnrisk.runtime import scratch_path
 from txnrisk.schemas import SCORED
 from txnrisk.sources import files
 from txnrisk.sources.csv_files import read_csv, schema_of_header
+from txnrisk.sources.csv_lines import land_files
 from txnrisk.sources.database import DEFAULT_TABLE, DatabaseTable, configured_properties
 from txnrisk.sources.folder_table import FolderTable
 
+log = logging.getLogger(__name__)
+
 FILE_FORMATS = ("csv", "parquet")
 
 Table = DatabaseTable | FolderTable
@@ -22,14 +28,34 @@ def open_scored_table(spark: SparkSession, location: str | Table, name: str = DE
     return FolderTable(spark, location, SCORED)
 
 
-def read_scored_table(spark: SparkSession, location: str | Table, output_path: str) -> DataFrame:
-    """The rows of a scored table, for a job that replaces `output_path`. Fails if the table is absent or lies there."""
+def open_as_input(spark: SparkSession, location: str | Table, output_path: str) -> Table:
+    """A scored table for a job that replaces `output_path`. Fails if the table is absent or lies there."""
     table = open_scored_table(spark, location)
     if isinstance(table, FolderTable):
         files.require_apart(spark, table.path, output_path)
         if not table.exists():
             raise FileNotFoundError(f"there is no scored table at {table.path}")
-    return table.read().select(SCORED.names)
+    return table
+
+
+def read_scored_table(spark: SparkSession, location: str | Table, output_path: str) -> DataFrame:
+    """The seven scored columns of the table that `open_as_input` gives."""
+    return open_as_input(spark, location, output_path).read().select(SCORED.names)
+
+
+def read_raw_payments(spark: SparkSession, path: str, file_format: str, landing_path: str | None = None) -> DataFrame:
+    """`read_payments` for input that nobody has cleaned. CSV records come with their `line_id`.
+
+    Malformed lines are quarantined at `landing_path`, or else in scratch space until the application ends.
+    """
+    if file_format != "csv":
+        return read_payments(spark, path, file_format)
+    landing_path = landing_path or scratch_path(spark, "landing")
+    files.require_apart(spark, path, landing_path)
+    landing = land_files(spark, path, landing_path)
+    if malformed := landing.quarantine.count():
+        log.warning("%d malformed lines are quarantined at %s", malformed, landing_path)
+    return landing.records
 
 
 def read_payments(spark: SparkSession, path: str, file_format: str) -> DataFrame:

@@ -4,12 +4,14 @@ Both deliver `message_id`, `topic_partition`, `broker_time` and `value`. Kafka n
 package `spark-sql-kafka-0-10` on the class path.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.runtime import settings_under
 from txnrisk.schemas import MESSAGE, TIMESTAMP, schema_of
 from txnrisk.sources import files
 
@@ -17,6 +19,10 @@ DEFAULT_TOPIC = "transactions"
 STARTING_POSITIONS = ("latest", "earliest")
 
 _KAFKA_SCHEME = "kafka://"
+_SETTINGS_PREFIX = "spark.txnrisk.kafka."
+
+# Each send to a message folder makes a subfolder with this name, followed by the least id that it may use.
+_SEND_PREFIX = "first_id="
 
 # A Kafka message's id holds its partition in this many low bits, and its offset above them.
 _PARTITION_BITS = 16
@@ -49,12 +55,16 @@ LATEST = Start("latest")
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a Kafka cluster. `batch_limit` is the most messages in one micro-batch."""
+    """A topic on a Kafka cluster. `batch_limit` is the most messages in one micro-batch.
+
+    `client_settings` are passed to Kafka's clients: `client.id`, and whatever SASL or TLS need.
+    """
 
     spark: SparkSession
     servers: str
     name: str = DEFAULT_TOPIC
     batch_limit: int | None = None
+    client_settings: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self) -> DataFrame:
         """All messages that the topic holds now."""
@@ -70,7 +80,7 @@ class KafkaTopic:
 
     def read_options(self, start: Start) -> dict[str, str]:
         """The connector's options for reading from `start`."""
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
+        options = {**self._client_options(), "subscribe": self.name}
         if start.time:
             options["startingTimestamp"] = str(int(start.time.timestamp() * 1000))
             options["startingOffsetsByTimestampStrategy"] = "latest"
@@ -84,7 +94,11 @@ class KafkaTopic:
 
     def write_options(self) -> dict[str, str]:
         """The connector's options for sending."""
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all"}
+        return {"kafka.acks": "all", **self._client_options(), "topic": self.name}
+
+    def _client_options(self) -> dict[str, str]:
+        settings = {**self.client_settings, "bootstrap.servers": self.servers}
+        return {f"kafka.{name}": value for name, value in settings.items()}
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -118,14 +132,21 @@ class FolderTopic:
 
     def send(self, messages: DataFrame) -> None:
         """Add each `value` as a message. None appears before all are written, and a failed write fails the job."""
-        stored = files.read_parquet_tree(self.spark, MESSAGE, self.path)
-        last_id = stored.agg(F.max("message_id")).first()[0] or 0
+        first_id = self._next_id()
         messages.selectExpr(
-            f"{last_id + 1} + monotonically_increasing_id() AS message_id",
+            f"{first_id} + monotonically_increasing_id() AS message_id",
             "spark_partition_id() AS topic_partition",
             "current_timestamp() AS broker_time",
             "value",
-        ).write.mode("append").parquet(self.path)
+        ).write.parquet(f"{self.path}/{_SEND_PREFIX}{first_id}")
+
+    def _next_id(self) -> int:
+        """An id above all that were used. Only the latest send is read for that."""
+        sends = files.children(self.spark, self.path, f"{_SEND_PREFIX}*")
+        latest = max((int(name.removeprefix(_SEND_PREFIX)) for name in sends), default=0)
+        folder = f"{self.path}/{_SEND_PREFIX}{latest}" if sends else self.path
+        last_id = files.read_parquet_tree(self.spark, MESSAGE, folder).agg(F.max("message_id")).first()[0]
+        return max(latest, last_id or 0) + 1
 
     def _first_start(self, checkpoint: str | None) -> datetime:
         if checkpoint is None:
@@ -142,9 +163,15 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
-def open_topic(spark: SparkSession, location: str, batch_limit: int | None = None) -> Topic:
-    """The topic at `kafka://host:port[,host:port][/name]`, or the message folder at any other location."""
+def open_topic(
+    spark: SparkSession, location: str, batch_limit: int | None = None, client_settings: Mapping[str, str] | None = None
+) -> Topic:
+    """The topic at `kafka://host:port[,host:port][/name]`, or the message folder at any other location.
+
+    Kafka's clients get the session's `spark.txnrisk.kafka.<setting>`, overridden by `client_settings`.
+    """
     if not location.startswith(_KAFKA_SCHEME):
         return FolderTopic(spark, location, batch_limit)
     servers, _, name = location.removeprefix(_KAFKA_SCHEME).partition("/")
-    return KafkaTopic(spark, servers, name or DEFAULT_TOPIC, batch_limit)
+    settings = {**settings_under(spark, _SETTINGS_PREFIX), **(client_settings or {})}
+    return KafkaTopic(spark, servers, name or DEFAULT_TOPIC, batch_limit, settings)

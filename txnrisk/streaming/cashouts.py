@@ -1,7 +1,7 @@
 """Spot transfers whose recipient soon cashes out the same amount.
 
-Either leg of a pair may arrive however late, so no leg can ever be forgotten. They are kept in Parquet by day
-instead of in a state store: a micro-batch reads only the days that it touches, and hot keys can be salted.
+Either leg of a pair may arrive however late, so no leg can ever be forgotten. They are kept in Parquet by time slot
+instead of in a state store: a micro-batch reads only the slots that it touches, and hot keys can be salted.
 """
 
 from pyspark.sql import DataFrame
@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.functions.numbers import all_finite, floor_div
-from txnrisk.functions.periods import DAY, HOUR, epoch_day
+from txnrisk.functions.periods import HOUR
 from txnrisk.operators.skew import narrow_to_keys, salted_inner_join
 from txnrisk.runtime import cached
-from txnrisk.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, schema_of
-from txnrisk.sources import files
+from txnrisk.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, schema_of, types_of
 from txnrisk.sources.events import decode_events
 from txnrisk.sources.folder_table import FolderTable
 from txnrisk.streaming.runner import MicroBatch, Run, start_stream
@@ -23,9 +22,10 @@ CASHOUT_PAIR = schema_of(
 )
 
 _LEG = schema_of(message_id=BIGINT, is_transfer=BOOLEAN, account=STRING, amount=DOUBLE, timestamp=BIGINT)
+_SLOTTED_LEG = schema_of(**types_of(_LEG), slot=BIGINT)
 
-# Days are filed in a ring of this many folders, so that stray timestamps cannot create folders without end.
-_SHELVES = 512
+# Slots are filed on a ring of this many shelves, so that stray timestamps cannot create folders without end.
+_SHELVES = 16_384
 
 
 def payment_legs(messages: DataFrame) -> DataFrame:
@@ -58,32 +58,25 @@ def start_pairing(
     messages: DataFrame, pairs: FolderTable, legs_path: str, run: Run, max_seconds: int = HOUR
 ) -> StreamingQuery:
     """Append each pair to `pairs` as soon as both its legs have arrived. `legs_path` belongs to this stream."""
-    if not 0 < max_seconds <= DAY:
-        raise ValueError("the gap between transfer and cash-out must be positive and at most a day")
+    if max_seconds <= 0:
+        raise ValueError("the gap between transfer and cash-out must be positive")
+    legs = FolderTable(messages.sparkSession, legs_path, _SLOTTED_LEG, shelved_by=f"pmod(slot, {_SHELVES})")
 
     def pair_batch(batch: MicroBatch) -> None:
-        with cached(batch.rows.withColumn("shelf", F.pmod(epoch_day(F.col("timestamp")), F.lit(_SHELVES)))) as shelved:
-            new, earlier = shelved.drop("shelf"), _nearby_legs(shelved, legs_path, batch.id)
-            if earlier is None:
-                pairs.append(pair_legs(new, new, max_seconds), batch.name)
-            else:
+        with cached(batch.rows.withColumn("slot", floor_div(F.col("timestamp"), max_seconds))) as new:
+            if legs.exists():
+                earlier = legs.read(without_batch=batch.name, shelves=_shelves_of_partners(new))
                 with cached(narrow_to_keys(earlier, new, ["account", "amount"])) as related:
                     of_new_transfers = pair_legs(new, new.union(related), max_seconds)
                     pairs.append(of_new_transfers.union(pair_legs(related, new, max_seconds)), batch.name)
-
-            writer = shelved.withColumn("batch_id", F.lit(batch.id)).write.partitionBy("shelf", "batch_id")
-            writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(legs_path)
+            else:
+                pairs.append(pair_legs(new, new, max_seconds), batch.name)
+            legs.append(new, batch.name)
 
     return start_stream(payment_legs(messages), pair_batch, run)
 
 
-def _nearby_legs(shelved: DataFrame, legs_path: str, batch_id: int) -> DataFrame | None:
-    """The legs of earlier batches from the days of the new ones and the days next to those, if there are any."""
-    spark = shelved.sparkSession
-    stored = set(files.children(spark, legs_path))
-    touched = shelved.select("shelf").distinct().collect() if stored else []
-    nearby = stored & {f"shelf={(row.shelf + step) % _SHELVES}" for row in touched for step in (-1, 0, 1)}
-    if not nearby:
-        return None
-    legs = spark.read.schema(_LEG).option("basePath", legs_path).parquet(*[f"{legs_path}/{name}" for name in nearby])
-    return legs.where(F.col("batch_id") < batch_id).select(_LEG.names)
+def _shelves_of_partners(legs: DataFrame) -> set[int]:
+    """A transfer's cash-outs lie in its own slot or the next, and a cash-out's transfers in its own or the last."""
+    slots = legs.selectExpr("explode(array(slot, if(is_transfer, slot + 1, slot - 1))) AS slot")
+    return {shelf for (shelf,) in slots.selectExpr(f"pmod(slot, {_SHELVES})").distinct().collect()}

@@ -4,7 +4,9 @@ A scorer that reloads its model before every micro-batch switches over without b
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,18 +19,19 @@ from txnrisk.ledger.cleaning import new_payments
 from txnrisk.model.joint_fit import Fit, count_parts, fit_jointly
 from txnrisk.model.logistic import LogisticModel
 from txnrisk.model.scoring import score_with_each
-from txnrisk.model.store import add_model_version, load_model
+from txnrisk.model.store import add_model_version, load_model, save_model
 from txnrisk.model.training import LabelCounts, Recipe, log_loss
 from txnrisk.operators.sampling import split_train_test
 from txnrisk.schemas import BIGINT, BOOLEAN, DOUBLE, LEDGER, PAYMENT_KEY, schema_of
-from txnrisk.sources.csv_lines import land_lines, number_lines, with_origin
+from txnrisk.sources import files
+from txnrisk.sources.csv_lines import Landing, land_headed_lines, land_lines, number_lines, with_origin
 from txnrisk.sources.folder_table import FolderTable
 from txnrisk.streaming.runner import MicroBatch, Run, start_stream
 
 log = logging.getLogger(__name__)
 
 # Deliveries hold little fraud, so classes are weighted to the usual mix. Ample data needs only a light penalty.
-RETRAINING_RECIPE = Recipe(strength=0.01, max_iterations=30, fraud_share=TRAINING_FRAUD_SHARE)
+RETRAINING_RECIPE = Recipe(strength=0.01, fraud_share=TRAINING_FRAUD_SHARE)
 
 _TRAINING, _HELD_OUT = range(2)
 
@@ -65,37 +68,43 @@ class Retrainer:
 
     def start(self, lines: DataFrame, run: Run) -> StreamingQuery:
         """Start on a stream of CSV lines with the columns `line_id`, `file_name` and `line`."""
-        return start_stream(lines, self._handle, run)
+        return start_stream(lines, partial(self._handle, land_lines), run)
 
     def watch(self, csv_path: str, run: Run) -> StreamingQuery:
-        """Start on a folder into which whole CSV files are moved."""
-        text = with_origin(self.base_payments.sparkSession.readStream.text(csv_path))
-        return start_stream(text, lambda batch: self._handle(replace(batch, rows=number_lines(batch.rows))), run)
+        """Start on a folder into which whole CSV files are moved. No file is too old, and no bad one stops it."""
 
-    def _handle(self, batch: MicroBatch) -> None:
-        if not self.decisions.read_batch(batch.name).isEmpty():
-            return
+        def land(text: DataFrame, path: str) -> Landing:
+            return land_headed_lines(number_lines(text), path, quarantine_bad_files=True)
+
+        text = with_origin(files.tree_stream_reader(self.base_payments.sparkSession).text(csv_path))
+        return start_stream(text, partial(self._handle, land), run)
+
+    def _handle(self, land: Callable[[DataFrame, str], Landing], batch: MicroBatch) -> None:
+        """A decision is stored before it is carried out, so that a replay completes it instead of deciding anew."""
         spark = self.base_payments.sparkSession
-        payments, added = self._take_in(batch)
-        incumbent = load_model(spark, self.model_path)
-        decision = {"batch_id": batch.id, "new_payments": added, "promoted": False, "model_id": incumbent.model_id}
-        if added:
-            decision.update(self._challenge(incumbent, payments))
+        incumbent, candidate_path = load_model(spark, self.model_path), f"{self.workspace}/candidates/{batch.name}"
+        if stored := self.decisions.read_batch(batch.name).first():
+            decision = stored.asDict()
+        else:
+            payments, added = self._take_in(land(batch.rows, f"{self.workspace}/deliveries/{batch.name}"), batch.name)
+            decision = {"batch_id": batch.id, "new_payments": added, "promoted": False, "model_id": incumbent.model_id}
+            if added:
+                decision.update(self._challenge(incumbent, payments, candidate_path))
+            self.decisions.append(constant_rows(spark, [decision], DECISION), batch.name)
+        if decision["promoted"] and incumbent.model_id < decision["model_id"]:
+            add_model_version(spark, load_model(spark, candidate_path), self.model_path)
         log.info("retraining: %s", decision)
-        self.decisions.append(constant_rows(spark, [decision], DECISION), batch.name)
 
-    def _take_in(self, batch: MicroBatch) -> tuple[DataFrame, int]:
+    def _take_in(self, delivery: Landing, batch: str) -> tuple[DataFrame, int]:
         """Store the delivery's unknown payments. Return all labelled payments, and how many the delivery added."""
         delivered = FolderTable(self.base_payments.sparkSession, f"{self.workspace}/payments", LEDGER)
-        known = self.base_payments.select(LEDGER.names).union(delivered.read(without_batch=batch.name))
-
-        records = land_lines(batch.rows, f"{self.workspace}/deliveries/{batch.name}").records
-        unknown = new_payments(records.where(is_labelled()), known, "line_id")
-        added = delivered.read_batch(delivered.append(unknown, batch.name))
+        known = self.base_payments.select(LEDGER.names).union(delivered.read(without_batch=batch))
+        unknown = new_payments(delivery.records.select("line_id", *LEDGER.names).where(is_labelled()), known, "line_id")
+        added = delivered.read_batch(delivered.append(unknown, batch))
         return known.union(added).where(is_labelled()), added.count()
 
-    def _challenge(self, incumbent: LogisticModel, payments: DataFrame) -> dict[str, object]:
-        """Fit a candidate and promote it if it is better. Return the fields of the decision that this settles."""
+    def _challenge(self, incumbent: LogisticModel, payments: DataFrame, candidate_path: str) -> dict[str, object]:
+        """Fit a candidate and save it if it is better. Return the fields of the decision that this settles."""
         payments = split_train_test(payments, PAYMENT_KEY)
         payments = payments.withColumn("part", F.when(F.col("split") == "train", _TRAINING).otherwise(_HELD_OUT))
         parts = {_TRAINING: LabelCounts(), _HELD_OUT: LabelCounts()} | count_parts(payments)
@@ -103,13 +112,13 @@ class Retrainer:
         if not all(part.has_both_labels for part in parts.values()):
             return {"held_out_rows": counts.rows}
 
-        (fitted,) = fit_jointly(payments, parts, [Fit(self.recipe, [_TRAINING])])
+        (fitted,) = fit_jointly(payments, parts, [Fit(self.recipe, [_TRAINING], start=incumbent)])
         candidate = replace(fitted, model_id=incumbent.model_id + 1)
         loss = F.avg(counts.row_weight(self.recipe.fraud_share) * log_loss())
         losses = dict(score_with_each(held_out, [incumbent, candidate]).groupBy("model_id").agg(loss).collect())
         promoted = losses[candidate.model_id] < losses[incumbent.model_id] * (1 - self.min_gain)
         if promoted:
-            add_model_version(payments.sparkSession, candidate, self.model_path)
+            save_model(payments.sparkSession, candidate, candidate_path)
         return {
             "held_out_rows": counts.rows,
             "incumbent_log_loss": losses[incumbent.model_id],

@@ -33,11 +33,13 @@ class Run:
 
     `checkpoint` must be on storage that all executors share, and belong to this stream alone. A `continuous`
     stream starts a micro-batch at most once in `interval_seconds`; longer intervals make fewer, larger files.
+    `state_partitions` overrides a stream's own choice of how many tasks share its state, at its first start.
     """
 
     checkpoint: str
     continuous: bool = False
     interval_seconds: int = 0
+    state_partitions: int | None = None
 
 
 @dataclass(frozen=True)
@@ -65,8 +67,9 @@ def start_stream(
 
     trigger = {"processingTime": f"{run.interval_seconds} seconds"} if run.continuous else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(handle_named).outputMode(output_mode).trigger(**trigger)
+    chosen = {"spark.sql.shuffle.partitions": str(run.state_partitions)} if run.state_partitions else {}
     # A stream copies the session's settings as it starts, so they can be put back right afterwards.
-    with _STARTING, session_settings(rows.sparkSession, settings or {}):
+    with _STARTING, session_settings(rows.sparkSession, {**(settings or {}), **chosen}):
         return writer.start(checkpointLocation=run.checkpoint)
 
 
