@@ -57,6 +57,24 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     )
 
 
+def follow_to_ends(edges: DataFrame) -> DataFrame:
+    """For each `source`, the `target` at which its path ends and the number of `hops` to there.
+
+    No node may have two outgoing edges, and no path may be a cycle. Every pass doubles the distance covered.
+    """
+    paths = edges.selectExpr("source", "target", "1L AS hops", "false AS ended")
+    while not (going := paths.where("NOT ended")).isEmpty():
+        onward = paths.selectExpr("source AS target", "struct(target, hops, ended) AS onward")
+        extended = salted_join(going, onward, ["target"], "source", "left").selectExpr(
+            "source",
+            "coalesce(onward.target, target) AS target",
+            "hops + coalesce(onward.hops, 0) AS hops",
+            "coalesce(onward.ended, true) AS ended",
+        )
+        paths = materialize(paths.where("ended").union(extended).hint("rebalance"), "paths")
+    return paths.drop("ended")
+
+
 def propagate(edges: DataFrame, seeds: DataFrame, damping: float, iterations: int) -> DataFrame:
     """Personalised PageRank: spread the `score` of the seed nodes along edges, in proportion to `weight`.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.ledger import accounts, anomalies, estimates
+from txnrisk.ledger import accounts, anomalies, estimates, trails
 from txnrisk.plans import shared_sql as sql
 from txnrisk.sources.data_folder import DataFolder
 
@@ -44,6 +44,33 @@ FROM days GROUP BY account HAVING pass_through_days > 0
 """
 
 
+def transfer_money_trails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the money of each transfer ends up when it is passed on from account to account."""
+    return trails.trace_transfers(DataFolder(spark, data_dir).ledger)
+
+
+TRANSFER_MONEY_TRAILS_SQL = """
+WITH RECURSIVE
+    moves AS (
+        SELECT * FROM raw_transactions
+        WHERE type IN ('TRANSFER', 'CASH_OUT') AND step IS NOT NULL AND nameOrig IS NOT NULL AND nameDest IS NOT NULL
+              AND isfinite(amount) AND amount > 0),
+    successors AS (
+        SELECT t.row_id AS passed, arg_min(n.row_id, (n.step, n.row_id)) AS successor
+        FROM moves t JOIN moves n ON n.nameOrig = t.nameDest
+        WHERE t.type = 'TRANSFER' AND (n.step, n.row_id) > (t.step, t.row_id) AND n.step::BIGINT - t.step <= 24
+              AND n.amount BETWEEN 0.9::DOUBLE * t.amount AND t.amount
+        GROUP BY passed),
+    trails(start, payments, reached) AS (
+        SELECT row_id, 1::BIGINT, row_id FROM moves WHERE type = 'TRANSFER'
+        UNION ALL SELECT start, payments + 1, successor FROM trails JOIN successors ON passed = reached)
+SELECT start AS row_id, payments, reached AS last_row_id, z.nameDest AS last_recipient, z.amount AS last_amount,
+       z.step::BIGINT - a.step AS steps_elapsed, z.type = 'CASH_OUT' AS cashed_out
+FROM trails JOIN moves a ON a.row_id = start JOIN moves z ON z.row_id = reached
+QUALIFY payments = max(payments) OVER (PARTITION BY start)
+"""
+
+
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that fraudulent payments connect, grouped into rings."""
     return accounts.find_fraud_rings(DataFolder(spark, data_dir).ledger)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.jobs.score import score_ledger
 from txnrisk.model import explanation, scoring
+from txnrisk.model.precedents import find_precedents
 from txnrisk.model.store import load_model, load_model_versions
 from txnrisk.plans import shared_sql as sql
 from txnrisk.runtime import scratch_path
@@ -48,6 +49,12 @@ QUALIFY position <= 3
 """
 
 
+def alert_precedents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each predicted fraud in the ledger, five similar payments of the training set and their labels."""
+    data = DataFolder(spark, data_dir)
+    return find_precedents(data.ledger, data.training, load_model(spark, data.model_path))
+
+
 def score_with_model_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """For audits: each event scored with the model version that was newest when it was sent."""
     data = DataFolder(spark, data_dir)
