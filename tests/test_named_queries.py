@@ -14,14 +14,6 @@ NEED_LABELS = {"expected_fraud_losses"}
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.fixture
-def explained_writes(spark, monkeypatch):
-    """Print the plan of every table that gets written, since a query that reads one back shows only that scan."""
-    frame_class = type(spark.range(0))
-    write = frame_class.write.fget
-    monkeypatch.setattr(frame_class, "write", property(lambda df: df.explain() or write(df)))
-
-
 @pytest.mark.usefixtures("explained_writes")
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_the_sample_tables(spark, sample_dir, name, capsys):

@@ -111,10 +111,10 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     assert_rows(salted_join(skewed, other, ["key"], "id", how), skewed.join(other, "key", how))
 
 
-@pytest.mark.parametrize("max_bytes", [0, 10**6])
-def test_a_lookup_gives_the_same_rows_whatever_its_size(spark, skewed, max_bytes):
+@pytest.mark.parametrize(("max_bytes", "spread_by"), [(0, "id"), (0, None), (10**6, "id")])
+def test_a_lookup_gives_the_same_rows_whatever_its_size(spark, skewed, max_bytes, spread_by):
     lookup = spark.range(500).selectExpr("id AS key", "-id AS tag")
-    joined = lookup_join(skewed, lookup, ["key"], "id", max_bytes=max_bytes)
+    joined = lookup_join(skewed, lookup, ["key"], spread_by, max_bytes=max_bytes)
     assert_rows(joined, skewed.join(lookup, "key", "left"))
 
 

@@ -84,15 +84,18 @@ def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
-    spread_by: str | Column,
+    spread_by: str | Column | None,
     how: str = "left",
     max_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join a stored or cached table that is usually small. It is broadcast if it measures small, and else salted."""
+    """Join a stored or cached table that is usually small. It is broadcast if it measures small, and else salted.
+
+    Where the keys of `rows` are all but unique, `spread_by` is None, which spares the search for hot ones.
+    """
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= max_bytes:
         return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, spread_by, how)
+    return rows.join(lookup, list(on), how) if spread_by is None else salted_join(rows, lookup, on, spread_by, how)
 
 
 def narrow_to_keys(
