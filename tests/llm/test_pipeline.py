@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import CLASHING, PASSWORD, read_rows
+from txnrisk.runtime import session_settings
 
 TOXIC = set(range(0, 240, 6))
 CONTAMINATED = {1004, 1012}
@@ -34,8 +35,10 @@ def test_the_secrets_stage_changes_only_the_texts_with_secrets(spark, odd_corpus
     assert changed.n_chars == len(changed.text)
 
 
-def test_every_decision_holds_in_the_final_mix(spark, odd_corpus_dir):
-    rows = corpus_pipeline.run(spark, odd_corpus_dir).collect()
+def test_every_decision_holds_in_the_final_mix_also_if_findings_are_not_broadcast(spark, odd_corpus_dir, monkeypatch):
+    monkeypatch.setattr("txnrisk.llm.documents.MAX_BROADCAST_BYTES", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = corpus_pipeline.run(spark, odd_corpus_dir).collect()
     assert len(rows) > 100 and not {row.doc_id for row in rows} & (TOXIC | CONTAMINATED | {1008, 1010})
     assert not [row for row in rows if PASSWORD in row.text]
     assert max(Counter((row.text, row.epoch) for row in rows).values()) == 1

@@ -15,8 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm.documents import pack, per_text, replace_spans, row_key, unpack, unpack_with_text, whole_text
-from txnrisk.operators.skew import lookup_join
+from txnrisk.llm.documents import attach, pack, per_text, replace_spans, row_key, unpack, unpack_with_text, whole_text
 from txnrisk.runtime import materialize
 
 WINDOW_WORDS = 10
@@ -159,7 +158,7 @@ def _with_hits(docs: DataFrame, benchmark: DataFrame, window: int, max_bytes: in
     gathered = [F.flatten(F.collect_list(f"scan.{name}")).alias(f"more_{name}") for name in ("spans", "items")]
     more = materialize(hits.distinct().groupBy("key").agg(*gathered), "hits")
     combined = {name: F.concat(name, F.coalesce(f"more_{name}", F.array())) for name in ("spans", "items")}
-    return lookup_join(scanned, more, ["key"], "key").withColumns(combined)
+    return attach(scanned, more).withColumns(combined)
 
 
 def _scan(spark: SparkSession, index: WindowIndex) -> Column:

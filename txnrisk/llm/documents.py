@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from txnrisk.operators.skew import MAX_BROADCAST_BYTES, lookup_join
 from txnrisk.runtime import ship_library
 
 # The characters between words, for use in a character class. `bytes.split` cuts at the same ones.
@@ -51,6 +52,11 @@ def pack(docs: DataFrame, **working: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("doc"), *[column.alias(name) for name, column in working.items()])
 
 
+def attach(packed: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join a stored table by `key`, a `row_key`. The documents are shuffled only if it is too large to broadcast."""
+    return lookup_join(packed, findings, ["key"], None, how, MAX_BROADCAST_BYTES)
+
+
 def unpack(packed: DataFrame, **results: Column) -> DataFrame:
     """Undo `pack`. Each result replaces the document's column of its name, or else follows them."""
     columns = {name.lower(): F.col("doc")[name].alias(name) for name in packed.schema["doc"].dataType.names}

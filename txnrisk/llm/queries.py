@@ -33,7 +33,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = F.transform(secrets, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
         return F.array_join(spans, ",")
 
-    return scan_secrets(CorpusFolder(spark, data_dir).documents).select(
+    return scan_secrets(CorpusFolder(spark, data_dir).documents.select("doc_id", "text", "source")).select(
         "doc_id",
         *[F.size(having("kind", kind)).cast("bigint").alias(f"n_{kind}") for kind in certain_kinds],
         F.sha2(listed(having("kind", *certain_kinds)), 256).alias("base_sha256"),
@@ -67,7 +67,7 @@ def word_piece_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document how many of its words come from benchmark items, and a digest of those items' ids."""
     corpus = CorpusFolder(spark, data_dir)
-    return find_contamination(corpus.documents, corpus.benchmark).select(
+    return find_contamination(corpus.documents.select("doc_id", "text"), corpus.benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",

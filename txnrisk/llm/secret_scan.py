@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.llm.documents import pack, replace_spans, row_key, unpack, unpack_with_text, whole_text
-from txnrisk.operators.skew import lookup_join, salted_join
+from txnrisk.llm.documents import attach, pack, replace_spans, row_key, unpack, unpack_with_text, whole_text
+from txnrisk.operators.skew import salted_join
 from txnrisk.runtime import materialize
 
 
@@ -144,5 +144,4 @@ def _with_secrets(docs: DataFrame, owner: str, repository: str, min_example_owne
     finding = F.struct("start", "end", "kind", "secret_sha256", "n_owners", "n_repositories", "verdict")
     in_order = F.sort_array(F.collect_set(F.struct("start", "rule", finding.alias("finding"))))["finding"]
     listed = materialize(findings.groupBy("key").agg(in_order.alias("secrets")), "secrets")
-    attached = lookup_join(pack(docs, key=row_key()), listed, ["key"], "key")
-    return attached.withColumn("secrets", F.coalesce("secrets", F.array()))
+    return attach(pack(docs, key=row_key()), listed).withColumn("secrets", F.coalesce("secrets", F.array()))

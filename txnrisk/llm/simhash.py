@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from txnrisk.llm.documents import pack, per_text, row_key, unpack
+from txnrisk.llm.documents import attach, pack, per_text, row_key, unpack
 from txnrisk.operators.graph import connected_components
 from txnrisk.operators.skew import lookup_join, salted_join
 from txnrisk.runtime import materialize, ship_library
@@ -34,16 +34,19 @@ BLOCK_SIZE = 4096
 _INDEXED_AT_ONCE, _TALLIED_AT_ONCE = 50_000, 1_000_000
 
 
-def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
-    """The bits that are set in over half of the XXH64 hashes of a text's shingles, as a signed number.
+def shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
+    """The XXH64 hash of every run of so many words. A shorter text is one shingle, and an empty one has none.
 
-    Words lie between ASCII white space, with A to Z in lower case. A shorter text is one shingle; an empty one gives 0.
+    Words lie between ASCII white space, with A to Z in lower case.
     """
     words = text.lower().split()
-    if not words:
-        return 0
     shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
+    return np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
+
+
+def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
+    """The bits that are set in over half of a text's `shingle_hashes`, as a signed number."""
+    hashes = shingle_hashes(text, shingle_words)
     votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
     return np.packbits(votes > len(hashes) // 2).view(np.int64).item()
 
@@ -69,7 +72,7 @@ def drop_near_duplicates(
     fates = grouped.groupBy("key", (F.col("key") == F.col("keeper")).alias("stays")).count()
     exceptions = materialize(fates.where("NOT stays OR count > 1").drop("count"), "duplicates")
 
-    judged = lookup_join(pack(docs, key=row_key()), exceptions, ["key"], "key")
+    judged = attach(pack(docs, key=row_key()), exceptions)
     kept = judged.where("stays IS NULL").select("doc")
     if not exceptions.where("stays").isEmpty():
         one_copy = F.min_by("doc", F.xxhash64(F.to_json("doc"))).alias("doc")
