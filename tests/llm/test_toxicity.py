@@ -78,6 +78,14 @@ def test_learning_finds_the_insults_and_their_harmless_look_alikes(spark):
     assert set(lexicon.weights) == set(INSULTS) and lexicon.harmless == {"blackhead"}
 
 
+def test_a_third_of_the_sample_in_near_copies_of_one_toxic_text_adds_no_term(spark):
+    copied = abusive(99) + prose(99, 300)
+    toxic = [*map(abusive, range(60)), *(f"{copied[:place]}x{copied[place:]}" for place in range(0, 1800, 10))]
+    labels = frame(spark, [{"doc_id": i, "toxic": int(i < 240)} for i in range(540)], "doc_id bigint, toxic int")
+    model = fit_toxicity(documents_of(spark, [*toxic, *map(prose, range(300))]), labels)
+    assert set(model.lexicon.weights) == set(INSULTS)
+
+
 def test_the_training_sample_is_bounded_and_repeats(spark):
     docs = documents_of(spark, [document(i % 100, str(i)) for i in range(300)])
     labels = spark.range(100).selectExpr("id AS doc_id", "id % 2 AS toxic")

@@ -1,15 +1,20 @@
 """The labelled documents that classifiers learn from."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.documents import whole_text
+from txnrisk.llm.documents import per_text, whole_text
+from txnrisk.llm.simhash import shingle_hashes
 from txnrisk.operators.sampling import in_exact_sample
 from txnrisk.runtime import materialize
 
 # Classifiers are fitted on a uniform sample of at most this many labelled documents.
 MAX_TRAINING_DOCS = 50_000
 
+# How much of a text is its own is judged by so many of its shingles, of so many words each.
+_MARKS, _MARK_WORDS = 16, 5
+
 
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of `doc_id` as text leaves the remainder `fold`. A null id is the empty text."""
@@ -28,3 +33,20 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_docs: in
         chosen = chosen.where(in_exact_sample(chosen, ["doc_id"], max_docs, population=population))
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     return materialize(texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")), "labelled")
+
+
+def originals_of(sample: DataFrame) -> DataFrame:
+    """The documents of a `labelled_sample` whose text is mostly not in one with a lesser id and the same label.
+
+    However often a text was copied or lightly edited, it then bears witness only once.
+    """
+
+    def least_hashes(text: bytes) -> np.ndarray:
+        return np.unique(shingle_hashes(text, _MARK_WORDS).view(np.int64))[:_MARKS]
+
+    marked = sample.withColumn("marks", per_text(sample.sparkSession, least_hashes, "array<bigint>"))
+    holder = F.struct("doc_id", F.size("marks").alias("marks")).alias("holder")
+    firsts = marked.select("label", holder, F.explode_outer("marks").alias("mark")).groupBy("label", "mark")
+    owned = firsts.agg(F.min("holder").alias("holder")).groupBy("holder.doc_id", "holder.marks").count()
+    ids = materialize(owned.where("2 * count > marks").select("doc_id"), "originals")
+    return sample.join(F.broadcast(ids), "doc_id")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.additive_model import sigmoid
 from txnrisk.llm.documents import per_text
-from txnrisk.llm.labels import MAX_TRAINING_DOCS, labelled_sample
+from txnrisk.llm.labels import MAX_TRAINING_DOCS, labelled_sample, originals_of
 from txnrisk.llm.toxic_terms import HIT_TYPE, Hit, Lexicon, lower_case, split_words
 from txnrisk.runtime import materialize
 
@@ -69,7 +69,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn a model from at most `max_docs` labelled documents. Unless both labels occur, its lexicon is empty."""
     spark = docs.sparkSession
-    sample = labelled_sample(docs, labels, label, max_docs)
+    sample = originals_of(labelled_sample(docs, labels, label, max_docs))
     lexicon = learn_lexicon(sample)
     shared = spark.sparkContext.broadcast(lexicon)
     features = per_text(spark, lambda text: _evidence(shared.value, text)[0], "array<double>")
@@ -81,8 +81,8 @@ def fit_toxicity(
 def learn_lexicon(sample: DataFrame) -> Lexicon:
     """The words that explain why the documents of a `labelled_sample` are toxic.
 
-    Every word of a much copied toxic document is frequent among toxic documents. So a telling word becomes a term
-    only if it is among the most telling few of some document.
+    Harmless words can keep bad company, as in the signature of an abusive writer. So a telling word becomes a term
+    only if it is among the most telling few of some toxic document.
     """
     spark = sample.sparkSession
     words = per_text(spark, lambda text: list(_distinct_words(text)), "array<string>")
@@ -126,7 +126,7 @@ def _telling_words(vocabulary: DataFrame) -> dict[str, float]:
     # The log-likelihood ratio must be one that chance would give to about one of all tested words.
     evidence = surprise(toxic, usual) + surprise(clean, 1 - usual)
     telling = vocabulary.where((toxic >= _MIN_TOXIC_DOCS) & (weight >= _MIN_WEIGHT) & (evidence >= math.log(tested)))
-    return dict(telling.orderBy(evidence.desc(), "word").select("word", weight).take(MAX_TERMS))
+    return dict(telling.orderBy(weight.desc(), "word").select("word", weight).take(MAX_TERMS))
 
 
 def _distinct_words(text: bytes) -> set[str]:
