@@ -68,8 +68,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
     parser.add_argument("output", help="folder to create")
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page while the job runs")
     arguments = parser.parse_args()
-    run(SparkSession.builder.appName("corpus-pipeline").getOrCreate(), arguments.corpus).write.parquet(arguments.output)
+    spark = SparkSession.builder.appName("corpus-pipeline").config("spark.ui.enabled", arguments.spark_ui).getOrCreate()
+    run(spark, arguments.corpus).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
