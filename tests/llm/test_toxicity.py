@@ -38,7 +38,7 @@ def test_the_automaton_equals_comparing_with_every_term(terms, words):
 
 
 def test_forgetting_states_changes_no_match(monkeypatch):
-    monkeypatch.setattr(fuzzy_lexicon, "_MAX_STATES", 3)
+    monkeypatch.setattr(fuzzy_lexicon, "_MAX_BYTES", 3)
     lexicon = FuzzyLexicon(INSULTS)
     assert [lexicon.nearest(word) for word in ["n1twit", "hello", "lummox"]] == [(1, "nitwit"), None, (0, "lummox")]
 

@@ -1,11 +1,14 @@
 """Look up misspelt words by running a Levenshtein automaton over the trie of a lexicon."""
 
+from array import array
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-# The automaton forgets its states when it has more than this many, which bounds its memory.
-_MAX_STATES = 50_000
+# The automaton forgets its states when they take more memory than this, counting so much for each transition.
+_MAX_BYTES, _TRANSITION_BYTES = 96 * 1024 * 1024, 200
+
+_ROOT = 0
 
 
 class Match(NamedTuple):
@@ -20,9 +23,9 @@ def allowed_edits(term: str) -> int:
     return 0 if len(term) < 5 else 1 if len(term) < 9 else 2
 
 
-@dataclass(eq=False, slots=True)
+@dataclass(slots=True)
 class _TrieNode:
-    children: dict[str, "_TrieNode"] = field(default_factory=dict)
+    children: dict[str, int] = field(default_factory=dict)
     term: str | None = None
     # The most edits that any term at or below this node allows.
     budget: int = 0
@@ -30,7 +33,8 @@ class _TrieNode:
 
 @dataclass(eq=False, slots=True)
 class _State:
-    edits_by_node: dict[_TrieNode, int]
+    nodes: bytes
+    edits: bytes
     match: Match | None
     successors: dict[str, "_State"] = field(default_factory=dict)
 
@@ -43,51 +47,65 @@ class FuzzyLexicon:
     """
 
     def __init__(self, terms: Iterable[str]) -> None:
-        self._root = _TrieNode()
+        self._trie = [_TrieNode()]
         for term in terms:
-            path = [self._root]
-            for letter in term:
-                path.append(path[-1].children.setdefault(letter, _TrieNode()))
-            path[-1].term = term
-            for node in path:
-                node.budget = max(node.budget, allowed_edits(term))
+            self._insert(term)
         self._restart()
 
     def nearest(self, word: str) -> Match | None:
         """The closest term that `word` is within the allowed edits of. Ties go to the first in code point order."""
-        if len(self._states) > _MAX_STATES:
+        if self._bytes > _MAX_BYTES:
             self._restart()
         state = self._start
         for letter in word:
             state = state.successors.get(letter) or self._step(state, letter)
-            if not state.edits_by_node:
+            if not state.nodes:
                 return None
         return state.match
 
+    def _insert(self, term: str) -> None:
+        path = [self._trie[_ROOT]]
+        for letter in term:
+            if path[-1].children.setdefault(letter, len(self._trie)) == len(self._trie):
+                self._trie.append(_TrieNode())
+            path.append(self._trie[path[-1].children[letter]])
+        path[-1].term = term
+        for node in path:
+            node.budget = max(node.budget, allowed_edits(term))
+
     def _restart(self) -> None:
-        self._states: dict[frozenset, _State] = {}
-        self._start = self._state_of([(self._root, 0)])
+        self._states: dict[tuple[bytes, bytes], _State] = {}
+        self._bytes = 0
+        self._start = self._state_of([(_ROOT, 0)])
 
     def _step(self, state: _State, letter: str) -> _State:
-        """The letter is either extra, or stands rightly or wrongly for the next letter of a term."""
+        """The letter is the next one of a term, or else it is extra or stands in for that at the cost of an edit."""
         reached = []
-        for node, edits in state.edits_by_node.items():
-            reached.append((node, edits + 1))
-            reached.extend((child, edits + (expected != letter)) for expected, child in node.children.items())
+        for number, edits in zip(array("I", state.nodes), state.edits):
+            node = self._trie[number]
+            if letter in node.children:
+                reached.append((node.children[letter], edits))
+            if edits < node.budget:
+                reached.extend((other, edits + 1) for other in (number, *node.children.values()))
+        self._bytes += _TRANSITION_BYTES
         state.successors[letter] = self._state_of(reached)
         return state.successors[letter]
 
-    def _state_of(self, reached: list[tuple[_TrieNode, int]]) -> _State:
+    def _state_of(self, reached: list[tuple[int, int]]) -> _State:
         """The state of the reached nodes and of those beyond them, whose letters the word leaves out."""
-        fewest: dict[_TrieNode, int] = {}
+        fewest, matches = {}, []
         while reached:
-            node, edits = reached.pop()
-            if edits < fewest.get(node, node.budget + 1):
-                fewest[node] = edits
-                reached.extend((child, edits + 1) for child in node.children.values())
-        identity = frozenset(fewest.items())
+            number, edits = reached.pop()
+            node = self._trie[number]
+            if edits < fewest.get(number, node.budget + 1):
+                fewest[number] = edits
+                if edits < node.budget:
+                    reached.extend((child, edits + 1) for child in node.children.values())
+                if node.term is not None and edits <= allowed_edits(node.term):
+                    matches.append(Match(edits, node.term))
+        nodes = array("I", sorted(fewest))
+        identity = nodes.tobytes(), bytes(map(fewest.get, nodes))
         if identity not in self._states:
-            ended = [Match(edits, node.term) for node, edits in fewest.items() if node.term is not None]
-            accepted = [match for match in ended if match.edits <= allowed_edits(match.term)]
-            self._states[identity] = _State(fewest, min(accepted, default=None))
+            self._states[identity] = _State(*identity, min(matches, default=None))
+            self._bytes += sum(map(len, identity))
         return self._states[identity]
