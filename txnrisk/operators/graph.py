@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from txnrisk.operators.skew import HotKeys, salted_join
 from txnrisk.runtime import cached, materialize
 
+# A node with fewer edges than this is not worth spreading over tasks.
+_MIN_HUB_DEGREE = 1000
+
 # Propagation stores its scores after this many iterations, which bounds the work lost with an executor.
 _ITERATIONS_PER_SAVE = 5
 
@@ -20,32 +23,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shape (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). In every other pass it
     may not, which folds a star of any size at once.
     """
-    merges = []
-    while not merges or not edges.isEmpty():
-        merge = materialize(_least_neighbours(edges, seed=len(merges), may_stay=len(merges) % 2 == 0), "merges")
-        edges = materialize(_contract(edges, merge), "edges")
-        merges.append(merge)
-
-    components = merges.pop().selectExpr("node", "parent AS component")
-    for merge in reversed(merges):
+    passes, remaining = [], edges.count()
+    while remaining or not passes:
+        merge = materialize(_least_neighbours(edges, seed=len(passes), may_stay=len(passes) % 2 == 0), "merges")
+        degrees = merge.where(f"degree >= {_MIN_HUB_DEGREE}").selectExpr("xxhash64(node) AS key", "degree AS rows")
+        hubs = HotKeys.among(degrees, remaining, ["parent"])
+        edges = materialize(_contract(edges, merge, hubs), "edges")
+        passes, remaining = [*passes, (merge, hubs)], edges.count()
+
+    components = passes.pop()[0].selectExpr("node", "parent AS component")
+    for merge, hubs in reversed(passes):
         later = components.selectExpr("node AS parent", "component")
-        components = salted_join(merge, later, ["parent"], "node", "left").selectExpr(
-            "node", "coalesce(component, parent) AS component"
-        )
+        relabelled = hubs.join(merge, later, "node", "left")
+        components = relabelled.selectExpr("node", "coalesce(component, parent) AS component")
     return components
 
 
 def _least_neighbours(edges: DataFrame, seed: int, may_stay: bool) -> DataFrame:
-    """Each `node` with its `parent`: the one with the least hash among its neighbours and, if it may stay, itself."""
+    """Each `node` with its `degree` and `parent`: the least by hash of its neighbours and, if it may stay, itself."""
     own, other = (f"struct(xxhash64({seed}, {end}) AS priority, {end} AS node)" for end in ("node", "neighbour"))
     both_ways = "array(struct(source AS node, target AS neighbour), struct(target AS node, source AS neighbour))"
     offer = F.expr(f"least({own}, {other})" if may_stay else other)
-    return edges.selectExpr(f"inline({both_ways})").groupBy("node").agg(F.min(offer)["node"].alias("parent"))
+    by_node = edges.selectExpr(f"inline({both_ways})").groupBy("node")
+    return by_node.agg(F.min(offer)["node"].alias("parent"), F.count("*").alias("degree"))
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, merge: DataFrame, hubs: HotKeys) -> DataFrame:
     """The distinct edges that remain between different parents."""
-    hubs = HotKeys.find(edges.selectExpr("explode(array(source, target)) AS node"), ["node"])
     moved = edges
     for end, other_end in (("source", "target"), ("target", "source")):
         parents = merge.selectExpr(f"node AS {end}", f"parent AS {end}_parent")

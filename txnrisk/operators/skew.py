@@ -36,16 +36,20 @@ class HotKeys:
 
     @classmethod
     def find(cls, df: DataFrame, columns: Sequence[str]) -> "HotKeys":
-        """Find the keys of `df` that would fill more than half of an average shuffle partition.
-
-        There are fewer of them than twice the number of partitions, which bounds what is collected and broadcast.
-        """
+        """Find the hot keys of `df` in a sample of it."""
         probe = df.select(F.xxhash64(*columns).alias("key")).sample(PROBE_FRACTION, seed=0)
         counts = probe.groupBy("key").agg(F.count("*").alias("rows"))
-        rows_per_slice = counts.agg(F.sum("rows")).scalar() / (2 * shuffle_partitions(df))
-        hot = counts.withColumn("slices", F.ceil(F.col("rows") / rows_per_slice))
-        hot = hot.where(f"rows >= {_MIN_PROBED_ROWS} AND slices > 1")
-        return cls(columns, dict(hot.select("key", "slices").collect()))
+        return cls.among(counts.where(f"rows >= {_MIN_PROBED_ROWS}"), counts.agg(F.sum("rows")).scalar(), columns)
+
+    @classmethod
+    def among(cls, counts: DataFrame, total: Column | int, columns: Sequence[str]) -> "HotKeys":
+        """The keys whose `rows`, out of `total`, would fill more than half of an average shuffle partition.
+
+        `key` is the XXH64 hash of a key's columns. Fewer keys than twice the number of partitions can be hot, which
+        bounds what is collected and broadcast.
+        """
+        sliced = counts.select("key", F.ceil(F.col("rows") * 2 * shuffle_partitions(counts) / total).alias("slices"))
+        return cls(columns, dict(sliced.where("slices > 1").collect()))
 
     def scatter(self, df: DataFrame, spread_by: str | Column, salt: str = "_salt") -> DataFrame:
         """Assign each row to one slice of its key, by a value that varies within keys and survives retries."""
