@@ -6,6 +6,7 @@ it, and the shard answers with the totals in the same order. So however common a
 once per block. N-grams are identified by 64-bit hashes.
 """
 
+import math
 from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterator
@@ -18,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -29,15 +30,13 @@ from txnrisk.runtime import materialize, ship_library, shuffle_partitions
 # A block is closed at this many tokens, and a shard serves about as many. That bounds the memory of a task.
 BLOCK_TOKENS = 1_500_000
 
-# Shards go to tasks by their hash, so it takes several per task to even out the load.
-_SHARDS_PER_TASK = 4
-
 # The token that ends every document. No word is empty.
 _END = b""
 
-_BLOCK = "part int, tokens bigint, doc_ids array<bigint>, lengths array<bigint>, vocabulary binary, words binary"
-_REQUEST = "block bigint, part int, order int, shard bigint, gaps binary, counts binary"
-_ANSWER = "block bigint, part int, order int, shard bigint, pooled binary, retained binary, kinds bigint"
+_BLOCK = """place int, part int, tokens bigint, doc_ids array<bigint>, lengths array<bigint>,
+            vocabulary binary, words binary"""
+_REQUEST = "block int, part int, order int, shard int, gaps binary, counts binary"
+_ANSWER = "block int, part int, order int, shard int, pooled binary, retained binary, kinds bigint"
 
 
 class Part(IntEnum):
@@ -94,15 +93,18 @@ class CountedCorpus:
         text = whole_text().cast("binary").alias("text")
         texts = docs.select(F.col("doc_id").cast("bigint"), part.alias("part"), text)
         blocks = texts.mapInArrow(partial(_fill_blocks, block_tokens=block_tokens), _BLOCK)
-        self._blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
+        blocks = materialize(blocks.withColumn("task", F.spark_partition_id()), "blocks")
 
-        sizes = self._blocks.groupBy("part").agg(F.sum(F.size("lengths")), F.sum("tokens")).collect()
+        sizes = blocks.groupBy("part").agg(F.sum(F.size("lengths")), F.sum("tokens"), F.max("task") + 1).collect()
         self.documents = dict.fromkeys(Part, 0) | {Part(row[0]): row[1] for row in sizes}
         self.tokens = dict.fromkeys(Part, 0) | {Part(row[0]): row[2] for row in sizes}
+        writers = max((row[3] for row in sizes), default=0)
+        self._blocks = blocks.withColumn("block", F.col("place") * writers + F.col("task"))
 
-        shards = max(_SHARDS_PER_TASK * shuffle_partitions(docs), sum(self.tokens.values()) // block_tokens)
+        tasks = shuffle_partitions(docs)
+        shards = tasks * max(1, math.ceil(sum(self.tokens.values()) / block_tokens / tasks))
         requests = self._blocks.mapInArrow(partial(_request_counts, order=order, shards=shards), _REQUEST)
-        self._answers = materialize(requests.groupBy("order", "shard").applyInArrow(_answer, _ANSWER), "counts")
+        self._answers = materialize(_dealt(requests, "shard", "order").applyInArrow(_answer, _ANSWER), "counts")
         self.vocabulary_size = self._answers.where("order = 1").agg(F.sum("kinds")).first()[0] or 0
 
     def map_all(self, compute: Callable[[Block, Iterator[np.ndarray]], pa.Table], schema: str) -> DataFrame:
@@ -119,7 +121,12 @@ class CountedCorpus:
             return compute(block, _counts_by_token(block, answers))
 
         answers = self._answers.where(chosen).select("block", "order", "shard", F.col(counted).alias("counts"))
-        return self._blocks.where(chosen).groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, schema)
+        return _dealt(self._blocks.where(chosen), "block").cogroup(_dealt(answers, "block")).applyInArrow(apply, schema)
+
+
+def _dealt(df: DataFrame, number: str, *further: str) -> GroupedData:
+    """Groups that go to tasks in turn by their `number`. They are few and large, so hashing would pile some up."""
+    return df.repartitionById(shuffle_partitions(df), number).groupBy(number, *further)
 
 
 class _OpenBlock:
@@ -135,13 +142,14 @@ class _OpenBlock:
         self._lengths.append(len(tokens))
         self.words.extend(map(self._numbers.__getitem__, tokens))
 
-    def close(self, part: int) -> pa.RecordBatch:
+    def close(self, place: int, part: int) -> pa.RecordBatch:
         """The block as one row. Words are renumbered by frequency, so that the common ones take a single byte."""
         words, vocabulary = np.asarray(self.words), list(self._numbers)
         by_frequency = np.argsort(-np.bincount(words), kind="stable")
         packed = pack_runs(np.argsort(by_frequency)[words], np.array([0]))[0].as_py()
         return pa.record_batch(
             {
+                "place": pa.array([place], pa.int32()),
                 "part": pa.array([part], pa.int32()),
                 "tokens": [len(words)],
                 "doc_ids": pa.array([self._doc_ids], pa.list_(pa.int64())),
@@ -153,14 +161,14 @@ class _OpenBlock:
 
 
 def _fill_blocks(batches: Iterator[pa.RecordBatch], block_tokens: int) -> Iterator[pa.RecordBatch]:
-    filling = defaultdict(_OpenBlock)
+    filling, places = defaultdict(_OpenBlock), count()
     for batch in batches:
         for doc_id, part, text in zip(batch["doc_id"].to_pylist(), batch["part"].to_pylist(), batch["text"]):
             filling[part].add(doc_id, text.as_py())
             if len(filling[part].words) >= block_tokens:
-                yield filling.pop(part).close(part)
-    for part, block in filling.items():
-        yield block.close(part)
+                yield filling.pop(part).close(next(places), part)
+    for part in sorted(filling):
+        yield filling[part].close(next(places), part)
 
 
 def _request_counts(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
@@ -170,7 +178,7 @@ def _request_counts(batches: Iterator[pa.RecordBatch], order: int, shards: int)
         for row in range(len(batch)):
             for size, ngrams in enumerate(Block.read(batch, row).ngrams(order), start=1):
                 hashes, counts = np.unique(ngrams, return_counts=True)
-                owners = (hashes // width).astype(np.int64)
+                owners = (hashes // width).astype(np.int32)
                 starts = np.flatnonzero(np.diff(owners, prepend=-1))
                 gaps = np.diff(hashes, prepend=hashes[:1])
                 gaps[starts] = hashes[starts]
