@@ -107,7 +107,7 @@ def test_merged_sketches_give_quartiles_within_their_error(spark):
     rows = [{"group": i % 7, "word_chars": draw.lognormvariate(i % 7, 2), "n_words": 1} for i in range(4000)]
     sketches = sketch_signals(frame(spark, rows, "group int, word_chars double, n_words int"), SIGNALS[:1])
     (merged,) = merged_quartiles(sketches.selectExpr("*", "'all' AS scope"), "scope").collect()
-    exact = np.quantile([row["word_chars"] for row in rows], [0.25, 0.5, 0.75], method="inverted_cdf")
+    exact = np.quantile([row["word_chars"] for row in rows], [0.25, 0.5, 0.75])
     assert merged.docs == 4000 and [merged.q1, merged.q2, merged.q3] == pytest.approx(exact, rel=0.005)
 
 

@@ -12,10 +12,10 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.documents import pack, per_text, row_key, unpack
+from txnrisk.llm.documents import attach, pack, per_text, row_key, unpack
 from txnrisk.llm.text_statistics import STATISTICS_TYPE, TextStatistics, measure_text
 from txnrisk.operators.skew import lookup_join
 from txnrisk.runtime import materialize
@@ -82,7 +82,7 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 def drop_low_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The documents that `judge_quality` keeps, unchanged."""
     failed = materialize(_judged(docs, rules).where("NOT kept").select("key").distinct(), "failed")
-    return unpack(lookup_join(pack(docs, key=row_key()), failed, ["key"], "key", "left_anti"))
+    return unpack(attach(pack(docs, key=row_key()), failed, "left_anti"))
 
 
 def sketch_signals(measured: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
@@ -94,15 +94,10 @@ def sketch_signals(measured: DataFrame, signals: Sequence[Signal] = SIGNALS) ->
 
 def merged_quartiles(sketches: DataFrame, into: str) -> DataFrame:
     """Merge the sketches that agree in the column `into`, and give each `signal` its `docs` and quartiles."""
-    merged = sketches.groupBy(into, "signal", "bin").agg(F.sum("docs").alias("docs"))
-    sketch = Window.partitionBy(into, "signal")
-    ranked = merged.withColumn("rank", F.sum("docs").over(sketch.orderBy("bin")) / F.sum("docs").over(sketch))
-
-    def quantile(rank: float) -> Column:
-        return F.pow(_BIN_RATIO, F.min(F.when(F.col("rank") >= rank, F.col("bin")))) * 2 / (1 + _BIN_RATIO)
-
-    quartiles = [quantile(quarters / 4).alias(f"q{quarters}") for quarters in (1, 2, 3)]
-    return ranked.groupBy(into, "signal").agg(F.sum("docs").alias("docs"), *quartiles)
+    bins = F.percentile("bin", [0.25, 0.5, 0.75], frequency=F.col("docs")).alias("bins")
+    merged = sketches.groupBy(into, "signal").agg(F.sum("docs").alias("docs"), bins)
+    middles = {f"q{rank + 1}": F.pow(_BIN_RATIO, F.col("bins")[rank]) * 2 / (1 + _BIN_RATIO) for rank in range(3)}
+    return merged.withColumns(middles).drop("bins")
 
 
 def _group_quartiles(sketches: DataFrame, min_group_docs: int) -> DataFrame:
