@@ -59,8 +59,9 @@ def test_preparing_accounts_for_every_line(spark, tmp_path):
 
 
 def test_columns_may_come_in_any_order_and_further_ones_are_carried_along(spark, txnrisk, tmp_path):
-    names = ["branch", *reversed(LEDGER.names)]
-    records = [payment(step=step, isFraud=int(step < 2), branch=f"0{step}") for step in range(5)]
+    further = ["branch", "status", "fee.in `$`"]
+    names = [*further, *reversed(LEDGER.names)]
+    records = [payment(step=step, isFraud=int(step < 2)) | dict.fromkeys(further, f"0{step}") for step in range(5)]
     lines = [names, *([str(record[name]) for name in names] for record in records)]
     (tmp_path / "raw.csv").write_text("\n".join(map(",".join, lines)), encoding="utf-8-sig")
     txnrisk("prepare @raw.csv @training --landing @landing")
@@ -72,7 +73,7 @@ def test_columns_may_come_in_any_order_and_further_ones_are_carried_along(spark,
 
 @pytest.mark.parametrize(
     ("header", "complaint"),
-    [(HEADER.replace("amount", "sum"), "lacks"), (HEADER + ",a.b", "only hold"), (HEADER + ",status", "needed for")],
+    [(HEADER.replace("amount", "sum"), "lacks"), (HEADER + ",Step", "twice"), (HEADER + ",line_id", "needed for")],
 )
 def test_an_unusable_header_is_explained(txnrisk, tmp_path, header, complaint):
     (tmp_path / "raw.csv").write_text(header)
@@ -125,11 +126,12 @@ def test_the_five_commands_hand_over_through_files_and_a_database(spark, txnrisk
 
 
 def test_publishing_quarantines_bad_lines_and_carries_further_columns(spark, txnrisk, tmp_path):
-    (tmp_path / "raw.csv").write_text(f'{HEADER},"branch"\n{csv_line(payment())},07\n{csv_line(payment(step="x"))},08')
+    lines = [f',{HEADER},"line_id"', f"0,{csv_line(payment())},07", f"1,{csv_line(payment(step='x'))},08"]
+    (tmp_path / "raw.csv").write_text("\n".join(lines))
     txnrisk("publish @raw.csv @topic --landing @landing")
 
     (sent,) = [json.loads(row.value) for row in spark.read.parquet(str(tmp_path / "topic")).collect()]
-    assert sent == event(line_id=2, branch="07", timestamp=sent["timestamp"], transaction_id=sent["transaction_id"])
+    assert sent == event(_c0="0", line_id="07", timestamp=sent["timestamp"], transaction_id=sent["transaction_id"])
     quarantine = spark.read.parquet(str(tmp_path / "landing" / "kind=quarantine"))
     assert_rows(quarantine.select("line_id", "file_name", "status"), [(3, "raw.csv", "bad_number")])
 

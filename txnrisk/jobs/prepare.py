@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.numbers import any_missing
 from txnrisk.ledger.balancing import LEGITIMATE_PER_FRAUD, ClassSizes, balance
 from txnrisk.ledger.cleaning import clean
 from txnrisk.operators.sampling import DEFAULT_SEED
@@ -76,12 +75,12 @@ def prepare_landed(
 
 def _account_for(landing: Landing, cleaned: ClassSizes) -> PreparationReport:
     well_formed = F.expr("status = 'ok'")
-    counts = landing.outcomes.agg(
+    counts = landing.stored.agg(
         F.count_if(~well_formed),
         F.count_if(well_formed),
-        F.count_if(~any_missing(*landing.schema)),
+        F.call_function("count", *landing.columns),
         F.expr(f"map(0, count_if({LABEL} = 0), 1, count_if({LABEL} = 1))"),
-        *[F.count(name) for name in landing.schema.names],
+        *map(F.count, landing.columns),
     )
     malformed, rows, complete, classes, *filled = counts.first()
     return PreparationReport(

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.sources.events import encode_events, stamp_timestamp, stamp_transaction_id, strip_labels
-from txnrisk.sources.tables import read_raw_payments
+from txnrisk.sources.tables import LINE_NUMBER, read_raw_payments
 from txnrisk.sources.topic import Topic, open_topic
 
 
@@ -28,23 +28,26 @@ def publish(
 ) -> None:
     """`publish_payments` for the ledger at `input_path`, to a Kafka address or a message folder.
 
-    CSV files need no cleaning first. Their malformed lines are quarantined at `landing_path`, and each event
-    carries the `line_id` of its record, which is also the default key.
+    CSV files need no cleaning first. Their malformed lines are quarantined at `landing_path`, and the line
+    number is the default key. A Parquet ledger's `row_id` is not sent.
     """
     ledger = read_raw_payments(spark, input_path, input_format, landing_path)
-    default_key = ["line_id"] if input_format == "csv" else []
-    publish_payments(ledger, open_topic(spark, destination, client_settings=client_settings), key or default_key)
+    topic = open_topic(spark, destination, client_settings=client_settings)
+    if input_format == "csv":
+        publish_payments(ledger, topic, key or [LINE_NUMBER], withheld=[LINE_NUMBER])
+    else:
+        publish_payments(ledger, topic, key, withheld=["row_id"])
 
 
-def publish_payments(ledger: DataFrame, topic: Topic, key: Sequence[str] = ()) -> str:
-    """Send every row once, with the time of sending and a fresh transaction id. Only labels and `row_id` are left out.
+def publish_payments(ledger: DataFrame, topic: Topic, key: Sequence[str] = (), withheld: Sequence[str] = ()) -> str:
+    """Send every row once without its labels and `withheld` columns, with the time and a fresh transaction id.
 
     If `key` names unique columns, ids are derived from them and from the namespace that is returned, so that
     `stamp_transaction_id` can trace events back to their rows. Fails if a label column is absent.
     """
     namespace = uuid.uuid4().hex
     events = stamp_timestamp(stamp_transaction_id(strip_labels(ledger), key, namespace))
-    messages = encode_events(events.drop("row_id"))
+    messages = encode_events(events.drop(*withheld))
     try:
         topic.send(messages)
     except (Py4JJavaError, PySparkException) as error:

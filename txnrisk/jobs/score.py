@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from txnrisk.functions.numbers import quoted
 from txnrisk.model.scoring import score
 from txnrisk.model.store import load_model
 from txnrisk.runtime import write_and_read
@@ -49,5 +50,5 @@ def start_scoring(
 def score_ledger(ledger: DataFrame, model_path: str, output_path: str, columns: Sequence[str]) -> DataFrame:
     """Write `columns` and the saved model's scores of every row to a Parquet table, and return that table."""
     scored = score(ledger, load_model(ledger.sparkSession, model_path))
-    scores = scored.select(*columns, "margin", "fraud_probability", "prediction")
+    scores = scored.select(*map(quoted, columns), "margin", "fraud_probability", "prediction")
     return write_and_read(scores, output_path, "scored-ledger")

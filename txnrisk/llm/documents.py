@@ -15,6 +15,18 @@ from txnrisk.runtime import ship_library
 # The characters between words, for use in a character class. `bytes.split` cuts at the same ones.
 WHITE_SPACE = r"\x20\x09-\x0D"
 
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library and, unless the session has chosen a size, have texts sent to Python in small batches.
+
+    Each task holds several batches outside the heap, and Spark's default lets batches of texts grow to 64 MB.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+
 
 def whole_text(column: str = "text") -> Column:
     """The text, with null as the empty text."""
@@ -31,7 +43,7 @@ def per_batch(
     spark: SparkSession, compute: Callable[[Iterator[bytes]], Sequence], returns: str, column: str = "text"
 ) -> Column:
     """Apply `compute` to each Arrow batch of UTF-8 texts. It gives one value of the type `returns` per text."""
-    ship_library(spark)
+    prepare_workers(spark)
     data_type = T.DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 

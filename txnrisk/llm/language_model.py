@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from txnrisk.llm.documents import whole_text
 from txnrisk.llm.ngram_counts import BLOCK_TOKENS, Block, CountedCorpus, Part
 
-ORDER = 2
+ORDER = 3
 
 # Contexts share a weight if their counts have the same number of binary digits. Bucket 0 is the unseen ones.
 BUCKETS = 64

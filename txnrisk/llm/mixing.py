@@ -11,16 +11,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.functions.constants import constant_rows
 from txnrisk.llm.documents import WHITE_SPACE, pack, row_key, unpack, unpack_with_text, whole_text
 from txnrisk.operators.ranking import with_positions
 from txnrisk.operators.sampling import DEFAULT_SEED
-from txnrisk.operators.skew import lookup_join
 from txnrisk.runtime import materialize, shuffle_partitions
+from txnrisk.schemas import DOUBLE, STRING, schema_of
 
 # Ranges go to tasks by their hash, so it takes many per task to spread a large source evenly.
 _RANGES_PER_TASK = 8
 
-# Adds `weight` to a table with one row per `source`.
+# Adds `weight` to a table with one row per `source`, which also stands in the struct `group` for null-safe joins.
 Weigher = Callable[[DataFrame], DataFrame]
 
 
@@ -28,8 +29,8 @@ def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> W
     """Weigh sources by their names, and all that are not named by `others`."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        rows = [((source,), float(weight)) for source, weight in weights.items()]
-        named = sources.sparkSession.createDataFrame(rows, "group struct<source: string>, weight double")
+        rows = [{"group": {"source": source}, "weight": weight} for source, weight in weights.items()]
+        named = constant_rows(sources.sparkSession, rows, schema_of(group=schema_of(source=STRING), weight=DOUBLE))
         return sources.join(F.broadcast(named), "group", "left").fillna({"weight": others})
 
     return weigh
@@ -97,8 +98,9 @@ def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
     offsets = ranges.select("group", "range", _words_before(["group"], ["range"]).alias("offset"))
     offsets = materialize(offsets.join(_targets(sources, recipe), "group"), "offsets")
 
+    # The join finds the documents as the window has partitioned and sorted them, so they are shuffled only once.
     placed = drawn.withColumn("before", _words_before(["group", "range"], ["draw", "key"]))
-    placed = lookup_join(placed, offsets, ["group", "range"], "draw")
+    placed = placed.join(offsets, ["group", "range"], "left")
     budget, epoch_size = F.round("target").cast("bigint"), F.greatest("source_size", F.lit(1))
     wanted = budget % epoch_size - F.col("offset") - F.col("before")
     whole_epochs = F.call_function("div", budget, epoch_size)

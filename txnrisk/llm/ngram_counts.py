@@ -12,7 +12,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from enum import IntEnum
-from functools import partial
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
@@ -23,20 +23,23 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from txnrisk.llm.documents import whole_text
+from txnrisk.llm.documents import prepare_workers, whole_text
 from txnrisk.llm.packed_numbers import pack_runs, unpack_runs
-from txnrisk.runtime import materialize, ship_library, shuffle_partitions
+from txnrisk.runtime import materialize, session_settings, shuffle_partitions
 
 # A block is closed at this many tokens, and a shard serves about as many. That bounds the memory of a task.
 BLOCK_TOKENS = 1_500_000
 
+# Spark gives up an order's shuffle files once its answers are stored, so the disk needed does not grow with the order.
+_RELEASE_SHUFFLE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # The token that ends every document. No word is empty.
 _END = b""
 
 _BLOCK = """place int, part int, tokens bigint, doc_ids array<bigint>, lengths array<bigint>,
             vocabulary binary, words binary"""
-_REQUEST = "block int, part int, order int, shard int, gaps binary, counts binary"
-_ANSWER = "block int, part int, order int, shard int, pooled binary, retained binary, kinds bigint"
+_REQUEST = "block int, part int, shard int, gaps binary, counts binary"
+_ANSWER = "block int, part int, shard int, pooled binary, retained binary, kinds bigint"
 
 
 class Part(IntEnum):
@@ -75,21 +78,19 @@ class Block:
         shifted[self.starts] = at_start
         return shifted
 
-    def ngrams(self, order: int) -> Iterator[np.ndarray]:
-        """For n from 1 to `order`, the hash of the n-gram that ends in each token. Starts of documents are padded."""
-        hashes = self.tokens
-        yield hashes
-        for _ in range(1, order):
-            context = self.preceding(hashes, at_start=1) * np.uint64(0x9E3779B97F4A7C15)
-            hashes = (context ^ (context >> 32)) + self.tokens
-            yield hashes
+    def ngrams(self, order: int) -> np.ndarray:
+        """The hash of the `order` tokens that end in each token. The starts of documents are padded."""
+        if order == 1:
+            return self.tokens
+        context = self.preceding(self.ngrams(order - 1), at_start=1) * np.uint64(0x9E3779B97F4A7C15)
+        return (context ^ (context >> 32)) + self.tokens
 
 
 class CountedCorpus:
     """The stored blocks of `docs`, and the counts of their n-grams up to `order`. `part` gives each row's `Part`."""
 
     def __init__(self, docs: DataFrame, part: Column, order: int, block_tokens: int = BLOCK_TOKENS) -> None:
-        ship_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         text = whole_text().cast("binary").alias("text")
         texts = docs.select(F.col("doc_id").cast("bigint"), part.alias("part"), text)
         blocks = texts.mapInArrow(partial(_fill_blocks, block_tokens=block_tokens), _BLOCK)
@@ -103,9 +104,9 @@ class CountedCorpus:
 
         tasks = shuffle_partitions(docs)
         shards = tasks * max(1, math.ceil(sum(self.tokens.values()) / block_tokens / tasks))
-        requests = self._blocks.mapInArrow(partial(_request_counts, order=order, shards=shards), _REQUEST)
-        self._answers = materialize(_dealt(requests, "shard", "order").applyInArrow(_answer, _ANSWER), "counts")
-        self.vocabulary_size = self._answers.where("order = 1").agg(F.sum("kinds")).first()[0] or 0
+        by_order = [self._count(size, shards) for size in range(1, order + 1)]
+        self._answers = reduce(DataFrame.union, by_order)
+        self.vocabulary_size = by_order[0].agg(F.sum("kinds")).first()[0] or 0
 
     def map_all(self, compute: Callable[[Block, Iterator[np.ndarray]], pa.Table], schema: str) -> DataFrame:
         """Apply `compute` to every block and the pooled counts of its tokens' n-grams, lowest order first."""
@@ -115,6 +116,12 @@ class CountedCorpus:
         """`map_all` for the deleted blocks alone, with the counts of the retained documents."""
         return self._map(F.col("part") == Part.DELETED.value, "retained", compute, schema)
 
+    def _count(self, order: int, shards: int) -> DataFrame:
+        requests = self._blocks.mapInArrow(partial(_request_counts, order=order, shards=shards), _REQUEST)
+        with session_settings(requests.sparkSession, _RELEASE_SHUFFLE):
+            answers = materialize(_dealt(requests, "shard").applyInArrow(_answer, _ANSWER), "counts")
+        return answers.withColumn("order", F.lit(order))
+
     def _map(self, chosen: Column, counted: str, compute: Callable[..., pa.Table], schema: str) -> DataFrame:
         def apply(blocks: pa.Table, answers: pa.Table) -> pa.Table:
             block = Block.read(blocks)
@@ -124,9 +131,9 @@ class CountedCorpus:
         return _dealt(self._blocks.where(chosen), "block").cogroup(_dealt(answers, "block")).applyInArrow(apply, schema)
 
 
-def _dealt(df: DataFrame, number: str, *further: str) -> GroupedData:
+def _dealt(df: DataFrame, number: str) -> GroupedData:
     """Groups that go to tasks in turn by their `number`. They are few and large, so hashing would pile some up."""
-    return df.repartitionById(shuffle_partitions(df), number).groupBy(number, *further)
+    return df.repartitionById(shuffle_partitions(df), number).groupBy(number)
 
 
 class _OpenBlock:
@@ -172,26 +179,23 @@ def _fill_blocks(batches: Iterator[pa.RecordBatch], block_tokens: int) -> Iterat
 
 
 def _request_counts(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """One row per block, order and shard. A shard owns a range of hashes, which are sent as the gaps between them."""
+    """One row per block and shard. A shard owns a range of hashes, which are sent as the gaps between them."""
     width = np.uint64((2**64 - 1) // shards)
     for batch in batches:
         for row in range(len(batch)):
-            for size, ngrams in enumerate(Block.read(batch, row).ngrams(order), start=1):
-                hashes, counts = np.unique(ngrams, return_counts=True)
-                owners = (hashes // width).astype(np.int32)
-                starts = np.flatnonzero(np.diff(owners, prepend=-1))
-                gaps = np.diff(hashes, prepend=hashes[:1])
-                gaps[starts] = hashes[starts]
-                yield pa.record_batch(
-                    {
-                        "block": pa.repeat(batch["block"][row], len(starts)),
-                        "part": pa.repeat(batch["part"][row], len(starts)),
-                        "order": np.full(len(starts), size, np.int32),
-                        "shard": owners[starts],
-                        "gaps": pack_runs(gaps, starts),
-                        "counts": pack_runs(counts, starts),
-                    }
-                )
+            hashes, counts = np.unique(Block.read(batch, row).ngrams(order), return_counts=True)
+            owners = (hashes // width).astype(np.int32)
+            starts = np.flatnonzero(np.diff(owners, prepend=-1))
+            gaps = np.diff(hashes, prepend=hashes[:1])
+            gaps[starts] = hashes[starts]
+            yield pa.record_batch(
+                {
+                    **{name: pa.repeat(batch[name][row], len(starts)) for name in ("block", "part")},
+                    "shard": owners[starts],
+                    "gaps": pack_runs(gaps, starts),
+                    "counts": pack_runs(counts, starts),
+                }
+            )
 
 
 def _answer(requests: pa.Table) -> pa.Table:
@@ -207,7 +211,7 @@ def _answer(requests: pa.Table) -> pa.Table:
     is_deleted = pc.equal(requests["part"], Part.DELETED.value)
     return pa.table(
         {
-            **{name: requests[name] for name in ("block", "part", "order", "shard")},
+            **{name: requests[name] for name in ("block", "part", "shard")},
             "pooled": pack_runs(pooled[kinds], starts),
             "retained": pc.if_else(is_deleted, pack_runs(retained[kinds], starts), None),
             "kinds": (np.arange(len(starts)) == 0) * np.count_nonzero(pooled),
@@ -216,6 +220,6 @@ def _answer(requests: pa.Table) -> pa.Table:
 
 
 def _counts_by_token(block: Block, answers: pa.Table) -> Iterator[np.ndarray]:
-    for size, ngrams in enumerate(block.ngrams(pc.max(answers["order"]).as_py()), start=1):
-        in_hash_order = answers.filter(pc.equal(answers["order"], size)).sort_by("shard")["counts"]
-        yield unpack_runs(in_hash_order)[0].astype(float)[np.unique(ngrams, return_inverse=True)[1]]
+    for order in range(1, pc.max(answers["order"]).as_py() + 1):
+        in_hash_order = answers.filter(pc.equal(answers["order"], order)).sort_by("shard")["counts"]
+        yield unpack_runs(in_hash_order)[0].astype(float)[np.unique(block.ngrams(order), return_inverse=True)[1]]

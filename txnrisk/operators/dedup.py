@@ -29,5 +29,5 @@ def _keep_one(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], choos
     # Spark sorts by the grouping columns here, and a leading hash settles nearly every comparison at once. A single
     # key goes without, which leaves the result partitioned and sorted for a join on that key.
     grouping = [F.xxhash64(*keys), *keys] if len(keys) > 1 else keys
-    kept = df.groupBy(*grouping).agg(choose(F.struct(*carried)).alias("_kept"))
+    kept = df.groupBy(*grouping).agg(choose(F.struct(*map(quoted, carried))).alias("_kept"))
     return kept.selectExpr(*[f"_kept.{quoted(name)}" if name in carried else quoted(name) for name in df.columns])

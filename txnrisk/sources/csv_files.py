@@ -1,6 +1,5 @@
 """Well-formed header CSV folders. Deliveries that may hold bad lines are read with `csv_lines` instead."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,10 +47,9 @@ def schema_of_header(spark: SparkSession, path: str) -> T.StructType:
 
 def ledger_schema(names: Sequence[str], origin: str) -> T.StructType:
     """The columns that a header names, in its order. The ledger's keep their types, and further ones are text."""
+    names = [name or f"_c{place}" for place, name in enumerate(names)]
     if absent := [name for name in LEDGER.names if name not in names]:
         raise ValueError(f"the header of {origin} lacks the columns {absent}")
-    if awkward := [name for name in names if not re.fullmatch(r"[^\W_][\w -]*", name)]:
-        raise ValueError(f"column names may only hold letters and digits, then also ' ', '_' and '-', unlike {awkward}")
     if len({name.lower() for name in names}) < len(names):
         raise ValueError(f"the header of {origin} names a column twice")
     return schema_of(**dict.fromkeys(names, STRING) | types_of(LEDGER))

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnrisk.functions.figures import row_count
-from txnrisk.functions.numbers import quoted
 from txnrisk.operators.skew import lookup_join
 from txnrisk.runtime import materialize, write_and_read
-from txnrisk.schemas import CSV_LINE, LEDGER, STRING, schema_of, types_of
+from txnrisk.schemas import LEDGER, STRING, schema_of, types_of
 from txnrisk.sources.csv_files import DECIMAL_NUMBER, DIALECT, WHOLE_NUMBER, ledger_schema, unless_missing
 
 log = logging.getLogger(__name__)
@@ -67,7 +66,7 @@ def _parsable(line: Column, cells: int) -> Column:
 
 def _split_cells(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Drop blank and header lines. Add the cells as text, null where missing, and `_miscounted`."""
-    as_text = ", ".join(f"{quoted(name)} string" for name in [*schema.names, "_rejected"])
+    as_text = ", ".join(f"{name} string" for name in [*schema.names, "_rejected"])
     options = {**DIALECT, "columnNameOfCorruptRecord": "_rejected", "maxColumns": str(_PARSER_CELLS)}
     cells = F.from_csv(_parsable(F.col("line"), len(schema)), as_text, options)
     header = ",".join(f'(?:{name}|"{name}")' for name in schema.names)
@@ -87,8 +86,7 @@ def parse_lines(lines: DataFrame, schema: T.StructType = LEDGER) -> DataFrame:
     faults = [f"concat_ws('', {', '.join(numbers)}) RLIKE '{_FOREIGN_TO_NUMBERS}'" if numbers else "false"]
     faults += [f"{name} IS NOT NULL AND _{name} IS NULL" for name in numbers]
     status = f"CASE WHEN _miscounted THEN 'bad_cell_count' WHEN {' OR '.join(faults)} THEN 'bad_number' ELSE 'ok' END"
-    typed = {quoted(name): f"_{name}" if name in numbers else quoted(name) for name in schema.names}
-    values = [f"if(status = 'ok', {value}, NULL) AS {name}" for name, value in typed.items()]
+    values = [f"if(status = 'ok', {f'_{name}' if name in numbers else name}, NULL) AS {name}" for name in schema.names]
     return (
         _split_cells(lines, schema)
         .selectExpr("*", *[f"try_cast({name} AS {kind}) AS _{name}" for name, kind in numbers.items()])
@@ -99,15 +97,26 @@ def parse_lines(lines: DataFrame, schema: T.StructType = LEDGER) -> DataFrame:
 
 @dataclass(frozen=True)
 class Landing:
-    """A delivery after `land_lines` has parsed and stored it."""
+    """A delivery after it has been parsed and stored. Columns beyond the ledger's lie in the struct `further`."""
 
     stored: DataFrame
     schema: T.StructType
 
+    @property
+    def columns(self) -> list[Column]:
+        """The columns of `schema` within the stored table."""
+        return [F.col(n) if n in LEDGER.names else F.col("further")[n].alias(n) for n in self.schema.names]
+
     @property
     def records(self) -> DataFrame:
         """The well-formed lines: `line_id` and the typed columns."""
-        return self.stored.where("kind = 'records'").select("line_id", *self.schema.names)
+        return self.records_numbered("line_id")
+
+    def records_numbered(self, id_column: str) -> DataFrame:
+        """`records` with another name for the id."""
+        if id_column in map(str.lower, self.schema.names):
+            raise ValueError(f"the column name {id_column} is needed for tracing lines")
+        return self.stored.where("kind = 'records'").select(F.col("line_id").alias(id_column), *self.columns)
 
     @property
     def quarantine(self) -> DataFrame:
@@ -117,12 +126,12 @@ class Landing:
     @property
     def outcomes(self) -> DataFrame:
         """Both kinds of line: `line_id`, `status` and the typed columns."""
-        return self.stored.select("line_id", "status", *self.schema.names)
+        return self.stored.select("line_id", "status", *self.columns)
 
 
-def land_lines(lines: DataFrame, path: str, schema: T.StructType = LEDGER) -> Landing:
-    """Parse the lines once into the Parquet tables `kind=records` and `kind=quarantine`, replacing `path`."""
-    return _land(parse_lines(lines, schema), path)
+def land_lines(lines: DataFrame, path: str) -> Landing:
+    """Parse the ledger's lines once into the Parquet tables `kind=records` and `kind=quarantine`, replacing `path`."""
+    return _land(parse_lines(lines), LEDGER, path)
 
 
 def land_files(spark: SparkSession, csv_path: str, path: str) -> Landing:
@@ -136,32 +145,38 @@ def land_headed_lines(lines: DataFrame, path: str, quarantine_bad_files: bool =
     A further column is null for the files that lack it. A file with an unusable header is an error, unless
     `quarantine_bad_files` is set: then its lines get the status 'bad_header'.
     """
-    parsed = []
+    fields, parsed = {}, []
     for header, file_name in lines.groupBy("header").agg(F.min("file_name").alias("first")).orderBy("first").collect():
         of_layout = lines.where(F.col("header") == header).drop("header")
         try:
-            parsed.append(parse_lines(of_layout, _schema_of(header, file_name)))
+            layout = ledger_schema(next(csv.reader([header])), file_name)
         except ValueError as fault:
             if not quarantine_bad_files:
                 raise
             log.warning("%s, so its lines are quarantined", fault)
             parsed.append(of_layout.withColumn("status", F.lit("bad_header")))
-    parsed.append(parse_lines(lines.drop("header").limit(0)))
-    return _land(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parsed), path)
+            continue
+        fields.update({_plain_name(field.name): field for field in layout})
+        plain = schema_of(**{_plain_name(name): kind for name, kind in types_of(layout).items()})
+        parsed.append(parse_lines(of_layout.where(F.col("line") != header), plain))
+
+    if not fields:
+        parsed.append(parse_lines(lines.drop("header").limit(0)))
+    united = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parsed)
+    if further := {name: F.col(name).alias(field.name) for name, field in fields.items() if name not in LEDGER.names}:
+        united = united.withColumn("further", F.struct(*further.values())).drop(*further)
+    return _land(united, T.StructType(list(fields.values())) if fields else LEDGER, path)
 
 
-def _schema_of(header: str, file_name: str) -> T.StructType:
-    schema = ledger_schema(next(csv.reader([header])), file_name)
-    if taken := sorted({*CSV_LINE.names, "status", "kind"} & {name.lower() for name in schema.names}):
-        raise ValueError(f"the column names {taken} of {file_name} are needed for tracing lines")
-    return schema
+def _plain_name(name: str) -> str:
+    """A stand-in for a further column's name that needs no quoting and cannot clash with the parser's own columns."""
+    return name if name in LEDGER.names else f"further_{name.lower().encode().hex()}"
 
 
-def _land(parsed: DataFrame, path: str) -> Landing:
+def _land(parsed: DataFrame, schema: T.StructType, path: str) -> Landing:
     sorted_out = parsed.withColumns(
         {"kind": F.expr("if(status = 'ok', 'records', 'quarantine')"), "line": F.expr("if(status = 'ok', NULL, line)")}
     )
-    schema = schema_of(**types_of(parsed.schema, *CSV_LINE.names, "status"))
     return Landing(write_and_read(sorted_out, path, "landing", partition_by="kind"), schema)
 
 

@@ -15,6 +15,7 @@ from txnrisk.sources.folder_table import FolderTable
 log = logging.getLogger(__name__)
 
 FILE_FORMATS = ("csv", "parquet")
+LINE_NUMBER = "_line_id"
 
 Table = DatabaseTable | FolderTable
 
@@ -44,7 +45,7 @@ def read_scored_table(spark: SparkSession, location: str | Table, output_path: s
 
 
 def read_raw_payments(spark: SparkSession, path: str, file_format: str, landing_path: str | None = None) -> DataFrame:
-    """`read_payments` for input that nobody has cleaned. CSV records come with their `line_id`.
+    """`read_payments` for input that nobody has cleaned. CSV records come with their `LINE_NUMBER`.
 
     Malformed lines are quarantined at `landing_path`, or else in scratch space until the application ends.
     """
@@ -55,7 +56,7 @@ def read_raw_payments(spark: SparkSession, path: str, file_format: str, landing_
     landing = land_files(spark, path, landing_path)
     if malformed := landing.quarantine.count():
         log.warning("%d malformed lines are quarantined at %s", malformed, landing_path)
-    return landing.records
+    return landing.records_numbered(LINE_NUMBER)
 
 
 def read_payments(spark: SparkSession, path: str, file_format: str) -> DataFrame:
