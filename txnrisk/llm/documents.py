@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from txnrisk.operators.ranking import with_positions
 from txnrisk.operators.skew import MAX_BROADCAST_BYTES, lookup_join
-from txnrisk.runtime import ship_library
+from txnrisk.runtime import materialize, ship_library
 
 # The characters between words, for use in a character class. `bytes.split` cuts at the same ones.
 WHITE_SPACE = r"\x20\x09-\x0D"
@@ -84,6 +85,14 @@ def unpack_with_text(packed: DataFrame, text: Column, **results: Column) -> Data
     return unpack(packed.withColumn("new_text", text), **edits, **results)
 
 
+def number_within(rows: DataFrame, group: str, order: Sequence[Column]) -> DataFrame:
+    """Add `number`, which counts from 0 within each `group` that is not null. Many tasks share a large group."""
+    placed = with_positions(rows, [F.col(group), *order])
+    firsts = materialize(placed.groupBy(group).agg(F.min("position").alias("first")), "firsts")
+    numbered = lookup_join(placed, firsts, [group], "position").withColumn("number", F.expr("position - first"))
+    return numbered.drop("position", "first")
+
+
 def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
     """`text` with `replacement` in place of the code points from each span's `start` up to its `end`.
 

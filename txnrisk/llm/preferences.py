@@ -5,12 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.operators.skew import salted_join
+from txnrisk.llm.documents import number_within
+from txnrisk.operators.skew import lookup_join
 from txnrisk.runtime import materialize
 
 SIDES = ("chosen", "rejected")
 
-# A pair takes one row for every so many turn numbers, so that no task gathers an endless conversation.
+# A pair takes one row for every so many distinct turns, so that no task gathers an endless conversation.
 TURNS_PER_ROW = 1024
 
 
@@ -60,19 +61,16 @@ def format_preferences(
 ) -> DataFrame:
     """Render the turns that both conversations of a pair begin with as `prompt`, and the rest as two completions.
 
-    Both tables have `conv_id`, which pairs them, `turn` (0, 1, ...), `role` and `text`; other columns are ignored.
+    Both tables have `conv_id`, which pairs them, a whole number `turn`, `role` and `text`; other columns are ignored.
     The result has `conv_id`, `part`, `n_prompt_turns`, `prompt`, `chosen`, `chosen_mask`, `rejected`, `rejected_mask`
-    and `trainable`, which says that both masks cover something. A pair of up to `turns_per_row` turns is one row
-    with `part` 0. A longer one continues in further parts, whose texts are to be joined in order.
+    and `trainable`, which says that both masks cover something. A pair of up to `turns_per_row` distinct turns is one
+    row with `part` 0. A longer one continues in further parts, whose texts are to be joined in order.
 
     Equal conversations have empty completions, and one without a partner has an empty prompt. A null text is empty,
     a null role is 'unknown' and a null turn comes first. Repeated rows count once. Different rows with one turn
     number are ordered by role and text, and belong to the prompt only if both sides have all of them.
     """
-    turns = _turns(chosen, "chosen", turns_per_row).unionByName(_turns(rejected, "rejected", turns_per_row))
-    turn = F.struct("turn", "role", "text")
-    sides = [F.sort_array(F.collect_set(F.when(F.col("side") == side, turn))).alias(side) for side in SIDES]
-    pairs = turns.groupBy("pair", "part").agg(*sides).join(_forks(turns), ["pair", "part"])
+    pairs = _in_parts(_turns(chosen, "chosen").union(_turns(rejected, "rejected")), turns_per_row)
 
     def is_shared(turn: Column) -> Column:
         return F.col("fork").isNull() | (turn["turn"] < F.col("fork"))
@@ -96,24 +94,37 @@ def format_preferences(
     return rendered.withColumn("trainable", (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0))
 
 
-def _turns(conversations: DataFrame, side: str, turns_per_row: int) -> DataFrame:
-    turns = conversations.select(
-        F.struct("conv_id").alias("pair"),
-        F.lit(side).alias("side"),
+def _turns(conversations: DataFrame, side: str) -> DataFrame:
+    turn = F.struct(
         F.coalesce(F.col("turn").cast("bigint"), F.lit(-(2**63))).alias("turn"),
         F.coalesce("role", F.lit("unknown")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    return turns.withColumn("part", F.expr(f"greatest(turn, 0) DIV {turns_per_row}"))
+    return conversations.select(F.struct("conv_id").alias("pair"), F.lit(side).alias("side"), turn.alias("turn"))
+
+
+def _in_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    """Per `pair` and `part` both sides' turns in order, and the `fork`: the pair's first turn number that differs."""
+    long_pairs = materialize(turns.groupBy("pair").count().where(f"count > {turns_per_row}").select("pair"), "long")
+    of_short_pairs = lookup_join(turns, long_pairs, ["pair"], "turn", "left_anti")
+    whole = _gather(of_short_pairs.withColumn("part", F.lit(0).cast("bigint")))
+    if long_pairs.isEmpty():
+        return whole
+
+    # A turn that both sides have gets one number, and so lies in the same part for both.
+    of_long_pairs = lookup_join(turns, long_pairs, ["pair"], "turn", "left_semi")
+    distinct = of_long_pairs.groupBy("pair", "turn").agg(F.collect_set("side").alias("sides"))
+    dealt = number_within(distinct, "pair", [F.col("turn")]).selectExpr(
+        "pair", "turn", "explode(sides) AS side", f"number DIV {turns_per_row} AS part"
+    )
+    parts = materialize(_gather(dealt), "parts")
+    forks = materialize(parts.groupBy("pair").agg(F.min("fork").alias("fork")), "forks")
+    return whole.unionByName(lookup_join(parts.drop("fork"), forks, ["pair"], "part"))
 
 
-def _forks(turns: DataFrame) -> DataFrame:
-    """For every part of a pair its `fork`, the pair's first turn number that differs between the sides, if any."""
-    digest = F.unhex(F.sha2(F.to_json(F.struct("role", "text")), 256))
-    compared = turns.groupBy("pair", "part", "turn", digest).agg(
-        (F.bool_or(F.col("side") == "chosen") & F.bool_or(F.col("side") == "rejected")).alias("shared")
-    )
-    first_difference = F.min(F.when(~F.col("shared"), F.col("turn")))
-    parts = materialize(compared.groupBy("pair", "part").agg(first_difference.alias("fork")), "parts")
-    forks = parts.groupBy("pair").agg(F.min("fork").alias("fork"))
-    return salted_join(parts.drop("fork"), forks, ["pair"], "part")
+def _gather(turns: DataFrame) -> DataFrame:
+    def difference(one: Column, other: Column) -> Column:
+        return F.when(~one.eqNullSafe(other), F.least(one["turn"], other["turn"]))
+
+    sides = [F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side) for side in SIDES]
+    return turns.groupBy("pair", "part").agg(*sides).withColumn("fork", F.array_min(F.zip_with(*SIDES, difference)))
