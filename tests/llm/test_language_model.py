@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,9 +14,12 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_rows
 from tests.llm.corpus import ascii_lower, documents_of, fold_of, prose, read_rows
 from txnrisk.llm.language_model import is_deleted, score_texts
+from txnrisk.llm.ngram_counts import dense_ranks
 from txnrisk.llm.packed_numbers import pack_runs, unpack_runs
 from txnrisk.llm.queries import language_model_scores
 
+NUMBERS = st.integers(0, 2**64 - 1) | st.integers(250, 260) | st.just(0)
+
 
 def tokens_of(text):
     return [*re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(text)), " end"]
@@ -60,13 +64,20 @@ class PlainModel:
 
 
 @settings(deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.integers(0, 2**64 - 1) | st.integers(120, 130), max_size=5), min_size=2))
-def test_packed_numbers_come_back_exactly(runs):
-    def flatten(some):
-        return np.array([n for run in some for n in run], np.uint64), np.cumsum([0, *map(len, some[:-1])])
+@given(st.lists(st.lists(st.lists(NUMBERS, min_size=1, max_size=5), min_size=2), min_size=1, max_size=3))
+def test_packed_numbers_come_back_exactly(lots):
+    def flatten(runs):
+        return np.array([n for run in runs for n in run], np.uint64), np.array([len(run) for run in runs])
+
+    values = pa.chunked_array([pack_runs(*flatten(runs))[1:] for runs in lots])
+    numbers, sizes = flatten([run for runs in lots for run in runs[1:]])
+    assert unpack_runs(values, sizes).tolist() == numbers.tolist()
 
-    for found, expected in zip(unpack_runs(pack_runs(*flatten(runs))[1:]), flatten(runs[1:])):
-        assert found.tolist() == expected.tolist()
+
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.lists(NUMBERS, min_size=1))
+def test_hashes_that_differ_only_in_their_lowest_bits_are_ranked_rightly(hashes):
+    assert dense_ranks(np.array(hashes, np.uint64)).tolist() == list(map(sorted(set(hashes)).index, hashes))
 
 
 @pytest.mark.parametrize(("order", "block_tokens"), [(2, 10**6), (3, 500)])

@@ -7,8 +7,6 @@ once per block. N-grams are identified by 64-bit hashes.
 """
 
 import math
-from array import array
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from enum import IntEnum
@@ -33,13 +31,17 @@ BLOCK_TOKENS = 1_500_000
 # Spark gives up an order's shuffle files once its answers are stored, so the disk needed does not grow with the order.
 _RELEASE_SHUFFLE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-# The token that ends every document. No word is empty.
-_END = b""
+# Workers keep the memory that one block's arrays free for the next. Getting it anew can cost as much as the work.
+_REUSE_MEMORY = {
+    "MALLOC_MMAP_THRESHOLD_": str(32 * 1024 * 1024),
+    "MALLOC_TRIM_THRESHOLD_": str(256 * 1024 * 1024),
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+}
 
 _BLOCK = """place int, part int, tokens bigint, doc_ids array<bigint>, lengths array<bigint>,
             vocabulary binary, words binary"""
-_REQUEST = "block int, part int, shard int, gaps binary, counts binary"
-_ANSWER = "block int, part int, shard int, pooled binary, retained binary, kinds bigint"
+_REQUEST = "block int, part int, shard int, size bigint, first bigint, gaps binary, counts binary"
+_ANSWER = "block int, part int, shard int, size bigint, pooled binary, retained binary, kinds bigint"
 
 
 class Part(IntEnum):
@@ -62,10 +64,11 @@ class Block:
     @classmethod
     def read(cls, rows: pa.Table | pa.RecordBatch, row: int = 0) -> "Block":
         """The block in one row of the stored table."""
-        vocabulary, words = (zstandard.decompress(rows[name][row].as_py()) for name in ("vocabulary", "words"))
-        hashes = np.fromiter(map(xxh64_intdigest, vocabulary.split(b" ")), np.uint64)
+        vocabulary = np.frombuffer(rows["vocabulary"][row].as_py(), np.uint64)
+        planes = np.frombuffer(zstandard.decompress(rows["words"][row].as_py()), np.uint8).reshape(4, -1)
+        words = np.stack(planes, axis=1).view("<u4").ravel()
         doc_ids, lengths = rows["doc_ids"][row].values, rows["lengths"][row].values.to_numpy()
-        return cls(Part(rows["part"][row].as_py()), doc_ids, lengths, hashes[unpack_runs(pa.array([words]))[0]])
+        return cls(Part(rows["part"][row].as_py()), doc_ids, lengths, vocabulary[words])
 
     @property
     def starts(self) -> np.ndarray:
@@ -91,7 +94,10 @@ class CountedCorpus:
 
     def __init__(self, docs: DataFrame, part: Column, order: int, block_tokens: int = BLOCK_TOKENS) -> None:
         prepare_workers(docs.sparkSession)
-        text = whole_text().cast("binary").alias("text")
+        context = docs.sparkSession.sparkContext
+        context.environment = _REUSE_MEMORY | context.environment
+        # Splitting leaves an empty word after the added space, and that is the token which ends a document.
+        text = F.concat(whole_text(), F.lit(" ")).alias("text")
         texts = docs.select(F.col("doc_id").cast("bigint"), part.alias("part"), text)
         blocks = texts.mapInArrow(partial(_fill_blocks, block_tokens=block_tokens), _BLOCK)
         blocks = materialize(blocks.withColumn("task", F.spark_partition_id()), "blocks")
@@ -127,7 +133,7 @@ class CountedCorpus:
             block = Block.read(blocks)
             return compute(block, _counts_by_token(block, answers))
 
-        answers = self._answers.where(chosen).select("block", "order", "shard", F.col(counted).alias("counts"))
+        answers = self._answers.where(chosen).select("block", "order", "shard", "size", F.col(counted).alias("counts"))
         return _dealt(self._blocks.where(chosen), "block").cogroup(_dealt(answers, "block")).applyInArrow(apply, schema)
 
 
@@ -136,90 +142,96 @@ def _dealt(df: DataFrame, number: str) -> GroupedData:
     return df.repartitionById(shuffle_partitions(df), number).groupBy(number)
 
 
-class _OpenBlock:
-    """A block that is being filled. Its words are numbered as they first occur."""
-
-    def __init__(self) -> None:
-        self._numbers = defaultdict(count().__next__)
-        self._doc_ids, self._lengths, self.words = [], [], array("I")
-
-    def add(self, doc_id: int | None, text: bytes) -> None:
-        tokens = [*text.lower().split(), _END]
-        self._doc_ids.append(doc_id)
-        self._lengths.append(len(tokens))
-        self.words.extend(map(self._numbers.__getitem__, tokens))
-
-    def close(self, place: int, part: int) -> pa.RecordBatch:
-        """The block as one row. Words are renumbered by frequency, so that the common ones take a single byte."""
-        words, vocabulary = np.asarray(self.words), list(self._numbers)
-        by_frequency = np.argsort(-np.bincount(words), kind="stable")
-        packed = pack_runs(np.argsort(by_frequency)[words], np.array([0]))[0].as_py()
-        return pa.record_batch(
-            {
-                "place": pa.array([place], pa.int32()),
-                "part": pa.array([part], pa.int32()),
-                "tokens": [len(words)],
-                "doc_ids": pa.array([self._doc_ids], pa.list_(pa.int64())),
-                "lengths": [self._lengths],
-                "vocabulary": [zstandard.compress(b" ".join([vocabulary[word] for word in by_frequency.tolist()]))],
-                "words": [zstandard.compress(packed)],
-            }
-        )
-
-
 def _fill_blocks(batches: Iterator[pa.RecordBatch], block_tokens: int) -> Iterator[pa.RecordBatch]:
-    filling, places = defaultdict(_OpenBlock), count()
+    waiting, places = {}, count()
     for batch in batches:
-        for doc_id, part, text in zip(batch["doc_id"].to_pylist(), batch["part"].to_pylist(), batch["text"]):
-            filling[part].add(doc_id, text.as_py())
-            if len(filling[part].words) >= block_tokens:
-                yield filling.pop(part).close(next(places), part)
-    for part in sorted(filling):
-        yield filling[part].close(next(places), part)
+        for part in pc.unique(batch["part"]).to_pylist():
+            rows = batch.filter(pc.equal(batch["part"], part))
+            tokens = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(pc.ascii_lower(rows["text"])))
+            docs = pa.table({"doc_id": rows["doc_id"], "tokens": tokens, "length": tokens.value_lengths()})
+            docs = pa.concat_tables([waiting.get(part, docs[:0]), docs])
+            while (filling := np.cumsum(docs["length"].to_numpy()).searchsorted(block_tokens) + 1) <= len(docs):
+                yield _as_row(docs[:filling], next(places), part)
+                docs = docs[filling:]
+            waiting[part] = docs
+    yield from (_as_row(docs, next(places), part) for part, docs in sorted(waiting.items()) if len(docs))
+
+
+def _as_row(docs: pa.Table, place: int, part: int) -> pa.RecordBatch:
+    """A block as one row. Words are numbered by frequency and stored byte by byte, which compresses well."""
+    encoded = pc.list_flatten(docs["tokens"]).combine_chunks().dictionary_encode()
+    spellings = encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    by_frequency = np.argsort(-np.bincount(encoded.indices), kind="stable")
+    words = np.argsort(by_frequency).astype("<u4")[encoded.indices.to_numpy()]
+    return pa.record_batch(
+        {
+            "place": pa.array([place], pa.int32()),
+            "part": pa.array([part], pa.int32()),
+            "tokens": [len(words)],
+            "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"].combine_chunks()),
+            "lengths": [docs["length"].to_numpy().astype(np.int64)],
+            "vocabulary": [np.fromiter(map(xxh64_intdigest, spellings), np.uint64)[by_frequency].tobytes()],
+            "words": [zstandard.compress(words.view(np.uint8).reshape(-1, 4).T.copy(), level=1)],
+        }
+    )
 
 
 def _request_counts(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """One row per block and shard. A shard owns a range of hashes, which are sent as the gaps between them."""
+    """One row per block and shard. A shard owns a range of hashes, which are sent as the `first` and the `gaps`."""
     width = np.uint64((2**64 - 1) // shards)
     for batch in batches:
         for row in range(len(batch)):
             hashes, counts = np.unique(Block.read(batch, row).ngrams(order), return_counts=True)
             owners = (hashes // width).astype(np.int32)
-            starts = np.flatnonzero(np.diff(owners, prepend=-1))
-            gaps = np.diff(hashes, prepend=hashes[:1])
-            gaps[starts] = hashes[starts]
+            starts = np.flatnonzero(np.diff(owners, prepend=np.int32(-1)))
+            sizes = np.diff(starts, append=len(hashes))
             yield pa.record_batch(
                 {
                     **{name: pa.repeat(batch[name][row], len(starts)) for name in ("block", "part")},
                     "shard": owners[starts],
-                    "gaps": pack_runs(gaps, starts),
-                    "counts": pack_runs(counts, starts),
+                    "size": sizes,
+                    "first": hashes[starts].view(np.int64),
+                    "gaps": pack_runs(np.diff(hashes, prepend=hashes[:1]), sizes),
+                    "counts": pack_runs(counts, sizes),
                 }
             )
 
 
 def _answer(requests: pa.Table) -> pa.Table:
     """A shard's totals for each request. The first row also tells the `kinds` of n-grams that were counted."""
-    (gaps, starts), (counts, _) = unpack_runs(requests["gaps"]), unpack_runs(requests["counts"])
-    sizes = np.diff(starts, append=len(gaps))
-    sums = np.cumsum(gaps)
-    _, kinds = np.unique(sums - np.repeat(sums[starts] - gaps[starts], sizes), return_inverse=True)
-    parts = np.repeat(requests["part"].to_numpy(), sizes)
-    pooled = np.bincount(kinds, counts * (parts != Part.UNCOUNTED))
-    retained = np.bincount(kinds, counts * (parts == Part.RETAINED))
-
-    is_deleted = pc.equal(requests["part"], Part.DELETED.value)
+    sizes, parts = requests["size"].to_numpy(), requests["part"].to_numpy()
+    hashes = np.cumsum(unpack_runs(requests["gaps"], sizes))
+    hashes += np.repeat(requests["first"].to_numpy().view(np.uint64) - hashes[np.cumsum(sizes) - sizes], sizes)
+    kinds, counts = dense_ranks(hashes), unpack_runs(requests["counts"], sizes).astype(float)
+    pooled = np.bincount(kinds, counts * np.repeat(parts != Part.UNCOUNTED, sizes))
+    retained = np.bincount(kinds, counts * np.repeat(parts == Part.RETAINED, sizes))
     return pa.table(
         {
-            **{name: requests[name] for name in ("block", "part", "shard")},
-            "pooled": pack_runs(pooled[kinds], starts),
-            "retained": pc.if_else(is_deleted, pack_runs(retained[kinds], starts), None),
-            "kinds": (np.arange(len(starts)) == 0) * np.count_nonzero(pooled),
+            **{name: requests[name] for name in ("block", "part", "shard", "size")},
+            "pooled": pack_runs(pooled[kinds], sizes),
+            "retained": pc.if_else(parts == Part.DELETED, pack_runs(retained[kinds], sizes), None),
+            "kinds": (np.arange(len(sizes)) == 0) * np.count_nonzero(pooled),
         }
     )
 
 
 def _counts_by_token(block: Block, answers: pa.Table) -> Iterator[np.ndarray]:
     for order in range(1, pc.max(answers["order"]).as_py() + 1):
-        in_hash_order = answers.filter(pc.equal(answers["order"], order)).sort_by("shard")["counts"]
-        yield unpack_runs(in_hash_order)[0].astype(float)[np.unique(block.ngrams(order), return_inverse=True)[1]]
+        in_hash_order = answers.filter(pc.equal(answers["order"], order)).sort_by("shard")
+        counts = unpack_runs(in_hash_order["counts"], in_hash_order["size"].to_numpy())
+        yield counts.astype(float)[dense_ranks(block.ngrams(order))]
+
+
+def dense_ranks(hashes: np.ndarray) -> np.ndarray:
+    """The number of distinct hashes below each hash.
+
+    Sorting values is several times as fast as sorting places. So the places ride along in the hashes' lowest bits,
+    and a second sort mends the few that this misplaces.
+    """
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    order = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    rising = hashes[order]
+    mended = np.argsort(rising, kind="stable")
+    ranks = np.zeros(len(hashes), np.int64)
+    ranks[order[mended[1:]]] = np.cumsum(np.diff(rising[mended]) > 0)
+    return ranks

@@ -1,33 +1,23 @@
-"""Runs of whole numbers as binary values, at seven bits a byte. Spark's own arrays take eight bytes a number."""
+"""Runs of whole numbers as binary values, without their leading zero bytes. Spark's own arrays take eight a number."""
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-_LIMITS = np.uint64(1) << np.arange(7, 64, 7, dtype=np.uint64)
+_MASKS = np.array([256**width - 1 for width in range(9)], np.uint64)
 
 
-def pack_runs(numbers: np.ndarray, starts: np.ndarray) -> pa.BinaryArray:
-    """One value for each run of the numbers, none of which may be negative. Runs begin at `starts`."""
-    numbers = numbers.astype(np.uint64, copy=False)
-    offsets = np.append(0, np.cumsum(np.searchsorted(_LIMITS, numbers, side="right") + 1))
-    packed, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
-    while len(numbers):
-        goes_on = numbers > 127
-        packed[places] = numbers.astype(np.uint8) | (goes_on.view(np.uint8) << 7)
-        numbers, places = numbers[goes_on] >> 7, places[goes_on] + 1
-    bounds = np.append(offsets[starts], offsets[-1]).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(packed)])
+def pack_runs(numbers: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
+    """One value for each run of so many numbers. No run may be empty, and no number negative."""
+    width = (int(numbers.max()).bit_length() + 7) // 8
+    packed = numbers.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :width].copy()
+    bounds = np.append(0, np.cumsum(sizes) * width).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(packed.ravel())])
 
 
-def unpack_runs(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Undo `pack_runs`: the numbers of all values end to end, and the start of each value's run."""
-    values = pa.chunked_array(values).combine_chunks().cast(pa.large_binary())
-    bounds = np.frombuffer(values.buffers()[1], np.int64, len(values) + 1, 8 * values.offset)
-    packed = np.frombuffer(values.buffers()[2], np.uint8)[bounds[0] : bounds[-1]]
-    ends = np.flatnonzero(packed < 128) + 1
-    sizes = np.diff(ends, prepend=0)
-    numbers = packed[ends - 1].astype(np.uint64)
-    for read in range(1, sizes.max(initial=0)):
-        longer = np.flatnonzero(sizes > read)
-        numbers[longer] = numbers[longer] << 7 | packed[ends[longer] - 1 - read] & 127
-    return numbers, np.searchsorted(ends, bounds[:-1] - bounds[0], side="right")
+def unpack_runs(values: pa.Array | pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray:
+    """Undo `pack_runs`: the numbers end to end. The values may have been packed apart."""
+    widths = np.repeat(pc.binary_length(values).to_numpy() // sizes, sizes)
+    packed = b"".join([*values.to_numpy(zero_copy_only=False), bytes(8)])
+    from_every_byte = np.ndarray(len(packed) - 7, "<u8", packed, strides=[1])
+    return from_every_byte[np.cumsum(widths) - widths] & _MASKS[widths]
