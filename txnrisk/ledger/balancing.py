@@ -41,7 +41,7 @@ def count_classes(df: DataFrame, ratio: float = LEGITIMATE_PER_FRAUD) -> DataFra
 
 def move_label_last(df: DataFrame) -> DataFrame:
     """The same rows with the label as their last column, as a training set has it."""
-    return df.select(*[name for name in df.columns if name != LABEL], LABEL)
+    return df.selectExpr(f"* EXCEPT ({LABEL})", LABEL)
 
 
 def balance(
