@@ -78,6 +78,14 @@ def test_learning_finds_the_insults_and_their_harmless_look_alikes(spark):
     assert set(lexicon.weights) == set(INSULTS) and lexicon.harmless == {"blackhead"}
 
 
+def test_forms_that_occur_once_each_are_learned_through_their_stem(spark):
+    forms = [f"dummkopf{first}{second}" for first in "eisn" for second in "nrst"]
+    texts = [*(f"{prose(seed)}{form}" for seed, form in enumerate(forms)), *map(prose, range(100, 300))]
+    labels = spark.range(len(texts)).selectExpr("id AS doc_id", f"int(id < {len(forms)}) AS toxic")
+    model = fit_toxicity(documents_of(spark, texts), labels)
+    assert set(model.lexicon.weights) == set(forms) and model.assess(b"du Dummkopfchen, du Dummkopf")[0] > 0.5
+
+
 def test_a_third_of_the_sample_in_near_copies_of_one_toxic_text_adds_no_term(spark):
     copied = abusive(99) + prose(99, 300)
     toxic = [*map(abusive, range(60)), *(f"{copied[:place]}x{copied[place:]}" for place in range(0, 1800, 10))]

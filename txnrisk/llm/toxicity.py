@@ -5,11 +5,12 @@ then weighs a document's plain abuse, misspelt abuse and quotations against its
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from txnrisk.llm.additive_model import sigmoid
@@ -28,6 +29,9 @@ _MIN_WEIGHT = 0.5
 _MIN_TOXIC_DOCS = 3
 _MAX_TERM_LENGTH = 40
 
+# A word's stems have at least so many letters, and lack at most so many of its last ones.
+_MIN_STEM, _MAX_ENDING = 4, 3
+
 # Each toxic document is put down to this many of its words.
 _VOTES_PER_DOC = 5
 
@@ -82,7 +86,7 @@ def learn_lexicon(sample: DataFrame) -> Lexicon:
     """The words that explain why the documents of a `labelled_sample` are toxic.
 
     Harmless words can keep bad company, as in the signature of an abusive writer. So a telling word becomes a term
-    only if it is among the most telling few of some toxic document.
+    only if it is among the most telling few of some toxic document, and a stem counts only if several choose it.
     """
     spark = sample.sparkSession
     words = per_text(spark, lambda text: list(_distinct_words(text)), "array<string>")
@@ -90,15 +94,7 @@ def learn_lexicon(sample: DataFrame) -> Lexicon:
     counted = uses.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     vocabulary = materialize(counted.where(F.length("word") <= _MAX_TERM_LENGTH), "vocabulary")
 
-    telling = _telling_words(vocabulary)
-    ranks = spark.sparkContext.broadcast({word: rank for rank, word in enumerate(telling)})
-
-    def vote(text: bytes) -> list[str]:
-        return sorted(ranks.value.keys() & _distinct_words(text), key=ranks.value.get)[:_VOTES_PER_DOC]
-
-    votes = sample.where("label = 1").select(F.explode_outer(per_text(spark, vote, "array<string>")))
-    weights = {word: telling[word] for (word,) in sorted(votes.dropna().distinct().collect())}
-
+    weights = _elect(_telling_words(vocabulary), sample.where("label = 1"))
     terms = spark.sparkContext.broadcast(Lexicon(weights))
 
     def is_misspelt(word: bytes) -> bool:
@@ -110,23 +106,55 @@ def learn_lexicon(sample: DataFrame) -> Lexicon:
     return Lexicon(weights, frozenset(row.word for row in harmless.take(MAX_HARMLESS)))
 
 
-def _telling_words(vocabulary: DataFrame) -> dict[str, float]:
-    """The weights of the words that favour toxic documents beyond chance, most telling first."""
-    totals = vocabulary.agg(F.sum("toxic"), F.sum("clean"), F.count_if(F.col("toxic") >= _MIN_TOXIC_DOCS))
-    all_toxic, all_clean, tested = totals.first()
-    if not (tested and all_clean):
-        return {}
+def _elect(telling: Sequence[Row], toxic_docs: DataFrame) -> dict[str, float]:
+    """The weights of the telling words that the toxic documents of the sample vote for."""
+    spark = toxic_docs.sparkSession
+    ranks = spark.sparkContext.broadcast({row.word: rank for rank, row in enumerate(telling)})
+
+    def vote(text: bytes) -> list[int]:
+        return sorted(map(ranks.value.get, ranks.value.keys() & _distinct_words(text)))[:_VOTES_PER_DOC]
+
+    votes = toxic_docs.select(per_text(spark, vote, "array<int>")).collect()
+    ballots = [[telling[rank] for rank in chosen] for (chosen,) in sorted(votes)]
+    witnesses = Counter(stem for ballot in ballots for stem in {row.stem for row in ballot})
+    chosen = (row for ballot in ballots for row in ballot)
+    return {row.word: row.weight for row in chosen if row.stem is None or witnesses[row.stem] >= _MIN_TOXIC_DOCS}
+
+
+def _telling_words(vocabulary: DataFrame) -> list[Row]:
+    """Each `word` that favours toxic documents beyond chance, with its `weight`, most telling first.
+
+    A word that is too rare to show this alone takes the weight of a `stem`, whose forms bear witness together.
+    """
+    all_toxic, all_clean = vocabulary.agg(F.sum("toxic"), F.sum("clean")).first()
+    if not (all_toxic and all_clean):
+        return []
     usual = all_toxic / (all_toxic + all_clean)
+
+    forms = vocabulary.withColumn("ending", F.explode(F.lit(list(range(_MAX_ENDING + 1)))))
+    forms = forms.withColumn("stem", F.expr("left(word, length(word) - ending)")).where(F.length("stem") >= _MIN_STEM)
+    stems = forms.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    stems = _most_telling(materialize(stems.where(F.col("toxic") >= _MIN_TOXIC_DOCS), "stems"), "stem", usual)
+    vouched = forms.where("toxic > clean").join(F.broadcast(stems), "stem")
+
+    offers = vouched.unionByName(_most_telling(vocabulary, "word", usual), allowMissingColumns=True)
+    best = offers.groupBy("word").agg(F.expr("max(struct(stem IS NULL, weight, stem)) AS best"))
+    return best.select("word", "best.weight", "best.stem").orderBy(F.desc("weight"), "word").take(MAX_TERMS)
+
+
+def _most_telling(counts: DataFrame, key: str, usual: float) -> DataFrame:
+    """Each `key` whose `toxic` and `clean` counts show more than the `usual` share of toxic ones, with its `weight`."""
     toxic, clean = F.col("toxic"), F.col("clean")
     weight = ((toxic + 2 * usual) / (toxic + clean + 2) - usual) / (1 - usual)
 
     def surprise(count: Column, share: float) -> Column:
         return F.when(count > 0, count * F.log(count / ((toxic + clean) * share))).otherwise(0)
 
-    # The log-likelihood ratio must be one that chance would give to about one of all tested words.
-    evidence = surprise(toxic, usual) + surprise(clean, 1 - usual)
-    telling = vocabulary.where((toxic >= _MIN_TOXIC_DOCS) & (weight >= _MIN_WEIGHT) & (evidence >= math.log(tested)))
-    return dict(telling.orderBy(weight.desc(), "word").select("word", weight).take(MAX_TERMS))
+    # The log-likelihood ratio must be one that chance would give to about one of all tested keys.
+    tested = counts.where(toxic >= _MIN_TOXIC_DOCS)
+    beyond_chance = surprise(toxic, usual) + surprise(clean, 1 - usual) >= math.log(max(1, tested.count()))
+    telling = tested.where(beyond_chance & (weight >= _MIN_WEIGHT)).select(key, weight.alias("weight"))
+    return telling.orderBy(F.desc("weight"), key).limit(MAX_TERMS)
 
 
 def _distinct_words(text: bytes) -> set[str]:
