@@ -62,3 +62,9 @@ def test_redaction_spares_examples_and_opaque_tokens_that_many_hold(spark):
     redacted = document(9, f"\U0001f4b8 <SECRET>, token={PASSWORD} secret='<SECRET>' é")
     result = redact_secrets(documents_of(spark, [*shared, private, private, document(10, None)]))
     assert_rows(result, [row.values() for row in [*shared, redacted, redacted, document(10, None)]])
+
+
+def test_an_opaque_token_is_found_wherever_its_only_digit_stands(spark):
+    letters = "xYkPqLmRtVwZbNcDhJsAeFg"
+    found = scan_secrets(documents_of(spark, [f"{letters[:place]}7{letters[place:]}" for place in range(24)]))
+    assert_rows(found.selectExpr("inline(secrets)").select("kind", "start", "end"), [("opaque", 0, 24)] * 24)

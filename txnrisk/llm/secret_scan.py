@@ -2,10 +2,13 @@
 
 Patterns yield candidates. The SHA-256 of each candidate is then counted over the whole corpus by distinct owners
 and repositories: a value that many owners hold comes from a tutorial, while a random-looking one that few hold is
-probably live. Only hashes are shuffled or stored, and everything is a built-in expression.
+probably live. Everything is a built-in expression. The few documents with a match are set apart first, so that all
+others pass by without a shuffle or a join, however large the corpus is.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +23,7 @@ class Rule:
     """A kind of secret: the `group` of each match, which must end the match, if it has `min_length` characters.
 
     A rule that is not `certain` matches much that is harmless, so it counts only where the verdict is 'live'.
+    A `hint` is a pattern that is quicker to search for, and that every text with such a secret matches too.
     """
 
     kind: str
@@ -27,12 +31,17 @@ class Rule:
     group: int = 0
     min_length: int = 1
     certain: bool = True
+    hint: str | None = None
+
+    def occurs_in(self, text: Column) -> Column:
+        """False only if the text holds no such secret."""
+        return text.rlike(self.hint) & text.rlike(self.pattern) if self.hint else text.rlike(self.pattern)
 
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
 RULES = (
-    Rule("assign", _ASSIGNMENT, group=2, min_length=6),
+    Rule("assign", _ASSIGNMENT, group=2, min_length=6, hint=r"""[:=]\x20*+["']?[A-Za-z0-9+/_.=-]{6}"""),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
     # A long token that mixes digits with letters of both cases, as base 62 and base 64 keys do.
@@ -40,6 +49,7 @@ RULES = (
         "opaque",
         r"(?<![\w+/-])(?=[\w+/-]{24})(?=[\w+/-]*?\d)(?=[\w+/-]*?[a-z])(?=[\w+/-]*?[A-Z])[\w+/-]+={0,2}",
         certain=False,
+        hint=r"\d(?:[\w+/-]{12}|(?<=[\w+/-]{12}))",
     ),
 )
 
@@ -119,7 +129,7 @@ def _matches(text: Column, number: int) -> Column:
 
     steps = F.zip_with(F.regexp_extract_all(text, pattern, 0), F.split(text, pattern), measure)
     described = F.transform(F.filter(steps, lambda step: step["secret"].isNotNull()), describe)
-    return F.when(text.rlike(rule.pattern), described).otherwise(F.array())
+    return F.when(rule.occurs_in(text), described).otherwise(F.array())
 
 
 def _entropy_bits(secret: Column) -> Column:
@@ -131,7 +141,9 @@ def _entropy_bits(secret: Column) -> Column:
 
 
 def _with_secrets(docs: DataFrame, owner: str, repository: str, min_example_owners: int) -> DataFrame:
-    candidates = materialize(find_candidates(docs, owner, repository), "candidates")
+    is_suspect = reduce(or_, (rule.occurs_in(whole_text()) for rule in RULES))
+    suspects = materialize(docs.where(is_suspect), "suspects")
+    candidates = materialize(find_candidates(suspects, owner, repository), "candidates")
     verdict = (
         F.when(F.col("n_owners") >= min_example_owners, "example")
         .when(F.col("bits") >= MIN_LIVE_BITS, "live")
@@ -144,4 +156,6 @@ def _with_secrets(docs: DataFrame, owner: str, repository: str, min_example_owne
     finding = F.struct("start", "end", "kind", "secret_sha256", "n_owners", "n_repositories", "verdict")
     in_order = F.sort_array(F.collect_set(F.struct("start", "rule", finding.alias("finding"))))["finding"]
     listed = materialize(findings.groupBy("key").agg(in_order.alias("secrets")), "secrets")
-    return attach(pack(docs, key=row_key()), listed).withColumn("secrets", F.coalesce("secrets", F.array()))
+    attached = attach(pack(suspects, key=row_key()), listed).select("doc", "secrets")
+    united = attached.unionByName(pack(docs.where(~is_suspect)), allowMissingColumns=True)
+    return united.withColumn("secrets", F.coalesce("secrets", F.array()))
