@@ -10,7 +10,7 @@ import pytest
 from tests.comparison import assert_rows
 from tests.llm.corpus import document, documents_of, fold_of, odd_tables, prose, read_rows, write_corpus
 from tests.rows import frame
-from txnrisk.llm.additive_model import Boosting, fit_additive_model, sigmoid
+from txnrisk.llm.additive_model import AdditiveModel, Boosting, fit_additive_model, sigmoid
 from txnrisk.llm.quality_rules import SIGNALS, drop_low_quality, judge_quality, merged_quartiles, sketch_signals
 from txnrisk.llm.queries import quality_scores, quality_verdicts, toxicity_scores
 
@@ -33,6 +33,12 @@ def test_only_a_pair_table_learns_an_exclusive_or(pairs, learned):
     assert accuracy > 0.95 and model.terms[-1].features == (1, 3) if learned else accuracy < 0.6
 
 
+def test_a_model_comes_back_from_its_text():
+    inputs = np.random.default_rng(0).normal(size=(300, 4)) * [1, 1, 1, 0]
+    model = fit_additive_model(inputs, (inputs[:, 0] * inputs[:, 1] > 0).astype(int), Boosting(cycles=5))
+    assert (AdditiveModel.from_json(model.to_json()).probabilities(inputs) == model.probabilities(inputs)).all()
+
+
 @pytest.mark.parametrize(("labels", "least", "most"), [([], 0.5, 0.5), ([1] * 20, 0.9, 1.0), ([0] * 20, 0.0, 0.1)])
 def test_fitting_without_both_labels_gives_a_constant(labels, least, most):
     model = fit_additive_model(np.ones((len(labels), 2)), np.array(labels))

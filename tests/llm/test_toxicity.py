@@ -63,6 +63,10 @@ def test_misspelt_abuse_counts_and_quotation_does_not(text, toxic):
     assert (score >= 0.5) == toxic and score == HAND_WRITTEN.assess(text.encode())[0]
 
 
+def test_a_model_comes_back_from_its_text():
+    assert ToxicityModel.from_json(HAND_WRITTEN.to_json()) == HAND_WRITTEN
+
+
 def test_hits_point_into_the_text_however_long_it_is(spark):
     text = f"İ\U0001f4b8 {prose(0, 50_000)}Lumm0x!"
     ((hit,),) = [row.hits for row in score_toxicity(documents_of(spark, [text]), HAND_WRITTEN).collect()]

@@ -5,8 +5,9 @@ are boosted on one feature at a time, in a cycle, and each is added into that fe
 that best explain what is left get a table each in the same way.
 """
 
+import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import combinations
 
 import numpy as np
@@ -61,6 +62,17 @@ class AdditiveModel:
             margins += term.table.take(term.cells(inputs))
         return sigmoid(margins)
 
+    def to_json(self) -> str:
+        """The model as a text that can be kept for later corpora."""
+        return json.dumps(asdict(self), default=np.ndarray.tolist)
+
+    @classmethod
+    def from_json(cls, text: str) -> "AdditiveModel":
+        """Undo `to_json`."""
+        saved = json.loads(text)
+        terms = [Term(t["features"], list(map(np.array, t["cuts"])), np.array(t["table"])) for t in saved["terms"]]
+        return cls(saved["intercept"], terms)
+
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """Probabilities from log-odds, without overflow."""

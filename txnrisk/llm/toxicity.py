@@ -4,6 +4,7 @@ The lexicon is learned from labelled documents, so it needs no word list for the
 then weighs a document's plain abuse, misspelt abuse and quotations against its length.
 """
 
+import json
 import math
 from collections import Counter
 from collections.abc import Sequence
@@ -56,6 +57,17 @@ class ToxicityModel:
         features, hits = _evidence(self.lexicon, text)
         return float(sigmoid(np.dot(features, self.coefficients))), hits
 
+    def to_json(self) -> str:
+        """The model as a text that can be kept for later corpora, and in which terms can be struck out or added."""
+        words = {"terms": dict(sorted(self.lexicon.weights.items())), "harmless": sorted(self.lexicon.harmless)}
+        return json.dumps({"coefficients": list(self.coefficients), **words}, ensure_ascii=False, indent=1)
+
+    @classmethod
+    def from_json(cls, text: str) -> "ToxicityModel":
+        """Undo `to_json`."""
+        saved = json.loads(text)
+        return cls(Lexicon(saved["terms"], frozenset(saved["harmless"])), tuple(saved["coefficients"]))
+
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, from 0 to 1, and the `hits` with their spans in code points. An empty text has no hits."""
