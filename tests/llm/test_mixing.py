@@ -76,3 +76,13 @@ def test_the_seed_draws_documents_from_all_over_a_source(spark):
     )
     assert len(first) == len(second) == 1000
     assert 400 < len(first & second) < 600 and 400 < sum(doc_id < 1000 for doc_id in first) < 600
+
+
+def test_a_budget_that_ends_among_repeated_rows_is_met_exactly(spark):
+    docs = documents_of(spark, [document(None, "a b c", lang=str(i % 2)) for i in range(1000)])
+    recipe = Recipe(named_weights({}, others=1), share=4400 / 3000)
+    assert Counter(row.taken for row in plan_mix(docs, recipe).collect()) == {6: 466, 5: 1, 3: 533}
+
+    once, again = (mix_sources(rows, recipe).collect() for rows in (docs, docs.repartition(3)))
+    assert sum(size_of(row.text) for row in once) == 4400
+    assert_rows(once, again)

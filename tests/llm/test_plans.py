@@ -28,7 +28,8 @@ def test_scans_send_each_text_to_python_once_and_shuffle_nothing(spark, odd_corp
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
 
 
-def test_mixing_shuffles_the_documents_and_their_offsets_once_each(spark, odd_corpus, capsys):
+def test_mixing_shuffles_no_text(spark, sample_dir, capsys):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        mix_sources(odd_corpus.documents, queries.MIX).explain()
-    assert capsys.readouterr().out.count("Exchange") == 2
+        mix_sources(CorpusFolder(spark, sample_dir).documents, queries.MIX).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == plan.count("regexp_extract_all") == 1

@@ -3,6 +3,9 @@
 Every source gets a budget of words. Its documents are put into the order of a hash, and taken in that order until
 the budget is met: all of them once per whole epoch, then the first ones again. The order is cut into ranges of the
 hash. Each range is sorted and summed by one task, and shifted by the sizes of the ranges before it.
+
+These prefix sums show at which place each budget ends. Documents are then only compared with that place, so hashes
+and sizes are shuffled, but no text is.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,9 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.constants import constant_rows
-from txnrisk.llm.documents import WHITE_SPACE, pack, row_key, unpack, unpack_with_text, whole_text
+from txnrisk.llm.documents import WHITE_SPACE, number_within, pack, row_key, unpack, unpack_with_text, whole_text
 from txnrisk.operators.ranking import with_positions
-from txnrisk.operators.sampling import DEFAULT_SEED
+from txnrisk.operators.sampling import DEFAULT_SEED, number_copies
+from txnrisk.operators.skew import lookup_join
 from txnrisk.runtime import materialize, shuffle_partitions
 from txnrisk.schemas import DOUBLE, STRING, schema_of
 
@@ -62,11 +66,13 @@ class Recipe:
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add `size` in words, the `source_size` and `target` of its source, and `taken`: its words in the mix.
+    """Per row its `doc_id`, `source` and `size` in words, its source's `source_size` and `target`, and `taken`.
 
-    A source's taken words add up to its target, rounded. Repeated rows are neighbours in the order.
+    `taken` is the row's words in the mix, repeats counted. A source's taken words add up to its target, rounded.
+    Repeated rows are neighbours in the order. Other columns are not returned.
     """
-    planned = _plan(docs, recipe)
+    sized = materialize(_placed(docs, recipe.seed).withColumn("doc", F.struct("doc.doc_id", "doc.source")), "sizes")
+    planned = _with_taken(sized, _cuts(sized, recipe))
     return unpack(planned, **{name: F.col(name) for name in ("size", "source_size", "target", "taken")})
 
 
@@ -75,7 +81,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     The document at which a source's budget ends is cut after its last taken word. Texts without words are not taken.
     """
-    chosen = _plan(docs, recipe).where("taken > 0")
+    placed = _placed(docs, recipe.seed)
+    chosen = _with_taken(placed, _cuts(placed, recipe)).where("taken > 0")
     copies = chosen.withColumn("epoch", F.expr("explode(sequence(0, int((taken - 1) DIV size)))"))
     words = F.least("size", F.col("taken") - F.col("epoch") * F.col("size"))
     pieces = F.split("doc.text", f"(?<=[^{WHITE_SPACE}])(?=[{WHITE_SPACE}])")
@@ -83,35 +90,54 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     return unpack_with_text(copies, shortened, epoch=F.col("epoch"), size=words)
 
 
-def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    range_bits = (_RANGES_PER_TASK * shuffle_partitions(docs)).bit_length()
-    drawn = pack(
-        docs,
-        group=F.struct("source"),
-        key=row_key(),
-        size=F.regexp_count(whole_text(), F.lit(f"[^{WHITE_SPACE}]+")).cast("bigint"),
-    ).withColumn("draw", F.xxhash64(F.lit(recipe.seed), "key"))
-    drawn = drawn.withColumn("range", F.shiftright("draw", 64 - range_bits))
-
-    ranges = materialize(drawn.groupBy("group", "range").agg(F.sum("size").alias("size")), "ranges")
-    sources = ranges.groupBy("group").agg(F.sum("size").alias("source_size")).select("*", "group.source")
-    offsets = ranges.select("group", "range", _words_before(["group"], ["range"]).alias("offset"))
-    offsets = materialize(offsets.join(_targets(sources, recipe), "group"), "offsets")
-
-    # The join finds the documents as the window has partitioned and sorted them, so they are shuffled only once.
-    placed = drawn.withColumn("before", _words_before(["group", "range"], ["draw", "key"]))
-    placed = placed.join(offsets, ["group", "range"], "left")
-    budget, epoch_size = F.round("target").cast("bigint"), F.greatest("source_size", F.lit(1))
-    wanted = budget % epoch_size - F.col("offset") - F.col("before")
-    whole_epochs = F.call_function("div", budget, epoch_size)
-    return placed.withColumn("taken", whole_epochs * F.col("size") + F.least("size", F.greatest(wanted, F.lit(0))))
-
-
-def _words_before(within: Sequence[str], order: Sequence[str]) -> Column:
-    so_far = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _placed(docs: DataFrame, seed: int) -> DataFrame:
+    """The packed documents with their source as `group`, their `place` in its order, and their `size`."""
+    place = F.struct(F.xxhash64(F.lit(seed), row_key()).alias("draw"), row_key().alias("key"))
+    size = F.regexp_count(whole_text(), F.lit(f"[^{WHITE_SPACE}]+")).cast("bigint")
+    return pack(docs, group=F.struct("source"), place=place, size=size)
+
+
+def _cuts(placed: DataFrame, recipe: Recipe) -> DataFrame:
+    """Per `group` its `source_size`, `target` and whole `epochs`, and where a further epoch ends, if there is one.
+
+    That is at the place `cut`, which so many `copies` of a row hold, and of which so many words are `wanted`.
+    """
+    range_bits = (_RANGES_PER_TASK * shuffle_partitions(placed)).bit_length()
+    # Repeated rows, however many, become one before anything is sorted.
+    places = placed.groupBy("group", "place").agg(F.sum("size").alias("size"), F.count("*").alias("copies"))
+    places = materialize(places, "places").withColumn("range", F.shiftright("place.draw", 64 - range_bits))
+
+    ranges = places.groupBy("group", "range").agg(F.sum("size").alias("size"))
+    offsets = ranges.select("group", "range", _words_before(["group"], "range").alias("offset"))
+    sources = places.groupBy("group").agg(F.sum("size").alias("source_size")).select("*", "group.source")
+    words, epoch = "bigint(round(target))", "greatest(source_size, 1)"
+    budgets = _targets(sources, recipe).selectExpr("*", f"{words} DIV {epoch} AS epochs", f"{words} % {epoch} AS rest")
+
+    summed = places.withColumn("before", _words_before(["group", "range"], "place"))
+    summed = summed.join(offsets.join(budgets, "group"), ["group", "range"])
+    ends = summed.withColumn("wanted", F.expr("rest - offset - before")).where("wanted BETWEEN 1 AND size")
+    cuts = budgets.join(ends.selectExpr("group", "place AS cut", "copies", "wanted"), "group", "left")
+    return materialize(cuts.drop("rest"), "cuts")
+
+
+def _words_before(within: Sequence[str], order: str) -> Column:
+    so_far = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum("size").over(so_far) - F.col("size")
 
 
+def _with_taken(placed: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Add the columns of `cuts`, and `taken`. Copies at a cut are numbered, and supply the wanted words in turn."""
+    compared = lookup_join(placed, cuts, ["group"], "place")
+    numbered = compared.withColumn("number", F.lit(0))
+    if not cuts.where("copies > 1").isEmpty():
+        tied = F.expr("place <=> cut AND copies > 1")
+        copies, order = number_copies(compared.where(tied)), [F.xxhash64(F.to_json("doc")), F.col("copy")]
+        numbered = numbered.where(~tied).unionByName(number_within(copies, "group", order).drop("copy"))
+    at_cut = "least(size, greatest(wanted - number * size, 0))"
+    again = f"CASE WHEN place < cut THEN size WHEN place = cut THEN {at_cut} ELSE 0 END"
+    return numbered.withColumn("taken", F.expr(f"epochs * size + {again}"))
+
+
 def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Each source's `target`. The words per unit of weight rise until no further source reaches its limit."""
     weighed = materialize(recipe.weigh(sources), "sources")

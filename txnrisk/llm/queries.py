@@ -79,7 +79,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the words that a mix of the corpus's size takes from it, with sources weighing 1, 2, 3 in turn."""
-    planned = plan_mix(CorpusFolder(spark, data_dir).documents.select("doc_id", "text", "source"), MIX)
+    planned = plan_mix(CorpusFolder(spark, data_dir).documents, MIX)
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
