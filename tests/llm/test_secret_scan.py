@@ -19,7 +19,7 @@ OPAQUE = "xY3kP9qLm2Rt8VwZb5NcD7hJ4s"
 
 def expected_findings(row: dict) -> tuple:
     found = sorted(
-        (match.start(1), rank, match.end(1), kind)
+        (match.start(), rank, match.end(), kind)
         for rank, (kind, (pattern, least)) in enumerate(PATTERNS.items())
         for match in re.finditer(pattern, row["text"] or "")
         if len(match[1]) >= least
@@ -48,6 +48,14 @@ def test_adjacent_overlapping_and_too_short_matches_equal_brute_force(spark, tmp
     assert_rows(found, [expected_findings(row)[:-1] for row in read_rows(folder)])
 
 
+def test_the_span_of_an_assignment_starts_at_its_name(spark, tmp_path):
+    # The credentials are made up for the test.
+    text = f"\U0001f4b8 Token = '{'0f' * 12}' passwd=short api_key:abcdef"
+    found = secret_findings(spark, write_corpus(tmp_path, {"documents": [document(1, text)]}))
+    spans = "assign:2:35,hex:11:35,assign:50:64"
+    assert_rows(found.select("spans", "base_sha256"), [(spans, hashlib.sha256(spans.encode()).hexdigest())])
+
+
 def test_owners_and_not_copies_make_an_example(spark):
     tutorial = [document(i, f"password={PASSWORD}", source=f"owner{i % 5}") for i in range(7)]
     leaked = [document(10 + i % 3, f"password={PASSWORD[::-1]} and {i}", source=None) for i in range(30)]
