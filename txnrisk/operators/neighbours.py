@@ -3,27 +3,52 @@
 Points that are close in space are close on at least one of several randomly shifted curves (Zhang, Li and Jestes,
 "Efficient parallel kNN joins for large data in MapReduce", 2012). So each query is compared with a fixed number of
 its neighbours on every curve, however many points there are and however many of them coincide.
+
+Sampled rows, the fences, cut each curve into stretches, and consecutive stretches form a block. Rows are shuffled once
+per curve, to their block, which also gets the points just beyond its ends. Only each query's best few leave a block.
+The sample steers how work is spread and never changes a result.
 """
 
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from txnrisk.operators.ranking import with_positions
 from txnrisk.operators.sampling import DEFAULT_SEED
-from txnrisk.operators.skew import salted_join
-from txnrisk.runtime import ship_library
+from txnrisk.runtime import materialize, ship_library, shuffle_partitions
+from txnrisk.schemas import DOUBLE, INT, schema_of, types_of
 
 # A query meets two runs of so many points on each of so many curves.
 CURVES, RUN_POINTS = 8, 32
 
+# A task holds about so many rows at a time. Blocks grow beyond it only once each is a single stretch.
+BLOCK_ROWS = 100_000
+
+_STRETCHES_PER_BLOCK, _MAX_FENCES = 32, 50_000
+
+# A query's two runs lie within so many points of it.
+_MARGIN = RUN_POINTS + RUN_POINTS // 2
+
+# So many queries are measured in one array.
+_QUERIES_AT_ONCE = 2048
+
 # Curves resolve coordinates up to this size into 32 bits, and treat larger ones as equal.
 _REACH = 4096.0
 
 
 def nearest_neighbours(
-    queries: DataFrame, points: DataFrame, dimensions: int, count: int, seed: int = DEFAULT_SEED
+    queries: DataFrame,
+    points: DataFrame,
+    dimensions: int,
+    count: int,
+    seed: int = DEFAULT_SEED,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Per query `id`, up to `count` points of its `group`: `position`, `neighbour` and the true Euclidean `distance`.
 
@@ -31,36 +56,157 @@ def nearest_neighbours(
     """
     if count > RUN_POINTS // 2:
         raise ValueError(f"at most {RUN_POINTS // 2} neighbours can be asked for, not {count}")
-    ranked = _rank_along_curves(queries, points, dimensions, seed)
-    runs = ranked.where("NOT is_query").groupBy("curve", "group", F.expr(f"rank DIV {RUN_POINTS} AS run"))
-    runs = runs.agg(F.collect_list(F.expr("struct(id AS neighbour, point AS other)")).alias("members"))
-
-    later_run = f"(rank + {RUN_POINTS // 2}) DIV {RUN_POINTS}"
-    visits = ranked.where("is_query").selectExpr("*", f"explode(array({later_run} - 1, {later_run})) AS run")
-    met = salted_join(visits, runs, ["curve", "group", "run"], "id").selectExpr("id", "point", "inline(members)")
-    squares = " + ".join(["0D", *(f"pow(point[{axis}] - other[{axis}], 2)" for axis in range(dimensions))])
-    # A point that is met on several curves takes one position, and the limit is applied before the shuffle.
-    position = F.dense_rank().over(Window.partitionBy("id").orderBy("distance", "neighbour"))
-    measured = met.selectExpr("id", "neighbour", f"sqrt({squares}) AS distance").withColumn("position", position)
-    return measured.where(F.col("position") <= count).distinct()
-
-
-def _rank_along_curves(queries: DataFrame, points: DataFrame, dimensions: int, seed: int) -> DataFrame:
-    """Both tables once per `curve`, with `rank`: the number of points up to each row in the order of all curves."""
     ship_library(queries.sparkSession)
-    shifts = np.random.default_rng(seed).uniform(_REACH, 3 * _REACH, (CURVES, dimensions))
+    rows = queries.withColumn("is_query", F.lit(True)).unionByName(points.withColumn("is_query", F.lit(False)))
+    rows = materialize(rows.select("id", "group", "point", "is_query"), "points")
+    n_rows, n_queries = rows.selectExpr("count(*)", "count_if(is_query)").first()
 
-    @F.arrow_udf("binary")
-    def z_value(curves: pa.Array, coordinates: pa.Array) -> pa.Array:
-        return _z_values(coordinates.flatten().to_numpy().reshape(len(curves), dimensions), shifts[curves.to_numpy()])
+    stretch_rows = max(1, block_rows // _STRETCHES_PER_BLOCK, math.ceil(n_rows / _MAX_FENCES))
+    fences = rows.where(F.xxhash64(*rows.columns) % stretch_rows == 0).distinct().toArrow()
+    curves = _Curves(np.random.default_rng(seed).uniform(_REACH, 3 * _REACH, (CURVES, dimensions)), fences)
+    blocks = _Blocks(curves, curves.points_before(rows.where("NOT is_query")), max(1, block_rows // stretch_rows))
 
-    rows = queries.withColumn("is_query", F.lit(True)).unionByName(points.withColumn("is_query", F.lit(False)))
-    rows = rows.withColumn("curve", F.explode(F.lit(list(range(CURVES))))).withColumn("z", z_value("curve", "point"))
-    mixed = with_positions(rows, list(map(F.asc, ["curve", "group", "z", "id", "is_query"]))).drop("z")
-    # A query's place among all rows, less its place among the queries, counts the points before it.
-    apart = with_positions(mixed.withColumnRenamed("position", "place"), [F.desc("is_query"), F.asc("place")])
-    query_rows = apart.where("is_query").count()
-    return apart.withColumn("rank", F.expr(f"if(is_query, place - position, position - {query_rows})"))
+    def tasks(size: int) -> int:
+        return max(shuffle_partitions(rows), math.ceil(CURVES * size / block_rows))
+
+    def search(block: pa.Table) -> pa.Table:
+        return blocks.search(block, count)
+
+    id_type = rows.schema["id"].dataType
+    lists = schema_of(id=id_type, distance=T.ArrayType(DOUBLE), neighbour=T.ArrayType(id_type))
+    dealt = rows.mapInArrow(blocks.deal, schema_of(**types_of(rows.schema), block=INT))
+    found = dealt.repartitionById(tasks(n_rows), "block").groupBy("block").applyInArrow(search, lists)
+
+    # A point that is met on several curves takes one position.
+    met = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("distance", "neighbour"))))
+    best = found.repartition(tasks(n_queries), "id").groupBy("id").agg(F.sort_array(met).alias("met"))
+    listed = best.selectExpr("id", "posexplode(met) AS (place, one)").where(F.col("place") < count)
+    return listed.selectExpr("id", "one.neighbour", "one.distance", "place + 1 AS position")
+
+
+@dataclass(frozen=True)
+class _Curves:
+    """The curves, one per row of `shifts`. Their stretches are numbered through all of them."""
+
+    shifts: np.ndarray
+    fences: pa.Table
+
+    @property
+    def stretches_each(self) -> int:
+        return len(self.fences) + 1
+
+    def order(self, rows: pa.Table, curve: int) -> np.ndarray:
+        """The rows' indices along a curve. Ids part the rows that coincide, so that fences fall among them too."""
+        z = _z_values(self.coordinates(rows), self.shifts[curve])
+        keys = [*_fields(rows["group"]), z, *_fields(rows["id"]), rows["is_query"]]
+        table = pa.table(keys, names=list(map(str, range(len(keys)))))
+        ascending = [(name, "ascending") for name in table.column_names]
+        return pc.sort_indices(table, ascending, null_placement="at_start").to_numpy().astype(np.int64)
+
+    def coordinates(self, rows: pa.Table) -> np.ndarray:
+        return pc.list_flatten(rows["point"]).to_numpy().reshape(len(rows), self.shifts.shape[1])
+
+    def locate(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        """Each batch once per curve, with the stretch of each of its rows."""
+        for batch in batches:
+            mixed = pa.concat_tables([self.fences.cast(batch.schema), pa.table(batch)]).combine_chunks()
+            for curve in range(CURVES):
+                order = self.order(mixed, curve)
+                stretches = np.empty_like(order)
+                stretches[order] = curve * self.stretches_each + np.cumsum(order < len(self.fences))
+                yield batch, stretches[len(self.fences) :]
+
+    def points_before(self, points: DataFrame) -> np.ndarray:
+        """The number of points before each stretch in the order of all curves, and then that of all."""
+        stretch_count = CURVES * self.stretches_each
+
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sizes = np.zeros(stretch_count, np.int64)
+            for _, stretches in self.locate(batches):
+                np.add.at(sizes, stretches, 1)
+            yield pa.record_batch({"stretch": np.flatnonzero(sizes), "size": sizes[sizes > 0]})
+
+        sizes = dict(points.mapInArrow(tally, "stretch bigint, size bigint").groupBy("stretch").sum("size").collect())
+        return np.cumsum([0, *(sizes.get(stretch, 0) for stretch in range(stretch_count))])
+
+
+@dataclass(frozen=True)
+class _Blocks:
+    """Each curve, cut every `width` stretches. `before` counts the points before each stretch."""
+
+    curves: _Curves
+    before: np.ndarray
+    width: int
+
+    def _bounds(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per block its own first stretch, and from which up to which stretch its queries may meet points."""
+        each = self.curves.stretches_each
+        starts = (each * np.arange(CURVES)[:, None] + np.arange(0, each, self.width)).ravel()
+        ends = np.append(starts[1:], CURVES * each)
+        lows = np.searchsorted(self.before[1:], self.before[starts] - _MARGIN, "right")
+        highs = np.searchsorted(self.before[:-1], self.before[ends] + _MARGIN)
+        curve_starts = starts - starts % each
+        return starts, np.maximum(lows, curve_starts), np.minimum(highs, curve_starts + each)
+
+    def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add `block`. On each curve a query goes to one, and a point to all whose queries may meet it."""
+        starts, lows, highs = self._bounds()
+        for batch, stretches in self.curves.locate(batches):
+            is_query = batch["is_query"].to_numpy(zero_copy_only=False)
+            own = np.searchsorted(starts, stretches, "right") - 1
+            first = np.where(is_query, own, np.searchsorted(highs, stretches, "right"))
+            copies = np.where(is_query, 1, np.searchsorted(lows, stretches, "right") - first)
+            for copy in range(copies.max(initial=0)):
+                sent = np.flatnonzero(copies > copy)
+                yield batch.take(sent).append_column("block", pa.array(first[sent] + copy, pa.int32()))
+
+    def search(self, block: pa.Table, count: int) -> pa.Table:
+        """Per query of a block, lists of the `distance` and the id of the `count` nearest points in its two runs."""
+        number, (starts, lows, _) = block["block"][0].as_py(), self._bounds()
+        rows = block.take(self.curves.order(block, starts[number] // self.curves.stretches_each))
+        ids, is_query = rows["id"].combine_chunks(), rows["is_query"].to_numpy()
+        axes, groups, id_ranks = self.curves.coordinates(rows).T.copy(), _ranks(rows["group"]), _ranks(rows["id"])
+        queries, points, earlier = np.flatnonzero(is_query), np.flatnonzero(~is_query), self.before[lows[number]]
+        later_runs = (earlier + np.cumsum(~is_query) + RUN_POINTS // 2) // RUN_POINTS
+        first_met = (later_runs - 1) * RUN_POINTS - earlier - 1
+
+        def measure(asking: np.ndarray) -> pa.Table:
+            places = first_met[asking, None] + np.arange(2 * RUN_POINTS if len(points) else 0)
+            met = points.take(places, mode="clip")
+            with np.errstate(over="ignore", invalid="ignore"):
+                distances = np.sqrt(sum(((axis[asking, None] - axis[met]) ** 2 for axis in axes), np.zeros(met.shape)))
+            usable = (places >= 0) & (places < len(points)) & (groups[met] == groups[asking, None])
+            offsets, chosen = _least(distances, id_ranks[met], usable, count)
+            distance = pa.ListArray.from_arrays(offsets, distances[chosen])
+            neighbour = pa.ListArray.from_arrays(offsets, ids.take(met[chosen]))
+            return pa.table({"id": ids.take(asking), "distance": distance, "neighbour": neighbour})
+
+        return pa.concat_tables(map(measure, np.array_split(queries, len(queries) // _QUERIES_AT_ONCE + 1)))
+
+
+def _least(distances: np.ndarray, ids: np.ndarray, usable: np.ndarray, count: int) -> tuple[pa.Array, tuple]:
+    """List offsets and indices of each row's `count` least usable entries, by distance and id. Repeats count once."""
+    usable = usable.copy()
+    usable[:, 1:] &= ~(usable[:, :-1] & (ids[:, 1:] == ids[:, :-1]) & (distances[:, 1:] == distances[:, :-1]))
+    best = np.lexsort((ids, distances, ~usable))[:, :count]
+    kept = np.take_along_axis(usable, best, axis=1)
+    return pa.array(np.append(0, kept.sum(axis=1).cumsum()), pa.int32()), (np.nonzero(kept)[0], best[kept])
+
+
+def _fields(column: pa.ChunkedArray) -> list[pa.ChunkedArray]:
+    """The plain columns by which a column sorts."""
+    if not pa.types.is_struct(column.type):
+        return [column]
+    return [plain for field in column.flatten() for plain in _fields(field)]
+
+
+def _ranks(column: pa.ChunkedArray) -> np.ndarray:
+    """Whole numbers that compare as the values do, nulls first."""
+    ranks = np.zeros(len(column), np.int64)
+    for field in _fields(column):
+        within = pc.rank(field, null_placement="at_start", tiebreaker="dense").to_numpy().astype(np.int64)
+        ranks = np.unique(ranks * (len(column) + 1) + within, return_inverse=True)[1]
+    return ranks
 
 
 def _z_values(points: np.ndarray, shifts: np.ndarray) -> pa.Array:
