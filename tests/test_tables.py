@@ -2,6 +2,7 @@
 
 import random
 import uuid
+from contextlib import closing
 
 import pytest
 from pyspark.errors import PySparkException
@@ -124,6 +125,27 @@ def test_a_database_sends_few_rows_for_a_snapshot_whatever_its_collation(spark,
         assert fetched.count() <= most
 
 
+@pytest.mark.parametrize("newest", [False, True])
+def test_a_snapshot_piles_up_no_warnings_in_the_database(spark, monkeypatch, newest):
+    table = DatabaseTable(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    table.append(frame(spark, [scored_row(transaction_id=f"{n}" * 36, timestamp=n) for n in range(10)], SCORED))
+    fetch, statements = DatabaseTable._fetch, []
+
+    def recorded(self, source, conditions=None):
+        statements.extend(f"SELECT * FROM {source} WHERE {condition}" for condition in conditions or ["1 = 1"])
+        return fetch(self, source, conditions)
+
+    monkeypatch.setattr(DatabaseTable, "_fetch", recorded)
+    assert_rows(table.read_leading(3, newest).select("timestamp"), [(7,), (8,), (9,)])
+
+    assert statements
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(table.url)) as connection:
+        for statement in statements:
+            rows = connection.createStatement().executeQuery(statement)
+            while rows.next():
+                assert rows.getWarnings() is None
+
+
 def test_filters_on_numbers_run_in_the_database_and_those_on_text_in_spark(spark, capsys):
     table = DatabaseTable(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
     rows = [scored_row(prediction=1.0), scored_row(prediction=1.0, type="PAYMENT "), scored_row()]
