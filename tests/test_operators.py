@@ -74,6 +74,12 @@ def test_a_hot_key_is_cut_into_slices_smaller_than_a_task(skewed):
     assert largest < 30_000 / 8
 
 
+def test_a_split_at_the_hot_keys_loses_no_row(skewed):
+    hot, others = HotKeys.find(skewed, ["key"]).split(skewed)
+    assert_rows(hot, skewed.where("key = 0"))
+    assert_rows(others, skewed.where("key != 0 OR key IS NULL"))
+
+
 def test_a_key_with_a_tiny_share_is_hot_on_a_large_cluster(spark):
     rows = spark.range(2_000_000).selectExpr("id", "if(id % 2000 < 3, -1, id) AS key")
     with session_settings(spark, {"spark.sql.shuffle.partitions": "20000"}):

recipient_velocity: shuffle each payment once

Symptom: recipient_velocity wrote and read 80 MB of shuffle for a 52 MB ledger of 1.2 million payments.
Evidence: Grouping by recipient and step still left 925,988 rows, so the grouping (20 MB), the window (22 MB) and both sides of the join back (19 and 18 MB) each moved nearly one row per payment.
Fix: Ordinary recipients get their history from a window over their payments, after one shuffle and one sort. Only busy recipients keep the per-step totals and the salted join, which now hashes their history instead of sorting their payments. The history is never broadcast.
Effect: at 1 GB of input CPU 358 -> 327 s, shuffle 0.89 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.49 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 201 -> 101 MB; at 6 GB of input CPU 984 -> 756 s, shuffle 5.38 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 2.96 GB, longest task 11 -> 17 s, peak JVM execution memory of a task 369 -> 235 MB; with hot keys, at 1 GB of input CPU 367 -> 318 s, shuffle 0.76 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.47 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 185 -> 101 MB.

@@ -1,6 +1,6 @@
 """Account activity: who suddenly collects money, who is tied to fraud, and where risk flows."""
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txnrisk.functions.features import is_fraud
@@ -8,31 +8,62 @@ from txnrisk.functions.figures import row_count
 from txnrisk.functions.numbers import all_finite, sum_where
 from txnrisk.functions.periods import STEPS_PER_DAY, ledger_period
 from txnrisk.operators.graph import connected_components, propagate
-from txnrisk.operators.skew import salted_join
+from txnrisk.operators.skew import HotKeys, salted_join
 from txnrisk.runtime import materialize
 from txnrisk.schemas import LABEL
 
+# A recipient is busy unless this many of its size fit an average shuffle partition. A window holds one recipient's
+# recent payments in memory, and recipients go to tasks by their hash, so each must be a small part of its task.
+_RECIPIENTS_PER_TASK = 16
+
 
 def with_recipient_history(ledger: DataFrame, id_column: str, steps: int = STEPS_PER_DAY) -> DataFrame:
     """Give each payment with a recipient and a step that recipient's activity in the `steps` before it.
 
     Adds `prior_count`, `prior_amount` (finite amounts only) and `steps_since_last`, which looks back without
-    limit. The window runs over one row per recipient and step, so a busy account adds no work to it.
+    limit. Payments are shuffled once and get their history from a window. For a busy recipient the window runs
+    over one row per step instead, and the result is joined to its payments, which stay spread over tasks.
     """
     payments = ledger.where("nameDest IS NOT NULL AND step IS NOT NULL")
+    busy, ordinary = HotKeys.find(payments, ["nameDest"], _RECIPIENTS_PER_TASK).split(payments)
+    return _join_history(busy, id_column, steps).unionByName(_window_history(ordinary, steps))
+
+
+def _join_history(payments: DataFrame, id_column: str, steps: int) -> DataFrame:
     per_step = payments.groupBy("nameDest", "step").agg(
         row_count("payments"), sum_where(all_finite("amount"), F.col("amount")).alias("received")
     )
-    timeline = Window.partitionBy("nameDest").orderBy("hour")
-    recent = timeline.rangeBetween(-steps, -1)
-    history = per_step.withColumn("hour", F.col("step").cast("bigint")).select(
-        "nameDest",
-        "step",
-        F.coalesce(F.sum("payments").over(recent), F.lit(0)).alias("prior_count"),
-        F.coalesce(F.sum("received").over(recent), F.lit(0.0)).alias("prior_amount"),
-        (F.col("hour") - F.lag("hour").over(timeline)).alias("steps_since_last"),
-    )
-    return salted_join(payments, history, ["nameDest", "step"], id_column)
+    history = _with_hour(per_step).select("nameDest", "step", *_history(F.col("payments"), F.col("received"), steps))
+    # Only a few recipients per partition can be busy, so a partition's history grows with the number of steps,
+    # not of payments. Hashing it spares sorting the payments.
+    return salted_join(payments, history, ["nameDest", "step"], id_column, hint="shuffle_hash")
+
+
+def _window_history(payments: DataFrame, steps: int) -> DataFrame:
+    # Each step is summed on its own and its first payment carries the total. Amounts then round as they do for a
+    # busy recipient, and a large payment that is reversed within its step cannot swallow small ones before it.
+    opens_step = ~F.lag("_hour").over(_timeline()).eqNullSafe(F.col("_hour"))
+    step_total = F.sum(F.when(all_finite("amount"), F.col("amount"))).over(_timeline().rangeBetween(0, 0))
+    totalled = _with_hour(payments).withColumn("_received", F.when(opens_step, step_total))
+    return totalled.select("*", *_history(F.lit(1), F.col("_received"), steps)).drop("_hour", "_received")
+
+
+def _with_hour(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_hour", F.col("step").cast("bigint"))
+
+
+def _timeline() -> WindowSpec:
+    return Window.partitionBy("nameDest").orderBy("_hour")
+
+
+def _history(payments: Column, received: Column, steps: int) -> list[Column]:
+    recent = _timeline().rangeBetween(-steps, -1)
+    earlier = _timeline().rangeBetween(Window.unboundedPreceding, -1)
+    return [
+        F.coalesce(F.sum(payments).over(recent), F.lit(0)).alias("prior_count"),
+        F.coalesce(F.sum(received).over(recent), F.lit(0.0)).alias("prior_amount"),
+        (F.col("_hour") - F.max("_hour").over(earlier)).alias("steps_since_last"),
+    ]
 
 
 def find_pass_through_accounts(ledger: DataFrame, tolerance: float = 0.1) -> DataFrame:

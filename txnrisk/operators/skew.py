@@ -35,21 +35,27 @@ class HotKeys:
     slices: Mapping[int, int]
 
     @classmethod
-    def find(cls, df: DataFrame, columns: Sequence[str]) -> "HotKeys":
+    def find(cls, df: DataFrame, columns: Sequence[str], per_task: int = 2) -> "HotKeys":
         """Find the hot keys of `df` in a sample of it."""
         probe = df.select(F.xxhash64(*columns).alias("key")).sample(PROBE_FRACTION, seed=0)
         counts = probe.groupBy("key").agg(F.count("*").alias("rows"))
-        return cls.among(counts.where(f"rows >= {_MIN_PROBED_ROWS}"), counts.agg(F.sum("rows")).scalar(), columns)
+        total = counts.agg(F.sum("rows")).scalar()
+        return cls.among(counts.where(f"rows >= {_MIN_PROBED_ROWS}"), total, columns, per_task)
 
     @classmethod
-    def among(cls, counts: DataFrame, total: Column | int, columns: Sequence[str]) -> "HotKeys":
-        """The keys whose `rows`, out of `total`, would fill more than half of an average shuffle partition.
+    def among(cls, counts: DataFrame, total: Column | int, columns: Sequence[str], per_task: int = 2) -> "HotKeys":
+        """The keys whose `rows`, out of `total`, would fill more than 1 / `per_task` of an average shuffle partition.
 
-        `key` is the XXH64 hash of a key's columns. Fewer keys than twice the number of partitions can be hot, which
-        bounds what is collected and broadcast.
+        `key` is the XXH64 hash of a key's columns. Fewer keys than `per_task` times the number of partitions can be
+        hot, which bounds what is collected and broadcast.
         """
-        sliced = counts.select("key", F.ceil(F.col("rows") * 2 * shuffle_partitions(counts) / total).alias("slices"))
-        return cls(columns, dict(sliced.where("slices > 1").collect()))
+        slices = F.ceil(F.col("rows") * per_task * shuffle_partitions(counts) / total)
+        return cls(columns, dict(counts.select("key", slices.alias("slices")).where("slices > 1").collect()))
+
+    def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the hot keys, and all other rows. The rows of one key are never parted."""
+        is_hot = F.xxhash64(*self.columns).isin(list(self.slices))
+        return df.where(is_hot), df.where(~is_hot)
 
     def scatter(self, df: DataFrame, spread_by: str | Column, salt: str = "_salt") -> DataFrame:
         """Assign each row to one slice of its key, by a value that varies within keys and survives retries."""
@@ -67,21 +73,31 @@ class HotKeys:
         matched = df.join(hot, F.xxhash64(*self.columns) == F.col("_hot_key"), "left")
         return matched.withColumn("_slices", F.coalesce("_slices", F.lit(1))).drop("_hot_key")
 
-    def join(self, skewed: DataFrame, other: DataFrame, spread_by: str | Column, how: str = "inner") -> DataFrame:
-        """Join on the key columns. `how` is an inner, left, semi or anti join, with `skewed` on the left."""
+    def join(
+        self, skewed: DataFrame, other: DataFrame, spread_by: str | Column, how: str = "inner", hint: str | None = None
+    ) -> DataFrame:
+        """Join on the key columns. `how` is an inner, left, semi or anti join, with `skewed` on the left.
+
+        `hint` is a join hint for `other`. One that was set on `other` itself would be lost in salting.
+        """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join cannot be salted")
-        if not self.slices:
-            return skewed.join(other, list(self.columns), how)
-        joined = self.scatter(skewed, spread_by).join(self.replicate(other), [*self.columns, "_salt"], how)
-        return joined.drop("_salt")
+        salts = []
+        if self.slices:
+            skewed, other, salts = self.scatter(skewed, spread_by), self.replicate(other), ["_salt"]
+        return skewed.join(other.hint(hint) if hint else other, [*self.columns, *salts], how).drop(*salts)
 
 
 def salted_join(
-    skewed: DataFrame, other: DataFrame, on: Sequence[str], spread_by: str | Column, how: str = "inner"
+    skewed: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    spread_by: str | Column,
+    how: str = "inner",
+    hint: str | None = None,
 ) -> DataFrame:
     """`skewed.join(other, on, how)` with the hot keys of `skewed` spread out. Key types must be equal."""
-    return HotKeys.find(skewed, on).join(skewed, other, spread_by, how)
+    return HotKeys.find(skewed, on).join(skewed, other, spread_by, how, hint)
 
 
 def lookup_join(
